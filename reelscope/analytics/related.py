@@ -81,7 +81,8 @@ def _matches_with_many(leaders: DataFrame, threshold: Fraction) -> DataFrame:
         .select(*pair)
         .distinct()
     )
-    tags = large_enough.select("video_id", "tag")
+    # Without its own unique tags, a video matches itself exactly as it matches the rest of its family.
+    tags = large_enough.filter("uses > 1").select("video_id", "tag")
     verified = (
         candidates.join(tags.toDF("related_id", "tag"), "related_id")
         .join(tags, ["video_id", "tag"], "left_semi")

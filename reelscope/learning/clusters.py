@@ -27,7 +27,8 @@ def profile_points(videos: DataFrame) -> DataFrame:
 def content_clusters(videos: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each video's `cluster_id` and the number of videos that share it."""
     points = profile_points(videos).withColumn("features", array_to_vector(F.col("point")))
-    if points.isEmpty():
+    # K-means needs two different points; without them, every point lies at the origin.
+    if points.filter("exists(point, x -> x != 0)").isEmpty():
         assigned = points.select("video_id", F.lit(0).alias("cluster_id"))
     else:
         # Centres that move less than a hundredth of a standard deviation have settled.

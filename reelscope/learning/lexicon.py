@@ -2,19 +2,17 @@
 
 Undoing the squashing and the punctuation turns a stored score back into a sum of word worths. What the known
 words leave unexplained is then linear in the unknown words' valences, each weighted by its negation and
-contrast. A few damped sweeps of per-word least squares fit that; words without clear evidence stay at 0.
+contrast. Toned unknown words seldom meet in a comment, so weighted least squares for each word on its own fits
+the whole vocabulary in one pass. A word without clear evidence gets 0.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import has_text
-from reelscope.operators.joins import join_summary
-from reelscope.operators.scoring import DEFAULT_RULES, comment_words, in_context, punctuation_emphasis
-from reelscope.sources.scratch import materialize
+from reelscope.operators.scoring import DEFAULT_RULES, look_up_words, weigh_words, with_text_traits
 
 MIN_COMMENTS = 10
-SWEEPS = 3
 MAX_VALENCE = 4.0
 # A word carries tone if its valence is at least this large and this many standard errors from zero.
 MIN_VALENCE = 0.5
@@ -23,57 +21,46 @@ MIN_STANDARD_ERRORS = 3.0
 _SATURATION = 0.99
 
 
-def _explained_sum(score: Column, text: Column) -> Column:
-    """The sum of word worths that the scoring rules would turn into this score."""
-    total = F.abs(score) * F.sqrt(DEFAULT_RULES.squash / (1 - score * score))
-    return F.signum(score) * F.greatest(total - punctuation_emphasis(text), F.lit(0.0))
+def _within(limit: float, value: Column) -> Column:
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
 def _observations(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per scored comment and unknown word: its `exposure`, the comment's `unexplained` sum and its `trust`."""
-    key = ["comment_id"]
     scored = comments.filter(F.isnotnull("sentiment_compound") & has_text(F.col("comment_text")))
-    score = F.greatest(F.least(F.col("sentiment_compound").cast("double"), F.lit(_SATURATION)), F.lit(-_SATURATION))
-    targets = scored.select(
-        "comment_id",
-        _explained_sum(score, F.col("comment_text")).alias("target"),
+    clipped = _within(_SATURATION, F.col("sentiment_compound").cast("double"))
+    texts = with_text_traits(scored.select("comment_id", "comment_text", clipped.alias("score")))
+    score = F.col("score")
+    magnitude = F.abs(score) * F.sqrt(DEFAULT_RULES.squash / (1 - score * score)) - F.col("emphasis")
+    known_sum = F.zeroifnull(F.sum("worth").over(Window.partitionBy("comment_id")))
+    columns = {
+        "unexplained": F.signum(score) * F.greatest(magnitude, F.lit(0.0)) - known_sum,
         # The squared slope of the squashing: an error in the sum matters that much to the score.
-        F.pow(1 - score * score, 3).alias("trust"),
-    )
-    worded = in_context(comment_words(scored, key).join(lexicon, "token", "left"), key)
-    known_sum = F.zeroifnull(F.sum("worth").over(Window.partitionBy(*key))).cast("double")
+        "trust": F.pow(1 - score * score, 3),
+    }
     return (
-        worded.withColumn("known_sum", known_sum)
+        weigh_words(look_up_words(texts, lexicon))
+        .withColumns(columns)
         .filter("kind IS NULL AND token IS NOT NULL")
-        .groupBy("comment_id", "known_sum", "token")
-        .agg(F.sum("weight").cast("double").alias("exposure"))
-        .join(targets, "comment_id")
-        .selectExpr("comment_id", "token", "exposure", "target - known_sum AS unexplained", "trust")
+        .groupBy("comment_id", "unexplained", "trust", "token")
+        .agg(F.sum("weight").alias("exposure"))
     )
 
 
-def _fit(observations: DataFrame, left_over: Column) -> DataFrame:
-    """Per word, the weighted least-squares valence for what is `left_over` for it, or 0 if that is unclear."""
-    sums = observations.withColumn("left_over", left_over).groupBy("token").agg(
+def learn_lexicon(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each word outside the lexicon that enough scored comments use, with their number and its `valence`."""
+    sums = _observations(comments, lexicon).groupBy("token").agg(
         F.count("*").alias("comment_count"),
         F.expr("sum(trust * exposure * exposure) AS evidence"),
-        F.expr("sum(trust * exposure * left_over) AS agreement"),
-        F.expr("sum(trust * left_over * left_over) AS variation"),
+        F.expr("sum(trust * exposure * unexplained) AS agreement"),
+        F.expr("sum(trust * unexplained * unexplained) AS variation"),
     )
     estimate = F.try_divide("agreement", "evidence")
-    noise = (F.col("variation") - estimate * F.col("agreement")) / (F.col("comment_count") - 1)
-    is_clear = (F.abs(estimate) >= MIN_VALENCE) & (estimate * F.col("agreement") >= MIN_STANDARD_ERRORS**2 * noise)
-    valence = F.when(is_clear, F.greatest(F.least(estimate, F.lit(MAX_VALENCE)), F.lit(-MAX_VALENCE))).otherwise(0.0)
-    return sums.filter(F.col("comment_count") >= MIN_COMMENTS).select("token", "comment_count", valence.alias("valence"))
-
-
-def learn_lexicon(comments: DataFrame, lexicon: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
-    """Each word outside the lexicon that enough scored comments use, with their number and its `valence`."""
-    observations = materialize(_observations(comments, lexicon))
-    fitted = _fit(observations, F.col("unexplained"))
-    own = F.zeroifnull(F.col("valence") * F.col("exposure"))
-    others = F.sum(own).over(Window.partitionBy("comment_id")) - own
-    for _ in range(sweeps - 1):
-        toned = materialize(fitted.filter("valence != 0").select("token", "valence"))
-        fitted = _fit(join_summary(observations, toned, "token", "left"), F.col("unexplained") - others)
-    return fitted.withColumn("valence", F.col("valence").cast("decimal(3,1)"))
+    explained = estimate * F.col("agreement")
+    noise = F.try_divide(F.col("variation") - explained, F.col("comment_count") - 1)
+    is_clear = (F.abs(estimate) >= MIN_VALENCE) & (explained >= MIN_STANDARD_ERRORS**2 * noise)
+    # The contrast word keeps company with toned words by its nature, and has a rule of its own.
+    is_clear &= F.col("token") != DEFAULT_RULES.contrast_word
+    valence = F.when(is_clear, _within(MAX_VALENCE, estimate)).otherwise(0.0).cast("decimal(3,1)")
+    frequent = sums.filter(F.col("comment_count") >= MIN_COMMENTS)
+    return frequent.select("token", "comment_count", valence.alias("valence"))

@@ -20,10 +20,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str],
     return rows.join(summary.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows whose size the planner cannot estimate, such as the result of a selective join."""
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return (rows.agg(size).first()[0] or 0) <= max_bytes
+    return (rows.agg(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -37,23 +37,24 @@ def _without_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return claims.filter(F.isnull(F.assert_true(F.col("low") == F.col("high"), message))).select("low.*")
 
 
+def one_row_per_key(incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
+    """Complete rows for a table. Of several for a key the highest in `recency` wins; without it they must agree."""
+    rows = _conform(incoming, spec, recency)
+    if len(spec.key) == len(spec.columns):
+        return rows.select(*spec.key).distinct()
+    if recency:
+        return latest_rows(rows, spec.key, recency).select(*spec.columns)
+    return _without_conflicts(rows, spec)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
     """The table after a load, plus each row's `outcome` and whether it `changed` (null unless matched).
 
     New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
-    the others stay. Of several incoming rows for a key the one highest in `recency` wins; without `recency`
-    they have to agree. Each side is shuffled once, by the key.
+    the others stay. Repeated keys are settled by `one_row_per_key`. Each side is shuffled once, by the key.
     """
-    incoming = _conform(incoming, spec, recency)
-    if len(spec.key) == len(spec.columns):
-        incoming = incoming.select(*spec.key).distinct()
-    elif recency:
-        incoming = latest_rows(incoming, spec.key, recency)
-    else:
-        incoming = _without_conflicts(incoming, spec)
-
     old = stored.selectExpr(*spec.columns, "true AS present").alias("old")
-    new = incoming.selectExpr(*spec.columns, "true AS present").alias("new")
+    new = one_row_per_key(incoming, spec, recency).selectExpr("*", "true AS present").alias("new")
 
     def merged(name: str) -> str:
         if name in spec.key:

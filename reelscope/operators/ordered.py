@@ -6,37 +6,38 @@ the slices before it. The sample decides only how evenly the work is spread, nev
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 25_000
 MAX_SLICES = 2048
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
 def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced sort keys and their number; none if all the rows would fit one slice anyway.
+    """Evenly spaced rows of `keys` and their number; none if all the rows would fit one slice anyway.
 
-    The keys come as one constant array, so that every task and every retry of one sees the same cuts.
+    The cuts come as one constant array, so that every task and every retry of one sees the same ones.
     """
     total = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(total // ROWS_PER_SLICE, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    array_type = ArrayType(keys.schema["_key"].dataType)
     if slices < 2:
-        return F.lit(None).cast(array_type), 0
-    wanted = slices * _SAMPLES_PER_SLICE
-    sample = keys.sample(min(1.0, wanted / total), seed=0).limit(2 * wanted)
-    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    text, count = sample.agg(spaced.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), array_type)), count
+        return F.lit(None).cast(ArrayType(keys.schema)), 0
+    wanted = min(slices * _SAMPLES_PER_SLICE, total)
+    sample = keys.sample(wanted / total, seed=0).limit(2 * wanted)
+    spaced = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, at: (at + 1) % (wanted // slices) == 0)
+    text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
 
 
-def _slice_number(key: Column, cuts: Column, cut_count: int) -> Column:
-    """A number that grows with the key, or null for a row whose group contains no cut.
+def _slice_number(group: Sequence[str], cuts: Column, cut_count: int) -> Column:
+    """A number that grows with the row's `_key`, or null for a row whose group contains no cut.
 
     Between two neighbouring cuts lie up to four slices: rows tied with the lower cut, the rest of its group,
     the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
@@ -46,15 +47,18 @@ def _slice_number(key: Column, cuts: Column, cut_count: int) -> Column:
         return F.lit(None).cast("int")
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
+        return F.when(F.get(cuts, passed + step - 1) < F.col("_key"), passed + step).otherwise(passed)
+
+    def agrees(cut: Column, columns: Sequence[str]) -> Column:
+        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
 
     def number(passed: Column) -> Column:
-        lower, upper = F.get(cuts, passed - 1), F.get(cuts, passed)
+        lower, upper, ties = F.get(cuts, passed - 1), F.get(cuts, passed), [*group, "_value"]
         return passed * 4 + (
-            F.when(lower.peers == key.peers, 0)
-            .when(upper.peers == key.peers, 3)
-            .when(lower.peers.group == key.peers.group, 1)
-            .when(upper.peers.group == key.peers.group, 2)
+            F.when(agrees(lower, ties), 0)
+            .when(agrees(upper, ties), 3)
+            .when(agrees(lower, group), 1)
+            .when(agrees(upper, group), 2)
         )
 
     halving_steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
@@ -64,19 +68,21 @@ def _slice_number(key: Column, cuts: Column, cut_count: int) -> Column:
 class OrderedGroups:
     """Rows ordered within groups by a number, ascending with nulls first, and then by a unique column.
 
-    For a descending order with nulls first, negate the number.
+    For a descending order with nulls first, negate the number. The rows are read several times, with most
+    columns pruned, so save them first if they are costly to compute.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], value: Column, tiebreak: str):
         self._columns = rows.columns
         self._tiebreak = tiebreak
+        self._group = list(group)
         self._slice = Window.partitionBy(*group, "_slice")
-        # The constant gives the struct a field even when all rows form one group.
-        group_key = F.struct(F.lit(0).alias("_all"), *group).alias("group")
-        key = F.struct(F.struct(group_key, "_value").alias("peers"), tiebreak)
-        keyed = rows.withColumn("_value", value).withColumn("_key", key)
-        self._cuts, count = _sample_cuts(keyed.select("_key"))
-        self._rows = keyed.withColumn("_slice", _slice_number(F.col("_key"), self._cuts, count))
+        # Among the slices, the rows of uncut groups form a null slice, which is not part of a null group.
+        self._cut_group = [*group, F.isnull("_slice")]
+        key = [*group, "_value", tiebreak]
+        keyed = rows.withColumn("_value", value).withColumn("_key", F.struct(*key))
+        self._cuts, cut_count = _sample_cuts(keyed.select(*key))
+        self._rows = keyed.withColumn("_slice", _slice_number(group, self._cuts, cut_count))
 
     def with_standing(self, name: str) -> DataFrame:
         """Add a struct: `rank` and `last_rank` of the row's ties, its own `position`, and the group's `size`."""
@@ -91,12 +97,12 @@ class OrderedGroups:
         return self._with_carried_sums({"_rows": F.lit(1)}).select(*self._columns, standing.alias(name))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name, the sum of its amount over the group up to and including the row's ties."""
+        """Add, under each name, the sum of its non-null amount over the group, up to the row's last tie."""
         totals = [
             (
                 F.zeroifnull(f"_{name}.before")
                 + F.zeroifnull(f"_{name}.tied_after")
-                + F.zeroifnull(F.sum(amount).over(self._slice.orderBy("_value")))
+                + F.sum(amount).over(self._slice.orderBy("_value"))
             ).alias(name)
             for name, amount in amounts.items()
         ]
@@ -107,15 +113,16 @@ class OrderedGroups:
         """Add a struct of the previous row's `columns`, which is null for the first row of a group."""
         fields = F.struct(*columns)
         last_rows = self._per_slice(F.max_by(fields, F.struct("_value", self._tiebreak)).alias("_last"))
-        earlier = F.lag("_last").over(Window.partitionBy("_group").orderBy("_slice"))
+        earlier = F.lag("_last").over(Window.partitionBy(*self._cut_group).orderBy("_slice"))
         previous = F.coalesce(F.lag(fields).over(self._slice.orderBy("_value", self._tiebreak)), "_earlier")
         carried = self._attach(last_rows.select("_slice", earlier.alias("_earlier")))
         return carried.select(*self._columns, previous.alias(name))
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        """One row per slice. Its `_group` is that of the cut it lies next to."""
+        """One row per slice, with the group columns of the cut that it lies next to."""
         nearest_cut = F.get(self._cuts, F.expr("int((_slice + 2) div 4 - 1)"))
-        return self._rows.groupBy("_slice").agg(*aggregates).withColumn("_group", nearest_cut.peers.group)
+        groups = (nearest_cut[name].alias(name) for name in self._group)
+        return self._rows.groupBy("_slice").agg(*aggregates, *groups)
 
     def _attach(self, per_slice: DataFrame) -> DataFrame:
         """At most four slices lie between two cuts, so the broadcast stays under 20,000 rows."""
@@ -126,8 +133,8 @@ class OrderedGroups:
         sums = self._per_slice(
             F.min("_value").alias("_lowest"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
-        group = Window.partitionBy("_group")
-        ties = Window.partitionBy("_group", "_lowest")
+        group = Window.partitionBy(*self._cut_group)
+        ties = Window.partitionBy(*self._cut_group, "_lowest")
 
         def carried(name: str) -> Column:
             own, total = F.col(name), F.sum(name)

@@ -2,12 +2,11 @@
 
 The rules follow Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social
 Media Text" (ICWSM 2014): capitals, degree words, negation, contrast and punctuation. Idioms and emoticons get
-no special treatment. All sums are decimal, so the order in which words arrive cannot change a score.
+no special treatment.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,94 +14,101 @@ from pyspark.sql import functions as F
 from reelscope.functions.metrics import sentiment_label
 from reelscope.functions.text import has_text, words
 
+# Worths are added as whole numbers of this fraction, so that words which cancel out give exactly zero.
+_WORTH_UNITS = 1e12
+
 
 @dataclass(frozen=True)
 class ScoringRules:
     """The strengths of the rules. The defaults are those of the published model."""
 
-    capitals_boost: Decimal = Decimal("0.733")
-    degree_boost: Decimal = Decimal("0.293")
+    capitals_boost: float = 0.733
+    degree_boost: float = 0.293
     # Weights of a booster or dampener one, two and three words back. Negators reach just as far.
-    degree_decay: tuple[Decimal, ...] = (Decimal("1"), Decimal("0.95"), Decimal("0.9"))
-    negation: Decimal = Decimal("-0.74")
+    degree_decay: tuple[float, ...] = (1.0, 0.95, 0.9)
+    negation: float = -0.74
     contrast_word: str = "but"
-    before_contrast: Decimal = Decimal("0.5")
-    after_contrast: Decimal = Decimal("1.5")
+    before_contrast: float = 0.5
+    after_contrast: float = 1.5
     # What the marks in a text add, by their number from zero. The last value stands for any more.
-    exclamation_boosts: tuple[Decimal, ...] = tuple(Decimal("0.292") * count for count in range(5))
-    question_boosts: tuple[Decimal, ...] = tuple(map(Decimal, ("0", "0", "0.36", "0.54", "0.96")))
+    exclamation_boosts: tuple[float, ...] = (0.0, 0.292, 0.584, 0.876, 1.168)
+    question_boosts: tuple[float, ...] = (0.0, 0.0, 0.36, 0.54, 0.96)
     # A sum s becomes the score s / sqrt(s * s + squash).
-    squash: int = 15
+    squash: float = 15.0
 
 
 DEFAULT_RULES = ScoringRules()
 
 
-def comment_words(comments: DataFrame, key: Sequence[str], rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """One row per word: its `place`, lower-case `token`, whether it is `shouted`, and its `contrast` weight."""
-    text, word, place, turn = F.col("comment_text"), F.col("word"), F.col("place"), F.col("turn")
-    split = comments.select(*key, words(text).alias("words"), text.rlike(r"\p{Ll}").alias("has_lower_case"))
-    turned = split.withColumn("turn", F.array_position(F.transform("words", F.lower), rules.contrast_word))
-    contrast = F.when(turn == 0, Decimal(1)).when(place + 1 == turn, Decimal(1))
-    return turned.select("*", F.posexplode_outer("words").alias("place", "word")).select(
-        *key,
-        place,
-        F.lower(word).alias("token"),
-        (F.col("has_lower_case") & (word == F.upper(word)) & (word != F.lower(word))).alias("shouted"),
-        contrast.when(place < turn, rules.before_contrast).otherwise(rules.after_contrast).alias("contrast"),
-    )
+def punctuation_emphasis(text: Column, rules: ScoringRules = DEFAULT_RULES) -> Column:
+    """What exclamation and question marks add to the magnitude of a text that has a tone."""
+
+    def boost(mark: str, boosts: Sequence[float]) -> Column:
+        count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+        return F.get(F.lit(list(boosts)), F.least(count, F.lit(len(boosts) - 1)))
+
+    return boost("!", rules.exclamation_boosts) + boost("?", rules.question_boosts)
+
+
+def look_up_words(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """In place of `comment_text`, one row per `word` with its `place`, lower-case `token`, `valence` and `kind`.
 
+    A comment without words keeps one row. Spark broadcasts the lexicon if its files are small enough, and
+    otherwise splits the join on very common words.
+    """
+    spread = comments.select("*", F.posexplode_outer(words(F.col("comment_text"))).alias("place", "word"))
+    entries = lexicon.selectExpr("token", "double(valence)", "kind")
+    return spread.drop("comment_text").withColumn("token", F.lower("word")).join(entries, "token", "left")
+
+
+def affects_score(rules: ScoringRules = DEFAULT_RULES) -> Column:
+    """Whether a looked-up word has a tone or changes that of others."""
+    return F.isnotnull("kind") | (F.col("token") == rules.contrast_word)
 
-def in_context(matched: DataFrame, key: Sequence[str], rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Add to words joined with the lexicon the `weight` of negation and contrast, and their final `worth`.
 
-    Words that the lexicon lacks may be left out beforehand: distances are taken from `place`.
+def weigh_words(looked_up: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Add each word's `weight` from negation and contrast, and its `worth`, which is null without a valence.
+
+    Distances are taken from `place`, so words that do not affect the score may be left out beforehand.
     """
-    in_comment = Window.partitionBy(*key).orderBy("place")
-    decay = F.lit([rules.degree_boost * weight for weight in rules.degree_decay])
-    extra = F.when(F.col("shouted"), rules.capitals_boost).otherwise(Decimal(0))
-    weight = F.col("contrast")
+    word, place = F.col("word"), F.col("place")
+    in_comment = Window.partitionBy("comment_id").orderBy(place)
+    whole_comment = in_comment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    turn = F.min(F.when(F.col("token") == rules.contrast_word, place)).over(whole_comment)
+    weight = F.when(place < turn, rules.before_contrast).when(place > turn, rules.after_contrast).otherwise(1.0)
+    is_shouted = F.col("has_lower_case") & (word != F.col("token")) & (word == F.upper(word))
+    extra = F.when(is_shouted, rules.capitals_boost).otherwise(0.0)
+    boosts = F.lit([rules.degree_boost * decay for decay in rules.degree_decay])
     for back in range(1, len(rules.degree_decay) + 1):
-        boost = F.get(decay, F.col("place") - F.lag("place", back).over(in_comment) - 1)
+        boost = F.get(boosts, place - F.lag(place, back).over(in_comment) - 1)
         kind = F.when(boost.isNotNull(), F.lag("kind", back).over(in_comment))
-        extra += F.when(kind == "booster", boost).when(kind == "dampener", -boost).otherwise(Decimal(0))
-        weight *= F.when(kind == "negator", rules.negation).otherwise(Decimal(1))
-    valence = F.col("valence")
-    stressed = F.when(valence > 0, valence + extra).when(valence < 0, valence - extra)
-    return matched.withColumns({"weight": weight, "worth": stressed * weight})
-
+        extra += F.when(kind == "booster", boost).when(kind == "dampener", -boost).otherwise(0.0)
+        weight *= F.when(kind == "negator", rules.negation).otherwise(1.0)
 
-def punctuation_emphasis(text: Column, rules: ScoringRules = DEFAULT_RULES) -> Column:
-    """What exclamation and question marks add to the magnitude of a text that has a tone."""
+    worth = (F.col("valence") + F.signum("valence") * extra) * weight
+    return looked_up.withColumns({"weight": weight, "worth": worth})
 
-    def boost(mark: str, boosts: Sequence[Decimal]) -> Column:
-        count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-        return F.get(F.lit(list(boosts)), F.least(count, F.lit(len(boosts) - 1)))
 
-    return boost("!", rules.exclamation_boosts) + boost("?", rules.question_boosts)
+def with_text_traits(comments: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Add what the rules need to know of a text as a whole: `has_lower_case`, and `emphasis` if there is text."""
+    text = F.col("comment_text")
+    emphasis = F.when(has_text(text), punctuation_emphasis(text, rules))
+    return comments.withColumns({"has_lower_case": text.rlike(r"\p{Ll}"), "emphasis": emphasis})
 
 
-def score_texts(
-    comments: DataFrame,
-    lexicon: DataFrame,
-    key: Sequence[str] = ("comment_id",),
-    rules: ScoringRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Set `sentiment_compound` and `sentiment_label` from `comment_text`; both are null without text.
+def score_texts(comments: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Replace `comment_text` with `sentiment_compound` and `sentiment_label`, both null without text.
 
-    `key` identifies a row. Only words that the lexicon knows are shuffled, by comment. Spark broadcasts the
-    lexicon if its files are small enough, and otherwise splits the join on very common words.
+    `comment_id` must be unique. There is one shuffle, of each comment's first word and of the words that affect
+    its score; the other columns travel with them, so pass only the ones that are needed afterwards.
     """
-    known = comment_words(comments, key, rules).join(lexicon, "token")
-    sums = in_context(known, key, rules).groupBy(*key).agg(F.sum("worth").alias("tone"))
-    text, tone = F.col("comment_text"), F.col("tone")
-    emphasis = punctuation_emphasis(text, rules)
-    total = F.when(tone > 0, tone + emphasis).when(tone < 0, tone - emphasis).otherwise(0).cast("double")
-    score = (tone / F.sqrt(tone * tone + rules.squash)).cast("decimal(6,4)")
-    return (
-        comments.join(sums, list(key), "left")
-        .withColumn("tone", total)
-        .withColumn("sentiment_compound", F.when(has_text(text), score))
-        .withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
-        .drop("tone")
-    )
+    looked_up = look_up_words(with_text_traits(comments, rules), lexicon)
+    weighed = weigh_words(looked_up.filter(affects_score(rules) | (F.zeroifnull("place") == 0)), rules)
+    kept = [name for name in comments.columns if name != "comment_text"]
+    tone = F.zeroifnull(F.sum(F.rint(F.col("worth") * _WORTH_UNITS))) / _WORTH_UNITS
+    totals = weighed.groupBy(*kept, "emphasis").agg((tone + F.signum(tone) * F.col("emphasis")).alias("total"))
+    total = F.col("total")
+    score = (total / F.sqrt(total * total + rules.squash)).cast("decimal(6,4)")
+    scored = totals.select(*kept, score.alias("sentiment_compound"))
+    return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))

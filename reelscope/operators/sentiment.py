@@ -24,8 +24,8 @@ def pending_comments(comments: DataFrame) -> DataFrame:
 
 
 def score_pending(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The pending comments, now with their score and label."""
-    return score_texts(pending_comments(comments), lexicon)
+    """The score and label of each pending `comment_id`."""
+    return score_texts(pending_comments(comments).select("comment_id", "comment_text"), lexicon)
 
 
 def latest_scores(updates: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def rescore_edits(comments: DataFrame, crawled: DataFrame, lexicon: DataFrame) -
         "sentiment_compound AS old_score",
         "sentiment_label AS old_label",
     )
-    edited = scored.join(latest, "comment_id").filter("old_text != comment_text")
+    edited = scored.join(latest, "comment_id").filter("old_text != comment_text").drop("old_text")
     return score_texts(edited, lexicon).selectExpr(
         "comment_id",
         "video_id",

@@ -31,8 +31,8 @@ def _pending(store: Store) -> DataFrame:
 
 def save_scores(store: Store, lexicon: DataFrame) -> Store:
     """Score the pending comments that have no saved score yet, and publish just those scores."""
-    unscored = _pending(store).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key), "left_anti")
-    scores = score_texts(unscored, lexicon).select(*SAVED_SCORES.columns)
+    unscored = _pending(store).join(store.table_or_empty(SAVED_SCORES), list(SAVED_SCORES.key), "left_anti")
+    scores = score_texts(unscored.select(*SAVED_SCORES.key, "comment_text"), lexicon)
     return store.publish({SAVED_SCORES.name: scores}, extend=[SAVED_SCORES.name])
 
 

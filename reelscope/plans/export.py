@@ -20,7 +20,7 @@ _FREE_TEXT = {"channels": "channel_name", "videos": "title", "comments": "commen
 
 
 def _read_export(store: Store, spec: TableSpec) -> DataFrame:
-    return read_csv(store.spark, spec, *store.folders[spec.name])
+    return read_csv(store.spark, spec, *store.locations(spec.name))
 
 
 def describe_export(store: Store) -> DataFrame:

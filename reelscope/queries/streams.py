@@ -2,68 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope import schemas
 from reelscope.queries.support import plain_numbers
-from reelscope.sources.folder import DataFolder, read_table
 from reelscope.sources.scratch import scratch_folder
 from reelscope.sources.store import Store
 from reelscope.streaming import sentiment, summaries, videos
+from reelscope.streaming.launch import run_stream
+from reelscope.streaming.sinks import read_appended
+
+
+def _drain(spark: SparkSession, stream: str, data_dir: str) -> Store:
+    output_dir = scratch_folder(spark, stream)
+    run_stream(spark, stream, data_dir, output_dir)
+    return Store.open(spark, output_dir)
 
 
 def stream_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos table, kept current from landing video pages."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "video-upsert")
-    videos.start_video_upsert(data.stream(schemas.VIDEO_PAGES), data.videos, output).awaitTermination()
-    return plain_numbers(videos.CURRENT_VIDEOS.read(Store.open(spark, output)), ["comments_count"])
+    return plain_numbers(videos.CURRENT_VIDEOS.read(_drain(spark, "video_upsert", data_dir)), ["comments_count"])
 
 
 def stream_new_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of video and tag that landing pages show for the first time."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "new-tags")
-    videos.start_new_tags(data.stream(schemas.VIDEO_PAGES), data.tags, output).awaitTermination()
-    return read_table(spark, videos.NEW_TAGS, f"{output}/{videos.NEW_TAGS.name}")
+    return read_appended(spark, videos.NEW_TAGS, _drain(spark, "new_tags", data_dir).root)
 
 
 def stream_upload_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed uploads matched with their detail pages, whichever of the two lands first."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "upload-details")
-    listings, details = data.stream(schemas.UPLOAD_PAGES), data.stream(schemas.VIDEO_PAGES)
-    videos.start_upload_details(listings, details, output).awaitTermination()
-    return read_table(spark, videos.UPLOAD_DETAILS, f"{output}/{videos.UPLOAD_DETAILS.name}")
+    return read_appended(spark, videos.UPLOAD_DETAILS, _drain(spark, "upload_details", data_dir).root)
 
 
 def stream_comment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's score for its latest text, from landing comment pages."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "comment-scoring")
-    pages, lexicon = data.stream(schemas.COMMENT_PAGES), data.read(schemas.LEXICON)
-    sentiment.start_comment_scoring(pages, lexicon, output).awaitTermination()
-    return plain_numbers(sentiment.SCORED_COMMENTS.read(Store.open(spark, output)).drop("page_id", "position"))
+    scored = sentiment.SCORED_COMMENTS.read(_drain(spark, "comment_scoring", data_dir))
+    return plain_numbers(scored.drop("page_id", "position"))
 
 
 def stream_video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's mean sentiment, following scores as they are sent, revised and withdrawn."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "video-sentiment")
-    updates = data.stream(schemas.SCORE_UPDATES)
-    sentiment.start_video_sentiment(updates, data.comments, data.videos, output).awaitTermination()
-    return plain_numbers(sentiment.VIDEO_MEANS.read(Store.open(spark, output)).drop("score_sum", "stored_mean"))
+    means = sentiment.VIDEO_MEANS.read(_drain(spark, "video_sentiment", data_dir))
+    return plain_numbers(means.drop("score_sum", "stored_mean"))
 
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's comment labels and mean score per day, from arriving comments."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "daily-sentiment")
-    summaries.start_daily_sentiment(data.stream(schemas.COMMENTS), data.videos, output).awaitTermination()
-    return plain_numbers(summaries.DAILY_SENTIMENT.read(Store.open(spark, output)))
+    return plain_numbers(summaries.DAILY_SENTIMENT.read(_drain(spark, "daily_sentiment", data_dir)))
 
 
 def stream_weekly_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each length's mean velocity in sliding seven-day windows, from arriving videos."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "weekly-velocity")
-    summaries.start_weekly_velocity(data.stream(schemas.VIDEOS), output).awaitTermination()
-    return summaries.WEEKLY_VELOCITY.read(Store.open(spark, output))
+    return summaries.WEEKLY_VELOCITY.read(_drain(spark, "weekly_velocity", data_dir))
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good answers and each kind of error per hour, from landing comment pages."""
-    data, output = DataFolder(spark, data_dir), scratch_folder(spark, "crawl-health")
-    summaries.start_crawl_health(data.stream(schemas.COMMENT_PAGES), output).awaitTermination()
-    return summaries.CRAWL_HEALTH.read(Store.open(spark, output))
+    return summaries.CRAWL_HEALTH.read(_drain(spark, "crawl_health", data_dir))

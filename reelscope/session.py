@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles several hundred plan fragments, many of them more than once; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

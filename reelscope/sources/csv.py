@@ -8,6 +8,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     # Naming the separator stops the reader from guessing one and rewriting line breaks inside quotes.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -57,27 +57,30 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self.folders
 
+    def locations(self, name: str) -> list[str]:
+        """The folders of a data set, which must exist."""
+        if name not in self:
+            raise FileNotFoundError(f"Nothing called {name} has been published to {self.root}")
+        return self.folders[name]
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A Parquet data set, by default with the schema that its files have."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.folders[name])
+        return reader.parquet(*self.locations(name))
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """A table with its declared schema; one that was never written has no rows."""
-        if spec.name not in self:
-            return empty_table(self.spark, spec)
-        return read_table(self.spark, spec, *self.folders[spec.name])
+        """A table with its declared schema."""
+        return read_table(self.spark, spec, *self.locations(spec.name))
+
+    def table_or_empty(self, spec: TableSpec) -> DataFrame:
+        return self.table(spec) if spec.name in self else empty_table(self.spark, spec)
 
     def tables(self) -> Tables:
-        """The four stored tables, which must exist."""
-        missing = [spec.name for spec in STORED_TABLES if spec.name not in self]
-        if missing:
-            raise FileNotFoundError(f"{self.root} has no table {', '.join(missing)}")
         return Tables(*map(self.table, STORED_TABLES))
 
     def create_tables(self) -> "Store":
         """Write an empty table for each of the four that is missing, and leave the others alone."""
-        missing = {spec.name: self.table(spec) for spec in STORED_TABLES if spec.name not in self}
+        missing = {spec.name: empty_table(self.spark, spec) for spec in STORED_TABLES if spec.name not in self}
         return self.publish(missing) if missing else self
 
     def adopt(self, data_dir: str) -> "Store":

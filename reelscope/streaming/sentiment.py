@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.operators import extraction, sentiment
-from reelscope.operators.extraction import ARRIVAL, QUARANTINE
+from reelscope.operators.extraction import ARRIVAL
 from reelscope.operators.ranking import latest_rows
 from reelscope.operators.scoring import score_texts
 from reelscope.schemas import COMMENT_PAGES, TableSpec
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
-from reelscope.streaming.sinks import Changes, KeyedTable, start_upserting
+from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_upserting
 
 SCORED_COMMENTS = KeyedTable(
     TableSpec(
@@ -54,8 +54,8 @@ def start_comment_scoring(
         items = materialize(extraction.comment_items(pages))
         latest = latest_rows(extraction.good_rows(items), ["comment_id"], ARRIVAL)
         return {
-            SCORED_COMMENTS: score_texts(latest, lexicon),
-            KeyedTable(QUARANTINE): extraction.bad_rows(items, COMMENT_PAGES),
+            SCORED_COMMENTS: score_texts(latest.select("comment_id", "video_id", *ARRIVAL, "comment_text"), lexicon),
+            QUARANTINED: extraction.bad_rows(items, COMMENT_PAGES),
         }
 
     return start_upserting(comment_pages, changes_of, output_dir, interval)

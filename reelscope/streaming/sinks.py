@@ -3,12 +3,14 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelscope.operators.extraction import QUARANTINE
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
+from reelscope.sources.folder import read_table
 from reelscope.sources.store import Store
 
 # A table is rewritten in one piece once this many batches have added their changes to it.
@@ -54,7 +56,7 @@ class KeyedTable:
         return len(store.folders.get(self.spec.name, []))
 
     def _versions(self, store: Store) -> DataFrame:
-        written = store.table(self._stored)
+        written = store.table_or_empty(self._stored)
         if self.initial is None or self.spec.name in store:
             return written
         return written.unionByName(self.initial, allowMissingColumns=True).to(written.schema)
@@ -66,15 +68,24 @@ class KeyedTable:
 
 Changes = Mapping[KeyedTable, DataFrame]
 
+# Keyed as well, so that a bad page which lands again in a later batch is still listed once.
+QUARANTINED = KeyedTable(QUARANTINE)
+
 
 def _writer(stream: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
 
 
-def start_appending(stream: DataFrame, name: str, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to the Parquet table `<output_dir>/<name>` through Spark's exactly-once file sink."""
-    return _writer(stream, output_dir, interval).format("parquet").start(f"{output_dir}/{name}")
+def start_appending(stream: DataFrame, spec: TableSpec, output_dir: str, interval: str | None) -> StreamingQuery:
+    """Append a stream to a Parquet table in `output_dir` through Spark's exactly-once file sink."""
+    writer = _writer(stream.select(*spec.columns), output_dir, interval)
+    return writer.format("parquet").start(f"{output_dir}/{spec.name}")
+
+
+def read_appended(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
+    """The rows of the batches that `start_appending` has completed."""
+    return read_table(spark, spec, f"{output_dir}/{spec.name}")
 
 
 def start_upserting(

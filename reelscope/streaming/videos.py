@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.functions.dates import MICROS_PER_HOUR, micros_between
 from reelscope.operators import extraction
-from reelscope.operators.extraction import ARRIVAL, KPI_OVERFLOW, QUARANTINE, good_rows
+from reelscope.operators.extraction import ARRIVAL, KPI_OVERFLOW, good_rows
 from reelscope.operators.merge import upsert
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TAGS, VIDEO_PAGES, VIDEOS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, UPLOAD_ITEM, parse_pages
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
-from reelscope.streaming.sinks import Changes, KeyedTable, start_appending, start_upserting
+from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_appending, start_upserting
 
 CURRENT_VIDEOS = KeyedTable(VIDEOS)
 NEW_TAGS = TableSpec("new_tags", TAGS.columns)
@@ -65,7 +65,7 @@ def start_video_upsert(
         return {
             table: touched.join(merged, "video_id", "left").withColumn("deleted", F.isnull("outcome")),
             _CRAWLED_VIDEOS: fresh,
-            KeyedTable(QUARANTINE): extraction.bad_rows(items, VIDEO_PAGES),
+            QUARANTINED: extraction.bad_rows(items, VIDEO_PAGES),
         }
 
     return start_upserting(video_pages, changes_of, output_dir, interval)
@@ -78,7 +78,7 @@ def start_new_tags(
     crawled = extraction.video_tags(good_rows(extraction.video_items(video_pages)))
     pairs = good_rows(extraction.check_tags(crawled)).select(*TAGS.key)
     unseen = pairs.dropDuplicates().join(tags, list(TAGS.key), "left_anti")
-    return start_appending(unseen, NEW_TAGS.name, output_dir, interval)
+    return start_appending(unseen, NEW_TAGS, output_dir, interval)
 
 
 def _video_ids(pages: DataFrame, item_type: str, id_path: str) -> DataFrame:
@@ -102,4 +102,4 @@ def start_upload_details(
         .join(details.dropDuplicates(["video_page_id", "video_id"]), ["crawl_id", "video_id"])
         .filter(micros_between("listed_at", "detailed_at").between(0, MICROS_PER_HOUR))
     )
-    return start_appending(matches.select(*UPLOAD_DETAILS.columns), UPLOAD_DETAILS.name, output_dir, interval)
+    return start_appending(matches, UPLOAD_DETAILS, output_dir, interval)
