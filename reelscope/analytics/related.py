@@ -1,13 +1,14 @@
 """Each video's most similar videos by the Jaccard similarity of their tags, exactly and without all pairs.
 
-Three things keep popular tags and copied tag lists from making the work quadratic:
-
-* Videos with the same number of tags that differ only in tags nobody else uses are interchangeable. Only the
-  first few of such a family can ever be suggested, and only its first needs to be searched for.
-* A video with few tags is listed under every subset of them that is large enough to make a match. For one
-  subset and one video size, no video can beat the smallest ids, so the lists are cut to a few entries.
-* A video with many tags is compared only with those that share one of the rarest tags of both, early enough
-  to leave room for a match (the prefix and position filters of Xiao et al., WWW 2008).
+Videos with the same number of tags that differ only in tags nobody else uses are interchangeable. Only the
+first few of such a family can ever be suggested, and only its first needs to be searched for. With each video's
+tags ordered from rare to common, every match is then found in one of three ways:
+
+* Its first shared tag is rare. Few videos have that tag, so they are compared directly.
+* It shares only common tags. A video is listed under every subset of its common tags that is large enough to
+  make a match. For one subset and one video size nothing beats the smallest ids, so each list keeps only those.
+* One of the two has too many tags for subsets. It is compared with the videos that share a tag with it early
+  enough to leave room for a match (the prefix and position filters of Xiao et al., WWW 2008).
 """
 
 from fractions import Fraction
@@ -16,14 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.analytics.tags import named_tags
-from reelscope.operators.joins import join_summary
+from reelscope.operators.joins import join_summary, union_all
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.operators.ranking import top_rows
-from reelscope.sources.scratch import materialize
+from reelscope.sources.scratch import materialize, materialize_all
 
-# Up to this many tags that other videos use too, a video is listed under their subsets.
+# A tag on at most this many videos is rare.
+RARE_USES = 32
+# A video has few tags if at most this many of them are shareable, that is, used by another video too.
 FEW_TAGS = 10
 
+_PAIR = ("video_id", "size", "related_id", "related_size")
+
 
 def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Column:
     """Whether two sets of these sizes with `shared` common members are at least `threshold` similar."""
@@ -31,6 +36,11 @@ def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Co
     return F.expr(f"{shared} * {threshold.denominator} >= ({union}) * {threshold.numerator}")
 
 
+def _could_match(threshold: Fraction, shared: str) -> Column:
+    """Whether sharing this many of a video's tags could be enough, with the most favourable partner."""
+    return _reaches(threshold, shared, "size", shared)
+
+
 def _families(tagged: DataFrame, threshold: Fraction) -> DataFrame:
     """Each video that could match any other, with its `size`, `shareable` tags and 128-bit `family` digest."""
     shared = F.col("uses") > 1
@@ -40,57 +50,81 @@ def _families(tagged: DataFrame, threshold: Fraction) -> DataFrame:
         F.count_if(shared).alias("shareable"),
         F.struct(F.count("*"), *digests).alias("family"),
     )
-    return videos.filter(_reaches(threshold, "shareable", "size", "shareable"))
+    return videos.filter(_could_match(threshold, "shareable"))
 
 
-def _matches_among_few(leaders: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
-    """Matches between videos with few tags. `shared_tags` is too low only for those outside the best `keep`."""
-    lists = (
-        leaders.filter(f"shareable <= {FEW_TAGS} AND uses > 1")
-        .groupBy("video_id", "size", "seniority")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    )
+def _candidates(searched: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of tag rows on the same tag, where the `rest` of both videos from that tag on can still match."""
+    has_room = _could_match(threshold, "rest")
+    names = {"video_id": "related_id", "size": "related_size", "rest": "related_rest", "tags": "related_tags"}
+    pairs = searched.filter(has_room).join(offered.filter(has_room).withColumnsRenamed(names), "tag")
+    return pairs.filter(_reaches(threshold, "least(rest, related_rest)", "size", "related_size"))
+
+
+def _through_rare_tags(few_tags: DataFrame, threshold: Fraction) -> DataFrame:
+    rare = few_tags.filter("rest > common_tags")
+    pairs = _candidates(rare.filter("seniority = 1"), rare, threshold)
+    return pairs.select(*_PAIR, F.size(F.array_intersect("tags", "related_tags")).alias("shared_tags"))
+
+
+def _through_common_tags(lists: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
+    """`shared_tags` may come out too low here, but then another way finds the match or it is not among the best."""
     subsets = (
-        lists.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(tags)) - 1))"))
-        .withColumn("shared_tags", F.bit_count("mask").cast("bigint"))
-        .filter(_reaches(threshold, "shared_tags", "size", "shared_tags"))
-        .withColumn("subset", F.expr("filter(tags, (tag, place) -> bit_get(mask, place) = 1)"))
+        lists.filter(_could_match(threshold, "common_tags"))
+        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, common_tags) - 1))"))
+        .withColumn("shared_tags", F.bit_count("mask"))
+        .filter(_could_match(threshold, "shared_tags"))
+        .withColumn("subset", F.expr("filter(reverse(tags), (tag, place) -> bit_get(mask, place) = 1)"))
         .selectExpr("*", "xxhash64(1, subset) AS digest_1", "xxhash64(2, subset) AS digest_2")
     )
     digest = ["digest_1", "digest_2"]
     listed = top_rows(subsets, [*digest, "size"], ["video_id"], keep, "place")
     partners = listed.selectExpr(*digest, "video_id AS related_id", "size AS related_size")
-    found = subsets.filter("seniority = 1").join(partners, digest)
-    return found.select("video_id", "size", "related_id", "related_size", "shared_tags")
-
-
-def _matches_with_many(leaders: DataFrame, threshold: Fraction) -> DataFrame:
-    """Matches in which at least one of the two videos has many tags, in both directions."""
-    large_enough = leaders.filter(_reaches(threshold, "shareable", "shareable", str(FEW_TAGS + 1)))
-    rarest_first = OrderedGroups(large_enough, ["video_id"], F.col("uses"), "tag").with_standing("rarity")
-    prefixes = (
-        rarest_first.withColumn("rest", F.expr("size - rarity.position + 1"))
-        .filter(_reaches(threshold, "rest", "size", "rest") & (F.col("uses") > 1))
-        .select("tag", "video_id", "size", "rest", "shareable")
-    )
-    pair = ["video_id", "size", "related_id", "related_size"]
-    candidates = (
-        prefixes.filter(f"shareable > {FEW_TAGS}")
-        .join(prefixes.drop("shareable").toDF("tag", "related_id", "related_size", "related_rest"), "tag")
-        .filter(_reaches(threshold, "least(rest, related_rest)", "size", "related_size"))
-        .select(*pair)
-        .distinct()
-    )
-    # Without its own unique tags, a video matches itself exactly as it matches the rest of its family.
-    tags = large_enough.filter("uses > 1").select("video_id", "tag")
+    return subsets.filter("seniority = 1").join(partners, digest).select(*_PAIR, "shared_tags")
+
+
+def _with_many_tags(many: DataFrame, few_tags: DataFrame, threshold: Fraction) -> DataFrame:
+    """A video may have any number of tags, so here they are ranked and compared as rows, never as lists."""
+    rarest_first = OrderedGroups(many, ["video_id"], F.col("uses"), "tag").with_standing("rarity")
+    many_tags = rarest_first.selectExpr("tag", "video_id", "size", "shareable - rarity.position + 1 AS rest")
+    all_tags = many_tags.unionByName(few_tags.select(*many_tags.columns))
+    carried = many.select("video_id", "tag")
     verified = (
-        candidates.join(tags.toDF("related_id", "tag"), "related_id")
-        .join(tags, ["video_id", "tag"], "left_semi")
-        .groupBy(*pair)
+        _candidates(many_tags, all_tags, threshold)
+        .select(*_PAIR)
+        .distinct()
+        .join(carried.unionByName(few_tags.select("video_id", "tag")).toDF("related_id", "tag"), "related_id")
+        .join(carried, ["video_id", "tag"], "left_semi")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_tags"))
     )
     both_ways = "stack(2, video_id, size, related_id, related_size, related_id, related_size, video_id, size)"
-    return verified.selectExpr(f"{both_ways} AS ({', '.join(pair)})", "shared_tags")
+    return verified.selectExpr(f"{both_ways} AS ({', '.join(_PAIR)})", "shared_tags")
+
+
+def _matches(leaders: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
+    """From the shareable tag rows of each family's first videos: pairs that include all the best matches."""
+    grouped = leaders.filter(f"shareable <= {FEW_TAGS}").groupBy("video_id", "size", "seniority")
+    lists, many = materialize_all(
+        grouped.agg(
+            F.sort_array(F.collect_list(F.struct("uses", "tag"))).tag.alias("tags"),
+            F.count_if(F.col("uses") > RARE_USES).cast("int").alias("common_tags"),
+        ),
+        leaders.filter(f"shareable > {FEW_TAGS}"),
+    )
+    few_tags = lists.selectExpr("*", "posexplode(tags) AS (place, tag)").withColumn("rest", F.expr("size(tags) - place"))
+    ways = (
+        _through_rare_tags(few_tags, threshold),
+        _through_common_tags(lists, keep, threshold),
+        _with_many_tags(many, few_tags.filter(_reaches(threshold, "size", "size", str(FEW_TAGS + 1))), threshold),
+    )
+    return (
+        union_all(ways)
+        .filter(_reaches(threshold, "shared_tags", "size", "related_size"))
+        .groupBy(*_PAIR)
+        .agg(F.max("shared_tags").alias("shared_tags"))
+        .withColumn("similarity", F.expr("shared_tags / (size + related_size - shared_tags)"))
+    )
 
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
@@ -98,24 +132,15 @@ def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fracti
     tags = named_tags(tags)
     tagged = materialize(join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag"))
     videos = materialize(_families(tagged, threshold))
-    # One more than asked for, because a video finds itself in its family's list.
+    # One more than asked for: on its shareable tags, a video matches itself just as it matches its family.
     keep = limit + 1
     seniors = top_rows(videos, ["family"], ["video_id"], keep, "seniority")
-    leaders = materialize(tagged.join(seniors.drop("family"), "video_id"))
+    matches = _matches(tagged.filter("uses > 1").join(seniors.drop("family"), "video_id"), keep, threshold)
 
-    matches = (
-        _matches_among_few(leaders, keep, threshold)
-        .unionByName(_matches_with_many(leaders, threshold))
-        .filter(_reaches(threshold, "shared_tags", "size", "related_size"))
-        .groupBy("video_id", "size", "related_id", "related_size")
-        .agg(F.max("shared_tags").alias("shared_tags"))
-        .withColumn("similarity", F.expr("shared_tags / (size + related_size - shared_tags)"))
-    )
     best = top_rows(matches, ["video_id"], [F.desc("similarity"), "related_id"], keep, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "related_id", "shared_tags", "similarity")))
     lists = best.groupBy("video_id").agg(in_order.alias("matches"))
     per_family = lists.join(seniors.filter("seniority = 1"), "video_id").select("family", "matches")
-
     others = F.slice(F.filter("matches", lambda match: match.related_id != F.col("video_id")), 1, limit)
     suggestions = videos.join(per_family, "family").select("video_id", F.posexplode(others).alias("place", "match"))
     return suggestions.selectExpr(

@@ -8,6 +8,7 @@ from reelscope.analytics.reports import averages
 from reelscope.functions.numeric import ratio_or_zero
 from reelscope.operators.graph import connected_components, pagerank
 from reelscope.operators.joins import join_summary
+from reelscope.sources.scratch import materialize
 
 # A video with more tags than this is oversized: its tags are dealt into blocks of about this many.
 TAGS_PER_BLOCK = 128
@@ -38,8 +39,9 @@ def named_tags(tags: DataFrame) -> DataFrame:
     return tags.filter("tag != ''")
 
 
-def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
-    """Each pair of a video's tags once, from rows that hold one block of its tags each."""
+def _count_pairs(tags: DataFrame) -> DataFrame:
+    """The `shared_videos` of each pair, from tag rows whose `block` is null unless their video is oversized."""
+    blocks = tags.groupBy("video_id", "block").agg(F.collect_list("tag").alias("tags"))
     within = blocks.selectExpr("posexplode(tags) AS (place, one)", "tags").selectExpr(
         "one", "explode(slice(tags, 1, place)) AS other"
     )
@@ -51,7 +53,8 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
         .selectExpr("explode(tags) AS one", "other_tags")
         .selectExpr("one", "explode(other_tags) AS other")
     )
-    return within.unionByName(across).selectExpr("least(one, other) AS tag_a", "greatest(one, other) AS tag_b")
+    pairs = within.unionByName(across).selectExpr("least(one, other) AS tag_a", "greatest(one, other) AS tag_b")
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("shared_videos"))
 
 
 def co_used_tags(tags: DataFrame) -> DataFrame:
@@ -62,16 +65,16 @@ def co_used_tags(tags: DataFrame) -> DataFrame:
     looking up the pairs found elsewhere. The counts are exact, and one huge video produces no pairs at all.
     """
     tags = named_tags(tags)
-    oversized = tags.groupBy("video_id").agg(F.count("*").alias("size")).filter(F.col("size") > TAGS_PER_BLOCK)
-    on_oversized = join_summary(tags, oversized, "video_id")
-    homes = on_oversized.groupBy("tag").agg(F.max(F.struct("size", "video_id")).alias("home"))
+    sizes = tags.groupBy("video_id").agg(F.count("*").alias("size"))
+    oversized = materialize(sizes.filter(F.col("size") > TAGS_PER_BLOCK))
+    if oversized.isEmpty():
+        return _count_pairs(tags.withColumn("block", F.lit(None).cast("int"))).filter("shared_videos >= 2")
 
+    on_oversized = tags.join(oversized, "video_id")
+    homes = on_oversized.groupBy("tag").agg(F.max(F.struct("size", "video_id")).alias("home"))
     away = join_summary(on_oversized, homes, "tag").filter("video_id != home.video_id")
     away = away.selectExpr("video_id", "tag", f"pmod(hash(tag), ceil(size / {TAGS_PER_BLOCK})) AS block")
-    ordinary = join_summary(tags, oversized, "video_id", "left_anti")
-    paired = ordinary.unionByName(away, allowMissingColumns=True)
-    blocks = paired.groupBy("video_id", "block").agg(F.collect_list("tag").alias("tags"))
-    pairs = _pairs_in_blocks(blocks).groupBy("tag_a", "tag_b").count()
+    pairs = _count_pairs(tags.join(oversized, "video_id", "left_anti").unionByName(away, allowMissingColumns=True))
 
     # A video with both tags is no larger than either tag's home, so only the smaller home can have both.
     for side in ("a", "b"):
@@ -83,7 +86,7 @@ def co_used_tags(tags: DataFrame) -> DataFrame:
     )
     return (
         visits.join(on_oversized, ["video_id", "tag"], "left")
-        .selectExpr("tag_a", "tag_b", "count + int(size IS NOT NULL) AS shared_videos")
+        .selectExpr("tag_a", "tag_b", "shared_videos + int(size IS NOT NULL) AS shared_videos")
         .filter("shared_videos >= 2")
     )
 

@@ -15,7 +15,7 @@ from reelscope.functions import metrics
 from reelscope.functions.fields import parse_counter, parse_duration, parse_instant
 from reelscope.functions.text import clean_tags
 from reelscope.operators.ranking import latest_rows, top_rows
-from reelscope.schemas import MAX_LENGTHS, Pages, TableSpec
+from reelscope.schemas import MAX_LENGTHS, TableSpec
 from reelscope.sources.pages import CHANNEL_ITEM, COMMENT_ITEM, UPLOAD_ITEM, VIDEO_ITEM, parse_pages
 
 # Of two items for the same thing, the one that is higher in these columns wins.
@@ -202,9 +202,14 @@ def with_kpis(videos: DataFrame) -> DataFrame:
     return set_aside(measured, {KPI_OVERFLOW: overflow}, F.struct("video_id", views, likes, comments))
 
 
+def read_measured_videos(video_pages: DataFrame) -> DataFrame:
+    """One row per crawl and video with every column that the videos table takes from a crawl."""
+    return with_kpis(with_durations(read_videos(video_pages)))
+
+
 def video_tags(videos: DataFrame) -> DataFrame:
-    """Each video's distinct clean tags, one per row beside the video's other columns."""
-    return videos.withColumn("tag", F.explode(clean_tags(F.col("tags")))).drop("tags")
+    """Each crawled video's distinct clean tags, one per row."""
+    return videos.select("crawl_id", "video_id", F.explode(clean_tags(F.col("tags"))).alias("tag"), *ARRIVAL)
 
 
 def check_tags(tags: DataFrame) -> DataFrame:
@@ -239,13 +244,3 @@ def comment_items(comment_pages: DataFrame) -> DataFrame:
 def read_comments(comment_pages: DataFrame, cap: int = DEFAULT_CAPS.comments_per_video) -> DataFrame:
     """The first `cap` comments that each crawl fetched for a video, with their `rank`."""
     return _check_comments(_first_items(_answers(comment_pages, COMMENT_ITEM), "video_id", cap))
-
-
-def read_items(pages: Pages, caps: Caps = DEFAULT_CAPS) -> Pages:
-    """The checked items of all four kinds of page, videos with their lengths and KPIs."""
-    return Pages(
-        read_channels(pages.channels),
-        read_uploads(pages.uploads, caps.videos_per_channel),
-        with_kpis(with_durations(read_videos(pages.videos))),
-        read_comments(pages.comments, caps.comments_per_video),
-    )

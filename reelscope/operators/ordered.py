@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ROWS_PER_SLICE = 25_000
-MAX_SLICES = 2048
+MAX_SLICES = 1024
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+_UNCUT = -4
 
 
 def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
@@ -36,33 +37,31 @@ def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
 
 
-def _slice_number(group: Sequence[str], cuts: Column, cut_count: int) -> Column:
-    """A number that grows with the row's `_key`, or null for a row whose group contains no cut.
+def _with_slices(rows: DataFrame, group: Sequence[str], cuts: Column, cut_count: int) -> DataFrame:
+    """Add `_slice`, a number that grows with the row's `_key`, or `_UNCUT` if the row's group contains no cut.
 
     Between two neighbouring cuts lie up to four slices: rows tied with the lower cut, the rest of its group,
     the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
     a run of ties that spans several slices has those slices to itself.
     """
-    if cut_count == 0:
-        return F.lit(None).cast("int")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < F.col("_key"), passed + step).otherwise(passed)
 
     def agrees(cut: Column, columns: Sequence[str]) -> Column:
         return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
 
-    def number(passed: Column) -> Column:
-        lower, upper, ties = F.get(cuts, passed - 1), F.get(cuts, passed), [*group, "_value"]
-        return passed * 4 + (
-            F.when(agrees(lower, ties), 0)
-            .when(agrees(upper, ties), 3)
-            .when(agrees(lower, group), 1)
-            .when(agrees(upper, group), 2)
-        )
-
-    halving_steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    return F.aggregate(halving_steps, F.lit(0), advance, number)
+    # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        is_beyond = F.get(cuts, passed + (step - 1)) < F.col("_key")
+        rows = rows.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
+    lower, upper, ties = F.get(cuts, passed - 1), F.get(cuts, passed), [*group, "_value"]
+    part = (
+        F.when(agrees(lower, ties), 0)
+        .when(agrees(upper, ties), 3)
+        .when(agrees(lower, group), 1)
+        .when(agrees(upper, group), 2)
+    )
+    return rows.withColumn("_slice", F.coalesce(passed * 4 + part, F.lit(_UNCUT)))
 
 
 class OrderedGroups:
@@ -77,22 +76,23 @@ class OrderedGroups:
         self._tiebreak = tiebreak
         self._group = list(group)
         self._slice = Window.partitionBy(*group, "_slice")
-        # Among the slices, the rows of uncut groups form a null slice, which is not part of a null group.
-        self._cut_group = [*group, F.isnull("_slice")]
+        # In the table of slices, the row for all uncut groups must not pass for part of a null group.
+        self._cut_group = [*group, F.col("_slice") == _UNCUT]
         key = [*group, "_value", tiebreak]
         keyed = rows.withColumn("_value", value).withColumn("_key", F.struct(*key))
-        self._cuts, cut_count = _sample_cuts(keyed.select(*key))
-        self._rows = keyed.withColumn("_slice", _slice_number(group, self._cuts, cut_count))
+        self._cuts, self._cut_count = _sample_cuts(keyed.select(*key))
+        self._rows = _with_slices(keyed, group, self._cuts, self._cut_count)
 
     def with_standing(self, name: str) -> DataFrame:
-        """Add a struct: `rank` and `last_rank` of the row's ties, its own `position`, and the group's `size`."""
-        by_value = self._slice.orderBy("_value")
+        """Add a struct: the row's `position`, the group's `size`, and the `rank` and `last_rank` of its ties."""
+        by_value, by_row = self._slice.orderBy("_value"), self._slice.orderBy("_value", self._tiebreak)
+        all_rows = by_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         before = F.zeroifnull("_rows.before")
         standing = F.struct(
+            (before + F.row_number().over(by_row)).alias("position"),
+            F.coalesce("_rows.total", F.count("*").over(all_rows)).alias("size"),
             (before - F.zeroifnull("_rows.tied_before") + F.rank().over(by_value)).alias("rank"),
             (before + F.zeroifnull("_rows.tied_after") + F.count("*").over(by_value)).alias("last_rank"),
-            (before + F.row_number().over(self._slice.orderBy("_value", self._tiebreak))).alias("position"),
-            F.coalesce("_rows.total", F.count("*").over(self._slice)).alias("size"),
         )
         return self._with_carried_sums({"_rows": F.lit(1)}).select(*self._columns, standing.alias(name))
 
@@ -125,8 +125,10 @@ class OrderedGroups:
         return self._rows.groupBy("_slice").agg(*aggregates, *groups)
 
     def _attach(self, per_slice: DataFrame) -> DataFrame:
-        """At most four slices lie between two cuts, so the broadcast stays under 20,000 rows."""
-        return self._rows.join(F.broadcast(per_slice), "_slice", "left")
+        """Join the rows to a table that has at most four slices per cut, and one row for the uncut groups."""
+        of_cut_groups = per_slice.withColumn("_slice", F.nullif("_slice", F.lit(_UNCUT)))
+        # The limit loses no slice. It states the bound, and keeps the join's filters out of the search.
+        return self._rows.join(F.broadcast(of_cut_groups.limit(5 * self._cut_count)), "_slice", "left")
 
     def _with_carried_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Attach a struct per amount with its sums over other slices; null where the group is not cut."""

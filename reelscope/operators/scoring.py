@@ -53,12 +53,14 @@ def punctuation_emphasis(text: Column, rules: ScoringRules = DEFAULT_RULES) -> C
 def look_up_words(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """In place of `comment_text`, one row per `word` with its `place`, lower-case `token`, `valence` and `kind`.
 
-    A comment without words keeps one row. Spark broadcasts the lexicon if its files are small enough, and
-    otherwise splits the join on very common words.
+    A comment without words keeps one row. The texts are partitioned by comment before they are split, so
+    that steps per comment need not shuffle their many words. That holds as long as the lexicon's files are
+    small enough for Spark to broadcast; beyond that it shuffles the words and splits very common ones.
     """
-    spread = comments.select("*", F.posexplode_outer(words(F.col("comment_text"))).alias("place", "word"))
+    texts = comments.repartition("comment_id")
+    split = texts.select("*", F.posexplode_outer(words(F.col("comment_text"))).alias("place", "word"))
     entries = lexicon.selectExpr("token", "double(valence)", "kind")
-    return spread.drop("comment_text").withColumn("token", F.lower("word")).join(entries, "token", "left")
+    return split.drop("comment_text").withColumn("token", F.lower("word")).join(entries, "token", "left")
 
 
 def affects_score(rules: ScoringRules = DEFAULT_RULES) -> Column:
@@ -100,8 +102,8 @@ def with_text_traits(comments: DataFrame, rules: ScoringRules = DEFAULT_RULES) -
 def score_texts(comments: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Replace `comment_text` with `sentiment_compound` and `sentiment_label`, both null without text.
 
-    `comment_id` must be unique. There is one shuffle, of each comment's first word and of the words that affect
-    its score; the other columns travel with them, so pass only the ones that are needed afterwards.
+    `comment_id` must be unique. Each comment's first word and the words that affect its score carry the other
+    columns along, so pass only those that are needed afterwards.
     """
     looked_up = look_up_words(with_text_traits(comments, rules), lexicon)
     weighed = weigh_words(looked_up.filter(affects_score(rules) | (F.zeroifnull("place") == 0)), rules)

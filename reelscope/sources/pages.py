@@ -6,6 +6,8 @@ Every leaf is read as text, because the platform sends counters both as strings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.sources.folder import use_all_cores
+
 CHANNEL_ITEM = """struct<
     id: string,
     snippet: struct<title: string>,
@@ -67,7 +69,7 @@ def _answer(item_type: str) -> Column:
 def parse_pages(pages: DataFrame, item_type: str) -> DataFrame:
     """Add `readable`, `error` (its JSON text), `next_page_token` and `items`. Also works on a stream."""
     # Coming out of a generator, the answer is parsed once however many later filters look at it.
-    parsed = pages.select("*", F.explode(F.array(_answer(item_type))).alias("answer"))
+    parsed = use_all_cores(pages, "page_id").select("*", F.explode(F.array(_answer(item_type))).alias("answer"))
     return parsed.selectExpr(
         *pages.columns,
         "answer IS NOT NULL AS readable",

@@ -56,7 +56,7 @@ def start_video_upsert(
     table = KeyedTable(VIDEOS, initial=videos)
 
     def changes_of(pages: DataFrame, store: Store) -> Changes:
-        items = materialize(extraction.with_kpis(extraction.with_durations(extraction.read_videos(pages))))
+        items = materialize(extraction.read_measured_videos(pages))
         fresh = items.filter(f"reason IS NULL OR reason = '{KPI_OVERFLOW}'").select(*_CRAWLED_VIDEOS.spec.columns)
         touched = fresh.select("video_id").distinct()
         heard = _CRAWLED_VIDEOS.read(store, only=touched).unionByName(fresh)

@@ -37,7 +37,7 @@ def tables(spark) -> Tables:
         item = build.video_item(video_id, video_id, published, duration=duration, **counters)
         pages.append(build.page(len(pages), [item], fetched_at=AS_OF, channel_id=video_id[0]))
         comments += [build.comment(f"{video_id}{score}", video_id, score=score) for score in scores]
-    crawled = extraction.with_kpis(extraction.with_durations(extraction.read_videos(frame(spark, VIDEO_PAGES, pages))))
+    crawled = extraction.read_measured_videos(frame(spark, VIDEO_PAGES, pages))
     scored = frame(spark, COMMENTS, comments)
     videos = sentiment.roll_up(merge.one_row_per_key(crawled, VIDEOS), scored)
     names = {"a": "Alpha", "b": "Beta", "c": "Gamma", "d": "Delta"}
