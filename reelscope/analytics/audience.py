@@ -8,6 +8,7 @@ from reelscope.functions.metrics import label_counts
 from reelscope.functions.numeric import percentage
 from reelscope.operators.joins import with_channel_name
 from reelscope.operators.ordered import OrderedGroups
+from reelscope.sources.scratch import materialize
 
 CORRELATED_METRICS = ("vii", "engagement_rate", "idr", "views")
 
@@ -47,15 +48,15 @@ def _correlation(left: str, right: str) -> Column:
 
 def sentiment_correlations(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Pearson's and Spearman's correlation of a video's sentiment with each of the `CORRELATED_METRICS`."""
-    pairs = (
-        rated_videos(videos, channels)
-        .unpivot(["video_id", "avg_sentiment"], list(CORRELATED_METRICS), "metric", "value")
-        .filter("value IS NOT NULL")
-    )
+    numbers = (f"double({name})" for name in ("avg_sentiment", *CORRELATED_METRICS))
+    rated = rated_videos(videos, channels).selectExpr("video_id", *numbers)
+    # Saved, because ranking reads the pairs several times and should not repeat the join with the channels.
+    pairs = materialize(rated.unpivot(["video_id", "avg_sentiment"], None, "metric", "value").dropna())
+    ranked = pairs
     for side in ("avg_sentiment", "value"):
-        ranked = OrderedGroups(pairs, ["metric"], F.col(side), "video_id").with_standing("ties")
-        pairs = ranked.withColumn(f"{side}_rank", F.expr("(ties.rank + ties.last_rank) / 2")).drop("ties")
-    measured = pairs.groupBy("metric").agg(
+        ranked = OrderedGroups(pairs, ["metric"], F.col(side), "video_id").with_standing("ties", onto=ranked)
+        ranked = ranked.withColumn(f"{side}_rank", F.expr("(ties.rank + ties.last_rank) / 2")).drop("ties")
+    measured = ranked.groupBy("metric").agg(
         F.count("*").alias("video_count"),
         _correlation("avg_sentiment", "value").alias("pearson"),
         _correlation("avg_sentiment_rank", "value_rank").alias("spearman"),

@@ -59,7 +59,7 @@ def channel_benchmark(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Each video's rank in its channel by engagement and by velocity, and its engagement quartile as a tier."""
     ranked = videos
     for name, metric in (("by_rate", "engagement_rate"), ("by_velocity", "vvi")):
-        ranked = OrderedGroups(ranked, ["channel_id"], -F.col(metric), "video_id").with_standing(name)
+        ranked = OrderedGroups(videos, ["channel_id"], -F.col(metric), "video_id").with_standing(name, onto=ranked)
     quartile = tile(F.col("by_rate.position"), F.col("by_rate.size"), len(PERFORMANCE_TIERS))
     report = with_channel_name(ranked, channels).select(
         "video_id",

@@ -37,33 +37,6 @@ def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
     return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
 
 
-def _with_slices(rows: DataFrame, group: Sequence[str], cuts: Column, cut_count: int) -> DataFrame:
-    """Add `_slice`, a number that grows with the row's `_key`, or `_UNCUT` if the row's group contains no cut.
-
-    Between two neighbouring cuts lie up to four slices: rows tied with the lower cut, the rest of its group,
-    the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
-    a run of ties that spans several slices has those slices to itself.
-    """
-
-    def agrees(cut: Column, columns: Sequence[str]) -> Column:
-        return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
-
-    # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
-    passed = F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        is_beyond = F.get(cuts, passed + (step - 1)) < F.col("_key")
-        rows = rows.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
-    lower, upper, ties = F.get(cuts, passed - 1), F.get(cuts, passed), [*group, "_value"]
-    part = (
-        F.when(agrees(lower, ties), 0)
-        .when(agrees(upper, ties), 3)
-        .when(agrees(lower, group), 1)
-        .when(agrees(upper, group), 2)
-    )
-    return rows.withColumn("_slice", F.coalesce(passed * 4 + part, F.lit(_UNCUT)))
-
-
 class OrderedGroups:
     """Rows ordered within groups by a number, ascending with nulls first, and then by a unique column.
 
@@ -72,19 +45,18 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], value: Column, tiebreak: str):
-        self._columns = rows.columns
-        self._tiebreak = tiebreak
-        self._group = list(group)
+        self._rows, self._group, self._value, self._tiebreak = rows, list(group), value, tiebreak
         self._slice = Window.partitionBy(*group, "_slice")
         # In the table of slices, the row for all uncut groups must not pass for part of a null group.
         self._cut_group = [*group, F.col("_slice") == _UNCUT]
-        key = [*group, "_value", tiebreak]
-        keyed = rows.withColumn("_value", value).withColumn("_key", F.struct(*key))
-        self._cuts, self._cut_count = _sample_cuts(keyed.select(*key))
-        self._rows = _with_slices(keyed, group, self._cuts, self._cut_count)
+        self._cuts, self._cut_count = _sample_cuts(rows.select(*group, value.alias("_value"), tiebreak))
+
+    def with_standing(self, name: str, onto: DataFrame | None = None) -> DataFrame:
+        """Add a struct: the row's `position`, the group's `size`, and the `rank` and `last_rank` of its ties.
 
-    def with_standing(self, name: str) -> DataFrame:
-        """Add a struct: the row's `position`, the group's `size`, and the `rank` and `last_rank` of its ties."""
+        `onto` may give the same rows with more columns, such as their standing in another order.
+        """
+        rows = self._rows if onto is None else onto
         by_value, by_row = self._slice.orderBy("_value"), self._slice.orderBy("_value", self._tiebreak)
         all_rows = by_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         before = F.zeroifnull("_rows.before")
@@ -94,7 +66,7 @@ class OrderedGroups:
             (before - F.zeroifnull("_rows.tied_before") + F.rank().over(by_value)).alias("rank"),
             (before + F.zeroifnull("_rows.tied_after") + F.count("*").over(by_value)).alias("last_rank"),
         )
-        return self._with_carried_sums({"_rows": F.lit(1)}).select(*self._columns, standing.alias(name))
+        return self._attach(rows, self._carried_sums({"_rows": F.lit(1)})).select(*rows.columns, standing.alias(name))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Add, under each name, the sum of its non-null amount over the group, up to the row's last tie."""
@@ -106,8 +78,8 @@ class OrderedGroups:
             ).alias(name)
             for name, amount in amounts.items()
         ]
-        carried = self._with_carried_sums({f"_{name}": amount for name, amount in amounts.items()})
-        return carried.select(*self._columns, *totals)
+        carried = self._carried_sums({f"_{name}": amount for name, amount in amounts.items()})
+        return self._attach(self._rows, carried).select(*self._rows.columns, *totals)
 
     def with_previous(self, columns: Sequence[str], name: str) -> DataFrame:
         """Add a struct of the previous row's `columns`, which is null for the first row of a group."""
@@ -115,23 +87,51 @@ class OrderedGroups:
         last_rows = self._per_slice(F.max_by(fields, F.struct("_value", self._tiebreak)).alias("_last"))
         earlier = F.lag("_last").over(Window.partitionBy(*self._cut_group).orderBy("_slice"))
         previous = F.coalesce(F.lag(fields).over(self._slice.orderBy("_value", self._tiebreak)), "_earlier")
-        carried = self._attach(last_rows.select("_slice", earlier.alias("_earlier")))
-        return carried.select(*self._columns, previous.alias(name))
+        carried = last_rows.select("_slice", earlier.alias("_earlier"))
+        return self._attach(self._rows, carried).select(*self._rows.columns, previous.alias(name))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, a number that grows with the sort key, or `_UNCUT` if the row's group contains no cut.
+
+        Between two neighbouring cuts lie up to four slices: rows tied with the lower cut, the rest of its group,
+        the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
+        a run of ties that spans several slices has those slices to itself.
+        """
+        if self._cut_count == 0:
+            return rows.withColumns({"_value": self._value, "_slice": F.lit(_UNCUT)})
+
+        def agrees(cut: Column, columns: Sequence[str]) -> Column:
+            return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
+
+        # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
+        key, passed = F.struct(*self._group, "_value", self._tiebreak), F.col("_passed")
+        rows = rows.withColumns({"_value": self._value, "_passed": F.lit(0)})
+        for step in (2**power for power in reversed(range(self._cut_count.bit_length()))):
+            is_beyond = F.get(self._cuts, passed + (step - 1)) < key
+            rows = rows.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
+        lower, upper, ties = F.get(self._cuts, passed - 1), F.get(self._cuts, passed), [*self._group, "_value"]
+        part = (
+            F.when(agrees(lower, ties), 0)
+            .when(agrees(upper, ties), 3)
+            .when(agrees(lower, self._group), 1)
+            .when(agrees(upper, self._group), 2)
+        )
+        return rows.withColumn("_slice", F.coalesce(passed * 4 + part, F.lit(_UNCUT)))
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
         """One row per slice, with the group columns of the cut that it lies next to."""
         nearest_cut = F.get(self._cuts, F.expr("int((_slice + 2) div 4 - 1)"))
         groups = (nearest_cut[name].alias(name) for name in self._group)
-        return self._rows.groupBy("_slice").agg(*aggregates, *groups)
+        return self._sliced(self._rows).groupBy("_slice").agg(*aggregates, *groups)
 
-    def _attach(self, per_slice: DataFrame) -> DataFrame:
+    def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Join the rows to a table that has at most four slices per cut, and one row for the uncut groups."""
         of_cut_groups = per_slice.withColumn("_slice", F.nullif("_slice", F.lit(_UNCUT)))
         # The limit loses no slice. It states the bound, and keeps the join's filters out of the search.
-        return self._rows.join(F.broadcast(of_cut_groups.limit(5 * self._cut_count)), "_slice", "left")
+        return self._sliced(rows).join(F.broadcast(of_cut_groups.limit(5 * self._cut_count)), "_slice", "left")
 
-    def _with_carried_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
-        """Attach a struct per amount with its sums over other slices; null where the group is not cut."""
+    def _carried_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """Per slice, a struct for each amount with its sums over the group's other slices."""
         sums = self._per_slice(
             F.min("_value").alias("_lowest"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
@@ -148,4 +148,4 @@ class OrderedGroups:
                 (total.over(ties) - tied_so_far).alias("tied_after"),
             ).alias(name)
 
-        return self._attach(sums.select("_slice", *map(carried, amounts)))
+        return sums.select("_slice", *map(carried, amounts))

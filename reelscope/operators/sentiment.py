@@ -43,23 +43,29 @@ def apply_scores(comments: DataFrame, scores: DataFrame) -> DataFrame:
     return comments.join(sent, "comment_id", "left").withColumns({**columns, "was_updated": updated}).drop("sent")
 
 
-def score_totals(comments: DataFrame) -> DataFrame:
-    """Per video with a scored comment: `scored_comments` and their `score_sum`."""
-    scored = comments.filter("sentiment_compound IS NOT NULL").groupBy("video_id")
-    return scored.agg(F.count("*").alias("scored_comments"), F.sum("sentiment_compound").alias("score_sum"))
+def score_sums() -> list[Column]:
+    """Aggregates over comments: `scored_comments` and their `score_sum`."""
+    return [F.count("sentiment_compound").alias("scored_comments"), F.sum("sentiment_compound").alias("score_sum")]
+
 
+def mean_score() -> Column:
+    """The mean from the two `score_sums`, null without scores."""
+    total = F.col("score_sum").cast("decimal(20,4)")
+    return rounded_quotient(total, F.col("scored_comments"), 4).cast(VIDEOS.columns["avg_sentiment"])
 
-def mean_score_or(stored_mean: str) -> Column:
-    """The mean from `score_sum` and `scored_comments`; a video without scores keeps its stored mean."""
-    mean = rounded_quotient(F.col("score_sum"), F.col("scored_comments"), 4)
-    return F.coalesce(mean.cast(VIDEOS.columns["avg_sentiment"]), stored_mean)
+
+def score_totals(comments: DataFrame) -> DataFrame:
+    """The `score_sums` of each video that has a scored comment."""
+    return comments.filter("sentiment_compound IS NOT NULL").groupBy("video_id").agg(*score_sums())
 
 
 def roll_up(videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """The videos with `avg_sentiment` refreshed from their comments' scores, plus `scored_comments`."""
-    joined = videos.join(score_totals(comments), "video_id", "left")
-    columns = {"avg_sentiment": mean_score_or("avg_sentiment"), "scored_comments": F.zeroifnull("scored_comments")}
-    return joined.withColumns(columns).drop("score_sum")
+    """The videos with their `scored_comments` and `avg_sentiment` refreshed. One without scores keeps its mean."""
+    columns = {
+        "avg_sentiment": F.coalesce(mean_score(), "avg_sentiment"),
+        "scored_comments": F.zeroifnull("scored_comments"),
+    }
+    return videos.join(score_totals(comments), "video_id", "left").withColumns(columns).drop("score_sum")
 
 
 def scoring_backlog(comments: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def stream_video_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's comment labels and mean score per day, from arriving comments."""
-    return plain_numbers(summaries.DAILY_SENTIMENT.read(_drain(spark, "daily_sentiment", data_dir)))
+    days = summaries.DAILY_SENTIMENT.read(_drain(spark, "daily_sentiment", data_dir))
+    return plain_numbers(days.drop("scored_comments", "score_sum"))
 
 
 def stream_weekly_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,17 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime defaults on a session, leaving alone whatever its owner has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_single_machine(spark):
+        # A stream opens state stores for every shuffle partition, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

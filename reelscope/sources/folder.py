@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope import schemas
 from reelscope.schemas import Pages, Tables, TableSpec
 from reelscope.session import apply_defaults
+from reelscope.sources.files import Location
 
+_EXTENSIONS = {"parquet": "parquet", "json": "jsonl"}
 _WORTH_SPREADING_BYTES = 2**19
 _BYTES_PER_TASK = 2**27
 
@@ -37,25 +39,38 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
 
 class DataFolder:
-    """A folder in which each table is a Parquet file or folder called `<table>.parquet`."""
+    """A folder in which each table is a file or folder called `<table>.parquet`.
+
+    A table may instead be JSON lines called `<table>.jsonl`, which is what a collector writes most easily. The
+    `body` of a page is then either text or the answer itself as a nested object.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = apply_defaults(spark)
         self.path = str(path).rstrip("/")
 
     def location(self, spec: TableSpec) -> str:
+        """Where the table lies if it is Parquet."""
         return f"{self.path}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return read_table(self.spark, spec, self.location(spec))
+        source, name = self._find(spec)
+        return self.spark.read.load(f"{self.path}/{name}", source, spec.ddl, mode="FAILFAST")
 
     def stream(self, spec: TableSpec, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, old and new."""
-        # A plain path would have to be a folder; as a pattern it may also be a single file.
-        pattern = f"{self.path}/{{{spec.name}.parquet}}"
-        reader = self.spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", max_files_per_batch)
+        source, name = self._find(spec)
         # By default a file is ignored if it is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d", "mode": "FAILFAST"}
+        # A plain path would have to be a folder; as a pattern it may also be a single file.
+        return self.spark.readStream.load(f"{self.path}/{{{name}}}", source, spec.ddl, **options)
+
+    def _find(self, spec: TableSpec) -> tuple[str, str]:
+        """The table's format and its name within the folder."""
+        for source, extension in _EXTENSIONS.items():
+            if Location(self.spark, f"{self.path}/{spec.name}.{extension}").exists():
+                return source, f"{spec.name}.{extension}"
+        raise FileNotFoundError(f"{self.path} has no table {spec.name}")
 
     @cached_property
     def channels(self) -> DataFrame:

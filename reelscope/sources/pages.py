@@ -32,44 +32,35 @@ ID_ONLY_ITEM = "struct<id: string>"
 # Error codes after which the collector repeats its request.
 RETRIED_CODES = ("429", "500", "503")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
 
 
-def _parse_body(items_type: str) -> Column:
-    """The body as an array of one answer if it is a JSON object that fits the schema, else of none.
+def _parse_body(items_type: str) -> str:
+    """SQL for an array of the one answer if the body is a JSON object that fits the schema, else of none.
 
     Spark's parser stops at the end of the first value and would overlook anything that follows it. Embedding
     the body in a larger object forces it through to the end.
     """
-    schema = f"answer struct<error: string, nextPageToken: string, items: {items_type}>, closed int, misfit string"
-    embedded = F.concat(F.lit('{"answer":'), F.col("body"), F.lit(',"closed":1}'))
-    fitting = F.filter(
-        F.array(F.from_json(embedded, schema, _STRICT_JSON)),
-        lambda parsed: parsed.misfit.isNull() & parsed.closed.isNotNull() & parsed.answer.isNotNull(),
-    )
-    return fitting.answer
-
-
-def _answer(item_type: str) -> Column:
-    """Parse in one go; failing that, item by item, so that one oddly shaped item does not spoil its page."""
+    answer_type = f"struct<error: string, nextPageToken: string, items: {items_type}>"
+    embedded = """concat('{"answer":', body, ',"closed":1}')"""
+    parsed = f"from_json({embedded}, 'answer {answer_type}, closed int, misfit string', {_STRICT_JSON})"
+    return f"filter(array({parsed}), it -> it.misfit IS NULL AND it.closed = 1).answer"
 
-    def with_typed_items(answer: Column) -> Column:
-        raw_items = F.from_json(answer["items"], "array<string>")
-        return answer.withField("items", F.transform(raw_items, lambda item: F.from_json(item, item_type)))
 
-    at_once = _parse_body(f"array<{item_type}>")
-    item_by_item = F.transform(_parse_body("string"), with_typed_items)
-    return F.coalesce(F.get(at_once, 0), F.get(item_by_item, 0))
+def _answer(item_type: str) -> str:
+    """SQL that parses in one go; failing that, item by item, so that one odd item does not spoil its page."""
+    item_by_item = f"""transform({_parse_body("string")}, loose -> IF(loose IS NULL, NULL, named_struct(
+        'error', loose.error,
+        'nextPageToken', loose.nextPageToken,
+        'items', transform(from_json(loose.items, 'array<string>'), item -> from_json(item, '{item_type}')))))"""
+    return f"coalesce(get({_parse_body(f'array<{item_type}>')}, 0), get({item_by_item}, 0))"
 
 
 def parse_pages(pages: DataFrame, item_type: str) -> DataFrame:
     """Add `readable`, `error` (its JSON text), `next_page_token` and `items`. Also works on a stream."""
     # Coming out of a generator, the answer is parsed once however many later filters look at it.
-    parsed = use_all_cores(pages, "page_id").select("*", F.explode(F.array(_answer(item_type))).alias("answer"))
+    parsed = use_all_cores(pages, "page_id").selectExpr("*", f"explode(array({_answer(item_type)})) AS answer")
     return parsed.selectExpr(
         *pages.columns,
         "answer IS NOT NULL AS readable",

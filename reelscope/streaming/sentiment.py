@@ -62,7 +62,7 @@ def start_comment_scoring(
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_sentiment", sentiment.mean_score_or("stored_mean"))
+    return totals.withColumn("avg_sentiment", F.coalesce(sentiment.mean_score(), "stored_mean"))
 
 
 def start_video_sentiment(
@@ -93,7 +93,8 @@ def start_video_sentiment(
                 F.expr("sum(zeroifnull(score) - zeroifnull(replaced)) AS sum_change"),
             )
         )
-        totals = means.read(store, only=revised.select("video_id")).join(differences, "video_id").selectExpr(
+        touched = means.read(store, only=revised.select("video_id").distinct())
+        totals = touched.join(differences, "video_id").selectExpr(
             "video_id",
             "scored_comments + count_change AS scored_comments",
             "CAST(score_sum + sum_change AS decimal(20,4)) AS score_sum",

@@ -1,4 +1,4 @@
-"""Running summaries by hour, day and week. Spark keeps the totals; a batch writes only the groups it touched."""
+"""Running summaries by hour, day and week. A batch writes only the groups that it touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.functions.dates import hour_start, utc_date
 from reelscope.functions.metrics import label_counts
-from reelscope.functions.numeric import exact_mean, unrounded_mean
+from reelscope.functions.numeric import unrounded_mean
+from reelscope.operators.sentiment import mean_score, score_sums
 from reelscope.schemas import DURATION_BUCKETS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, RETRIED_CODES, comments_disabled, error_code, parse_pages
-from reelscope.streaming.sinks import KeyedTable, start_upserting
+from reelscope.sources.scratch import materialize
+from reelscope.sources.store import Store
+from reelscope.streaming.sinks import Changes, KeyedTable, start_upserting
 
 CRAWL_HEALTH = KeyedTable(
     TableSpec(
@@ -29,6 +32,8 @@ DAILY_SENTIMENT = KeyedTable(
             "neutral_comments": "bigint",
             "negative_comments": "bigint",
             "avg_score": "decimal(6,4)",
+            "scored_comments": "bigint",
+            "score_sum": "decimal(20,4)",
         },
         key=("channel_id", "comment_date"),
     )
@@ -74,18 +79,28 @@ def start_crawl_health(comment_pages: DataFrame, output_dir: str, interval: str
 def start_daily_sentiment(
     comments: DataFrame, videos: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each channel's label counts and mean score per day in `DAILY_SENTIMENT`. `videos` is static."""
-    days = (
-        comments.filter("published_at IS NOT NULL")
-        .join(videos.select("video_id", "channel_id"), "video_id")
-        .groupBy("channel_id", utc_date("published_at").alias("comment_date"))
-        .agg(
-            F.count("*").alias("comment_count"),
-            *label_counts(),
-            exact_mean("sentiment_compound", 4).alias("avg_score"),
+    """Keep each channel's label counts and mean score per day in `DAILY_SENTIMENT`. `videos` is static.
+
+    A streaming aggregation would have to join every comment with its video first, and nothing splits a hot
+    video there. So each batch is totalled per video before the join, and added to the written totals.
+    """
+    day = DAILY_SENTIMENT.spec.key
+    additive = [name for name in DAILY_SENTIMENT.spec.columns if name not in (*day, "avg_score")]
+
+    def per_day(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*day).agg(*(F.sum(name).alias(name) for name in additive))
+
+    def changes_of(batch: DataFrame, store: Store) -> Changes:
+        per_video = (
+            batch.filter("published_at IS NOT NULL")
+            .groupBy("video_id", utc_date("published_at").alias("comment_date"))
+            .agg(F.count("*").alias("comment_count"), *label_counts(), *score_sums())
         )
-    )
-    return _keep_current(DAILY_SENTIMENT, days, output_dir, interval)
+        added = materialize(per_day(per_video.join(videos.select("video_id", "channel_id"), "video_id")))
+        so_far = DAILY_SENTIMENT.read(store, only=added.select(*day)).drop("avg_score")
+        return {DAILY_SENTIMENT: per_day(so_far.unionByName(added)).withColumn("avg_score", mean_score())}
+
+    return start_upserting(comments.drop("comment_id", "comment_text"), changes_of, output_dir, interval)
 
 
 def start_weekly_velocity(videos: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelscope.functions.dates import MICROS_PER_HOUR, micros_between
+from reelscope.functions.dates import MICROS_PER_HOUR, hour_start, micros_between
 from reelscope.operators import extraction
 from reelscope.operators.extraction import ARRIVAL, KPI_OVERFLOW, good_rows
 from reelscope.operators.merge import upsert
@@ -96,10 +96,11 @@ def start_upload_details(
     details = _video_ids(video_pages, ID_ONLY_ITEM, "id").selectExpr(
         "crawl_id", "video_id", "page_id AS video_page_id", "channel_id", "fetched_at AS detailed_at"
     )
-    # Copies go before the join, where they would multiply.
-    matches = (
-        listings.dropDuplicates(["upload_page_id", "video_id"])
-        .join(details.dropDuplicates(["video_page_id", "video_id"]), ["crawl_id", "video_id"])
-        .filter(micros_between("listed_at", "detailed_at").between(0, MICROS_PER_HOUR))
-    )
+    # Copies go before the join, where they would multiply. With the clock hour in the key, a video that is in
+    # very many pages meets only the details from its listing's own hour and the next.
+    hours = F.array(hour_start("listed_at"), hour_start("listed_at") + F.expr("INTERVAL 1 HOUR"))
+    listings = listings.dropDuplicates(["upload_page_id", "video_id"]).withColumn("hour", F.explode(hours))
+    details = details.dropDuplicates(["video_page_id", "video_id"]).withColumn("hour", hour_start("detailed_at"))
+    in_time = micros_between("listed_at", "detailed_at").between(0, MICROS_PER_HOUR)
+    matches = listings.join(details, ["crawl_id", "video_id", "hour"]).filter(in_time)
     return start_appending(matches, UPLOAD_DETAILS, output_dir, interval)

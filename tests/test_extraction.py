@@ -5,6 +5,7 @@ import json
 from reelscope.operators import extraction
 from reelscope.operators.extraction import bad_rows, good_rows
 from reelscope.schemas import CHANNEL_PAGES, COMMENT_PAGES, UPLOAD_PAGES, VIDEO_PAGES
+from reelscope.sources.folder import DataFolder
 from tests.awkward import UNREADABLE
 from tests.build import bag, channel_item, comment_item, error, frame, page, upload_item, video_item
 
@@ -79,3 +80,16 @@ def test_kpis_too_large_to_store_are_set_aside(spark):
     ]
     checked = extraction.with_kpis(extraction.read_videos(frame(spark, VIDEO_PAGES, [page(1, items, channel_id="A")])))
     assert bag(checked, "video_id", "reason") == [("fits", None), ("too deep", "kpi_overflow"), ("too liked", "kpi_overflow")]
+
+
+def test_pages_may_land_as_json_lines_with_nested_or_quoted_bodies(spark, tmp_path):
+    quoted = page(1, [channel_item("quoted", viewCount=1)], fetched_at="2024-07-01T00:00:00Z")
+    nested = {**quoted, "page_id": 2, "body": {"items": [channel_item("nested", "Café", viewCount=2)]}}
+    lost = {**quoted, "page_id": 3, "body": None}
+    (tmp_path / "channel_pages.jsonl").write_text("\n".join(map(json.dumps, (quoted, nested, lost))))
+    checked = extraction.read_channels(DataFolder(spark, tmp_path).read(CHANNEL_PAGES))
+    assert bag(checked, "page_id", "channel_name", "total_views", "reason") == [
+        (1, "A channel", 1, None),
+        (2, "Café", 2, None),
+        (3, None, 0, "unreadable_page"),
+    ]
