@@ -41,7 +41,7 @@ def stale_tags(tags: DataFrame, crawled_videos: DataFrame) -> DataFrame:
     latest = latest_rows(crawled_videos, ["video_id"], ARRIVAL)
     current = latest.select("video_id", clean_tags(F.col("tags")).alias("current"), "fetched_at")
     dropped = join_summary(tags, current, "video_id").filter("NOT array_contains(current, tag)")
-    return dropped.selectExpr("video_id", "tag", "fetched_at AS checked_at")
+    return dropped.selectExpr("video_id", "tag", "fetched_at AS checked_at").distinct()
 
 
 def view_growth(crawled_videos: DataFrame) -> DataFrame:

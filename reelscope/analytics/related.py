@@ -129,7 +129,7 @@ def _matches(leaders: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Up to `limit` videos for each video that are at least `threshold` similar, ties to the smaller id."""
-    tags = named_tags(tags)
+    tags = named_tags(tags).distinct()
     tagged = materialize(join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag"))
     videos = materialize(_families(tagged, threshold))
     # One more than asked for: on its shareable tags, a video matches itself just as it matches its family.

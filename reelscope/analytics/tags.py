@@ -41,7 +41,7 @@ def named_tags(tags: DataFrame) -> DataFrame:
 
 def _count_pairs(tags: DataFrame) -> DataFrame:
     """The `shared_videos` of each pair, from tag rows whose `block` is null unless their video is oversized."""
-    blocks = tags.groupBy("video_id", "block").agg(F.collect_list("tag").alias("tags"))
+    blocks = tags.groupBy("video_id", "block").agg(F.collect_set("tag").alias("tags"))
     within = blocks.selectExpr("posexplode(tags) AS (place, one)", "tags").selectExpr(
         "one", "explode(slice(tags, 1, place)) AS other"
     )
@@ -70,7 +70,7 @@ def co_used_tags(tags: DataFrame) -> DataFrame:
     if oversized.isEmpty():
         return _count_pairs(tags.withColumn("block", F.lit(None).cast("int"))).filter("shared_videos >= 2")
 
-    on_oversized = tags.join(oversized, "video_id")
+    on_oversized = tags.join(oversized, "video_id").distinct()
     homes = on_oversized.groupBy("tag").agg(F.max(F.struct("size", "video_id")).alias("home"))
     away = join_summary(on_oversized, homes, "tag").filter("video_id != home.video_id")
     away = away.selectExpr("video_id", "tag", f"pmod(hash(tag), ceil(size / {TAGS_PER_BLOCK})) AS block")
@@ -93,7 +93,7 @@ def co_used_tags(tags: DataFrame) -> DataFrame:
 
 def _with_usage(pairs: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the numbers of videos that carry each tag of a pair, and that carry either."""
-    usage = named_tags(tags).groupBy("tag").count()
+    usage = named_tags(tags).groupBy("tag").agg(F.count_distinct("video_id"))
     for side in ("a", "b"):
         pairs = join_summary(pairs, usage.toDF(f"tag_{side}", f"videos_{side}"), f"tag_{side}")
     return pairs.withColumn("videos_either", F.expr("videos_a + videos_b - shared_videos"))

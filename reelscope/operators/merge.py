@@ -40,19 +40,30 @@ def _without_conflicts(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def one_row_per_key(incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
     """Complete rows for a table. Of several for a key the highest in `recency` wins; without it they must agree."""
     rows = _conform(incoming, spec, recency)
-    if len(spec.key) == len(spec.columns):
+    if spec.is_set:
         return rows.select(*spec.key).distinct()
     if recency:
         return latest_rows(rows, spec.key, recency).select(*spec.columns)
     return _without_conflicts(rows, spec)
 
 
+def _add_to_set(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """The upsert of rows that are nothing but their key. It needs no join, and nothing ever changes."""
+    old = stored.selectExpr(*spec.key, "true AS is_stored")
+    new = _conform(incoming, spec, ()).selectExpr("*", "false AS is_stored")
+    outcome = F.expr(f"IF(any(is_stored), '{KEPT}', '{INSERTED}') AS outcome")
+    changed = F.expr("IF(any(is_stored) AND any(NOT is_stored), false, NULL) AS changed")
+    return old.unionByName(new).groupBy(*spec.key).agg(outcome, changed)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
     """The table after a load, plus each row's `outcome` and whether it `changed` (null unless matched).
 
     New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
     the others stay. Repeated keys are settled by `one_row_per_key`. Each side is shuffled once, by the key.
     """
+    if spec.is_set:
+        return _add_to_set(stored, incoming, spec)
     old = stored.selectExpr(*spec.columns, "true AS present").alias("old")
     new = one_row_per_key(incoming, spec, recency).selectExpr("*", "true AS present").alias("new")
 
@@ -62,12 +73,11 @@ def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Seq
         first, second = ("new", "old") if name in spec.refreshed else ("old", "new")
         return f"IF({first}.present, {first}.{name}, {second}.{name}) AS {name}"
 
-    on_match = UPDATED if spec.refreshed else KEPT
-    alike = ["true", *(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP)]
+    alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP)
     return old.join(new, list(spec.key), "full").selectExpr(
         *map(merged, spec.columns),
-        f"IF(old.present, IF(new.present, '{on_match}', '{KEPT}'), '{INSERTED}') AS outcome",
-        f"IF(old.present AND new.present, NOT ({' AND '.join(alike)}), NULL) AS changed",
+        f"IF(old.present, IF(new.present, '{UPDATED}', '{KEPT}'), '{INSERTED}') AS outcome",
+        f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
     )
 
 

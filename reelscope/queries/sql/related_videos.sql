@@ -1,5 +1,6 @@
-WITH named AS (SELECT *, count(*) OVER (PARTITION BY video_id) AS size FROM video_tags WHERE tag <> ''),
-matches AS (
+WITH named AS (
+    SELECT *, count(*) OVER (PARTITION BY video_id) AS size FROM video_tags WHERE tag <> '' GROUP BY video_id, tag
+), matches AS (
     SELECT a.video_id, b.video_id AS related_id, count(*) AS shared_tags,
         shared_tags / (a.size + b.size - shared_tags) AS similarity
     FROM named AS a

@@ -1,5 +1,5 @@
 -- uses: crawled_videos, normalize_tags
-SELECT video_id, tag, fetched_at AS checked_at
+SELECT DISTINCT video_id, tag, fetched_at AS checked_at
 FROM video_tags
 JOIN (
     SELECT * FROM crawled_videos

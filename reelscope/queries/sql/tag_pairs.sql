@@ -1,4 +1,6 @@
-WITH named AS (SELECT *, count(*) OVER (PARTITION BY tag) AS uses FROM video_tags WHERE tag <> '')
+WITH named AS (
+    SELECT *, count(*) OVER (PARTITION BY tag) AS uses FROM video_tags WHERE tag <> '' GROUP BY video_id, tag
+)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS shared_videos,
     shared_videos / (a.uses + b.uses - shared_videos) AS jaccard,
     shared_videos * (SELECT count(DISTINCT video_id) FROM named) / (a.uses * b.uses) AS lift

@@ -42,6 +42,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def is_set(self) -> bool:
+        """Whether a row is nothing but its key."""
+        return len(self.key) == len(self.columns)
+
 
 CHANNELS = TableSpec(
     "channels",

@@ -104,6 +104,7 @@ class _Maker:
             for number in range(500)
         ]
         tags = build.tag_rows(**{f"v{number}": self.random.sample(TAGS, pick([0, 1, 2, 3, 5])) for number in range(100)})
+        tags += tags[::9]
         lonely = build.channel("without-videos")
         return {"channels": [*channels, lonely], "videos": videos, "video_comments": comments, "video_tags": tags}
 
