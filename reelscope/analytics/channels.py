@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.analytics import reports
-from reelscope.analytics.measures import core_measures, most_engaging
+from reelscope.analytics.measures import MEANS, core_measures, most_engaging
 from reelscope.analytics.visuals import TOP_TAGS
 from reelscope.functions.dates import MICROS_PER_WEEK, day_name, day_number, month_start
 from reelscope.functions.metrics import audience_tone
 from reelscope.functions.numeric import exact_mean, from_units, ratio_or_zero, rounded_quotient, to_units
-from reelscope.operators.joins import join_summary, of_known_channels
+from reelscope.operators.joins import of_known_channels
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.operators.ranking import exact_median, top_rows
 from reelscope.schemas import DURATION_BUCKETS, POSITIVE, Tables
@@ -257,7 +257,7 @@ def measures_cube(videos: DataFrame) -> DataFrame:
     finest groups' sums and counts, not from eight copies of every video.
     """
     dimensions = ["channel_id", "duration_bucket", "month_start"]
-    means = {"avg_engagement_rate": ("engagement_rate", 2), "avg_vvi": ("vvi", 2), "avg_sentiment": ("avg_sentiment", 4)}
+    means = {name: MEANS[name] for name in ("avg_engagement_rate", "avg_vvi", "avg_sentiment")}
     finest = (
         videos.withColumn("month_start", month_start("published_at"))
         .groupBy(*dimensions)

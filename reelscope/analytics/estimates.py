@@ -75,5 +75,8 @@ def approx_tag_reach(tags: DataFrame, videos: DataFrame) -> DataFrame:
         )
     )
     so_far = F.hll_union_agg("channels").over(Window.partitionBy("tag").orderBy("month_start"))
-    estimates = {"est_channels": F.hll_sketch_estimate("channels"), "est_channels_so_far": F.hll_sketch_estimate(so_far)}
+    estimates = {
+        "est_channels": F.hll_sketch_estimate("channels"),
+        "est_channels_so_far": F.hll_sketch_estimate(so_far),
+    }
     return monthly.withColumns(estimates).drop("channels")

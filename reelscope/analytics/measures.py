@@ -13,6 +13,14 @@ from reelscope.operators.joins import fits_broadcast, join_summary, union_all, w
 from reelscope.operators.ranking import best_candidate
 from reelscope.schemas import POSITIVE, SENTIMENT_LABELS, Tables
 
+# The dashboard's means, each with its column and the places that it is shown to.
+MEANS = {
+    "avg_engagement_rate": ("engagement_rate", 2),
+    "avg_vvi": ("vvi", 2),
+    "avg_idr": ("idr", 2),
+    "avg_sentiment": ("avg_sentiment", 4),
+}
+# The sentence on the recommendation card: best length, best weekday, tone and mean score.
 RECOMMENDATION = "Optimal format: %s videos. Best upload day: %s. Audience sentiment is %s (score: %s)."
 
 
@@ -21,17 +29,15 @@ def core_measures() -> list[Column]:
     return [
         F.count("*").alias("total_videos"),
         F.sum("views").alias("total_views"),
-        exact_mean("engagement_rate", 2).alias("avg_engagement_rate"),
-        exact_mean("vvi", 2).alias("avg_vvi"),
-        exact_mean("idr", 2).alias("avg_idr"),
-        exact_mean("avg_sentiment", 4).alias("avg_sentiment"),
+        *(exact_mean(column, places).alias(name) for name, (column, places) in MEANS.items()),
     ]
 
 
 def video_measures(videos: DataFrame, slicers: Slicers, by: Sequence[str] = ()) -> DataFrame:
     """Totals and means over the selected videos. With `by`, one row per filter and group that has videos."""
-    reactions = F.zeroifnull("likes").cast("decimal(19,0)") + F.zeroifnull("comments_count").cast("bigint") * COMMENT_WEIGHT
-    virality = quotient((reactions * 100).cast("decimal(22,0)"), F.col("views"))
+    # Unlike the stored `vii`, these are not rounded before they are added up.
+    likes, comments = (F.zeroifnull(name).cast("decimal(19,0)") for name in ("likes", "comments_count"))
+    virality = quotient(((likes + comments * COMMENT_WEIGHT) * 100).cast("decimal(22,0)"), F.col("views"))
     measured = (
         slicers.select(videos.withColumn("virality", virality))
         .groupBy("filter_id", *by)

@@ -112,7 +112,7 @@ def _matches(leaders: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
         ),
         leaders.filter(f"shareable > {FEW_TAGS}"),
     )
-    few_tags = lists.selectExpr("*", "posexplode(tags) AS (place, tag)").withColumn("rest", F.expr("size(tags) - place"))
+    few_tags = lists.selectExpr("*", "posexplode(tags) AS (place, tag)").selectExpr("*", "size(tags) - place AS rest")
     ways = (
         _through_rare_tags(few_tags, threshold),
         _through_common_tags(lists, keep, threshold),

@@ -81,4 +81,5 @@ class Slicers:
     def _per_channel(self) -> DataFrame:
         key = f"{CHANNEL}_key"
         named = self.named_channels().withColumn(key, _exactly(CHANNEL)).drop("channel_id", "channel_name")
-        return self.filters.filter(is_unrestricted("channel_names")).withColumn(key, F.lit(_ANYTHING)).unionByName(named)
+        unrestricted = self.filters.filter(is_unrestricted("channel_names")).withColumn(key, F.lit(_ANYTHING))
+        return unrestricted.unionByName(named)

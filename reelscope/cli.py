@@ -1,6 +1,7 @@
 """The command line: `python -m reelscope <command> --help` describes each job."""
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -16,6 +17,7 @@ from reelscope.queries.catalog import named_queries
 from reelscope.schemas import STORED_TABLES
 from reelscope.session import build_session
 from reelscope.sources.database import Database
+from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
 from reelscope.streaming import launch
 
@@ -28,7 +30,7 @@ _TABLES = {spec.name: spec for spec in STORED_TABLES}
 
 def adopt(spark: SparkSession, data_dir: str, tables_dir: str) -> JobResult:
     """Start a store from the tables in a plain data folder, without copying them."""
-    return JobResult(Store.open(spark, tables_dir).adopt(data_dir))
+    return JobResult(DataFolder(spark, data_dir).start_store(tables_dir))
 
 
 def locate(spark: SparkSession, root: str) -> JobResult:
@@ -36,9 +38,11 @@ def locate(spark: SparkSession, root: str) -> JobResult:
     return JobResult(Store.open(spark, root))
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None) -> JobResult | DataFrame:
+def run_query(
+    spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None, as_of: datetime.date | None = None
+) -> JobResult | DataFrame:
     """Show the result of a named query, or publish it as Parquet."""
-    rows = named_queries()[query](spark, data_dir)
+    rows = named_queries()[query](spark, data_dir, **({"as_of": as_of} if as_of else {}))
     return rows if output_dir is None else JobResult(Store.open(spark, output_dir).publish({query: rows}))
 
 
@@ -67,18 +71,19 @@ COMMANDS: dict[str, Callable] = {
 
 # The option for each parameter of a job.
 _OPTIONS = {
-    "data_dir": {"help": "folder of <table>.parquet"},
+    "data_dir": {"help": "folder of <table>.parquet, or a store"},
     "pages_dir": {"help": "folder of the four page tables"},
     "tables_dir": {"help": "store of the four stored tables"},
     "export_dir": {"help": "store that an export was published to"},
     "output_dir": {"help": "where to publish the result"},
     "root": {"help": "any store"},
-    "lexicon_path": {"help": "Parquet table of token, valence and kind"},
-    "filters_path": {"help": "Parquet table of saved dashboard filters"},
-    "updates_path": {"help": "Parquet table of scores from another scorer"},
-    "requests_path": {"help": "Parquet table of removal requests"},
+    "lexicon_path": {"help": "table of token, valence and kind"},
+    "filters_path": {"help": "table of saved dashboard filters"},
+    "updates_path": {"help": "table of scores from another scorer"},
+    "requests_path": {"help": "table of removal requests"},
+    "as_of": {"type": datetime.date.fromisoformat, "help": "for the lifecycle reports, the day to count ages to"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
-    "retry_rejected": {"action": "store_true", "help": "judge rejected crawls again"},
+    "retry_rejected": {"action": "store_true", "help": "check rejected crawls again"},
     "table": {"choices": list(_TABLES)},
     "stream": {"choices": list(launch.STREAMS)},
     "query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},

@@ -64,7 +64,7 @@ def exact_stddev(column: str, places: int) -> Column:
     """Aggregate: the sample standard deviation of a decimal column, rounded to the column's own places.
 
     Squares are summed as integers and centred on the whole part of the mean before any floating point
-    step, so a deviation lying exactly half way between two results always rounds up. Null under two values.
+    step, so a deviation lying exactly half way between two results always goes up. Null under two values.
     """
     units = to_units(F.col(column), places).cast("decimal(12,0)")
     count, total, squares = F.nullif(F.count(column), F.lit(0)), F.sum(units), F.sum(units * units)

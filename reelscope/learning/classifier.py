@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import has_text, nth_label, words
 from reelscope.schemas import SENTIMENT_LABELS
-from reelscope.sources.folder import use_all_cores
 from reelscope.sources.scratch import cut_lineage
+from reelscope.sources.tables import use_all_cores
 
 # Terms are hashed to this many features, which bounds the model however large the vocabulary grows.
 FEATURES = 2**19
 SMOOTHING = 0.5
 
 # A word counts as a different term when one of the three words before it is an English negation.
-_NEGATION = r"^(no|not|never|neither|nor|without|cannot|dont|.*n't)$"
+_NEGATIONS = ("no", "not", "never", "neither", "nor", "without", "cannot", "dont")
+_NEGATION_SUFFIX = "n't"
 _NEGATION_REACH = 3
 # Every comment has this feature, so its weights are the labels' prior odds.
 _PRIOR = -1
@@ -26,13 +27,16 @@ _WEIGHT_UNIT = 1_000_000
 def _features(comments: DataFrame) -> DataFrame:
     """One row for each distinct `feature` of a comment."""
 
+    def is_negation(word: Column) -> Column:
+        return word.isin(*_NEGATIONS) | word.endswith(_NEGATION_SUFFIX)
+
     def feature(word: Column, place: Column) -> Column:
         start = F.greatest(place - _NEGATION_REACH, F.lit(0))
         negated = F.array_contains(F.slice("negations", start + 1, place - start), True)
         return F.pmod(F.hash(word, negated), F.lit(FEATURES))
 
     split = comments.withColumn("words", words(F.lower("comment_text")))
-    marked = split.withColumn("negations", F.transform("words", lambda word: word.rlike(_NEGATION)))
+    marked = split.withColumn("negations", F.transform("words", is_negation))
     features = F.array_union(F.transform("words", feature), F.lit([_PRIOR]))
     return marked.select("comment_id", "sentiment_label", F.explode(features).alias("feature"))
 

@@ -33,7 +33,8 @@ def engagement_forecast(videos: DataFrame, tags: DataFrame, train_before: dateti
     rows = rows.withColumn("estimate", F.lit(rows.agg(F.zeroifnull(F.avg("target"))).first()[0]))
     improved = F.col("estimate") + F.zeroifnull("effect")
     for factor, shrinkage in FACTOR_SHRINKAGE.items():
-        rows = rows.join(_effects(rows, factor, shrinkage), factor, "left").withColumn("estimate", improved).drop("effect")
+        effects = _effects(rows, factor, shrinkage)
+        rows = rows.join(effects, factor, "left").withColumn("estimate", improved).drop("effect")
 
     tag_effects = _effects(tags.join(rows, "video_id"), "tag", TAG_SHRINKAGE)
     per_video = tags.join(tag_effects, "tag").groupBy("video_id").agg(F.avg("effect").alias("effect"))

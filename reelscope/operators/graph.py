@@ -47,10 +47,8 @@ def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     links has them dealt into shards, and sends its value to each shard.
     """
     links = materialize(edges).selectExpr("stack(2, low, high, high, low) AS (node, target)", "weight")
-    shards = F.ceil(F.count("*") / LINKS_PER_SHARD).cast("int")
-    nodes = materialize(
-        links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"), shards.alias("shards"))
-    )
+    degrees = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes = materialize(degrees.withColumn("shards", F.ceil(F.col("degree") / LINKS_PER_SHARD).cast("int")))
     even_share = 1 / max(nodes.count(), 1)
     routes = (
         links.join(nodes, "node")

@@ -6,9 +6,9 @@ from reelscope.analytics import measures, visuals
 from reelscope.analytics.slicers import Slicers
 from reelscope.plans.result import JobResult
 from reelscope.schemas import DASHBOARD_FILTERS
-from reelscope.sources.folder import read_table
 from reelscope.sources.scratch import cut_lineage
 from reelscope.sources.store import Store
+from reelscope.sources.tables import read_table
 
 
 def refresh_dashboard(spark: SparkSession, tables_dir: str, filters_path: str, output_dir: str) -> JobResult:

@@ -7,9 +7,9 @@ from reelscope.analytics import audience
 from reelscope.operators import sentiment
 from reelscope.operators.scoring import score_texts
 from reelscope.plans.result import JobResult, report
-from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, TableSpec
-from reelscope.sources.folder import read_table
+from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, Tables, TableSpec
 from reelscope.sources.store import Store
+from reelscope.sources.tables import read_table
 
 # Scores that are saved but not yet in the comments table. The digest tells whether the text has changed since.
 SAVED_SCORES = TableSpec(
@@ -36,6 +36,17 @@ def save_scores(store: Store, lexicon: DataFrame) -> Store:
     return store.publish({SAVED_SCORES.name: scores}, extend=[SAVED_SCORES.name])
 
 
+def _progress_per_video(before: Tables, after: Tables) -> DataFrame:
+    newly = sentiment.pending_comments(before.comments).groupBy("video_id").agg(F.count("*").alias("newly_scored"))
+    counts = ["scored_comments", "newly_scored"]
+    return (
+        after.videos.join(sentiment.score_totals(after.comments), "video_id", "left")
+        .join(newly, "video_id", "left")
+        .select("video_id", "avg_sentiment", *counts)
+        .fillna(0, counts)
+    )
+
+
 def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult:
     """Score the pending comments, write the scores back, refresh every video's mean, and report.
 
@@ -60,10 +71,7 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
         sentiment_distribution=audience.sentiment_distribution(after.comments),
         most_positive_videos=audience.most_positive_videos(after.videos, after.channels),
     )
-    newly = sentiment.pending_comments(before.comments).groupBy("video_id").agg(F.count("*").alias("newly_scored"))
-    counted = after.videos.join(sentiment.score_totals(after.comments), "video_id", "left").join(newly, "video_id", "left")
-    counts = ["scored_comments", "newly_scored"]
-    return JobResult(store, reports, counted.select("video_id", "avg_sentiment", *counts).fillna(0, counts))
+    return JobResult(store, reports, _progress_per_video(before, after))
 
 
 def apply_score_updates(spark: SparkSession, tables_dir: str, updates_path: str) -> JobResult:

@@ -6,9 +6,9 @@ from reelscope.operators import merge
 from reelscope.operators.constraints import check_schema, constraint_violations, row_counts
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import REMOVAL_REQUESTS, STORED_TABLES, Tables
-from reelscope.sources.folder import read_table
 from reelscope.sources.scratch import materialize_all
 from reelscope.sources.store import Store
+from reelscope.sources.tables import read_table
 
 
 def audit(spark: SparkSession, tables_dir: str) -> DataFrame:

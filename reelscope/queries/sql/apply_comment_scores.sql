@@ -1,6 +1,7 @@
 WITH winners AS (
     SELECT comment_id, scored_at, sentiment_compound AS score,
-        CASE WHEN score >= 0.05 THEN 'Positive' WHEN score > -0.05 THEN 'Neutral' WHEN score < 0 THEN 'Negative' END AS label
+        CASE WHEN score >= 0.05 THEN 'Positive' WHEN score > -0.05 THEN 'Neutral' WHEN score < 0 THEN 'Negative' END
+            AS label
     FROM score_updates
     QUALIFY 1 = row_number() OVER (PARTITION BY comment_id ORDER BY scored_at DESC, score DESC NULLS LAST)
 )

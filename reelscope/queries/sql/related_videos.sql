@@ -8,7 +8,8 @@ WITH named AS (
     GROUP BY a.video_id, b.video_id, a.size, b.size
     HAVING similarity >= 0.5
 )
-SELECT video_id, row_number() OVER (PARTITION BY video_id ORDER BY similarity DESC, related_id)::INTEGER AS related_rank,
+SELECT video_id,
+    row_number() OVER (PARTITION BY video_id ORDER BY similarity DESC, related_id)::INTEGER AS related_rank,
     related_id, shared_tags, similarity
 FROM matches
 QUALIFY related_rank <= 5

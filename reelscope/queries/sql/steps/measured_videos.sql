@@ -1,5 +1,5 @@
 -- uses: crawled_videos, video_durations
--- printf rounds a double by its exact binary value; a KPI that does not fit its stored type becomes null.
+-- printf goes by a double's exact binary value; a KPI that does not fit its stored type becomes null.
 SELECT *,
     greatest((epoch_us(fetched_at) - epoch_us(published_at)) // 86400000000, 1)::INTEGER AS days_since,
     try_cast(printf('%.4f', if(views > 0, (likes::DOUBLE + comments_count) / views * 100, 0)) AS DECIMAL(10, 4))

@@ -2,7 +2,8 @@
 SELECT crawl_id, channel_id, fetched_at, page_id, place,
     item ->> '$.id' AS id,
     item ->> '$.snippet.title' AS title,
-    regexp_extract(item ->> '$.snippet.publishedAt', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z$') AS written_at,
+    regexp_extract(item ->> '$.snippet.publishedAt', '^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?Z$')
+        AS written_at,
     try_cast(written_at AS TIMESTAMPTZ) AS published_at,
     coalesce(item ->> '$.contentDetails.duration', 'PT0S') AS duration,
     json_extract_string(item, '$.snippet.tags[*]') AS tags,

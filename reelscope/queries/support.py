@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.sources.folder import DataFolder
 from reelscope.sources.scratch import scratch_folder
-from reelscope.sources.store import Store
 
 
 def plain_numbers(rows: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
@@ -17,4 +17,4 @@ def plain_numbers(rows: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
 
 def scratch_tables(spark: SparkSession, data_dir: str) -> str:
     """The root of a new scratch store that starts from a data folder's tables, without copying them."""
-    return Store.open(spark, scratch_folder(spark, "tables")).adopt(data_dir).root
+    return DataFolder(spark, data_dir).start_store(scratch_folder(spark, "tables")).root

@@ -42,6 +42,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects each column in its declared type."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+
     @property
     def is_set(self) -> bool:
         """Whether a row is nothing but its key."""
@@ -182,3 +187,5 @@ DASHBOARD_FILTERS = TableSpec(
         "sentiment_labels": "array<string>",
     },
 )
+
+SIDE_INPUTS = (SCORE_UPDATES, REMOVAL_REQUESTS, LEXICON, DASHBOARD_FILTERS)

@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # Split a hot join key even when that costs the next step its ready-made partitioning.
+    # Split a hot join key early, and even when that costs the next step its ready-made partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams accept rows however late they come, so their state has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -7,8 +7,7 @@ class Location:
     """A path on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        relative = self._jvm.org.apache.hadoop.fs.Path(path)
+        relative = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = relative.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(relative)
 

@@ -6,71 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope import schemas
 from reelscope.schemas import Pages, Tables, TableSpec
-from reelscope.session import apply_defaults
 from reelscope.sources.files import Location
-
-_EXTENSIONS = {"parquet": "parquet", "json": "jsonl"}
-_WORTH_SPREADING_BYTES = 2**19
-_BYTES_PER_TASK = 2**27
-
-
-def read_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
-    """Parquet files as the table `spec`. Declaring the schema saves a pass over the file footers."""
-    return spark.read.schema(spec.ddl).parquet(*paths)
-
-
-def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items()))
-
-
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table of only a few files out to every core, ahead of work that is heavy per row.
-
-    One task has to read a whole Parquet row group, and a file may be a single one. A table that is large enough
-    to occupy the cluster anyway, or too small to matter, is left alone, and so is a stream.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_TASK and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, key)
-    return rows
+from reelscope.sources.store import Store
+from reelscope.sources.tables import file_format, read_table
 
 
 class DataFolder:
-    """A folder in which each table is a file or folder called `<table>.parquet`.
+    """A folder in which each table is a file or folder called `<table>.parquet` or `<table>.jsonl`.
 
-    A table may instead be JSON lines called `<table>.jsonl`, which is what a collector writes most easily. The
-    `body` of a page is then either text or the answer itself as a nested object.
+    In JSON lines, the `body` of a page is either text or the answer itself as a nested object. The folder may
+    also be the root of a store: a table published there comes before a plain one of the same name.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = apply_defaults(spark)
-        self.path = str(path).rstrip("/")
+        self.spark = spark
+        self._store = Store.open(spark, path)
+        self.path = self._store.root
 
     def location(self, spec: TableSpec) -> str:
-        """Where the table lies if it is Parquet."""
-        return f"{self.path}/{spec.name}.parquet"
+        found = self._find(spec)
+        if found is None:
+            raise FileNotFoundError(f"{self.path} has no table {spec.name}")
+        return found
 
     def read(self, spec: TableSpec) -> DataFrame:
-        source, name = self._find(spec)
-        return self.spark.read.load(f"{self.path}/{name}", source, spec.ddl, mode="FAILFAST")
+        return read_table(self.spark, spec, self.location(spec))
 
     def stream(self, spec: TableSpec, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, old and new."""
-        source, name = self._find(spec)
+        parent, name = self.location(spec).rsplit("/", 1)
         # By default a file is ignored if it is a week older than the newest one.
         options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d", "mode": "FAILFAST"}
         # A plain path would have to be a folder; as a pattern it may also be a single file.
-        return self.spark.readStream.load(f"{self.path}/{{{name}}}", source, spec.ddl, **options)
+        return self.spark.readStream.load(f"{parent}/{{{name}}}", file_format(name), spec.ddl, **options)
 
-    def _find(self, spec: TableSpec) -> tuple[str, str]:
-        """The table's format and its name within the folder."""
-        for source, extension in _EXTENSIONS.items():
-            if Location(self.spark, f"{self.path}/{spec.name}.{extension}").exists():
-                return source, f"{spec.name}.{extension}"
-        raise FileNotFoundError(f"{self.path} has no table {spec.name}")
+    def start_store(self, root: str) -> Store:
+        """Have the store at `root` take over the stored tables and side inputs found here that it lacks."""
+        found = {spec.name: self._find(spec) for spec in (*schemas.STORED_TABLES, *schemas.SIDE_INPUTS)}
+        return Store.open(self.spark, root).adopt({name: path for name, path in found.items() if path})
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -95,3 +68,11 @@ class DataFolder:
     @property
     def pages(self) -> Pages:
         return Pages(*map(self.read, schemas.PAGE_TABLES))
+
+    def _find(self, spec: TableSpec) -> str | None:
+        if spec.name in self._store:
+            # Fails for a table with change sets from a stream, which only its `KeyedTable` can read.
+            (published,) = self._store.locations(spec.name)
+            return published
+        plain = (f"{self.path}/{spec.name}.{extension}" for extension in ("parquet", "jsonl"))
+        return next((path for path in plain if Location(self.spark, path).exists()), None)

@@ -6,7 +6,7 @@ Every leaf is read as text, because the platform sends counters both as strings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.sources.folder import use_all_cores
+from reelscope.sources.tables import use_all_cores
 
 CHANNEL_ITEM = """struct<
     id: string,

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from reelscope.schemas import STORED_TABLES, Tables, TableSpec
 from reelscope.session import apply_defaults
 from reelscope.sources.files import Location
-from reelscope.sources.folder import DataFolder, empty_table, read_table
 from reelscope.sources.scratch import run_together
+from reelscope.sources.tables import empty_table, read_table
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -83,12 +83,10 @@ class Store:
         missing = {spec.name: empty_table(self.spark, spec) for spec in STORED_TABLES if spec.name not in self}
         return self.publish(missing) if missing else self
 
-    def adopt(self, data_dir: str) -> "Store":
-        """Take over the stored tables found in a plain data folder, without copying or ever changing them."""
-        data = DataFolder(self.spark, data_dir)
-        offered = {spec.name: Location(self.spark, data.location(spec)) for spec in STORED_TABLES}
-        found = {name: [str(place)] for name, place in offered.items() if name not in self and place.exists()}
-        return self._commit({**self.folders, **found}, self.last_batch) if found else self
+    def adopt(self, paths: Mapping[str, str]) -> "Store":
+        """Take over data sets that lie elsewhere, without copying or ever changing them. Names in use stay."""
+        new = {name: [path] for name, path in paths.items() if name not in self}
+        return self._commit({**self.folders, **new}, self.last_batch) if new else self
 
     def publish(
         self,

@@ -75,7 +75,7 @@ def start_video_sentiment(
     """
     stored_means = videos.selectExpr("video_id", "avg_sentiment AS stored_mean")
     stored_totals = stored_means.join(sentiment.score_totals(comments), "video_id", "left")
-    means = KeyedTable(VIDEO_MEANS.spec, initial=_with_mean(stored_totals.fillna(0, ["scored_comments", "score_sum"])))
+    VIDEO_MEANS.start_from(_with_mean(stored_totals.fillna(0, ["scored_comments", "score_sum"])), output_dir)
 
     def changes_of(latest: DataFrame, store: Store) -> Changes:
         revised = materialize(
@@ -93,13 +93,13 @@ def start_video_sentiment(
                 F.expr("sum(zeroifnull(score) - zeroifnull(replaced)) AS sum_change"),
             )
         )
-        touched = means.read(store, only=revised.select("video_id").distinct())
+        touched = VIDEO_MEANS.read(store, only=revised.select("video_id").distinct())
         totals = touched.join(differences, "video_id").selectExpr(
             "video_id",
             "scored_comments + count_change AS scored_comments",
             "CAST(score_sum + sum_change AS decimal(20,4)) AS score_sum",
             "stored_mean",
         )
-        return {means: _with_mean(totals), _REVISED_SCORES: revised}
+        return {VIDEO_MEANS: _with_mean(totals), _REVISED_SCORES: revised}
 
     return start_upserting(sentiment.latest_scores(score_updates), changes_of, output_dir, interval)

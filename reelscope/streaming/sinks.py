@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelscope.operators.extraction import QUARANTINE
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
-from reelscope.sources.folder import read_table
 from reelscope.sources.store import Store
+from reelscope.sources.tables import read_table
 
 # A table is rewritten in one piece once this many batches have added their changes to it.
 MAX_CHANGE_SETS = 16
@@ -24,16 +24,21 @@ class KeyedTable:
     """A table to which a batch adds only the rows that it changes; a reader takes the newest row per key.
 
     The newest is the highest in the `recency` columns, and then the one from the latest batch. A change may
-    have `deleted` set, to withdraw its key. Before the first batch the table holds the rows of `initial`.
+    have `deleted` set, to withdraw its key.
     """
 
     spec: TableSpec
     recency: tuple[str, ...] = ()
-    initial: DataFrame | None = None
+
+    def start_from(self, rows: DataFrame, output_dir: str) -> None:
+        """Give the table its first rows, unless an earlier start has done so."""
+        store = Store.open(rows.sparkSession, output_dir)
+        if self.spec.name not in store:
+            store.publish({self.spec.name: rows.selectExpr(*self.spec.casts)})
 
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of `only` in its key columns."""
-        versions = self._versions(store)
+        versions = store.table_or_empty(self._stored)
         if only is not None:
             versions = versions.join(only, only.columns, "left_semi")
         return self._newest(versions) if self._parts(store) > 1 else versions.select(*self.spec.columns)
@@ -44,9 +49,10 @@ class KeyedTable:
     def rows_to_write(self, store: Store, changes: DataFrame, batch_id: int) -> DataFrame:
         """The changes alone if the table takes another change set, else the whole table with them applied."""
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        stamped = changes.selectExpr("*", f"bigint({batch_id}) AS batch_id").withColumn("deleted", deleted)
-        stamped = stamped.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self._stored.columns.items()))
-        return stamped if self.takes_change_set(store) else self._newest(self._versions(store).unionByName(stamped))
+        stamped = changes.withColumns({"batch_id": F.lit(batch_id), "deleted": deleted}).selectExpr(*self._stored.casts)
+        if self.takes_change_set(store):
+            return stamped
+        return self._newest(store.table_or_empty(self._stored).unionByName(stamped))
 
     @property
     def _stored(self) -> TableSpec:
@@ -55,12 +61,6 @@ class KeyedTable:
     def _parts(self, store: Store) -> int:
         return len(store.folders.get(self.spec.name, []))
 
-    def _versions(self, store: Store) -> DataFrame:
-        written = store.table_or_empty(self._stored)
-        if self.initial is None or self.spec.name in store:
-            return written
-        return written.unionByName(self.initial, allowMissingColumns=True).to(written.schema)
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = latest_rows(versions, self.spec.key, [*self.recency, "batch_id"])
         return newest.filter("deleted IS NOT TRUE").select(*self.spec.columns)

@@ -53,7 +53,7 @@ def start_video_upsert(
     An item whose KPIs overflow also voids what its crawl said about that video before. The video then falls
     back on another crawl or on its stored row, or goes away, which is why each crawl's last word is kept.
     """
-    table = KeyedTable(VIDEOS, initial=videos)
+    CURRENT_VIDEOS.start_from(videos, output_dir)
 
     def changes_of(pages: DataFrame, store: Store) -> Changes:
         items = materialize(extraction.read_measured_videos(pages))
@@ -63,7 +63,7 @@ def start_video_upsert(
         last_words = good_rows(latest_rows(heard, _CRAWLED_VIDEOS.spec.key, ARRIVAL))
         merged = upsert(videos.join(touched, "video_id", "left_semi"), last_words, VIDEOS, ARRIVAL)
         return {
-            table: touched.join(merged, "video_id", "left").withColumn("deleted", F.isnull("outcome")),
+            CURRENT_VIDEOS: touched.join(merged, "video_id", "left").withColumn("deleted", F.isnull("outcome")),
             _CRAWLED_VIDEOS: fresh,
             QUARANTINED: extraction.bad_rows(items, VIDEO_PAGES),
         }

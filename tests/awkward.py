@@ -10,17 +10,20 @@ import random
 
 from tests import build
 
-NAMES = ["Alpha", "Alpha", "alpha", " Beta ", "Gamma, \"G\"", "*", "n" * 256]
+NAMES = ["Alpha", "Alpha", "alpha", " Beta ", 'Gamma, "G"', "*", "n" * 256]
 BUCKETS = ["Short", "Medium", "Long", "Extended", "short", "A very long bucket name", None]
 RATES = [0, 1.0001, 1.0002, 2.5, 2.505, 10, 10.0001, 999.9999, None]
 SCORES = [-1, -0.05, -0.0499, -0.004, 0, 0.0499, 0.05, 0.3, 1, None, None, None]
 LABELS = ["Positive", "Neutral", "Negative", "positive", None]
 TAGS = ["", "a", "b", "c", "d", "e", "A", "é", "～", "😀", "t" * 256]
-RAW_TAGS = ["a", " A\t", " B　", "ΟΔΟΣ", "İ", "in ner", " ", None, "😀" * 255, "new"]
-WORDS = "great GREAT Good bad BAD! (terrible) fine okay meh plain unrated ОТЛИЧНО really slightly not isn't but BUT, a ? !"
+RAW_TAGS = ["a", " A\t", "\xa0B\u3000", "ΟΔΟΣ", "İ", "in ner", " ", None, "😀" * 255, "new"]
+WORDS = """
+    great GREAT Good bad BAD! (terrible) fine okay meh plain unrated ОТЛИЧНО really slightly not isn't but BUT, a ? !
+"""
 TEXTS = [None, "", " ", "NULL", 'say "so",\r\n\\n\r', "\n", " padded\t", "#", '"', "\\", "😀"]
 COUNTERS = [None, "0", 1, "8", 40, "107", "007", 3000]
 BAD_COUNTERS = ["", "1.2M", "-1", "+1", " 1", "1\n", 1.5, True, "٣", "9223372036854775808"]
+OVERFLOWING = {"likeCount": 1, "commentCount": 10_000}
 TIMES = ["2024-05-22T00:00:00Z", "2024-06-23T00:00:00.000001Z", "2024-06-30T23:59:59.5Z", "2024-08-01T00:00:00Z"]
 BAD_TIMES = [None, "2024-02-30T00:00:00Z", "2024-05-01T24:00:00Z", "2024-05-01 09:30:00", "2024-05-01T09:30:00+00:00"]
 DURATIONS = [None, "", "P", "PT", "PT179.9S", "PT3M", "PT0.1H", "P1DT", "P1W", "P1W1D", "P1M", "pt5s", "PT2147483648S"]
@@ -66,7 +69,7 @@ class _Maker:
 
     def text(self) -> str | None:
         words = self.random.choices(WORDS.split(), k=self.random.randrange(1, 9))
-        return self.pick([self.pick(TEXTS), " ".join(words), " ".join(words), " \n".join(words)])
+        return self.pick([self.pick(TEXTS), " ".join(words), " ".join(words), "\xa0\n".join(words)])
 
     def stored(self) -> dict[str, list[dict]]:
         pick = self.pick
@@ -103,7 +106,8 @@ class _Maker:
             )
             for number in range(500)
         ]
-        tags = build.tag_rows(**{f"v{number}": self.random.sample(TAGS, pick([0, 1, 2, 3, 5])) for number in range(100)})
+        tag_lists = {f"v{number}": self.random.sample(TAGS, pick([0, 1, 2, 3, 5])) for number in range(100)}
+        tags = build.tag_rows(**tag_lists)
         tags += tags[::9]
         lonely = build.channel("without-videos")
         return {"channels": [*channels, lonely], "videos": videos, "video_comments": comments, "video_tags": tags}
@@ -159,7 +163,7 @@ class _Maker:
             return build.channel_item(usually([channel_id], [None, "c" * 65]), title, "list", **statistics)
 
         def video_item() -> dict:
-            statistics = usually([counters("viewCount", "likeCount", "commentCount")], [{"likeCount": 1, "commentCount": 10_000}])
+            statistics = usually([counters("viewCount", "likeCount", "commentCount")], [OVERFLOWING])
             return build.video_item(
                 usually(video_ids, [None, "v" * 65]),
                 usually(["A title", ""], [None]),

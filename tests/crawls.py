@@ -31,6 +31,7 @@ def tables() -> dict[str, list[dict]]:
         ],
         "video_pages": [build.page(crawl, items, crawl, channel_id="A") for crawl, items in details.items()],
         "comment_pages": [
-            build.page(crawl, body, crawl, video_id=video_id, page_no=1) for crawl, (video_id, body) in discussions.items()
+            build.page(crawl, body, crawl, video_id=video_id, page_no=1)
+            for crawl, (video_id, body) in discussions.items()
         ],
     }

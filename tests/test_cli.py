@@ -19,11 +19,12 @@ def run(spark, monkeypatch, capsys):
     return output_of
 
 
-def test_jobs_print_their_reports_and_folders(run, crawls_dir, tmp_path):
+def test_jobs_print_their_reports_and_queries_see_what_they_published(run, crawls_dir, tmp_path):
     run(f"adopt --data-dir {crawls_dir} --tables-dir {tmp_path}")
     loaded = json.loads(run(f"ingest --pages-dir {crawls_dir} --tables-dir {tmp_path} --max-comments 1"))
     assert {"table_name": "video_comments", "row_count": 1} in loaded["reports"]["loaded_rows"]
     assert json.loads(run(f"locate --root {tmp_path}"))["folders"] == loaded["folders"]
+    assert "Name 1" in run(f"query --query channel_benchmark --data-dir {tmp_path}")
 
 
 def test_a_query_prints_rows_or_publishes_them(run, spark, crawls_dir, tmp_path):

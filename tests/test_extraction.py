@@ -42,7 +42,7 @@ def test_the_latest_item_wins_by_time_then_page_then_position(spark):
     pages = [
         page(9, [video_item("v", "earlier time")], fetched_at="2024-06-30", channel_id="A"),
         page(1, [video_item("v", "earlier page")] * 3, channel_id="A"),
-        page(2, [video_item("v", "earlier position"), video_item("v", "winner"), video_item("v", None)], channel_id="A"),
+        page(2, [video_item("v", "higher up"), video_item("v", "winner"), video_item("v", None)], channel_id="A"),
         page(3, [video_item("v", "other crawl")], crawl_id=2, channel_id="A"),
     ]
     videos = good_rows(extraction.read_videos(frame(spark, VIDEO_PAGES, pages)))
@@ -79,7 +79,11 @@ def test_kpis_too_large_to_store_are_set_aside(spark):
         video_item("too liked", viewCount=1, likeCount=2**63 - 1, commentCount=1),
     ]
     checked = extraction.with_kpis(extraction.read_videos(frame(spark, VIDEO_PAGES, [page(1, items, channel_id="A")])))
-    assert bag(checked, "video_id", "reason") == [("fits", None), ("too deep", "kpi_overflow"), ("too liked", "kpi_overflow")]
+    assert bag(checked, "video_id", "reason") == [
+        ("fits", None),
+        ("too deep", "kpi_overflow"),
+        ("too liked", "kpi_overflow"),
+    ]
 
 
 def test_pages_may_land_as_json_lines_with_nested_or_quoted_bodies(spark, tmp_path):

@@ -106,7 +106,8 @@ def test_deviation_equals_that_of_exact_arithmetic(spark):
     groups = [[Decimal(draw.randrange(-10**9, 10**10)) / 100 for _ in range(size)] for size in range(2, 40)]
     half_way = [[Decimal(base)] * 3 + [base + Decimal(step) / 100] for base in (0, -7, 9 * 10**7) for step in range(30)]
     groups += half_way
-    rows = [video("v", f"{number:03d}", vvi=value) for number, group in enumerate([*groups, [1], [None]]) for value in group]
+    numbered = enumerate([*groups, [1], [None]])
+    rows = [video("v", f"{number:03d}", vvi=value) for number, group in numbered for value in group]
     found = frame(spark, VIDEOS, rows).groupBy("channel_id").agg(numeric.exact_stddev("vvi", 2))
     expected = [float(statistics.stdev(group).quantize(Decimal("0.01"), ROUND_HALF_UP)) for group in groups]
     assert [deviation for _, deviation in bag(found)] == [*expected, None, None]

@@ -6,6 +6,7 @@ from reelscope import schemas
 from reelscope.operators.extraction import Caps
 from reelscope.plans import dashboard, enrich, export, extract, load, maintain, refresh
 from reelscope.queries.support import plain_numbers
+from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
 from tests import build
 from tests.build import bag
@@ -34,7 +35,7 @@ def stop_before_publishing(monkeypatch, name: str) -> None:
 
 @pytest.fixture
 def tables_dir(spark, crawls_dir, tmp_path) -> str:
-    return Store.open(spark, tmp_path / "tables").adopt(crawls_dir).root
+    return DataFolder(spark, crawls_dir).start_store(tmp_path / "tables").root
 
 
 def test_extract_applies_the_caps_and_reports_what_it_wrote(spark, crawls_dir, tmp_path):
@@ -54,7 +55,7 @@ def test_validation_writes_each_fault_with_its_rule(spark, crawls_dir, tables_di
     ]
 
 
-def test_ingest_takes_whole_crawls_and_repeats_without_change(spark, crawls_dir, tables_dir):
+def test_ingest_takes_whole_crawls_and_repeats_without_change(spark, crawls_dir, empty_dir, tables_dir):
     store = load.ingest(spark, crawls_dir, tables_dir).store
     assert bag(store.read("crawl_verdicts"), "crawl_id", "accepted") == [(1, True), (2, False), (3, False)]
     assert bag(store.read("video_comments"), "comment_id", "comment_text", "sentiment_compound") == [
@@ -66,6 +67,7 @@ def test_ingest_takes_whole_crawls_and_repeats_without_change(spark, crawls_dir,
         spec.columns for spec in schemas.STORED_TABLES
     ]
     loaded = contents(spark, tables_dir)
+    load.ingest(spark, empty_dir, tables_dir)
     load.ingest(spark, crawls_dir, tables_dir)
     assert contents(spark, tables_dir) == loaded
 
@@ -73,7 +75,7 @@ def test_ingest_takes_whole_crawls_and_repeats_without_change(spark, crawls_dir,
     assert ("early",) in bag(retried.read("video_comments"), "comment_id")
 
 
-def test_first_load_keeps_good_rows_of_faulty_crawls_and_breaks_no_constraint(spark, awkward_dir, tmp_path, monkeypatch):
+def test_first_load_survives_a_stop_and_breaks_no_constraint(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_publishing(patch, "quarantine")
         load.first_load(spark, awkward_dir, tmp_path)
@@ -88,7 +90,7 @@ def test_first_load_keeps_good_rows_of_faulty_crawls_and_breaks_no_constraint(sp
 
 
 def test_single_table_jobs_repeat_without_change(spark, awkward_dir, tmp_path):
-    root = Store.open(spark, tmp_path).adopt(awkward_dir).root
+    root = DataFolder(spark, awkward_dir).start_store(tmp_path).root
 
     def run_all() -> list:
         for table in schemas.STORED_TABLES:
@@ -101,13 +103,13 @@ def test_single_table_jobs_repeat_without_change(spark, awkward_dir, tmp_path):
 
 
 def test_a_second_delete_removes_nothing(spark, awkward_dir, tmp_path):
-    root = Store.open(spark, tmp_path).adopt(awkward_dir).root
+    root = DataFolder(spark, awkward_dir).start_store(tmp_path).root
     runs = [maintain.delete(spark, root, f"{awkward_dir}/removal_requests.parquet") for _ in range(2)]
     first, second = ([row["rows_deleted"] for row in run.reports["deleted_rows"]] for run in runs)
     assert all(first) and not any(second)
 
 
-def test_scores_saved_before_a_stop_are_kept_and_only_the_rest_is_scored(spark, crawls_dir, tables_dir, empty_dir, monkeypatch):
+def test_a_restart_keeps_saved_scores_and_scores_the_rest(spark, crawls_dir, tables_dir, empty_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_publishing(patch, "video_comments")
         enrich.enrich(spark, tables_dir, f"{crawls_dir}/sentiment_lexicon.parquet")
@@ -133,7 +135,7 @@ def test_a_saved_score_is_not_used_for_an_edited_text(spark, crawls_dir, tables_
 
 def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, crawls_dir, tables_dir, tmp_path, monkeypatch):
     lexicon, exports = f"{crawls_dir}/sentiment_lexicon.parquet", tmp_path / "exports"
-    undisturbed = Store.open(spark, tmp_path / "undisturbed").adopt(crawls_dir).root
+    undisturbed = DataFolder(spark, crawls_dir).start_store(tmp_path / "undisturbed").root
     refresh.full_refresh(spark, crawls_dir, undisturbed, lexicon, tmp_path / "elsewhere")
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -148,7 +150,7 @@ def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, crawls_dir, table
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, awkward_dir, tables_dir, tmp_path):
-    export.export(spark, Store.open(spark, tmp_path / "earlier").adopt(awkward_dir).root, tmp_path / "csv")
+    export.export(spark, DataFolder(spark, awkward_dir).start_store(tmp_path / "earlier").root, tmp_path / "csv")
     export.export(spark, tables_dir, tmp_path / "csv")
     imported = export.import_export(spark, tmp_path / "csv", tmp_path / "typed").store
     channels, videos, comments, tags = contents(spark, tables_dir)
@@ -161,7 +163,7 @@ def test_a_new_export_replaces_the_earlier_one(spark, awkward_dir, tables_dir, t
 
 
 def test_the_dashboard_job_writes_what_its_queries_return(spark, awkward_dir, tmp_path):
-    root = Store.open(spark, tmp_path / "tables").adopt(awkward_dir).root
+    root = DataFolder(spark, awkward_dir).start_store(tmp_path / "tables").root
     store = dashboard.refresh_dashboard(spark, root, f"{awkward_dir}/dashboard_filters.parquet", tmp_path / "out").store
     assert len(store.folders) == 8
     for name in store.folders.keys() - {"sentiment_cards"}:

@@ -33,18 +33,16 @@ def blank_held_out(rows, *names):
     return rows.withColumns({name: F.when(is_early, F.col(name)) for name in names})
 
 
-@pytest.mark.parametrize(
-    "query", [learning.sentiment_classifier, learning.learn_lexicon, learning.engagement_forecast, learning.content_clusters]
-)
-def test_no_rows_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", ["sentiment_classifier", "learn_lexicon", "engagement_forecast", "content_clusters"])
+def test_no_rows_give_no_rows(spark, empty_dir, name):
+    assert getattr(learning, name)(spark, empty_dir).collect() == []
 
 
 def test_classifier_beats_the_commonest_label(spark, sample):
     found = listed(learning.sentiment_classifier(spark, sample.path), "stored_label", "predicted_label")
-    judged = [(stored, predicted) for stored, predicted in found if stored in SENTIMENT_LABELS]
-    commonest = max(Counter(stored for stored, _ in judged).values())
-    assert sum(stored == predicted for stored, predicted in judged) > commonest + 0.3 * len(judged)
+    labelled = [(stored, predicted) for stored, predicted in found if stored in SENTIMENT_LABELS]
+    commonest = max(Counter(stored for stored, _ in labelled).values())
+    assert sum(stored == predicted for stored, predicted in labelled) > commonest + 0.3 * len(labelled)
 
 
 def test_classifier_labels_every_held_out_text_by_the_text_alone(awkward):

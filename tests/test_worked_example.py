@@ -55,7 +55,8 @@ def slicers(spark, tables) -> Slicers:
 
 
 def test_derived_columns(tables):
-    assert bag(tables.videos, "video_id", "duration_bucket", "engagement_rate", "idr", "vii", "vvi", "avg_sentiment") == [
+    derived = ("duration_bucket", "engagement_rate", "idr", "vii", "vvi", "avg_sentiment")
+    assert bag(tables.videos, "video_id", *derived) == [
         ("a1", "Extended", 5.5, 10, 6.5, 2023.53, 0.4667),
         ("a2", "Short", 9, 12.5, 11, 3000, 0.8),
         ("a3", "Medium", 1.8966, 10, 2.2414, 10.18, -0.325),
@@ -113,7 +114,8 @@ def test_publishing_windows(tables):
 
 def test_content_lifecycle(tables):
     report = reports.content_lifecycle(tables.videos, tables.channels, datetime.date(2024, 3, 31))
-    assert listed(report, "title", "days_old", "channel_avg_vvi", "vvi_vs_baseline", "vvi_zscore", "content_lifecycle") == [
+    derived = ("days_old", "channel_avg_vvi", "vvi_vs_baseline", "vvi_zscore", "content_lifecycle")
+    assert listed(report, "title", *derived) == [
         ("a1", 86, 1144.67, 878.86, 0.66, "Evergreen"),
         ("b2", 47, 57.84, 42.16, 0.64, "Evergreen"),
         ("c1", 91, 100, 0, 0, "Evergreen"),
@@ -139,7 +141,8 @@ def test_video_measures(tables, slicers):
     overall = measures.video_measures(tables.videos, slicers)
     assert listed(overall) == [(1, 10, 210388, 3.95, 605.47, 52.97, 12.19, 0.2261, 21038.8)]
     by_channel = measures.video_measures(tables.videos, slicers, by=["channel_id"])
-    assert bag(by_channel, "channel_id", "total_videos", "avg_vvi") == [("a", 5, 1144.67), ("b", 4, 57.84), ("c", 1, 100)]
+    expected = [("a", 5, 1144.67), ("b", 4, 57.84), ("c", 1, 100)]
+    assert bag(by_channel, "channel_id", "total_videos", "avg_vvi") == expected
     last_week = measures.rolling_view_velocity(tables.videos, slicers)
     assert listed(last_week, "window_videos", "rolling_vvi") == [(3, pytest.approx(1042.8567))]
     assert listed(measures.top_channel(tables.videos, slicers)) == [(1, "Gamma", 6, 1)]
@@ -147,7 +150,10 @@ def test_video_measures(tables, slicers):
 
 def test_sentiment_cards(tables, slicers):
     per_label = measures.comments_per_label(tables.comments, tables.videos, slicers)
-    advice = "Optimal format: Long videos. Best upload day: Friday. Audience sentiment is moderately positive (score: 0.23)."
+    advice = (
+        "Optimal format: Long videos. Best upload day: Friday. "
+        "Audience sentiment is moderately positive (score: 0.23)."
+    )
     assert listed(visuals.sentiment_cards(tables.videos, per_label, slicers)) == [
         (1, "56.3%", "18.8%", "25.0%", 9 / 16, advice)
     ]
