@@ -28,22 +28,22 @@ _SHOWN_ROWS = 50
 _TABLES = {spec.name: spec for spec in STORED_TABLES}
 
 
-def adopt(spark: SparkSession, data_dir: str, tables_dir: str) -> JobResult:
+def adopt(spark: SparkSession, data_dir: str, tables_dir: str) -> Store:
     """Start a store from the tables in a plain data folder, without copying them."""
-    return JobResult(DataFolder(spark, data_dir).start_store(tables_dir))
+    return DataFolder(spark, data_dir).start_store(tables_dir)
 
 
-def locate(spark: SparkSession, root: str) -> JobResult:
+def locate(spark: SparkSession, root: str) -> Store:
     """Show the folders that hold the current data sets of a store."""
-    return JobResult(Store.open(spark, root))
+    return Store.open(spark, root)
 
 
 def run_query(
     spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None, as_of: datetime.date | None = None
-) -> JobResult | DataFrame:
+) -> Store | DataFrame:
     """Show the result of a named query, or publish it as Parquet."""
     rows = named_queries()[query](spark, data_dir, **({"as_of": as_of} if as_of else {}))
-    return rows if output_dir is None else JobResult(Store.open(spark, output_dir).publish({query: rows}))
+    return rows if output_dir is None else Store.open(spark, output_dir).publish({query: rows})
 
 
 COMMANDS: dict[str, Callable] = {
@@ -130,6 +130,15 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
             return getattr(options, name)
 
 
+def _show(result: DataFrame | Store | JobResult) -> None:
+    if isinstance(result, DataFrame):
+        result.show(_SHOWN_ROWS, truncate=60)
+        return
+    job = result if isinstance(result, JobResult) else JobResult(result)
+    state = {"version": job.store.version, "folders": job.store.folders, "reports": job.reports}
+    print(json.dumps(state, indent=2, ensure_ascii=False, default=str))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job prints its reports and the folders it published as JSON; a query prints rows."""
     options = build_parser().parse_args(arguments)
@@ -137,9 +146,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("reelscope").setLevel(logging.INFO)
     spark = build_session(f"reelscope {options.command}")
     job = COMMANDS[options.command]
-    result = job(**{name: _argument(name, options, spark) for name in inspect.signature(job).parameters})
-    if isinstance(result, DataFrame):
-        result.show(_SHOWN_ROWS, truncate=60)
-    elif isinstance(result, JobResult):
-        state = {"version": result.store.version, "folders": result.store.folders, "reports": result.reports}
-        print(json.dumps(state, indent=2, ensure_ascii=False, default=str))
+    _show(job(**{name: _argument(name, options, spark) for name in inspect.signature(job).parameters}))

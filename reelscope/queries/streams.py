@@ -11,9 +11,7 @@ from reelscope.streaming.sinks import read_appended
 
 
 def _drain(spark: SparkSession, stream: str, data_dir: str) -> Store:
-    output_dir = scratch_folder(spark, stream)
-    run_stream(spark, stream, data_dir, output_dir)
-    return Store.open(spark, output_dir)
+    return run_stream(spark, stream, data_dir, scratch_folder(spark, stream))
 
 
 def stream_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,6 @@ class DataFolder:
 
     def _find(self, spec: TableSpec) -> str | None:
         if spec.name in self._store:
-            # Fails for a table with change sets from a stream, which only its `KeyedTable` can read.
             (published,) = self._store.locations(spec.name)
             return published
         plain = (f"{self.path}/{spec.name}.{extension}" for extension in ("parquet", "jsonl"))

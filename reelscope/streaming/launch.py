@@ -18,30 +18,46 @@ from reelscope.schemas import (
     TableSpec,
 )
 from reelscope.sources.folder import DataFolder
+from reelscope.sources.store import Store
 from reelscope.streaming import sentiment, summaries, videos
+from reelscope.streaming.sinks import QUARANTINED, KeyedTable
 
 
 class Stream(NamedTuple):
-    """A function that starts a stream, and the tables that it takes as streams and as static inputs."""
+    """A function that starts a stream, its streamed and static inputs, and the table that it upserts, if any."""
 
     start: Callable[..., StreamingQuery]
-    streamed: tuple[TableSpec, ...]
-    static: tuple[TableSpec, ...] = ()
+    streamed: list[TableSpec]
+    static: list[TableSpec]
+    upserted: KeyedTable | None = None
 
 
 STREAMS = {
-    "video_upsert": Stream(videos.start_video_upsert, (VIDEO_PAGES,), (VIDEOS,)),
-    "new_tags": Stream(videos.start_new_tags, (VIDEO_PAGES,), (TAGS,)),
-    "upload_details": Stream(videos.start_upload_details, (UPLOAD_PAGES, VIDEO_PAGES)),
-    "comment_scoring": Stream(sentiment.start_comment_scoring, (COMMENT_PAGES,), (LEXICON,)),
-    "video_sentiment": Stream(sentiment.start_video_sentiment, (SCORE_UPDATES,), (COMMENTS, VIDEOS)),
-    "daily_sentiment": Stream(summaries.start_daily_sentiment, (COMMENTS,), (VIDEOS,)),
-    "weekly_velocity": Stream(summaries.start_weekly_velocity, (VIDEOS,)),
-    "crawl_health": Stream(summaries.start_crawl_health, (COMMENT_PAGES,)),
+    "video_upsert": Stream(videos.start_video_upsert, [VIDEO_PAGES], [VIDEOS], videos.CURRENT_VIDEOS),
+    "new_tags": Stream(videos.start_new_tags, [VIDEO_PAGES], [TAGS]),
+    "upload_details": Stream(videos.start_upload_details, [UPLOAD_PAGES, VIDEO_PAGES], []),
+    "comment_scoring": Stream(sentiment.start_comment_scoring, [COMMENT_PAGES], [LEXICON], sentiment.SCORED_COMMENTS),
+    "video_sentiment": Stream(
+        sentiment.start_video_sentiment, [SCORE_UPDATES], [COMMENTS, VIDEOS], sentiment.VIDEO_MEANS
+    ),
+    "daily_sentiment": Stream(summaries.start_daily_sentiment, [COMMENTS], [VIDEOS], summaries.DAILY_SENTIMENT),
+    "weekly_velocity": Stream(summaries.start_weekly_velocity, [VIDEOS], [], summaries.WEEKLY_VELOCITY),
+    "crawl_health": Stream(summaries.start_crawl_health, [COMMENT_PAGES], [], summaries.CRAWL_HEALTH),
 }
 
 
-def run_stream(spark: SparkSession, stream: str, data_dir: str, output_dir: str, interval: str | None = None) -> None:
-    """Start or resume a stream, and wait until it has caught up or, with an interval, until it is stopped."""
-    data, (start, streamed, static) = DataFolder(spark, data_dir), STREAMS[stream]
-    start(*map(data.stream, streamed), *map(data.read, static), output_dir, interval).awaitTermination()
+def start_stream(
+    spark: SparkSession, stream: str, data_dir: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    data, chosen = DataFolder(spark, data_dir), STREAMS[stream]
+    return chosen.start(*map(data.stream, chosen.streamed), *map(data.read, chosen.static), output_dir, interval)
+
+
+def run_stream(spark: SparkSession, stream: str, data_dir: str, output_dir: str, interval: str | None = None) -> Store:
+    """Start or resume a stream, and wait until it has caught up or, with an interval, until it is stopped.
+
+    Its changes are then folded in, which leaves its result as a plain table that any Parquet reader can use.
+    """
+    start_stream(spark, stream, data_dir, output_dir, interval).awaitTermination()
+    store, upserted = Store.open(spark, output_dir), STREAMS[stream].upserted
+    return QUARANTINED.fold(upserted.fold(store)) if upserted else store

@@ -1,7 +1,7 @@
 """Sinks that keep Parquet tables current, with each batch counted exactly once."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +13,25 @@ from reelscope.schemas import TableSpec
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
-# A table is rewritten in one piece once this many batches have added their changes to it.
+# A table is rewritten once this many batches have left changes beside it.
 MAX_CHANGE_SETS = 16
 
-_BOOKKEEPING = {"batch_id": "bigint", "deleted": "boolean"}
-
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """A table to which a batch adds only the rows that it changes; a reader takes the newest row per key.
+    """A plain table, and beside it the rows that later batches changed. A reader takes the newest row per key.
 
     The newest is the highest in the `recency` columns, and then the one from the latest batch. A change may
-    have `deleted` set, to withdraw its key.
+    have `deleted` set, to withdraw its key. So a batch costs what it changes, not a rewrite of the table.
     """
 
     spec: TableSpec
     recency: tuple[str, ...] = ()
 
+    @property
+    def changes(self) -> TableSpec:
+        return TableSpec(f"{self.spec.name}_changes", {**self.spec.columns, "batch_id": "bigint", "deleted": "boolean"})
+
     def start_from(self, rows: DataFrame, output_dir: str) -> None:
         """Give the table its first rows, unless an earlier start has done so."""
         store = Store.open(rows.sparkSession, output_dir)
@@ -38,33 +40,31 @@ class KeyedTable:
 
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of `only` in its key columns."""
-        versions = store.table_or_empty(self._stored)
-        if only is not None:
-            versions = versions.join(only, only.columns, "left_semi")
-        return self._newest(versions) if self._parts(store) > 1 else versions.select(*self.spec.columns)
-
-    def takes_change_set(self, store: Store) -> bool:
-        return 0 < self._parts(store) <= MAX_CHANGE_SETS
-
-    def rows_to_write(self, store: Store, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The changes alone if the table takes another change set, else the whole table with them applied."""
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        stamped = changes.withColumns({"batch_id": F.lit(batch_id), "deleted": deleted}).selectExpr(*self._stored.casts)
-        if self.takes_change_set(store):
-            return stamped
-        return self._newest(store.table_or_empty(self._stored).unionByName(stamped))
-
-    @property
-    def _stored(self) -> TableSpec:
-        return replace(self.spec, columns={**self.spec.columns, **_BOOKKEEPING})
 
-    def _parts(self, store: Store) -> int:
-        return len(store.folders.get(self.spec.name, []))
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = latest_rows(versions, self.spec.key, [*self.recency, "batch_id"])
+        table = store.table_or_empty(self.spec)
+        if self.changes.name not in store:
+            return wanted(table)
+        versions = table.unionByName(store.table(self.changes), allowMissingColumns=True)
+        newest = latest_rows(wanted(versions), self.spec.key, [*self.recency, "batch_id"])
         return newest.filter("deleted IS NOT TRUE").select(*self.spec.columns)
 
+    def data_set(self, store: Store, rows: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
+        """A batch's rows, one per key, named and shaped as the table if there is none yet, else as changes."""
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        if self.spec.name not in store:
+            return self.spec.name, rows.filter("NOT deleted").selectExpr(*self.spec.casts)
+        return self.changes.name, rows.withColumn("batch_id", F.lit(batch_id)).selectExpr(*self.changes.casts)
+
+    def fold(self, store: Store, min_change_sets: int = 1) -> Store:
+        """Rewrite the plain table with its changes applied, if it has that many sets of them."""
+        if len(store.folders.get(self.changes.name, [])) < min_change_sets:
+            return store
+        return store.publish({self.spec.name: self.read(store)}, drop=[self.changes.name])
+
 
 Changes = Mapping[KeyedTable, DataFrame]
 
@@ -95,15 +95,16 @@ def start_upserting(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store.open(stream.sparkSession, output_dir)
-        if batch_id <= store.last_batch:
+        if batch_id < store.last_batch:
+            raise RuntimeError(f"The checkpoint in {output_dir} is behind its tables. Start in a new folder.")
+        if batch_id == store.last_batch:
             # A replay after a stop. The tables have it already, but Spark's state needs the batch to run.
             batch.write.format("noop").mode("append").save()
             return
         changes = changes_of(batch, store)
-        store.publish(
-            {table.spec.name: table.rows_to_write(store, rows, batch_id) for table, rows in changes.items()},
-            extend=[table.spec.name for table in changes if table.takes_change_set(store)],
-            batch=batch_id,
-        )
+        data_sets = dict(table.data_set(store, rows, batch_id) for table, rows in changes.items())
+        store = store.publish(data_sets, extend=[table.changes.name for table in changes], batch=batch_id)
+        for table in changes:
+            store = table.fold(store, MAX_CHANGE_SETS)
 
     return _writer(stream, output_dir, interval).outputMode("update").foreachBatch(publish).start()

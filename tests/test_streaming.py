@@ -8,9 +8,8 @@ import pytest
 from reelscope.queries import streams
 from reelscope.schemas import VIDEO_PAGES, VIDEOS
 from reelscope.sources.store import Store
-from reelscope.streaming.launch import STREAMS, run_stream
-from reelscope.streaming.sinks import QUARANTINED
-from reelscope.streaming.videos import CURRENT_VIDEOS
+from reelscope.streaming.launch import STREAMS, run_stream, start_stream
+from reelscope.streaming.summaries import WEEKLY_VELOCITY
 from tests import awkward, build
 from tests.compare import assert_matches_definition
 
@@ -18,10 +17,11 @@ DELIVERIES = 4
 
 
 def land(folder: Path, spec, rows: list[dict]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, in one step so that a running stream never sees half of it."""
     table = folder / f"{spec.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(build.arrow_table(spec, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(build.arrow_table(spec, rows), folder / "arriving")
+    (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def forget_last_commit(output: Path) -> None:
@@ -36,16 +36,17 @@ def forget_last_commit(output: Path) -> None:
 @pytest.mark.parametrize("stream", STREAMS)
 def test_shuffled_deliveries_with_restarts_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch, stream):
     landing, output, rows = tmp_path / "landing", tmp_path / "output", awkward.tables()
-    monkeypatch.setattr("reelscope.streaming.sinks.MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr("reelscope.streaming.sinks.MAX_CHANGE_SETS", 3)
     monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(output))
     for spec in STREAMS[stream].static:
         land(landing, spec, rows[spec.name])
     for delivery in range(DELIVERIES):
         for spec in STREAMS[stream].streamed:
             land(landing, spec, rows[spec.name][delivery::DELIVERIES])
-        result = getattr(streams, f"stream_{stream}")(spark, str(landing))
+        start_stream(spark, stream, landing, output).awaitTermination()
         if delivery == 1:
             forget_last_commit(output)
+    result = getattr(streams, f"stream_{stream}")(spark, str(landing))
     assert_matches_definition(result, f"stream_{stream}", awkward_dir)
 
 
@@ -57,8 +58,22 @@ def test_an_overflow_takes_back_what_its_crawl_said_before(spark, tmp_path):
         return Store.open(spark, tmp_path / "output")
 
     land(tmp_path, VIDEOS, [build.video("stored", views=1)])
-    assert build.bag(CURRENT_VIDEOS.read(deliver(1, viewCount=5)), "video_id", "views") == [("new", 5), ("stored", 5)]
+    assert build.bag(deliver(1, viewCount=5).read("videos"), "video_id", "views") == [("new", 5), ("stored", 5)]
     for _ in range(2):
         store = deliver(2, likeCount=1, commentCount=10_000)
-    assert build.bag(CURRENT_VIDEOS.read(store), "video_id", "views") == [("stored", 1)]
-    assert build.bag(QUARANTINED.read(store), "position", "reason") == [(0, "kpi_overflow"), (1, "kpi_overflow")]
+    assert build.bag(store.read("videos"), "video_id", "views") == [("stored", 1)]
+    assert build.bag(store.read("quarantine"), "position", "reason") == [(0, "kpi_overflow"), (1, "kpi_overflow")]
+
+
+def test_a_running_stream_writes_only_the_groups_that_a_batch_touches(spark, tmp_path):
+    land(tmp_path, VIDEOS, [build.video("a", duration_bucket="Short"), build.video("b", duration_bucket="Long")])
+    running = start_stream(spark, "weekly_velocity", tmp_path, tmp_path / "output", interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land(tmp_path, VIDEOS, [build.video("late", duration_bucket="Short")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    store = Store.open(spark, tmp_path / "output")
+    assert build.bag(store.table(WEEKLY_VELOCITY.changes), "duration_bucket") == [("Short",)] * 7
+    assert build.bag(WEEKLY_VELOCITY.read(store), "video_count") == [(1,)] * 7 + [(2,)] * 7
