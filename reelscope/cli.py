@@ -55,6 +55,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest": load.ingest,
     "load-table": load.load_table,
     "enrich": enrich.enrich,
+    "import-words": enrich.import_word_list,
     "apply-scores": enrich.apply_score_updates,
     "roll-up": enrich.refresh_video_means,
     "audit": maintain.audit,
@@ -78,6 +79,7 @@ _OPTIONS = {
     "output_dir": {"help": "where to publish the result"},
     "root": {"help": "any store"},
     "lexicon_path": {"help": "table of token, valence and kind"},
+    "words_path": {"help": "text file with a word, a tab and a valence per line"},
     "filters_path": {"help": "table of saved dashboard filters"},
     "updates_path": {"help": "table of scores from another scorer"},
     "requests_path": {"help": "table of removal requests"},

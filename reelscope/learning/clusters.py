@@ -31,8 +31,8 @@ def content_clusters(videos: DataFrame, clusters: int = 8, seed: int = 0) -> Dat
     if points.filter("exists(point, x -> x != 0)").isEmpty():
         assigned = points.select("video_id", F.lit(0).alias("cluster_id"))
     else:
-        # Centres that move less than a hundredth of a standard deviation have settled.
-        model = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.01, predictionCol="cluster_id").fit(points)
+        # Centres that move less than a fiftieth of a standard deviation have settled.
+        model = KMeans(k=clusters, seed=seed, maxIter=60, tol=0.02, predictionCol="cluster_id").fit(points)
         assigned = materialize(model.transform(points).select("video_id", "cluster_id"))
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return assigned.join(F.broadcast(sizes), "cluster_id").select("video_id", "cluster_id", "cluster_size")

@@ -46,27 +46,33 @@ def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     The links are partitioned once and stay in place; only the values move in a step. A node with very many
     links has them dealt into shards, and sends its value to each shard.
     """
-    links = materialize(edges).selectExpr("stack(2, low, high, high, low) AS (node, target)", "weight")
+    links = materialize(edges).selectExpr("stack(2, low, high, high, low) AS (node, neighbour)", "weight")
     degrees = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    nodes = materialize(degrees.withColumn("shards", F.ceil(F.col("degree") / LINKS_PER_SHARD).cast("int")))
-    even_share = 1 / max(nodes.count(), 1)
+    # Once saved the ids are fixed, and the steps move numbers instead of names.
+    nodes = materialize(
+        degrees.selectExpr("*", "monotonically_increasing_id() AS id", f"ceil(degree / {LINKS_PER_SHARD}) AS shards")
+    )
     routes = (
         links.join(nodes, "node")
-        .selectExpr("node", "pmod(hash(target), shards) AS shard", "target", "weight / strength AS share")
-        .join(nodes.selectExpr("node AS target", "shards AS target_shards"), "target")
-        .repartition("node", "shard")
-        .sortWithinPartitions("node", "shard")
+        .selectExpr("id", "pmod(xxhash64(neighbour), shards) AS shard", "neighbour", "weight / strength AS share")
+        .join(nodes.selectExpr("node AS neighbour", "id AS target", "shards AS target_shards"), "neighbour")
+        .drop("neighbour")
+        .repartition("id", "shard")
+        .sortWithinPartitions("id", "shard")
         .persist()
     )
-    received = F.expr(f"{(1 - damping) * even_share:.17e} + {damping:.17e} * sum(value * share) AS value")
+    even_share = 1 / max(nodes.count(), 1)
+    received = (1 - damping) * even_share + damping * F.sum(F.col("value") * F.col("share"))
     try:
-        values = nodes.select("node", "shards", F.lit(even_share).alias("value"))
+        # Only a cache that has been filled shows the planner how it is partitioned.
+        routes.count()
+        values = nodes.select("id", "shards", F.lit(even_share).alias("value"))
         for step in range(1, steps + 1):
-            sent = values.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "value")
-            arrived = routes.join(sent.hint("merge"), ["node", "shard"]).groupBy("target", "target_shards")
-            values = arrived.agg(received).toDF("node", "shards", "value")
+            sent = values.selectExpr("id", "explode(sequence(0, shards - 1)) AS shard", "value")
+            arrived = routes.join(sent.hint("merge"), ["id", "shard"]).groupBy("target", "target_shards")
+            values = arrived.agg(received).toDF("id", "shards", "value")
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 values = cut_lineage(values)
     finally:
         routes.unpersist()
-    return nodes.join(values, "node").select("node", "degree", "value")
+    return nodes.join(values, "id").select("node", "degree", "value")

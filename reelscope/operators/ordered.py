@@ -17,24 +17,20 @@ ROWS_PER_SLICE = 25_000
 MAX_SLICES = 1024
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_UNCUT = -4
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced rows of `keys` and their number; none if all the rows would fit one slice anyway.
-
-    The cuts come as one constant array, so that every task and every retry of one sees the same ones.
-    """
+def _sample_cuts(keys: DataFrame) -> list[str]:
+    """Evenly spaced rows of `keys`, in order and as JSON; none if all the rows would fit one slice anyway."""
     total = keys.count()
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(total // ROWS_PER_SLICE, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
     if slices < 2:
-        return F.lit(None).cast(ArrayType(keys.schema)), 0
+        return []
     wanted = min(slices * _SAMPLES_PER_SLICE, total)
     sample = keys.sample(wanted / total, seed=0).limit(2 * wanted)
-    spaced = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, at: (at + 1) % (wanted // slices) == 0)
-    text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema))), count
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % (wanted // slices) == 0)
+    return sample.agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
 
 
 class OrderedGroups:
@@ -47,9 +43,8 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, group: Sequence[str], value: Column, tiebreak: str):
         self._rows, self._group, self._value, self._tiebreak = rows, list(group), value, tiebreak
         self._slice = Window.partitionBy(*group, "_slice")
-        # In the table of slices, the row for all uncut groups must not pass for part of a null group.
-        self._cut_group = [*group, F.col("_slice") == _UNCUT]
-        self._cuts, self._cut_count = _sample_cuts(rows.select(*group, value.alias("_value"), tiebreak))
+        self._keys = rows.select(*group, value.alias("_value"), tiebreak)
+        self._cuts = _sample_cuts(self._keys)
 
     def with_standing(self, name: str, onto: DataFrame | None = None) -> DataFrame:
         """Add a struct: the row's `position`, the group's `size`, and the `rank` and `last_rank` of its ties.
@@ -85,58 +80,65 @@ class OrderedGroups:
         """Add a struct of the previous row's `columns`, which is null for the first row of a group."""
         fields = F.struct(*columns)
         last_rows = self._per_slice(F.max_by(fields, F.struct("_value", self._tiebreak)).alias("_last"))
-        earlier = F.lag("_last").over(Window.partitionBy(*self._cut_group).orderBy("_slice"))
+        earlier = F.lag("_last").over(Window.partitionBy(*self._group).orderBy("_slice"))
         previous = F.coalesce(F.lag(fields).over(self._slice.orderBy("_value", self._tiebreak)), "_earlier")
         carried = last_rows.select("_slice", earlier.alias("_earlier"))
         return self._attach(self._rows, carried).select(*self._rows.columns, previous.alias(name))
 
+    def _pick(self, cuts: Sequence[str], index: str) -> Column:
+        """One of `cuts` by an SQL index. As constants of the plan, they are the same for every task and retry."""
+        keys = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._keys.schema))
+        return F.get(keys, F.expr(f"int({index})"))
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, a number that grows with the sort key, or `_UNCUT` if the row's group contains no cut.
+        """Add `_slice`, a number that grows with the sort key, or null if the row's group contains no cut.
 
         Between two neighbouring cuts lie up to four slices: rows tied with the lower cut, the rest of its group,
         the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
         a run of ties that spans several slices has those slices to itself.
         """
-        if self._cut_count == 0:
-            return rows.withColumns({"_value": self._value, "_slice": F.lit(_UNCUT)})
+        if not self._cuts:
+            return rows.withColumns({"_value": self._value, "_slice": F.lit(None).cast("int")})
 
         def agrees(cut: Column, columns: Sequence[str]) -> Column:
             return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
 
         # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
-        key, passed = F.struct(*self._group, "_value", self._tiebreak), F.col("_passed")
+        key, passed = F.struct(*self._keys.columns), F.col("_passed")
         rows = rows.withColumns({"_value": self._value, "_passed": F.lit(0)})
-        for step in (2**power for power in reversed(range(self._cut_count.bit_length()))):
-            is_beyond = F.get(self._cuts, passed + (step - 1)) < key
-            rows = rows.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
-        lower, upper, ties = F.get(self._cuts, passed - 1), F.get(self._cuts, passed), [*self._group, "_value"]
+        for step in (2**power for power in reversed(range(len(self._cuts).bit_length()))):
+            middle = self._pick(self._cuts[step - 1 :: 2 * step], f"_passed div {2 * step}")
+            rows = rows.withColumn("_passed", passed + F.when(middle < key, step).otherwise(0))
+        rows = rows.withColumns(
+            {"_lower": self._pick(self._cuts, "_passed - 1"), "_upper": self._pick(self._cuts, "_passed")}
+        )
+        lower, upper, ties = F.col("_lower"), F.col("_upper"), [*self._group, "_value"]
         part = (
             F.when(agrees(lower, ties), 0)
             .when(agrees(upper, ties), 3)
             .when(agrees(lower, self._group), 1)
             .when(agrees(upper, self._group), 2)
         )
-        return rows.withColumn("_slice", F.coalesce(passed * 4 + part, F.lit(_UNCUT)))
+        # The optimizer does not look behind a generator, so it cannot expand the steps into one huge expression.
+        return rows.withColumn("_slice", F.explode(F.array(passed * 4 + part)))
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
-        """One row per slice, with the group columns of the cut that it lies next to."""
-        nearest_cut = F.get(self._cuts, F.expr("int((_slice + 2) div 4 - 1)"))
+        """One row per slice of a cut group, with the group columns of the cut that it lies next to."""
+        nearest_cut = self._pick(self._cuts, "(_slice + 2) div 4 - 1")
         groups = (nearest_cut[name].alias(name) for name in self._group)
-        return self._sliced(self._rows).groupBy("_slice").agg(*aggregates, *groups)
+        return self._sliced(self._rows).filter("_slice IS NOT NULL").groupBy("_slice").agg(*aggregates, *groups)
 
     def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Join the rows to a table that has at most four slices per cut, and one row for the uncut groups."""
-        of_cut_groups = per_slice.withColumn("_slice", F.nullif("_slice", F.lit(_UNCUT)))
-        # The limit loses no slice. It states the bound, and keeps the join's filters out of the search.
-        return self._sliced(rows).join(F.broadcast(of_cut_groups.limit(5 * self._cut_count)), "_slice", "left")
+        """With four slices per cut and the number of cuts capped, the broadcast is a few thousand rows at most."""
+        return self._sliced(rows).join(F.broadcast(per_slice), "_slice", "left")
 
     def _carried_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Per slice, a struct for each amount with its sums over the group's other slices."""
         sums = self._per_slice(
             F.min("_value").alias("_lowest"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
-        group = Window.partitionBy(*self._cut_group)
-        ties = Window.partitionBy(*self._cut_group, "_lowest")
+        group = Window.partitionBy(*self._group)
+        ties = Window.partitionBy(*self._group, "_lowest")
 
         def carried(name: str) -> Column:
             own, total = F.col(name), F.sum(name)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import join_summary
-
 
 def top_rows(
     rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
@@ -45,7 +43,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], column: str, places: int
     the column's type rather than the size of the group bounds both windows. Group columns must not be null.
     """
     counts = (
-        rows.dropna(subset=[*group, column])
+        rows.filter(F.isnotnull(column))
         .groupBy(*group, column)
         .agg(F.count("*").alias("rows"))
         .withColumn("whole", F.floor(column))
@@ -60,7 +58,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], column: str, places: int
     middle = wholes.filter(touches_middle).selectExpr(*group, "whole", "size", "upto - rows AS below")
     upto = F.col("below") + F.sum("rows").over(Window.partitionBy(*group, "whole").orderBy(column))
     return (
-        join_summary(counts, middle, [*group, "whole"])
+        counts.join(middle, [*group, "whole"])
         .withColumn("upto", upto)
         .filter(touches_middle)
         .groupBy(*group)

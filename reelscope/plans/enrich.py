@@ -74,6 +74,21 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
     return JobResult(store, reports, _progress_per_video(before, after))
 
 
+def import_word_list(spark: SparkSession, words_path: str, tables_dir: str) -> JobResult:
+    """Add a published word list to the store's lexicon. Entries that are there already, such as negators, stay.
+
+    Each line holds a word, a tab and its valence; any further fields are ignored.
+    """
+    fields = F.split("value", "\t")
+    listed = spark.read.text(words_path).filter(F.size(fields) > 1)
+    valence = F.avg(fields[1].cast("double")).alias("valence")
+    words = listed.groupBy(F.lower(fields[0]).alias("token")).agg(valence, F.lit("word").alias("kind"))
+    store = Store.open(spark, tables_dir)
+    known = store.table_or_empty(LEXICON)
+    added = words.join(known, "token", "left_anti").selectExpr(*LEXICON.casts)
+    return JobResult(store.publish({LEXICON.name: known.unionByName(added)}))
+
+
 def apply_score_updates(spark: SparkSession, tables_dir: str, updates_path: str) -> JobResult:
     """Write scores made elsewhere to the stored comments. The detail is the new table with `was_updated`."""
     store = Store.open(spark, tables_dir)

@@ -6,7 +6,7 @@ from reelscope.operators import merge
 from reelscope.operators.constraints import check_schema, constraint_violations, row_counts
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import REMOVAL_REQUESTS, STORED_TABLES, Tables
-from reelscope.sources.scratch import materialize_all
+from reelscope.sources.scratch import materialize_all, scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
@@ -17,6 +17,7 @@ def audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_violations(Tables(*(check_schema(store.read(spec.name), spec) for spec in STORED_TABLES)))
 
 
+@scratch_scope()
 def delete(spark: SparkSession, tables_dir: str, requests_path: str) -> JobResult:
     """Publish the tables without the requested channels and videos and everything below them."""
     store = Store.open(spark, tables_dir)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Hadoop supports."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def child_names(self) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def last_match(self) -> str | None:
+        """Taking the path as a pattern, the address of the match that sorts last, if there is any."""
+        in_order = self._fs.globStatus(self._path)
+        return in_order[-1].getPath().toString() if in_order else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -38,11 +42,18 @@ class Location:
 
     def move_to(self, target: "Location") -> bool:
         """Rename this file unless the target is taken, and say whether that happened."""
+        self._fs.mkdirs(target._path.getParent())
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+
+class TemporaryFolder(Location):
+    """A folder made here under a name of its own. It goes with `remove`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

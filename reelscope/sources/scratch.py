@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import TypeVar
 
@@ -11,10 +12,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.session import is_single_machine
-from reelscope.sources.files import Location
+from reelscope.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -30,25 +33,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared one, which lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
+    """A new, empty folder inside the shared one. It lasts until the end of its `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, for work whose results no longer depend on them."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table and read them from there.
 
     For results with several readers: each one prunes columns, pushes filters down and sees the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    return run_together(frames[0].sparkSession, (partial(materialize, rows) for rows in frames))
+    spark = frames[0].sparkSession
+    return run_together(spark, [partial(_through_parquet, rows, scratch_folder(spark, "step")) for rows in frames])
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

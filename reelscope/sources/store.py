@@ -48,11 +48,8 @@ class Store:
     def open(cls, spark: SparkSession, root: str) -> "Store":
         """The current state, which is empty if nothing has been published yet."""
         root = str(Location(apply_defaults(spark), str(root)))
-        manifests = Location(spark, f"{root}/manifests")
-        names = [name for name in manifests.child_names() if name.endswith(".json")] if manifests.exists() else []
-        if not names:
-            return cls(spark, root)
-        return cls(spark, root, **json.loads(Location(spark, f"{manifests}/{max(names)}").read_text()))
+        newest = Location(spark, f"{root}/manifests/*.json").last_match()
+        return cls(spark, root, **json.loads(Location(spark, newest).read_text())) if newest else cls(spark, root)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -111,7 +108,7 @@ class Store:
 
     def _commit(self, folders: Mapping[str, list[str]], last_batch: int) -> "Store":
         state = {"version": self.version + 1, "folders": folders, "last_batch": last_batch}
-        draft = Location(self.spark, f"{self.root}/manifests/{uuid.uuid4().hex}.draft")
+        draft = Location(self.spark, f"{self.root}/{uuid.uuid4().hex}.draft")
         draft.create_text(json.dumps(state, indent=2, sort_keys=True))
         if not draft.move_to(Location(self.spark, f"{self.root}/manifests/{self.version + 1:010d}.json")):
             raise ConcurrentPublishError(f"{self.root} has moved on from version {self.version}; run again.")

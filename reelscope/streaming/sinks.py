@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelscope.operators.extraction import QUARANTINE
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
+from reelscope.sources.scratch import scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
@@ -93,6 +94,7 @@ def start_upserting(
 ) -> StreamingQuery:
     """Publish to the store at `output_dir`, in one step per batch, the changes that `changes_of` finds."""
 
+    @scratch_scope()
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store.open(stream.sparkSession, output_dir)
         if batch_id < store.last_batch:

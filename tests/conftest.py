@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -19,8 +20,10 @@ TEST_SETTINGS = {
     # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.driver.memory": "4g",
+    # Thousands of tiny jobs favour quick compilation and a small, reused heap over peak speed.
     "spark.driver.extraJavaOptions": (
-        "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+        "-Xmn512m -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
     ),
 }
 
@@ -45,6 +48,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
+    """Start the selected cases of a parametrised test together: on small data, Spark mostly waits.
+
+    Each case calls `work` with its parameters. The futures come back under the names of the cases.
+    """
+    pool = ThreadPoolExecutor(max_workers=8)
+
+    def start(test: Callable, work: Callable) -> dict[str, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        return {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -133,6 +133,14 @@ def test_a_saved_score_is_not_used_for_an_edited_text(spark, crawls_dir, tables_
     assert bag(job.detail) == [("stored", 0.4588, 1, 1)]
 
 
+def test_a_word_list_adds_only_new_words(spark, tables_dir, tmp_path):
+    # A made-up list in the published layout: word, mean, deviation and single ratings.
+    (tmp_path / "words.txt").write_text('Shiny\t1.9\t0.5\t[2, 2]\r\n:"(\t-2\n\nnot\t-1.0\nshiny\t2.1\n')
+    before = bag(Store.open(spark, tables_dir).table(schemas.LEXICON))
+    after = enrich.import_word_list(spark, str(tmp_path / "words.txt"), tables_dir).store.table(schemas.LEXICON)
+    assert bag(after) == sorted([*before, (':"(', -2, "word"), ("shiny", 2, "word")])
+
+
 def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, crawls_dir, tables_dir, tmp_path, monkeypatch):
     lexicon, exports = f"{crawls_dir}/sentiment_lexicon.parquet", tmp_path / "exports"
     undisturbed = DataFolder(spark, crawls_dir).start_store(tmp_path / "undisturbed").root

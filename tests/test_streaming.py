@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from reelscope.queries import streams
 from reelscope.schemas import VIDEO_PAGES, VIDEOS
@@ -33,21 +34,30 @@ def forget_last_commit(output: Path) -> None:
             file.unlink()
 
 
+@pytest.fixture(scope="module")
+def delivered(spark, start_cases, tmp_path_factory):
+    def deliver_in_parts(stream: str) -> DataFrame:
+        landing, output, rows = root / stream / "landing", root / stream / "output", awkward.tables()
+        for spec in STREAMS[stream].static:
+            land(landing, spec, rows[spec.name])
+        for delivery in range(DELIVERIES):
+            for spec in STREAMS[stream].streamed:
+                land(landing, spec, rows[spec.name][delivery::DELIVERIES])
+            start_stream(spark, stream, landing, output).awaitTermination()
+            if delivery == 1:
+                forget_last_commit(output)
+        return getattr(streams, f"stream_{stream}")(spark, str(landing))
+
+    root = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("reelscope.streaming.sinks.MAX_CHANGE_SETS", 3)
+        patch.setattr(streams, "scratch_folder", lambda _, stream: str(root / stream / "output"))
+        yield start_cases(test_shuffled_deliveries_with_restarts_and_a_replay, deliver_in_parts)
+
+
 @pytest.mark.parametrize("stream", STREAMS)
-def test_shuffled_deliveries_with_restarts_and_a_replay(spark, awkward_dir, tmp_path, monkeypatch, stream):
-    landing, output, rows = tmp_path / "landing", tmp_path / "output", awkward.tables()
-    monkeypatch.setattr("reelscope.streaming.sinks.MAX_CHANGE_SETS", 3)
-    monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(output))
-    for spec in STREAMS[stream].static:
-        land(landing, spec, rows[spec.name])
-    for delivery in range(DELIVERIES):
-        for spec in STREAMS[stream].streamed:
-            land(landing, spec, rows[spec.name][delivery::DELIVERIES])
-        start_stream(spark, stream, landing, output).awaitTermination()
-        if delivery == 1:
-            forget_last_commit(output)
-    result = getattr(streams, f"stream_{stream}")(spark, str(landing))
-    assert_matches_definition(result, f"stream_{stream}", awkward_dir)
+def test_shuffled_deliveries_with_restarts_and_a_replay(delivered, request, awkward_dir, stream):
+    assert_matches_definition(delivered[request.node.name].result(), f"stream_{stream}", awkward_dir)
 
 
 def test_an_overflow_takes_back_what_its_crawl_said_before(spark, tmp_path):
