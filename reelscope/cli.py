@@ -7,6 +7,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +43,10 @@ def run_query(
     spark: SparkSession, query: str, data_dir: str, output_dir: str | None = None, as_of: datetime.date | None = None
 ) -> Store | DataFrame:
     """Show the result of a named query, or publish it as Parquet."""
-    rows = named_queries()[query](spark, data_dir, **({"as_of": as_of} if as_of else {}))
+    function = named_queries()[query]
+    if "as_of" in inspect.signature(function).parameters:
+        function = partial(function, as_of=as_of or datetime.datetime.now(datetime.UTC).date())
+    rows = function(spark, data_dir)
     return rows if output_dir is None else Store.open(spark, output_dir).publish({query: rows})
 
 
@@ -83,8 +87,9 @@ _OPTIONS = {
     "filters_path": {"help": "table of saved dashboard filters"},
     "updates_path": {"help": "table of scores from another scorer"},
     "requests_path": {"help": "table of removal requests"},
-    "as_of": {"type": datetime.date.fromisoformat, "help": "for the lifecycle reports, the day to count ages to"},
+    "as_of": {"type": datetime.date.fromisoformat, "help": "the day to which lifecycle reports count ages, else today"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
+    "max_comments": {"type": int, "default": DEFAULT_CAPS.comments_per_video, "help": "per video"},
     "retry_rejected": {"action": "store_true", "help": "check rejected crawls again"},
     "table": {"choices": list(_TABLES)},
     "stream": {"choices": list(launch.STREAMS)},
@@ -96,6 +101,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "caps":
         command.add_argument("--max-videos", type=int, default=DEFAULT_CAPS.videos_per_channel, help="per channel")
         command.add_argument("--max-comments", type=int, default=DEFAULT_CAPS.comments_per_video, help="per video")
+        command.add_argument("--channel-ids", nargs="+", default=(), help="stage only these channels")
     elif parameter.name == "database":
         command.epilog = f"The JDBC URL is read from the environment variable {DATABASE_URL_VARIABLE}."
         command.add_argument("--text-type", default=Database.text_type, help="the database's type for long text")
@@ -121,7 +127,7 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
         case "spark":
             return spark
         case "caps":
-            return Caps(options.max_videos, options.max_comments)
+            return Caps(options.max_videos, options.max_comments, tuple(options.channel_ids))
         case "table":
             return _TABLES[options.table]
         case "database":

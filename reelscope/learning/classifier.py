@@ -32,13 +32,12 @@ def _features(comments: DataFrame) -> DataFrame:
 
     def feature(word: Column, place: Column) -> Column:
         start = F.greatest(place - _NEGATION_REACH, F.lit(0))
-        negated = F.array_contains(F.slice("negations", start + 1, place - start), True)
+        negated = F.exists(F.slice("words", start + 1, place - start), is_negation)
         return F.pmod(F.hash(word, negated), F.lit(FEATURES))
 
     split = comments.withColumn("words", words(F.lower("comment_text")))
-    marked = split.withColumn("negations", F.transform("words", is_negation))
     features = F.array_union(F.transform("words", feature), F.lit([_PRIOR]))
-    return marked.select("comment_id", "sentiment_label", F.explode(features).alias("feature"))
+    return split.select("comment_id", "sentiment_label", F.explode(features).alias("feature"))
 
 
 def train(labelled: DataFrame) -> DataFrame:

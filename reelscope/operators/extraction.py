@@ -42,10 +42,11 @@ QUARANTINE = TableSpec(
 
 @dataclass(frozen=True)
 class Caps:
-    """How far down a channel's uploads and a video's comments one crawl counts."""
+    """How far down a channel's uploads and a video's comments one crawl counts, and for which channels if not all."""
 
     videos_per_channel: int = 100
     comments_per_video: int = 200
+    channel_ids: tuple[str, ...] = ()
 
 
 DEFAULT_CAPS = Caps()

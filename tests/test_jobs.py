@@ -46,6 +46,11 @@ def test_extract_applies_the_caps_and_reports_what_it_wrote(spark, crawls_dir, t
     assert bag(job.store.read("quarantine"), "crawl_id", "reason") == [(3, "unreadable_page")]
 
 
+def test_a_channel_list_limits_what_is_staged(spark, awkward_dir, tmp_path):
+    store = extract.extract(spark, awkward_dir, tmp_path, Caps(channel_ids=("c0", "never crawled"))).store
+    assert set(bag(store.read("channels"), "channel_id")) == set(bag(store.read("videos"), "channel_id")) == {("c0",)}
+
+
 def test_validation_writes_each_fault_with_its_rule(spark, crawls_dir, tables_dir, tmp_path):
     job = extract.validate(spark, crawls_dir, tables_dir, tmp_path / "findings")
     assert bag(job.store.read("quarantine"), "crawl_id", "source", "reason") == [

@@ -65,6 +65,13 @@ def test_classifier_without_examples_is_undecided(spark):
     assert listed(found, "confidence") == [(1 / 3,)]
 
 
+def test_classifier_reads_a_very_long_text_to_its_end(spark):
+    examples = {"Positive": "great", "Neutral": "monday", "Negative": "not great"}
+    rows = [comment(label, text=text, label=label, published_at="2024-01-01") for label, text in examples.items()]
+    rows.append(comment("long", text="filler " * 200_000 + "not great"))
+    assert listed(classify_comments(frame(spark, COMMENTS, rows), TRAIN_BEFORE), "predicted_label") == [("Negative",)]
+
+
 def test_learned_words_improve_the_scores_of_unseen_comments(sample):
     scored = sample.comments.filter("sentiment_compound IS NOT NULL AND comment_text != ''")
     is_early = F.col("published_at") < TRAIN_BEFORE
