@@ -1,14 +1,15 @@
 """Each video's most similar videos by the Jaccard similarity of their tags, exactly and without all pairs.
 
-Videos with the same number of tags that differ only in tags nobody else uses are interchangeable. Only the
-first few of such a family can ever be suggested, and only its first needs to be searched for. With each video's
-tags ordered from rare to common, every match is then found in one of three ways:
-
-* Its first shared tag is rare. Few videos have that tag, so they are compared directly.
-* It shares only common tags. A video is listed under every subset of its common tags that is large enough to
-  make a match. For one subset and one video size nothing beats the smallest ids, so each list keeps only those.
-* One of the two has too many tags for subsets. It is compared with the videos that share a tag with it early
-  enough to leave room for a match (the prefix and position filters of Xiao et al., WWW 2008).
+Two videos that match either share a rare tag or they do not.
+
+* Few videos have any one rare tag, so those that do are compared directly.
+* If only common tags are shared, videos of the same size and with the same common tags are interchangeable, as
+  with a channel that pastes one list under everything. Only the first few of such a family can be suggested, and
+  only its first needs to be searched for. Each of those few is listed under every subset of its common tags that
+  is large enough to make a match, and as nothing beats the smallest ids, each list keeps only these.
+
+A video with too many tags for lists and subsets is instead compared with the videos that share a tag with it
+early enough, from rare to common, to leave room for a match (the filters of Xiao et al., WWW 2008).
 """
 
 from fractions import Fraction
@@ -17,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.analytics.tags import named_tags
-from reelscope.operators.joins import join_summary, union_all
+from reelscope.operators.joins import join_summary
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.operators.ranking import top_rows
 from reelscope.sources.scratch import materialize, materialize_all
 
 # A tag on at most this many videos is rare.
 RARE_USES = 32
-# A video has few tags if at most this many of them are shareable, that is, used by another video too.
+# Up to this many tags of a video are handled as a list.
 FEW_TAGS = 10
 
 _PAIR = ("video_id", "size", "related_id", "related_size")
@@ -41,59 +42,51 @@ def _could_match(threshold: Fraction, shared: str) -> Column:
     return _reaches(threshold, shared, "size", shared)
 
 
-def _families(tagged: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each video that could match any other, with its `size`, `shareable` tags and 128-bit `family` digest."""
-    shared = F.col("uses") > 1
-    digests = [F.bit_xor(F.when(shared, F.xxhash64(F.lit(seed), "tag"))) for seed in (1, 2)]
-    videos = tagged.groupBy("video_id").agg(
+def _describe_videos(tagged: DataFrame) -> DataFrame:
+    """Each video's `size`, how many of its tags are `shareable` and `common`, and a digest of its `family`."""
+    is_common = F.col("uses") > RARE_USES
+    digests = [F.bit_xor(F.when(is_common, F.xxhash64(F.lit(seed), "tag"))) for seed in (1, 2)]
+    return tagged.groupBy("video_id").agg(
         F.count("*").alias("size"),
-        F.count_if(shared).alias("shareable"),
+        F.count_if(F.col("uses") > 1).alias("shareable"),
+        F.count_if(is_common).alias("common"),
         F.struct(F.count("*"), *digests).alias("family"),
     )
-    return videos.filter(_could_match(threshold, "shareable"))
+
+
+def _lists_and_rows(tag_rows: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:
+    """One list, rarest tag first, for each video whose `count` of rows is small, and the other videos' rows."""
+    few = tag_rows.filter(f"{count} <= {FEW_TAGS}").groupBy("video_id", "size", "common")
+    lists = few.agg(F.sort_array(F.collect_list(F.struct("uses", "tag"))).tag.alias("tags"))
+    many = tag_rows.filter(f"{count} > {FEW_TAGS}").select("video_id", "size", "common", "tag", "uses")
+    return lists, many
+
+
+def _unlist(lists: DataFrame) -> DataFrame:
+    """One row per tag, with the `rest` of the list from that tag on as a number."""
+    return lists.selectExpr("*", "posexplode(tags) AS (place, tag)").selectExpr("*", "size(tags) - place AS rest")
 
 
 def _candidates(searched: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of tag rows on the same tag, where the `rest` of both videos from that tag on can still match."""
+    """Pairs of rows on the same tag, where the `rest` of both videos from that tag on can still make a match."""
     has_room = _could_match(threshold, "rest")
     names = {"video_id": "related_id", "size": "related_size", "rest": "related_rest", "tags": "related_tags"}
     pairs = searched.filter(has_room).join(offered.filter(has_room).withColumnsRenamed(names), "tag")
     return pairs.filter(_reaches(threshold, "least(rest, related_rest)", "size", "related_size"))
 
 
-def _through_rare_tags(few_tags: DataFrame, threshold: Fraction) -> DataFrame:
-    rare = few_tags.filter("rest > common_tags")
-    pairs = _candidates(rare.filter("seniority = 1"), rare, threshold)
-    return pairs.select(*_PAIR, F.size(F.array_intersect("tags", "related_tags")).alias("shared_tags"))
-
-
-def _through_common_tags(lists: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
-    """`shared_tags` may come out too low here, but then another way finds the match or it is not among the best."""
-    subsets = (
-        lists.filter(_could_match(threshold, "common_tags"))
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, common_tags) - 1))"))
-        .withColumn("shared_tags", F.bit_count("mask"))
-        .filter(_could_match(threshold, "shared_tags"))
-        .withColumn("subset", F.expr("filter(reverse(tags), (tag, place) -> bit_get(mask, place) = 1)"))
-        .selectExpr("*", "xxhash64(1, subset) AS digest_1", "xxhash64(2, subset) AS digest_2")
-    )
-    digest = ["digest_1", "digest_2"]
-    listed = top_rows(subsets, [*digest, "size"], ["video_id"], keep, "place")
-    partners = listed.selectExpr(*digest, "video_id AS related_id", "size AS related_size")
-    return subsets.filter("seniority = 1").join(partners, digest).select(*_PAIR, "shared_tags")
-
-
-def _with_many_tags(many: DataFrame, few_tags: DataFrame, threshold: Fraction) -> DataFrame:
-    """A video may have any number of tags, so here they are ranked and compared as rows, never as lists."""
+def _compare_rows(many: DataFrame, lists: DataFrame, through: str, threshold: Fraction) -> DataFrame:
+    """Pairs with a video of `many` on either side that meet on a tag for which `through` holds."""
     rarest_first = OrderedGroups(many, ["video_id"], F.col("uses"), "tag").with_standing("rarity")
-    many_tags = rarest_first.selectExpr("tag", "video_id", "size", "shareable - rarity.position + 1 AS rest")
-    all_tags = many_tags.unionByName(few_tags.select(*many_tags.columns))
+    long = rarest_first.selectExpr("tag", "video_id", "size", "common", "rarity.size - rarity.position + 1 AS rest")
+    large_enough = lists.filter(_reaches(threshold, "size", "size", str(FEW_TAGS + 1)))
+    short = _unlist(large_enough).select(*long.columns)
     carried = many.select("video_id", "tag")
     verified = (
-        _candidates(many_tags, all_tags, threshold)
+        _candidates(long.filter(through), long.unionByName(short).filter(through), threshold)
         .select(*_PAIR)
         .distinct()
-        .join(carried.unionByName(few_tags.select("video_id", "tag")).toDF("related_id", "tag"), "related_id")
+        .join(carried.unionByName(short.select("video_id", "tag")).toDF("related_id", "tag"), "related_id")
         .join(carried, ["video_id", "tag"], "left_semi")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_tags"))
@@ -102,47 +95,59 @@ def _with_many_tags(many: DataFrame, few_tags: DataFrame, threshold: Fraction) -
     return verified.selectExpr(f"{both_ways} AS ({', '.join(_PAIR)})", "shared_tags")
 
 
-def _matches(leaders: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
-    """From the shareable tag rows of each family's first videos: pairs that include all the best matches."""
-    grouped = leaders.filter(f"shareable <= {FEW_TAGS}").groupBy("video_id", "size", "seniority")
-    lists, many = materialize_all(
-        grouped.agg(
-            F.sort_array(F.collect_list(F.struct("uses", "tag"))).tag.alias("tags"),
-            F.count_if(F.col("uses") > RARE_USES).cast("int").alias("common_tags"),
-        ),
-        leaders.filter(f"shareable > {FEW_TAGS}"),
-    )
-    few_tags = lists.selectExpr("*", "posexplode(tags) AS (place, tag)").selectExpr("*", "size(tags) - place AS rest")
-    ways = (
-        _through_rare_tags(few_tags, threshold),
-        _through_common_tags(lists, keep, threshold),
-        _with_many_tags(many, few_tags.filter(_reaches(threshold, "size", "size", str(FEW_TAGS + 1))), threshold),
+def _through_rare_tags(lists: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
+    """From all shareable tags: every match that shares a rare one."""
+    is_rare = "rest > common"
+    rare = _unlist(lists).filter(is_rare)
+    shared = F.size(F.array_intersect("tags", "related_tags")).alias("shared_tags")
+    among_lists = _candidates(rare, rare, threshold).select(*_PAIR, shared)
+    return among_lists.unionByName(_compare_rows(many, lists, is_rare, threshold))
+
+
+def _through_common_tags(lists: DataFrame, many: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
+    """From common tags alone: pairs that include each video's best `keep` matches, itself among them."""
+    subsets = (
+        lists.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(tags)) - 1))"))
+        .withColumn("shared_tags", F.bit_count("mask"))
+        .filter(_could_match(threshold, "shared_tags"))
+        .withColumn("subset", F.expr("filter(tags, (tag, place) -> bit_get(mask, place) = 1)"))
+        .selectExpr("*", "xxhash64(1, subset) AS digest_1", "xxhash64(2, subset) AS digest_2")
     )
-    return (
-        union_all(ways)
-        .filter(_reaches(threshold, "shared_tags", "size", "related_size"))
+    digest = ["digest_1", "digest_2"]
+    listed = top_rows(subsets, [*digest, "size"], ["video_id"], keep, "place")
+    partners = listed.selectExpr(*digest, "video_id AS related_id", "size AS related_size")
+    among_lists = subsets.join(partners, digest).select(*_PAIR, "shared_tags")
+    return among_lists.unionByName(_compare_rows(many, lists, "true", threshold))
+
+
+def _best(pairs: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """Each video's best matches. A pair may have been found several times, some with too few `shared_tags`."""
+    matches = (
+        pairs.filter(_reaches(threshold, "shared_tags", "size", "related_size"))
         .groupBy(*_PAIR)
         .agg(F.max("shared_tags").alias("shared_tags"))
         .withColumn("similarity", F.expr("shared_tags / (size + related_size - shared_tags)"))
     )
+    return top_rows(matches, ["video_id"], [F.desc("similarity"), "related_id"], count, "related_rank")
 
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Up to `limit` videos for each video that are at least `threshold` similar, ties to the smaller id."""
     tags = named_tags(tags).distinct()
     tagged = materialize(join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag"))
-    videos = materialize(_families(tagged, threshold))
-    # One more than asked for: on its shareable tags, a video matches itself just as it matches its family.
+    videos = materialize(_describe_videos(tagged).filter(_could_match(threshold, "shareable")))
+    in_families = videos.filter(_could_match(threshold, "common"))
+    # One more than asked for, because a video may find itself among its family's matches.
     keep = limit + 1
-    seniors = top_rows(videos, ["family"], ["video_id"], keep, "seniority")
-    matches = _matches(tagged.filter("uses > 1").join(seniors.drop("family"), "video_id"), keep, threshold)
-
-    best = top_rows(matches, ["video_id"], [F.desc("similarity"), "related_id"], keep, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "related_id", "shared_tags", "similarity")))
-    lists = best.groupBy("video_id").agg(in_order.alias("matches"))
-    per_family = lists.join(seniors.filter("seniority = 1"), "video_id").select("family", "matches")
-    others = F.slice(F.filter("matches", lambda match: match.related_id != F.col("video_id")), 1, limit)
-    suggestions = videos.join(per_family, "family").select("video_id", F.posexplode(others).alias("place", "match"))
-    return suggestions.selectExpr(
-        "video_id", "place + 1 AS related_rank", "match.related_id", "match.shared_tags", "match.similarity"
+    seniors = top_rows(in_families, ["family"], ["video_id"], keep, "seniority")
+    all_lists, all_rows, senior_lists, senior_rows = materialize_all(
+        *_lists_and_rows(tagged.filter("uses > 1").join(videos, "video_id"), "shareable"),
+        *_lists_and_rows(tagged.filter(f"uses > {RARE_USES}").join(seniors, "video_id"), "common"),
     )
+
+    of_seniors = _best(_through_common_tags(senior_lists, senior_rows, keep, threshold), keep, threshold)
+    per_family = of_seniors.join(seniors.filter("seniority = 1").select("video_id", "family"), "video_id")
+    inherited = in_families.join(per_family.drop("video_id", "size"), "family").select(*_PAIR, "shared_tags")
+    pairs = _through_rare_tags(all_lists, all_rows, threshold).unionByName(inherited)
+    suggestions = _best(pairs.filter("video_id != related_id"), limit, threshold)
+    return suggestions.select("video_id", "related_rank", "related_id", "shared_tags", "similarity")

@@ -78,7 +78,7 @@ COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "data_dir": {"help": "folder of <table>.parquet, or a store"},
     "pages_dir": {"help": "folder of the four page tables"},
-    "tables_dir": {"help": "store of the four stored tables"},
+    "tables_dir": {"help": "folder or store of the four stored tables"},
     "export_dir": {"help": "store that an export was published to"},
     "output_dir": {"help": "where to publish the result"},
     "root": {"help": "any store"},

@@ -13,19 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-ROWS_PER_SLICE = 25_000
+# One task can take this many rows, so an input no larger is not cut at all.
+SMALL_INPUT_ROWS = 50_000
+MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 1024
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
 def _sample_cuts(keys: DataFrame) -> list[str]:
-    """Evenly spaced rows of `keys`, in order and as JSON; none if all the rows would fit one slice anyway."""
+    """Evenly spaced rows of `keys`, in order and as JSON; none for a small input."""
     total = keys.count()
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(total // ROWS_PER_SLICE, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    if slices < 2:
+    if total <= SMALL_INPUT_ROWS:
         return []
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(total // MIN_SLICE_ROWS, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
     wanted = min(slices * _SAMPLES_PER_SLICE, total)
     sample = keys.sample(wanted / total, seed=0).limit(2 * wanted)
     in_order = F.sort_array(F.collect_list(F.struct("*")))

@@ -1,5 +1,5 @@
 """Batch jobs: operators put together between locations to read and locations to publish to.
 
-A `pages_dir` is a plain data folder. A `tables_dir` or `output_dir` is the root of a `Store`, so every job
-publishes all of its output or none, and can simply be run again after a stop.
+Each folder that a job takes is the root of a `Store`, which a plain data folder is too. So a job publishes all
+of its output or none, and can simply be run again after a stop.
 """

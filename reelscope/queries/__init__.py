@@ -1,5 +1,5 @@
 """Named queries: each takes a session and a data folder or store, and returns a DataFrame.
 
-They are the quickest way to try anything in the library. The folder is only ever read: a query that runs a job
-gives it a scratch store that starts from the folder's tables. Decimals come out as doubles.
+They are the quickest way to try anything in the library. The folder is only ever read: a query whose job changes
+tables gives it a scratch store that starts from the folder's tables. Decimals come out as doubles.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.analytics import measures, visuals
 from reelscope.analytics.slicers import Slicers
 from reelscope.plans.dashboard import refresh_dashboard
-from reelscope.queries.support import plain_numbers, scratch_tables
+from reelscope.queries.support import plain_numbers
 from reelscope.schemas import DASHBOARD_FILTERS
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.scratch import scratch_folder
@@ -19,8 +19,7 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Slicers]:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every data set of the dashboard, and show the cards of both pages."""
     filters = DataFolder(spark, data_dir).location(DASHBOARD_FILTERS)
-    job = refresh_dashboard(spark, scratch_tables(spark, data_dir), filters, scratch_folder(spark, "dashboard"))
-    return plain_numbers(job.detail)
+    return plain_numbers(refresh_dashboard(spark, data_dir, filters, scratch_folder(spark, "dashboard")).detail)
 
 
 def sliced_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

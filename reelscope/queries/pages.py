@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.analytics import crawls
 from reelscope.operators import extraction
 from reelscope.plans import extract
-from reelscope.queries.support import plain_numbers, scratch_tables
+from reelscope.queries.support import plain_numbers
 from reelscope.schemas import CHANNEL_PAGES, COMMENT_PAGES, UPLOAD_PAGES, VIDEO_PAGES
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.scratch import scratch_folder
@@ -98,8 +98,7 @@ def extract_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job, and show each crawl's faults by kind and whether it may load."""
-    job = extract.validate(spark, data_dir, scratch_tables(spark, data_dir), scratch_folder(spark, "findings"))
-    return job.detail.drop("page_count")
+    return extract.validate(spark, data_dir, data_dir, scratch_folder(spark, "findings")).detail.drop("page_count")
 
 
 def comment_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

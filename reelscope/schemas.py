@@ -187,5 +187,3 @@ DASHBOARD_FILTERS = TableSpec(
         "sentiment_labels": "array<string>",
     },
 )
-
-SIDE_INPUTS = (SCORE_UPDATES, REMOVAL_REQUESTS, LEXICON, DASHBOARD_FILTERS)

@@ -20,10 +20,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """Taking the path as a pattern, the address of the match that sorts last, if there is any."""
-        in_order = self._fs.globStatus(self._path)
-        return in_order[-1].getPath().toString() if in_order else None
+    def matches(self, last: int | None = None) -> list[str]:
+        """Taking the path as a pattern, the sorted addresses of its matches, or only of the `last` ones."""
+        found = self._fs.globStatus(self._path) or []
+        indexes = range(len(found))[-last:] if last else range(len(found))
+        return [found[index].getPath().toString() for index in indexes]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

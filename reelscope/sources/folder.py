@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope import schemas
 from reelscope.schemas import Pages, Tables, TableSpec
-from reelscope.sources.files import Location
 from reelscope.sources.store import Store
-from reelscope.sources.tables import file_format, read_table
+from reelscope.sources.tables import file_format
 
 
 class DataFolder:
@@ -24,13 +23,11 @@ class DataFolder:
         self.path = self._store.root
 
     def location(self, spec: TableSpec) -> str:
-        found = self._find(spec)
-        if found is None:
-            raise FileNotFoundError(f"{self.path} has no table {spec.name}")
-        return found
+        (path,) = self._store.locations(spec.name)
+        return path
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return read_table(self.spark, spec, self.location(spec))
+        return self._store.table(spec)
 
     def stream(self, spec: TableSpec, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, old and new."""
@@ -41,9 +38,8 @@ class DataFolder:
         return self.spark.readStream.load(f"{parent}/{{{name}}}", file_format(name), spec.ddl, **options)
 
     def start_store(self, root: str) -> Store:
-        """Have the store at `root` take over the stored tables and side inputs found here that it lacks."""
-        found = {spec.name: self._find(spec) for spec in (*schemas.STORED_TABLES, *schemas.SIDE_INPUTS)}
-        return Store.open(self.spark, root).adopt({name: path for name, path in found.items() if path})
+        """Have the store at `root` take over the tables here that it lacks, so that jobs leave this folder alone."""
+        return Store.open(self.spark, root).adopt(self._store.folders)
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -68,10 +64,3 @@ class DataFolder:
     @property
     def pages(self) -> Pages:
         return Pages(*map(self.read, schemas.PAGE_TABLES))
-
-    def _find(self, spec: TableSpec) -> str | None:
-        if spec.name in self._store:
-            (published,) = self._store.locations(spec.name)
-            return published
-        plain = (f"{self.path}/{spec.name}.{extension}" for extension in ("parquet", "jsonl"))
-        return next((path for path in plain if Location(self.spark, path).exists()), None)

@@ -8,6 +8,9 @@ every current data set lies:
 
 Readers follow the highest manifest, so a job that stops half way leaves the earlier state as it was. Nothing
 is overwritten or removed. A root is meant for one writer at a time; a writer that was overtaken fails.
+
+Plain tables called `<root>/<name>.parquet` or `<root>/<name>.jsonl` count as current until a publication
+supersedes them, so any data folder can serve as a root.
 """
 
 import json
@@ -15,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,10 +50,12 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
-        """The current state, which is empty if nothing has been published yet."""
+        """The current state: the newest manifest, and any plain tables in the root that it does not name."""
         root = str(Location(apply_defaults(spark), str(root)))
-        newest = Location(spark, f"{root}/manifests/*.json").last_match()
-        return cls(spark, root, **json.loads(Location(spark, newest).read_text())) if newest else cls(spark, root)
+        newest = Location(spark, f"{root}/manifests/*.json").matches(last=1)
+        state = json.loads(Location(spark, newest[0]).read_text()) if newest else {}
+        plain = {PurePosixPath(path).stem: [path] for path in Location(spark, root + "/*.{parquet,jsonl}").matches()}
+        return cls(spark, root, **{**state, "folders": plain | state.get("folders", {})})
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -57,7 +63,7 @@ class Store:
     def locations(self, name: str) -> list[str]:
         """The folders of a data set, which must exist."""
         if name not in self:
-            raise FileNotFoundError(f"Nothing called {name} has been published to {self.root}")
+            raise FileNotFoundError(f"{self.root} has no data set called {name}")
         return self.folders[name]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -80,9 +86,9 @@ class Store:
         missing = {spec.name: empty_table(self.spark, spec) for spec in STORED_TABLES if spec.name not in self}
         return self.publish(missing) if missing else self
 
-    def adopt(self, paths: Mapping[str, str]) -> "Store":
+    def adopt(self, folders: Mapping[str, list[str]]) -> "Store":
         """Take over data sets that lie elsewhere, without copying or ever changing them. Names in use stay."""
-        new = {name: [path] for name, path in paths.items() if name not in self}
+        new = {name: paths for name, paths in folders.items() if name not in self}
         return self._commit({**self.folders, **new}, self.last_batch) if new else self
 
     def publish(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope import schemas
 from reelscope.schemas import TableSpec
 
-ALL_TABLES = (*schemas.STORED_TABLES, *schemas.PAGE_TABLES, *schemas.SIDE_INPUTS)
+SIDE_INPUTS = (schemas.SCORE_UPDATES, schemas.REMOVAL_REQUESTS, schemas.LEXICON, schemas.DASHBOARD_FILTERS)
+ALL_TABLES = (*schemas.STORED_TABLES, *schemas.PAGE_TABLES, *SIDE_INPUTS)
 
 _ARROW_TYPES = {
     "string": pa.string(),
