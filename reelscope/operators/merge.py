@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import join_summary, union_all
@@ -53,11 +53,11 @@ def _add_to_set(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> Data
     new = _conform(incoming, spec, ()).selectExpr("*", "false AS is_stored")
     outcome = F.expr(f"IF(any(is_stored), '{KEPT}', '{INSERTED}') AS outcome")
     changed = F.expr("IF(any(is_stored) AND any(NOT is_stored), false, NULL) AS changed")
-    return old.unionByName(new).groupBy(*spec.key).agg(outcome, changed)
+    return old.unionByName(new).groupBy(*spec.key).agg(outcome, changed, F.count_if("is_stored").alias("copies"))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
-    """The table after a load, plus each row's `outcome` and whether it `changed` (null unless matched).
+    """The table after a load, with each row's `outcome`, if it `changed` (null unless matched) and stored `copies`.
 
     New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
     the others stay. Repeated keys are settled by `one_row_per_key`. Each side is shuffled once, by the key.
@@ -78,6 +78,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Seq
         *map(merged, spec.columns),
         f"IF(old.present, IF(new.present, '{UPDATED}', '{KEPT}'), '{INSERTED}') AS outcome",
         f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
+        "IF(old.present, 1, 0) AS copies",
     )
 
 
@@ -92,14 +93,18 @@ def declared_columns(tables: Tables) -> Tables:
 
 
 def change_summary(merged: Tables) -> DataFrame:
-    """Per table, how many rows its upsert inserts, really changes, finds the same, and does not touch."""
+    """Per table, the rows that its upsert inserts, and the stored ones it changes, finds the same and leaves."""
+
+    def stored_rows(changed: bool | None) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("changed").eqNullSafe(changed), F.col("copies"))))
+
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),
             F.count_if(F.col("outcome") == INSERTED).alias("inserted_rows"),
-            F.count_if("changed").alias("changed_rows"),
-            F.count_if(~F.col("changed")).alias("same_rows"),
-            F.count_if((F.col("outcome") == KEPT) & F.isnull("changed")).alias("untouched_rows"),
+            stored_rows(changed=True).alias("changed_rows"),
+            stored_rows(changed=False).alias("same_rows"),
+            stored_rows(changed=None).alias("untouched_rows"),
         )
         for name, rows in merged.by_name().items()
     )

@@ -3,7 +3,8 @@ WITH outcomes AS (
     SELECT 'channels' AS table_name, outcome FROM load_channels
     UNION ALL SELECT 'videos', outcome FROM load_videos
     UNION ALL SELECT 'video_comments', outcome FROM load_comments
-    UNION ALL SELECT 'video_tags', if(outcome = 'kept' AND again, 'updated', outcome) FROM load_tags
+    UNION ALL SELECT 'video_tags', outcome FROM load_tags WHERE outcome = 'inserted'
+    UNION ALL SELECT 'video_tags', if(again, 'updated', 'kept') FROM video_tags
         LEFT JOIN (SELECT DISTINCT video_id, tag, length(tag) <= 255 AS again FROM normalize_tags) USING (video_id, tag)
 ), changes AS (
     SELECT 'channels' AS table_name, count(*) AS changed_rows FROM (
