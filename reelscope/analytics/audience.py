@@ -1,6 +1,6 @@
 """Reports on audience sentiment."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.analytics.reports import rated_videos
@@ -17,7 +17,7 @@ def sentiment_distribution(comments: DataFrame) -> DataFrame:
     """The number and share of labelled comments per label, largest first."""
     labelled = comments.filter("sentiment_label IS NOT NULL")
     counts = labelled.groupBy("sentiment_label").agg(F.count("*").alias("comment_count"))
-    share = percentage(F.col("comment_count"), F.sum("comment_count").over(Window.partitionBy()), 2)
+    share = percentage(F.col("comment_count"), counts.agg(F.sum("comment_count")).scalar(), 2)
     return counts.withColumn("pct", share).orderBy(F.desc("comment_count"), "sentiment_label")
 
 

@@ -60,6 +60,7 @@ def approx_top_tags(tags: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
         # The sketch reports every tag that stands out from its error, so the rest are all about equally rare.
         others = tags.select("tag").join(F.broadcast(found), "tag", "left_anti").distinct().orderBy("tag")
         found = found.unionByName(others.limit(shortfall).withColumn("est_videos", F.lit(1)))
+    # At most `limit` rows are left.
     rank = F.row_number().over(Window.orderBy(F.desc("est_videos"), "tag"))
     return found.select(rank.alias("tag_rank"), "tag", "est_videos")
 

@@ -130,6 +130,7 @@ def rated_slots(videos: DataFrame, group: Sequence[str] = (), min_videos: int =
         .filter(F.col("videos_uploaded") >= min_videos)
         .join(exact_median(timed, slot, "engagement_rate", 4, "median_engagement_rate"), slot, "left")
     )
+    # A week has 168 slots, so these windows are small even without a group.
     best_first = Window.partitionBy(*group).orderBy(F.desc_nulls_first("median_engagement_rate"))
     is_peak = F.percent_rank().over(best_first) <= PEAK_SHARE
     return slots.withColumns(
