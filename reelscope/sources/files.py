@@ -33,14 +33,17 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Write a new small file; fails if there is one already."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
     def move_to(self, target: "Location") -> bool:
         """Rename this file unless the target is taken, and say whether that happened."""
         self._fs.mkdirs(target._path.getParent())
