@@ -29,8 +29,8 @@ _OPERATIVE_SENTENCES = {
         "that the following conditions are met"
     ),
     "BSD-3-Clause": (
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission"
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission"
     ),
     "Zlib": (
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
@@ -73,7 +73,11 @@ def _all_names() -> dict[str, tuple[str, ...]]:
     names = dict(_NAMES)
     for family, (title, versions) in _GNU_FAMILIES.items():
         for version in versions:
-            names[f"{family}-{float(version)}"] = (f"the GNU {title}, version {version}", f"the {family} v{version}")
+            names[f"{family}-{float(version)}"] = (
+                f"the {family} v{version}",
+                f"the GNU {title}, version {version}",
+                f"the GNU {title} as published by the Free Software Foundation, either version {version}",
+            )
     for kind, version in product(_CREATIVE_COMMONS_KINDS, _CREATIVE_COMMONS_VERSIONS):
         title = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in kind.split("-"))
         names[f"CC-{kind}-{version}"] = (f"CC {kind} {version}", f"a Creative Commons {title} {version}")
