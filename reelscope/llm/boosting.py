@@ -14,6 +14,7 @@ import numpy as np
 BINS = 64
 # A pair's table is coarser by this factor in each direction.
 _PAIR_COARSENING = 4
+_CUTS_PER_PAIR_TREE = 3
 # Added to a leaf's curvature, so that leaves of few rows stay near zero.
 _SHRINKAGE = 1.0
 
@@ -73,21 +74,40 @@ def _gain(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _SHRINKAGE)
 
 
-def _grow_tree(histogram: np.ndarray, depth: int, min_gain: float) -> tuple[np.ndarray, float]:
-    """A greedy tree over the cells of a histogram, as the Newton step of each cell, and what its cuts gain."""
-    total = histogram.reshape(2, -1).sum(axis=1)
-    cuts = []
-    for axis in range(1, histogram.ndim) if depth else ():
-        others = tuple(other for other in range(1, histogram.ndim) if other != axis)
-        below = histogram.sum(axis=others).cumsum(axis=1)[:, :-1]
-        if below.size:
-            gains = _gain(below) + _gain(total[:, None] - below) - _gain(total)
-            cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts or max(cuts)[0] <= min_gain:
-        return np.full(histogram.shape[1:], total[0] / (total[1] + _SHRINKAGE)), 0.0
-    gain, axis, position = max(cuts)
-    sides = [_grow_tree(side, depth - 1, min_gain) for side in np.split(histogram, [position], axis)]
-    return np.concatenate([steps for steps, _ in sides], axis - 1), gain + sum(more for _, more in sides)
+def _cut_gains(sums: np.ndarray) -> np.ndarray:
+    """What cutting after each cell of the last axis gains. After the very last, that is nothing."""
+    below = sums.cumsum(axis=-1)
+    total = below[..., -1:]
+    return _gain(below) + _gain(total - below) - _gain(total)
+
+
+def _feature_tree(histogram: np.ndarray, depth: int, min_gain: float) -> np.ndarray:
+    """A greedy tree over the bins of one feature, as the Newton step of each bin."""
+    gains = _cut_gains(histogram)
+    if depth == 0 or gains.max() <= min_gain:
+        residual, curvature = histogram.sum(axis=1)
+        return np.full(len(gains), residual / (curvature + _SHRINKAGE))
+    sides = np.split(histogram, [gains.argmax() + 1], axis=1)
+    return np.concatenate([_feature_tree(side, depth - 1, min_gain) for side in sides])
+
+
+def _rows_then_columns(histogram: np.ndarray) -> tuple[float, np.ndarray]:
+    above = histogram.cumsum(axis=1)
+    sides = (above, above[:, -1:] - above)
+    gains = _cut_gains(histogram.sum(axis=2)) + sum(_cut_gains(side).max(axis=1) for side in sides)
+    last_row = gains.argmax()
+    steps = (_feature_tree(side[:, last_row], 1, 0) for side in sides)
+    return gains[last_row], np.where(np.arange(len(gains))[:, None] <= last_row, *steps)
+
+
+def _pair_tree(histogram: np.ndarray) -> tuple[float, np.ndarray]:
+    """The gain and the steps of the best tree that cuts one feature, and then the other on either side.
+
+    All first cuts are tried together with their second ones, since a pure interaction gains nothing by the first.
+    """
+    gain, steps = _rows_then_columns(histogram)
+    other_gain, other_steps = _rows_then_columns(histogram.swapaxes(1, 2))
+    return (gain, steps) if gain >= other_gain else (other_gain, other_steps.T)
 
 
 @dataclass(frozen=True)
@@ -109,7 +129,7 @@ class Booster:
         predicted = _probability(model.log_odds(bins))
 
         def strength(pair: Term) -> float:
-            return _grow_tree(_histogram(_cells(bins, pair), pair, labels, predicted), 2, -np.inf)[1]
+            return _pair_tree(_histogram(_cells(bins, pair), pair, labels, predicted))[0]
 
         pairs = sorted(combinations(range(len(bins)), 2), key=strength, reverse=True)
         self._boost(model, bins, labels, pairs[: self.interactions])
@@ -126,7 +146,6 @@ class Booster:
 
     def _tree(self, histogram: np.ndarray) -> np.ndarray:
         if histogram.ndim == 2:
-            return _grow_tree(histogram, self.depth, self.min_gain)[0]
-        # A pure interaction gains nothing by its first cut, so the tree of a pair is judged as a whole.
-        steps, gain = _grow_tree(histogram, self.depth, -np.inf)
-        return steps * (gain > self.min_gain * (2**self.depth - 1))
+            return _feature_tree(histogram, self.depth, self.min_gain)
+        gain, steps = _pair_tree(histogram)
+        return steps * (gain > _CUTS_PER_PAIR_TREE * self.min_gain)
