@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import binary_array, flat_bytes, flatten_ids, list_array, offsets_of, python_values
 from reelscope.llm.documents import whole_text
-from reelscope.llm.piece_cache import PieceCache
+from reelscope.llm.piece_cache import CachesPerProcess, PieceCache
 from reelscope.llm.pretokenize import match_cuts
 from reelscope.llm.workers import with_computed
 
@@ -49,7 +49,7 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-class BytePairCodec:
+class BytePairCodec(CachesPerProcess):
     """Encodes and decodes batches. A token's id is its rank, and every single byte must have one."""
 
     def __init__(self, ranks: Mapping[bytes, int]):

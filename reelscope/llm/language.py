@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.arrays import SLICE_BYTES, binary_array, bounded_slices, flat_bytes
 from reelscope.llm.documents import unused_name, whole_text
 from reelscope.llm.lattice import Lattice, PieceTrie
-from reelscope.llm.piece_cache import PieceCache
+from reelscope.llm.piece_cache import CachesPerProcess, PieceCache
 from reelscope.llm.workers import ship_library, with_computed
 from reelscope.sources.scratch import materialize, scratch_scope
 
@@ -42,7 +42,7 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
 
 
-class LanguageModel:
+class LanguageModel(CachesPerProcess):
     """`log_probabilities` has a row for each of the `languages` and a column for each piece of the `trie`."""
 
     def __init__(self, trie: PieceTrie, languages: Sequence[str], log_probabilities: np.ndarray):

@@ -7,7 +7,7 @@ none of the differences could change the license: a version, a name, a condition
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from reelscope.llm.documents import whole_text
 from reelscope.llm.license_templates import CONTAINED_IN, Template, standard_templates
+from reelscope.llm.piece_cache import CachesPerProcess
 from reelscope.llm.workers import with_computed
 
 # Parts of words of which every standard template has at least one.
@@ -79,7 +80,7 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=raw)
 
 
-class LicenseScanner:
+class LicenseScanner(CachesPerProcess):
     """Scans texts for `templates`, each of which must match the pattern `cues` somewhere, in any case.
 
     In each block, the `winners` templates that save most bytes are compared, and all that tie with the last.
@@ -103,7 +104,7 @@ class LicenseScanner:
         return [_compressor(), *(_compressor(wording.content) for _, wording in self._templates)]
 
     @cached_property
-    def _remembered_notices(self):
+    def _remembered_notices(self) -> Callable[[str], list[dict]]:
         return lru_cache(_REMEMBERED_BLOCKS)(self._block_notices)
 
     def _candidate_blocks(self, text: str) -> Iterator[tuple[int, str]]:
@@ -117,7 +118,7 @@ class LicenseScanner:
         """The winning templates, each with the bytes that it saves."""
         alone, *given = (len(compressor.compress(block.content)) for compressor in self._compressors)
         limit = min(alone - 1, max(sorted(given)[: self._winners], default=0))
-        return [(alone - size, *template) for size, template in zip(given, self._templates, strict=True) if size <= limit]
+        return [(alone - size, *each) for size, each in zip(given, self._templates, strict=True) if size <= limit]
 
     def _confirm(self, template: _Wording, block: _Wording) -> dict | None:
         """Where the template lies in the block and how they differ, unless they differ too much."""

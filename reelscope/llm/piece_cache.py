@@ -1,6 +1,7 @@
 """Remembering the result of costly work per word, since a corpus repeats most of its words."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,14 @@ CACHE_BYTES = 64 * 2**20
 _BYTES_PER_SLOT = 8
 
 
+class CachesPerProcess:
+    """An object that travels to the executors without its cached properties, which each process builds anew."""
+
+    def __getstate__(self) -> dict:
+        kept = (name for name in vars(self) if not isinstance(getattr(type(self), name, None), cached_property))
+        return {name: vars(self)[name] for name in kept}
+
+
 def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     if size <= len(values):
         return values

@@ -17,7 +17,7 @@ import sentencepiece
 import tokenizers
 
 from reelscope.llm.arrays import byte_pairs, flat_bytes, flatten_ids, python_values
-from reelscope.llm.piece_cache import PieceCache
+from reelscope.llm.piece_cache import CachesPerProcess, PieceCache
 from reelscope.llm.pretokenize import WHITE_SPACE, every_character
 
 _TEXTS_PER_CALL = 1024
@@ -36,7 +36,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class LibraryTokenizer(ABC):
+class LibraryTokenizer(CachesPerProcess, ABC):
     """Gives exactly the ids of a tokenizer's own library, with no added tokens, truncation or padding.
 
     Where its file shows that words are encoded independently, the library sees each distinct word once instead
