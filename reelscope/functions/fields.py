@@ -8,11 +8,11 @@ from reelscope.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 _DIGITS = r"\A[0-9]+\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
 
-# Fraction digits past the 18th are left out of the group, so that the cast cannot round them up.
-_AMOUNT = r"(\d++(?:\.\d{1,18}+)?)\d*+"
+_AMOUNT = r"(\d++)(?:\.(\d++))?"
 _DURATION = rf"\AP(?:{_AMOUNT}W|(?:{_AMOUNT}D)?(?:T(?:{_AMOUNT}H)?(?:{_AMOUNT}M)?(?:{_AMOUNT}S)?)?)\z"
-# Seconds per unit for each group of the pattern. Adding the small units first keeps the sum within 38 digits.
-_GROUP_SECONDS = {5: 1, 4: 60, 3: SECONDS_PER_HOUR, 2: SECONDS_PER_DAY, 1: 7 * SECONDS_PER_DAY}
+# Seconds per unit, by the pattern's group for its whole part. The fraction is the group after that.
+_GROUP_SECONDS = {1: 7 * SECONDS_PER_DAY, 3: SECONDS_PER_DAY, 5: SECONDS_PER_HOUR, 7: 60, 9: 1}
+_DIGITS_PER_STEP = 12
 
 
 def parse_counter(text: Column, kind: str) -> Column:
@@ -25,13 +25,28 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
+def _seconds_in_fractions(fractions: Column) -> Column:
+    """The whole seconds that the units' fractions add up to, by long addition from their last digits forwards."""
+    units = [(fractions[unit], seconds) for unit, seconds in enumerate(_GROUP_SECONDS.values())]
+
+    def carry_over(carry: Column, step: Column) -> Column:
+        for digits, seconds in units:
+            column = F.substring(digits, step * _DIGITS_PER_STEP + 1, _DIGITS_PER_STEP)
+            carry += F.rpad(column, _DIGITS_PER_STEP, "0").cast("bigint") * seconds
+        return F.call_function("div", carry, F.lit(10**_DIGITS_PER_STEP))
+
+    last_step = (F.greatest(*(F.length(digits) for digits, _ in units)) / _DIGITS_PER_STEP).cast("int")
+    return F.aggregate(F.sequence(last_step, F.lit(0)), F.lit(0).cast("bigint"), carry_over)
+
+
 def parse_duration(text: Column) -> Column:
     """Whole seconds of an ISO 8601 duration of the form PnW or PnDTnHnMnS.
 
     Anything else gives 0: years, months, signs, lower case, and totals beyond a 32-bit integer.
     """
-    total = F.lit(0)
+    fractions = F.array(*(F.regexp_extract(text, _DURATION, group + 1) for group in _GROUP_SECONDS))
+    # As the argument of a lambda, the fractions are extracted once rather than at every step.
+    total = F.when(text.contains("."), F.transform(F.array(fractions), _seconds_in_fractions)[0]).otherwise(0)
     for group, seconds in _GROUP_SECONDS.items():
-        amount = F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group))
-        total = total + amount.try_cast("decimal(28,18)") * seconds
-    return F.coalesce(F.floor(total).try_cast("int"), F.lit(0))
+        total += F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).try_cast("int").cast("bigint") * seconds
+    return F.coalesce(total.try_cast("int"), F.lit(0))

@@ -26,6 +26,9 @@ def evaluate(spark, function, values) -> dict:
 def test_durations(spark):
     readable = {"PT12M34S": 754, "P1DT2H": 93600, "P1W": 604800, "PT1.9S": 1, "PT0.5M": 30, "PT90M": 5400}
     readable |= {"P1DT": 86400, "PT2147483647S": 2**31 - 1, "PT1." + "9" * 30 + "S": 1, "PT" + "0" * 40 + "7S": 7}
+    sixtieth = "0.01" + "6" * 60
+    readable |= {"PT0.0166666666666666666667M": 1, f"PT{sixtieth}M": 0, f"PT{sixtieth}M0.{'0' * 60}4S": 1}
+    readable |= {"P1.5DT0.5H0.51M0.4S": 131_431}
     unreadable = ["P0D", "", "junk", None, "P1M", "P1Y", "-PT5S", "pt5s", "PT5S\n", "PT5.S", "P1W1D", "PT2147483648S"]
     expected = readable | dict.fromkeys([*unreadable, "P" + "9" * 40 + "D"], 0)
     assert evaluate(spark, fields.parse_duration, expected) == expected
