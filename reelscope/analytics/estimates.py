@@ -58,8 +58,10 @@ def approx_top_tags(tags: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
     shortfall = limit - found.count()
     if shortfall:
         # The sketch reports every tag that stands out from its error, so the rest are all about equally rare.
-        others = tags.select("tag").join(F.broadcast(found), "tag", "left_anti").distinct().orderBy("tag")
-        found = found.unionByName(others.limit(shortfall).withColumn("est_videos", F.lit(1)))
+        # Each task passes on only the rows of its first few of them, which leaves all rows of the very first.
+        others = tags.select("tag").join(F.broadcast(found), "tag", "left_anti")
+        first = others.withColumn("place", F.dense_rank().over(Window.orderBy("tag"))).filter(f"place <= {shortfall}")
+        found = found.unionByName(first.groupBy("tag").agg(F.count("*").alias("est_videos")))
     # At most `limit` rows are left.
     rank = F.row_number().over(Window.orderBy(F.desc("est_videos"), "tag"))
     return found.select(rank.alias("tag_rank"), "tag", "est_videos")

@@ -65,6 +65,11 @@ def test_top_tags_when_almost_none_stands_out(spark):
     assert_top_tags(bag(approx_top_tags(tags)), Counter(tag for (tag,) in listed(tags)))
 
 
+def test_tags_that_the_sketch_cannot_tell_apart_are_counted(spark):
+    tags = spark.range(1_000_000).selectExpr("string(id % 50000) AS tag")
+    assert bag(approx_top_tags(tags), "est_videos") == [(20,)] * 15
+
+
 def test_tag_reach(spark, data_dir):
     exact = """
         SELECT DISTINCT tag, month, count(*) OVER in_month AS videos, count(DISTINCT channel_id) OVER in_month AS now,
