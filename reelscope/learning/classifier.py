@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.text import has_text, nth_label, words
 from reelscope.schemas import SENTIMENT_LABELS
 from reelscope.sources.scratch import cut_lineage
-from reelscope.sources.tables import use_all_cores
+from reelscope.sources.tables import spread_if_asked
 
 # Terms are hashed to this many features, which bounds the model however large the vocabulary grows.
 FEATURES = 2**19
@@ -75,6 +75,6 @@ def predict(comments: DataFrame, model: DataFrame) -> DataFrame:
 
 def classify_comments(comments: DataFrame, train_before: datetime.datetime) -> DataFrame:
     """Train on the labelled comments published before an instant, and label all other comments with text."""
-    with_text = use_all_cores(comments, "comment_id").filter(has_text(F.col("comment_text")))
+    with_text = spread_if_asked(comments, "comment_id").filter(has_text(F.col("comment_text")))
     is_example = (F.col("published_at") < train_before) & F.col("sentiment_label").isin(*SENTIMENT_LABELS)
     return predict(with_text.filter(~is_example.eqNullSafe(True)), train(with_text.filter(is_example)))

@@ -6,7 +6,7 @@ Every leaf is read as text, because the platform sends counters both as strings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.sources.tables import use_all_cores
+from reelscope.sources.tables import spread_if_asked
 
 CHANNEL_ITEM = """struct<
     id: string,
@@ -39,13 +39,16 @@ _STRICT_JSON = """map(
 def _parse_body(items_type: str) -> str:
     """SQL for an array of the one answer if the body is a JSON object that fits the schema, else of none.
 
-    Spark's parser stops at the end of the first value and would overlook anything that follows it. Embedding
-    the body in a larger object forces it through to the end.
+    Spark's parser stops at the end of the first value and would overlook anything that follows it. So the body is
+    parsed as the first of two entries of a map. Their keys are made from its hash, which it cannot itself contain,
+    so the map has exactly those keys only if exactly one JSON value lies between them.
     """
     answer_type = f"struct<error: string, nextPageToken: string, items: {items_type}>"
-    embedded = """concat('{"answer":', body, ',"closed":1}')"""
-    parsed = f"from_json({embedded}, 'answer {answer_type}, closed int, misfit string', {_STRICT_JSON})"
-    return f"filter(array({parsed}), it -> it.misfit IS NULL AND it.closed = 1).answer"
+    first, second = "string(xxhash64(body))", "xxhash64(body) || '-end'"
+    embedded = f"""concat('{{"entries":{{"', {first}, '":', body, ',"', {second}, '":null}}}}')"""
+    parsed = f"from_json({embedded}, 'entries map<string, {answer_type}>, misfit string', {_STRICT_JSON})"
+    whole = f"filter(array({parsed}), it -> it.misfit IS NULL AND map_keys(it.entries) = array({first}, {second}))"
+    return f"transform({whole}, it -> map_values(it.entries)[0])"
 
 
 def _answer(item_type: str) -> str:
@@ -60,7 +63,7 @@ def _answer(item_type: str) -> str:
 def parse_pages(pages: DataFrame, item_type: str) -> DataFrame:
     """Add `readable`, `error` (its JSON text), `next_page_token` and `items`. Also works on a stream."""
     # Coming out of a generator, the answer is parsed once however many later filters look at it.
-    parsed = use_all_cores(pages, "page_id").selectExpr("*", f"explode(array({_answer(item_type)})) AS answer")
+    parsed = spread_if_asked(pages, "page_id").selectExpr("*", f"explode(array({_answer(item_type)})) AS answer")
     return parsed.selectExpr(
         *pages.columns,
         "answer IS NOT NULL AS readable",

@@ -1,16 +1,19 @@
 """Declared tables as DataFrames."""
 
+from functools import reduce
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.schemas import TableSpec
 
-_WORTH_SPREADING_BYTES = 2**19
-_BYTES_PER_TASK = 2**27
+SPREAD_SETTING = "spark.reelscope.spreadPartitions"
 
 
 def read_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
-    """Files as the table `spec`: JSON lines if the path ends in `.jsonl`, otherwise Parquet."""
-    return spark.read.load(list(paths), file_format(paths[0]), spec.ddl, mode="FAILFAST")
+    """Files as the table `spec`: JSON lines where a path ends in `.jsonl`, otherwise Parquet."""
+    parts = (spark.read.load(list(same), kind, spec.ddl, mode="FAILFAST") for kind, same in groupby(paths, file_format))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def file_format(path: str) -> str:
@@ -21,16 +24,10 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items()))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table of only a few files out to every core, ahead of work that is heavy per row.
+def spread_if_asked(rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of work that is heavy per row, deal rows out to as many partitions as `SPREAD_SETTING` says, if set.
 
-    One task has to read a whole Parquet row group, and a file may be a single one. A table that is large enough
-    to occupy the cluster anyway, or too small to matter, is left alone, and so is a stream.
+    That costs a shuffle, and pays only for inputs of fewer Parquet row groups than the cluster has cores.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_TASK and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, key)
-    return rows
+    partitions = rows.sparkSession.conf.get(SPREAD_SETTING, None)
+    return rows if partitions is None else rows.repartition(int(partitions), key)

@@ -28,6 +28,12 @@ TIMES = ["2024-05-22T00:00:00Z", "2024-06-23T00:00:00.000001Z", "2024-06-30T23:5
 BAD_TIMES = [None, "2024-02-30T00:00:00Z", "2024-05-01T24:00:00Z", "2024-05-01 09:30:00", "2024-05-01T09:30:00+00:00"]
 DURATIONS = [None, "", "P", "PT", "PT179.9S", "PT3M", "PT0.1H", "P1DT", "P1W", "P1W1D", "P1M", "pt5s", "PT2147483648S"]
 UNREADABLE = [None, "", "null", "[]", "7", "<html>", '{"items": [', '{"items": []} and more', "{'items': []}"]
+# These would pass as JSON if they were pasted into a larger object.
+UNREADABLE += [
+    '{"items": [{"id": "v0"}]}, "nextPageToken": "x"',
+    '{"error": {"code": 500}}, "answer": {"items": [{"id": "v0"}]}',
+    '{}}, "entries": {"0": {"items": []}',
+]
 FRUITLESS = [
     {},
     {"items": None, "error": None},

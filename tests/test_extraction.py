@@ -4,10 +4,11 @@ import json
 
 from reelscope.operators import extraction
 from reelscope.operators.extraction import bad_rows, good_rows
-from reelscope.schemas import CHANNEL_PAGES, COMMENT_PAGES, UPLOAD_PAGES, VIDEO_PAGES
+from reelscope.queries.catalog import named_queries
+from reelscope.schemas import CHANNEL_PAGES, COMMENT_PAGES, PAGE_TABLES, UPLOAD_PAGES, VIDEO_PAGES
 from reelscope.sources.folder import DataFolder
 from tests.awkward import UNREADABLE
-from tests.build import bag, channel_item, comment_item, error, frame, page, upload_item, video_item
+from tests.build import bag, channel_item, comment_item, error, frame, page, upload_item, video_item, write_folder
 
 
 def test_unreadable_pages_are_quarantined_once_with_their_body(spark):
@@ -20,6 +21,15 @@ def test_unreadable_pages_are_quarantined_once_with_their_body(spark):
     assert bag(good_rows(checked), "comment_id") == [("kept",)]
 
 
+def test_a_body_that_is_not_exactly_one_object_is_unreadable_everywhere(spark, tmp_path):
+    request = {"playlist_id": "p", "channel_id": "A", "video_id": "v", "page_no": 1}
+    pages = [page(number, body, number, **request) for number, body in enumerate(UNREADABLE)]
+    landed = {spec.name: [{name: row[name] for name in spec.columns} for row in pages] for spec in PAGE_TABLES}
+    data_dir, queries = write_folder(tmp_path, **landed), named_queries()
+    assert bag(queries["validate_crawls"](spark, data_dir), "unreadable_pages", "accepted") == [(4, False)] * len(pages)
+    assert bag(queries["stream_crawl_health"](spark, data_dir), "outcome", "page_count") == [("unreadable", len(pages))]
+
+
 def test_bad_items_get_the_first_rule_they_break_and_spare_their_page(spark):
     items = [
         channel_item(None, None),
