@@ -20,7 +20,7 @@ _FREE_TEXT = {"channels": "channel_name", "videos": "title", "comments": "commen
 
 
 def _read_export(store: Store, spec: TableSpec) -> DataFrame:
-    return read_csv(store.spark, spec, *store.locations(spec.name))
+    return read_csv(store.spark, spec, f"{store.root}/{spec.name}")
 
 
 def describe_export(store: Store) -> DataFrame:
@@ -37,11 +37,14 @@ def describe_export(store: Store) -> DataFrame:
 
 
 def export(spark: SparkSession, tables_dir: str, output_dir: str) -> JobResult:
-    """Publish one CSV folder per table in place of any earlier export. Videos carry their channel's name."""
+    """Write each table as CSV to `<output_dir>/<name>`, in place of any earlier export.
+
+    Videos carry their channel's name.
+    """
     tables = Store.open(spark, tables_dir).tables()
     tables = tables._replace(videos=with_channel_name(tables.videos, tables.channels))
     data_sets = {spec.name: rows.select(*spec.columns) for spec, rows in zip(EXPORTS, tables, strict=True)}
-    store = Store.open(spark, output_dir).publish(data_sets, write=write_csv)
+    store = Store.open(spark, output_dir).publish_in_place(data_sets, write_csv)
     return JobResult(store, detail=describe_export(store))
 
 

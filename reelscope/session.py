@@ -1,6 +1,8 @@
 """Spark settings that the jobs are designed around."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Lets the identical steps of a loop share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+STREAM_DEFAULTS = {
     # Streams accept rows however late they come, so their state has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,24 +34,39 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_stream_start = Lock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the runtime defaults on a session, leaving alone whatever its owner has set."""
-    defaults = dict(RUNTIME_DEFAULTS)
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
+    """Set the defaults that the session's owner has left open, and say which those were."""
+    defaults = RUNTIME_DEFAULTS | STREAM_DEFAULTS
     if is_single_machine(spark):
         # A stream opens state stores for every shuffle partition, and Spark's 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def starting_stream(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the defaults while a stream starts. The stream keeps a copy; the session is left as it was."""
+    with _stream_start:
+        lent = _fill_in_defaults(spark)
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
 
 
 def build_session(app_name: str = "reelscope", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism come from `settings` or `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return apply_defaults(builder.getOrCreate())
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -20,13 +20,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may go without one. It gets a temporary folder that ends with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="reelscope-")
+        folder = str(TemporaryFolder(spark, tempfile.gettempdir(), "reelscope"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,17 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     For results with several readers: each one prunes columns, pushes filters down and sees the true size.
     """
-    return _through_parquet(rows, scratch_folder(rows.sparkSession, "step"))
+    path = scratch_folder(rows.sparkSession, "step") + "/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    spark = frames[0].sparkSession
-    return run_together(spark, [partial(_through_parquet, rows, scratch_folder(spark, "step")) for rows in frames])
-
-
-def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -75,5 +74,5 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelscope.schemas import STORED_TABLES, Tables, TableSpec
-from reelscope.session import apply_defaults
 from reelscope.sources.files import Location
 from reelscope.sources.scratch import run_together
 from reelscope.sources.tables import empty_table, read_table
 
+Writer = Callable[[DataFrame, str], None]
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published to the same root after this one had read it."""
@@ -51,7 +52,7 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Store":
         """The current state: the newest manifest, and any plain tables in the root that it does not name."""
-        root = str(Location(apply_defaults(spark), str(root)))
+        root = str(Location(spark, str(root)))
         newest = Location(spark, f"{root}/manifests/*.json").matches(last=1)
         state = json.loads(Location(spark, newest[0]).read_text()) if newest else {}
         plain = {PurePosixPath(path).stem: [path] for path in Location(spark, root + "/*.{parquet,jsonl}").matches()}
@@ -97,7 +98,7 @@ class Store:
         *,
         extend: Iterable[str] = (),
         drop: Iterable[str] = (),
-        write: Callable[[DataFrame, str], None] = write_parquet,
+        write: Writer = write_parquet,
         batch: int | None = None,
     ) -> "Store":
         """Write data sets side by side, then make them all current in one step.
@@ -105,13 +106,39 @@ class Store:
         Each replaces the data set of its name, unless `extend` names it: then it adds rows. `drop` names data
         sets that stop being current. A stream passes its `batch` number, to recognise a replay later.
         """
-        run = f"{self.root}/data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        run_together(self.spark, (partial(write, rows, f"{run}/{name}") for name, rows in data_sets.items()))
+        run = self._write(data_sets, write)
         kept = {name: self.folders.get(name, []) for name in extend}
         written = {name: [*kept.get(name, []), f"{run}/{name}"] for name in data_sets}
         unchanged = {name: self.folders[name] for name in self.folders.keys() - set(drop)}
         return self._commit({**unchanged, **written}, self.last_batch if batch is None else batch)
 
+    def publish_in_place(self, data_sets: Mapping[str, DataFrame], write: Writer = write_parquet) -> "Store":
+        """Give each data set the fixed address `<root>/<name>`, for readers that cannot follow a manifest.
+
+        All are written elsewhere first and then renamed into place, so a failed write changes no address. What
+        they replace is kept under `data/`. An address that holds anything which this store did not put there is
+        refused, and nothing else in the root is touched.
+        """
+        addresses = {name: Location(self.spark, f"{self.root}/{name}") for name in data_sets}
+        folders = {name: [str(address)] for name, address in addresses.items()}
+        for name, address in addresses.items():
+            if address.exists() and self.folders.get(name) != folders[name]:
+                raise FileExistsError(f"{address} was not written by an earlier run of this job")
+        run = self._write(data_sets, write)
+        store = self._commit({**self.folders, **folders}, self.last_batch)
+        for name, address in addresses.items():
+            if address.exists():
+                address.move_to(Location(self.spark, f"{run}/replaced/{name}"))
+            if not Location(self.spark, f"{run}/{name}").move_to(address):
+                raise ConcurrentPublishError(f"{address} could not be replaced; run again.")
+        return store
+
+    def _write(self, data_sets: Mapping[str, DataFrame], write: Writer) -> str:
+        """Write data sets side by side into a new folder, and return it."""
+        run = f"{self.root}/data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        run_together(self.spark, (partial(write, rows, f"{run}/{name}") for name, rows in data_sets.items()))
+        return run
+
     def _commit(self, folders: Mapping[str, list[str]], last_batch: int) -> "Store":
         state = {"version": self.version + 1, "folders": folders, "last_batch": last_batch}
         draft = Location(self.spark, f"{self.root}/{uuid.uuid4().hex}.draft")

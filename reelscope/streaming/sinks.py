@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reelscope.operators.extraction import QUARANTINE
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
+from reelscope.session import starting_stream
 from reelscope.sources.scratch import scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
@@ -81,7 +82,8 @@ def _writer(stream: DataFrame, output_dir: str, interval: str | None) -> DataStr
 def start_appending(stream: DataFrame, spec: TableSpec, output_dir: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a Parquet table in `output_dir` through Spark's exactly-once file sink."""
     writer = _writer(stream.select(*spec.columns), output_dir, interval)
-    return writer.format("parquet").start(f"{output_dir}/{spec.name}")
+    with starting_stream(stream.sparkSession):
+        return writer.format("parquet").start(f"{output_dir}/{spec.name}")
 
 
 def read_appended(spark: SparkSession, spec: TableSpec, output_dir: str) -> DataFrame:
@@ -109,4 +111,5 @@ def start_upserting(
         for table in changes:
             store = table.fold(store, MAX_CHANGE_SETS)
 
-    return _writer(stream, output_dir, interval).outputMode("update").foreachBatch(publish).start()
+    with starting_stream(stream.sparkSession):
+        return _writer(stream, output_dir, interval).outputMode("update").foreachBatch(publish).start()

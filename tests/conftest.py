@@ -40,12 +40,40 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
     def apply(settings: dict) -> None:
         for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark: SparkSession, configure) -> Callable[[], list[str]]:
+    """The physical plans of all actions since the last call, planned as if every table were large."""
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.maxMetadataStringLength": "1000",
+            "spark.sql.ui.explainMode": "simple",
+        }
+    )
+    history, seen = spark._jsparkSession.sharedState().statusStore(), set()
+
+    def since_last_call() -> list[str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        plans = {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+        new = [plan for number, plan in plans.items() if number not in seen]
+        seen.update(plans)
+        return new
+
+    since_last_call()
+    return since_last_call
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +94,8 @@ def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[s
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
