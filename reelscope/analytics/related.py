@@ -1,15 +1,22 @@
 """Each video's most similar videos by the Jaccard similarity of their tags, exactly and without all pairs.
 
-Two videos that match either share a rare tag or they do not.
-
-* Few videos have any one rare tag, so those that do are compared directly.
-* If only common tags are shared, videos of the same size and with the same common tags are interchangeable, as
-  with a channel that pastes one list under everything. Only the first few of such a family can be suggested, and
-  only its first needs to be searched for. Each of those few is listed under every subset of its common tags that
-  is large enough to make a match, and as nothing beats the smallest ids, each list keeps only these.
-
-A video with too many tags for lists and subsets is instead compared with the videos that share a tag with it
-early enough, from rare to common, to leave room for a match (the filters of Xiao et al., WWW 2008).
+Two videos that match either share a rare tag or they do not. Few videos have any one rare tag, so those that do
+are compared directly.
+
+If only common tags are shared, videos of the same size and with the same common tags are interchangeable, as with
+a channel that pastes one list under everything. Only the first few of such a family can be suggested, and only its
+first needs to be searched for. That search goes from high similarity downwards. Each step lowers the `ceiling` on
+what a video has not been offered yet, and the video retires once its last place, the `bar`, is above that.
+
+1. Short lists of tags are filed under each subset that is large enough to make a match. Nothing beats the
+   smallest ids, so each subset keeps only these, and this step settles all pairs of short lists in linear time.
+2. The tags are dealt into 1, 2, 3 or more parts. Lists that differ in fewer than twice as many tags as there are
+   parts agree on some part in all but one tag (Deng et al., VLDB 2015), and few lists do so by chance. A video
+   takes such a round only if counting shows it to be much cheaper than the last step.
+3. Whoever is left meets the videos that share a tag early enough, from rare to common, to reach its bar (Xiao et
+   al., WWW 2008).
+
+The constants below decide only which step finds a match, never whether it is found.
 """
 
 from fractions import Fraction
@@ -19,135 +26,167 @@ from pyspark.sql import functions as F
 
 from reelscope.analytics.tags import named_tags
 from reelscope.operators.joins import join_summary
-from reelscope.operators.ordered import OrderedGroups
 from reelscope.operators.ranking import top_rows
-from reelscope.sources.scratch import materialize, materialize_all
+from reelscope.sources.scratch import materialize
 
 # A tag on at most this many videos is rare.
 RARE_USES = 32
-# Up to this many tags of a video are handled as a list.
-FEW_TAGS = 10
+# A list of at most this many common tags is short.
+FEW_TAGS = 7
+# Rounds by parts are tried for videos that the last step would offer more candidates than this per tag.
+CROWDED = 16
 
 _PAIR = ("video_id", "size", "related_id", "related_size")
+_AS_RELATED = {"video_id": "related_id", "size": "related_size", "rest": "related_rest", "tags": "related_tags"}
 
 
-def _reaches(threshold: Fraction, shared: str, size: str, other_size: str) -> Column:
-    """Whether two sets of these sizes with `shared` common members are at least `threshold` similar."""
-    union = f"{size} + {other_size} - {shared}"
-    return F.expr(f"{shared} * {threshold.denominator} >= ({union}) * {threshold.numerator}")
+def _similarity(shared: str, size: str = "size", other_size: str = "related_size") -> Column:
+    """As quotients of whole numbers, equal similarities are equal doubles."""
+    return F.expr(f"{shared} / ({size} + {other_size} - {shared})")
 
 
-def _could_match(threshold: Fraction, shared: str) -> Column:
-    """Whether sharing this many of a video's tags could be enough, with the most favourable partner."""
-    return _reaches(threshold, shared, "size", shared)
+def _tag_lists(tags: DataFrame) -> DataFrame:
+    """Each video's `size`, its `tags` that others have too, rarest first, and how many of them are `common`.
 
-
-def _describe_videos(tagged: DataFrame) -> DataFrame:
-    """Each video's `size`, how many of its tags are `shareable` and `common`, and a digest of its `family`."""
-    is_common = F.col("uses") > RARE_USES
-    digests = [F.bit_xor(F.when(is_common, F.xxhash64(F.lit(seed), "tag"))) for seed in (1, 2)]
+    From here on, a tag is its 64-bit hash.
+    """
+    tags = tags.select("video_id", F.xxhash64("tag").alias("tag")).distinct()
+    tagged = join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag")
     return tagged.groupBy("video_id").agg(
         F.count("*").alias("size"),
-        F.count_if(F.col("uses") > 1).alias("shareable"),
-        F.count_if(is_common).alias("common"),
-        F.struct(F.count("*"), *digests).alias("family"),
+        F.sort_array(F.collect_list(F.when(F.col("uses") > 1, F.struct("uses", "tag")))).tag.alias("tags"),
+        F.count_if(F.col("uses") > RARE_USES).cast("int").alias("common"),
     )
 
 
-def _lists_and_rows(tag_rows: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:
-    """One list, rarest tag first, for each video whose `count` of rows is small, and the other videos' rows."""
-    few = tag_rows.filter(f"{count} <= {FEW_TAGS}").groupBy("video_id", "size", "common")
-    lists = few.agg(F.sort_array(F.collect_list(F.struct("uses", "tag"))).tag.alias("tags"))
-    many = tag_rows.filter(f"{count} > {FEW_TAGS}").select("video_id", "size", "common", "tag", "uses")
-    return lists, many
-
-
-def _unlist(lists: DataFrame) -> DataFrame:
-    """One row per tag, with the `rest` of the list from that tag on as a number."""
-    return lists.selectExpr("*", "posexplode(tags) AS (place, tag)").selectExpr("*", "size(tags) - place AS rest")
-
-
-def _candidates(searched: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of rows on the same tag, where the `rest` of both videos from that tag on can still make a match."""
-    has_room = _could_match(threshold, "rest")
-    names = {"video_id": "related_id", "size": "related_size", "rest": "related_rest", "tags": "related_tags"}
-    pairs = searched.filter(has_room).join(offered.filter(has_room).withColumnsRenamed(names), "tag")
-    return pairs.filter(_reaches(threshold, "least(rest, related_rest)", "size", "related_size"))
-
-
-def _compare_rows(many: DataFrame, lists: DataFrame, through: str, threshold: Fraction) -> DataFrame:
-    """Pairs with a video of `many` on either side that meet on a tag for which `through` holds."""
-    rarest_first = OrderedGroups(many, ["video_id"], F.col("uses"), "tag").with_standing("rarity")
-    long = rarest_first.selectExpr("tag", "video_id", "size", "common", "rarity.size - rarity.position + 1 AS rest")
-    large_enough = lists.filter(_reaches(threshold, "size", "size", str(FEW_TAGS + 1)))
-    short = _unlist(large_enough).select(*long.columns)
-    carried = many.select("video_id", "tag")
-    verified = (
-        _candidates(long.filter(through), long.unionByName(short).filter(through), threshold)
-        .select(*_PAIR)
-        .distinct()
-        .join(carried.unionByName(short.select("video_id", "tag")).toDF("related_id", "tag"), "related_id")
-        .join(carried, ["video_id", "tag"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_tags"))
-    )
-    both_ways = "stack(2, video_id, size, related_id, related_size, related_id, related_size, video_id, size)"
-    return verified.selectExpr(f"{both_ways} AS ({', '.join(_PAIR)})", "shared_tags")
-
-
-def _through_rare_tags(lists: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
-    """From all shareable tags: every match that shares a rare one."""
-    is_rare = "rest > common"
-    rare = _unlist(lists).filter(is_rare)
-    shared = F.size(F.array_intersect("tags", "related_tags")).alias("shared_tags")
-    among_lists = _candidates(rare, rare, threshold).select(*_PAIR, shared)
-    return among_lists.unionByName(_compare_rows(many, lists, is_rare, threshold))
-
-
-def _through_common_tags(lists: DataFrame, many: DataFrame, keep: int, threshold: Fraction) -> DataFrame:
-    """From common tags alone: pairs that include each video's best `keep` matches, itself among them."""
-    subsets = (
-        lists.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(tags)) - 1))"))
-        .withColumn("shared_tags", F.bit_count("mask"))
-        .filter(_could_match(threshold, "shared_tags"))
-        .withColumn("subset", F.expr("filter(tags, (tag, place) -> bit_get(mask, place) = 1)"))
-        .selectExpr("*", "xxhash64(1, subset) AS digest_1", "xxhash64(2, subset) AS digest_2")
+def _prefixes(lists: DataFrame) -> DataFrame:
+    """A row for each tag from which on the `rest` of a list can still reach the video's `bar`."""
+    placed = lists.selectExpr("*", "size(tags) AS length").selectExpr("*", "posexplode(tags) AS (place, tag)")
+    return placed.withColumn("rest", F.expr("length - place")).filter("rest / size >= bar").drop("tags")
+
+
+def _prefix_candidates(searched: DataFrame, offered: DataFrame) -> DataFrame:
+    """Prefix rows with the same `key`, where what is left of both lists can reach the searcher's bar."""
+    related = offered.select("key", "video_id", "size", "rest").withColumnsRenamed(_AS_RELATED)
+    return searched.join(related, "key").filter(_similarity("least(rest, related_rest)") >= F.col("bar"))
+
+
+def _part_keys(lists: DataFrame, parts: int) -> DataFrame:
+    """A `digest` of each part of a list, and of each part `shortened` by any one of its tags."""
+    members = f"filter(transform(tags, tag -> xxhash64({parts}, tag)), code -> pmod(code, {parts}) = part)"
+    return (
+        lists.selectExpr("video_id", "tags", f"explode(sequence(0, {parts - 1})) AS part")
+        .selectExpr("video_id", "part", f"{members} AS codes")
+        .selectExpr("video_id", "codes", "aggregate(codes, xxhash64(part), (sum, code) -> sum ^ code) AS whole")
+        .selectExpr("video_id", "whole", "posexplode(array_prepend(codes, 0L)) AS (place, left_out)")
+        .selectExpr("video_id", "whole ^ left_out AS digest", "place > 0 AS shortened")
     )
-    digest = ["digest_1", "digest_2"]
-    listed = top_rows(subsets, [*digest, "size"], ["video_id"], keep, "place")
-    partners = listed.selectExpr(*digest, "video_id AS related_id", "size AS related_size")
-    among_lists = subsets.join(partners, digest).select(*_PAIR, "shared_tags")
-    return among_lists.unionByName(_compare_rows(many, lists, "true", threshold))
 
 
-def _best(pairs: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+def _costs(searched: DataFrame, offered: DataFrame, name: str) -> DataFrame:
+    """How many rows each video would meet in a join on `key`, counted without making the pairs."""
+    met = join_summary(searched, offered.groupBy("key").count(), "key", "left")
+    return met.groupBy("video_id").agg(F.zeroifnull(F.sum("count")).alias(name))
+
+
+def _verify(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """The `shared_tags` of each distinct pair of `video_id` and `related_id`."""
+    lists = lists.select("video_id", "size", "tags")
+    pairs = candidates.select("video_id", "related_id").distinct().join(lists, "video_id")
+    shared = F.size(F.array_intersect("tags", "related_tags")).cast("bigint").alias("shared_tags")
+    return pairs.join(lists.withColumnsRenamed(_AS_RELATED), "related_id").select(*_PAIR, shared)
+
+
+def _best(pairs: DataFrame, count: int, threshold: float) -> DataFrame:
     """Each video's best matches. A pair may have been found several times, some with too few `shared_tags`."""
-    matches = (
-        pairs.filter(_reaches(threshold, "shared_tags", "size", "related_size"))
-        .groupBy(*_PAIR)
-        .agg(F.max("shared_tags").alias("shared_tags"))
-        .withColumn("similarity", F.expr("shared_tags / (size + related_size - shared_tags)"))
-    )
-    return top_rows(matches, ["video_id"], [F.desc("similarity"), "related_id"], count, "related_rank")
+    similarity = _similarity("shared_tags")
+    matches = pairs.filter(similarity >= threshold).groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags"))
+    order = [F.desc("similarity"), "related_id"]
+    return top_rows(matches.withColumn("similarity", similarity), ["video_id"], order, count, "related_rank")
+
+
+class _CommonTagSearch:
+    """Finds, among `seniors` with their common tags only, the best `keep` matches of each family's first."""
+
+    def __init__(self, seniors: DataFrame, keep: int, threshold: float):
+        self._keep, self._threshold = keep, threshold
+        self._offered = seniors.withColumn("is_long", F.col("common") > FEW_TAGS)
+        self._found = materialize(_best(self._among_short_lists(), keep, threshold))
+        with_a_long_list = _similarity("common", "size", f"greatest(common, {FEW_TAGS + 1})")
+        self._searched = self._unsettled(self._offered.filter("seniority = 1").withColumn("ceiling", with_a_long_list))
+
+    def matches(self) -> DataFrame:
+        parts = 1
+        while self._round_by_parts(parts):
+            parts += max(parts // 2, 1)
+        return self._with_verified(_prefix_candidates(*self._last_step_rows()))
+
+    def _among_short_lists(self) -> DataFrame:
+        subsets = (
+            self._offered.filter("NOT is_long")
+            .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, common) - 1))"))
+            .withColumn("shared_tags", F.bit_count("mask").cast("bigint"))
+            .filter("shared_tags / size >= bar")
+            .withColumn("subset", F.expr("filter(tags, (tag, place) -> bit_get(mask, place) = 1)"))
+            .selectExpr("*", "xxhash64(1, subset) AS digest_1", "xxhash64(2, subset) AS digest_2")
+        )
+        digest = ["digest_1", "digest_2"]
+        listed = top_rows(subsets, [*digest, "size"], ["video_id"], self._keep, "place")
+        partners = listed.select(*digest, "video_id", "size").withColumnsRenamed(_AS_RELATED)
+        return subsets.filter("seniority = 1").join(partners, digest)
+
+    def _unsettled(self, searched: DataFrame) -> DataFrame:
+        """Those whom a match at their ceiling could still beat or tie, with the bar raised to their last place."""
+        last = self._found.filter(f"related_rank = {self._keep}").select("video_id", "similarity")
+        raised = searched.join(last, "video_id", "left").withColumn("bar", F.coalesce("similarity", "bar"))
+        return materialize(raised.filter("bar <= ceiling").drop("similarity"))
+
+    def _with_verified(self, candidates: DataFrame) -> DataFrame:
+        pairs = _verify(candidates, self._offered)
+        return _best(pairs.unionByName(self._found.select(*pairs.columns)), self._keep, self._threshold)
+
+    def _last_step_rows(self) -> tuple[DataFrame, DataFrame]:
+        """Keyed so that long lists meet all others, while short ones, which have met each other, meet only those."""
+        audiences = F.expr("explode(array_distinct(array(true, NOT is_long)))")
+        offered = self._offered.withColumn("is_long", audiences)
+        key = F.xxhash64("tag", "is_long")
+        return _prefixes(self._searched).withColumn("key", key), _prefixes(offered).withColumn("key", key)
+
+    def _round_by_parts(self, parts: int) -> bool:
+        """Offer a round to the videos that it is worth it for, and say whether there were any."""
+        costs = _costs(*self._last_step_rows(), "last_cost")
+        crowded = self._searched.join(costs, "video_id").filter(f"last_cost > {CROWDED} * common AND common > {parts}")
+        if (crowded := materialize(crowded)).isEmpty():
+            return False
+        # Two shortened parts may differ in two tags, so their keys are kept apart: 0 meets 0, and 1 meets 1.
+        searched = _part_keys(crowded, parts).selectExpr("video_id", "digest ^ int(shortened) AS key")
+        offered = _part_keys(self._offered, parts).selectExpr(
+            "video_id AS related_id", "explode(IF(shortened, array(digest), array(digest, digest ^ 1))) AS key"
+        )
+        worth_it = _costs(searched, offered, "cost").join(crowded, "video_id").filter("2 * cost < last_cost")
+        reached = f"common / (size + {2 * parts}) AS reached"
+        if (takers := materialize(worth_it.selectExpr("video_id", reached))).isEmpty():
+            return False
+        self._found = materialize(self._with_verified(searched.join(takers, "video_id").join(offered, "key")))
+        lowered = self._searched.join(takers, "video_id", "left").withColumn("ceiling", F.least("ceiling", "reached"))
+        self._searched = self._unsettled(lowered.drop("reached"))
+        return True
 
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Up to `limit` videos for each video that are at least `threshold` similar, ties to the smaller id."""
-    tags = named_tags(tags).distinct()
-    tagged = materialize(join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag"))
-    videos = materialize(_describe_videos(tagged).filter(_could_match(threshold, "shareable")))
-    in_families = videos.filter(_could_match(threshold, "common"))
+    lists = _tag_lists(named_tags(tags)).withColumn("bar", F.lit(float(threshold)))
+    lists = materialize(lists.filter("size(tags) / size >= bar"))
+    rare = _prefixes(lists).filter("rest > common").withColumnRenamed("tag", "key")
+    through_rare = _verify(_prefix_candidates(rare, rare).filter("video_id != related_id"), lists)
+
+    in_families = lists.filter("common / size >= bar").withColumn("tags", F.expr("slice(tags, -common, common)"))
+    in_families = in_families.withColumn("family", F.expr("array(size, xxhash64(1, tags), xxhash64(2, tags))"))
     # One more than asked for, because a video may find itself among its family's matches.
-    keep = limit + 1
-    seniors = top_rows(in_families, ["family"], ["video_id"], keep, "seniority")
-    all_lists, all_rows, senior_lists, senior_rows = materialize_all(
-        *_lists_and_rows(tagged.filter("uses > 1").join(videos, "video_id"), "shareable"),
-        *_lists_and_rows(tagged.filter(f"uses > {RARE_USES}").join(seniors, "video_id"), "common"),
-    )
+    seniors = materialize(top_rows(in_families, ["family"], ["video_id"], limit + 1, "seniority"))
+    of_firsts = _CommonTagSearch(seniors, limit + 1, float(threshold)).matches()
+    per_family = of_firsts.join(seniors.select("video_id", "family"), "video_id").drop("video_id", "size")
+    inherited = in_families.join(per_family, "family").filter("video_id != related_id").select(*through_rare.columns)
 
-    of_seniors = _best(_through_common_tags(senior_lists, senior_rows, keep, threshold), keep, threshold)
-    per_family = of_seniors.join(seniors.filter("seniority = 1").select("video_id", "family"), "video_id")
-    inherited = in_families.join(per_family.drop("video_id", "size"), "family").select(*_PAIR, "shared_tags")
-    pairs = _through_rare_tags(all_lists, all_rows, threshold).unionByName(inherited)
-    suggestions = _best(pairs.filter("video_id != related_id"), limit, threshold)
+    suggestions = _best(through_rare.unionByName(inherited), limit, float(threshold))
     return suggestions.select("video_id", "related_rank", "related_id", "shared_tags", "similarity")

@@ -13,26 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# One task can take this many rows, so an input no larger is not cut at all.
-SMALL_INPUT_ROWS = 50_000
+# Within these bounds, slices are sized so that each shuffle partition gets a few.
 MIN_SLICE_ROWS = 2_000
-MAX_SLICES = 1024
+MAX_SLICE_ROWS = 4_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# A cut adds at most four short rows to the table that carries sums from slice to slice.
+_BROADCAST_CUTS = 50_000
 
 
 def _sample_cuts(keys: DataFrame) -> list[str]:
-    """Evenly spaced rows of `keys`, in order and as JSON; none for a small input."""
-    total = keys.count()
-    if total <= SMALL_INPUT_ROWS:
-        return []
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(total // MIN_SLICE_ROWS, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    wanted = min(slices * _SAMPLES_PER_SLICE, total)
-    sample = keys.sample(wanted / total, seed=0).limit(2 * wanted)
+    """Evenly spaced rows of `keys`, in order and as JSON."""
+    total = max(keys.count(), 1)
+    even_share = total // (_SLICES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS, total)
+    spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     in_order = F.sort_array(F.collect_list(F.struct("*")))
-    spaced = F.filter(in_order, lambda _, index: (index + 1) % (wanted // slices) == 0)
-    return sample.agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
+    spaced = F.filter(in_order, lambda _, index: index % spacing == spacing // 2)
+    return keys.sample(spacing / slice_rows, seed=0).agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
 
 
 class OrderedGroups:
@@ -99,8 +97,6 @@ class OrderedGroups:
         the start of the upper cut's group, and rows tied with the upper cut. So a slice has only one group, and
         a run of ties that spans several slices has those slices to itself.
         """
-        if not self._cuts:
-            return rows.withColumns({"_value": self._value, "_slice": F.lit(None).cast("int")})
 
         def agrees(cut: Column, columns: Sequence[str]) -> Column:
             return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
@@ -131,8 +127,8 @@ class OrderedGroups:
         return self._sliced(self._rows).filter("_slice IS NOT NULL").groupBy("_slice").agg(*aggregates, *groups)
 
     def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """With four slices per cut and the number of cuts capped, the broadcast is a few thousand rows at most."""
-        return self._sliced(rows).join(F.broadcast(per_slice), "_slice", "left")
+        carried = F.broadcast(per_slice) if len(self._cuts) <= _BROADCAST_CUTS else per_slice
+        return self._sliced(rows).join(carried, "_slice", "left")
 
     def _carried_sums(self, amounts: Mapping[str, Column]) -> DataFrame:
         """Per slice, a struct for each amount with its sums over the group's other slices."""
