@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.analytics.slicers import BUCKET, CHANNEL, Slicers, is_unrestricted, passes
-from reelscope.functions.dates import MICROS_PER_WEEK, day_name, day_number, micros_between
+from reelscope.analytics.slicers import Slicers, is_unrestricted, passes
+from reelscope.analytics.totals import VideoTotals, mean_of
+from reelscope.functions.dates import MICROS_PER_WEEK, day_name, micros_between
 from reelscope.functions.metrics import COMMENT_WEIGHT, audience_tone
-from reelscope.functions.numeric import exact_mean, percentage, quotient, ratio_or_zero, unrounded_mean
+from reelscope.functions.numeric import exact_mean, percentage, quotient, ratio_or_zero, rounded_quotient, unrounded_mean
 from reelscope.operators.joins import fits_broadcast, join_summary, union_all, with_channel_name
 from reelscope.operators.ranking import best_candidate
 from reelscope.schemas import POSITIVE, SENTIMENT_LABELS, Tables
@@ -58,18 +59,23 @@ def video_measures(videos: DataFrame, slicers: Slicers, by: Sequence[str] = ())
     return measured if by else slicers.for_every_filter(measured, zeros=["total_videos", "views_per_video"])
 
 
+def labels_per_video(comments: DataFrame) -> DataFrame:
+    return comments.groupBy("video_id", "sentiment_label").count()
+
+
+def mark_selected_labels(counts: DataFrame, slicers: Slicers) -> DataFrame:
+    """From a `count` per filter and label, the rows of `comments_per_label`."""
+    shown = passes("sentiment_labels", "sentiment_label").alias("label_selected")
+    marked = counts.join(slicers.filters, "filter_id")
+    return marked.select("filter_id", "sentiment_label", shown, F.col("count").alias("comment_count"))
+
+
 def comments_per_label(comments: DataFrame, videos: DataFrame, slicers: Slicers) -> DataFrame:
     """Per filter and label, the selected videos' `comment_count` and whether the label slicer lets it through.
 
     Comments are counted per video first, so the largest table is reduced before it meets any join.
     """
-    per_video = comments.groupBy("video_id", "sentiment_label").count()
-    shown = passes("sentiment_labels", "sentiment_label").alias("label_selected")
-    return (
-        slicers.select(per_video.join(videos, "video_id"))
-        .groupBy("filter_id", "sentiment_label", shown)
-        .agg(F.sum("count").alias("comment_count"))
-    )
+    return mark_selected_labels(slicers.count_children(labels_per_video(comments), videos), slicers)
 
 
 def sentiment_measures(per_label: DataFrame, slicers: Slicers) -> DataFrame:
@@ -104,33 +110,35 @@ def rolling_view_velocity(videos: DataFrame, slicers: Slicers) -> DataFrame:
     return slicers.for_every_filter(last_week, zeros=["window_videos"])
 
 
-def top_channel(videos: DataFrame, slicers: Slicers) -> DataFrame:
+def top_channel(totals: VideoTotals) -> DataFrame:
     """The channel with the best mean engagement, whatever the channel slicer says; null if names tie."""
-    selected = slicers.select(videos, ignore=CHANNEL)
-    rates = selected.groupBy("filter_id", "channel_id").agg(exact_mean("engagement_rate", 2).alias("top_rate"))
-    best = best_candidate(with_channel_name(rates, slicers.channels), ["filter_id"], "channel_name", "top_rate")
+    rate = rounded_quotient(F.col("engagement_rate_sum"), F.col("engagement_rate_count"), 2)
+    rates = with_channel_name(totals.by_channel.withColumn("top_rate", rate), totals.slicers.channels)
+    best = best_candidate(rates, ["filter_id"], "channel_name", "top_rate")
     named = best.selectExpr("filter_id", "channel_name AS top_channel_name", "top_rate", "tied AS tied_channels")
-    return slicers.for_every_filter(named, zeros=["tied_channels"])
+    return totals.slicers.for_every_filter(named, zeros=["tied_channels"])
+
+
+def _best_option(rows: DataFrame, group: Sequence[str], option: Column, name: str, mean: Column) -> DataFrame:
+    means = rows.groupBy(*group, option.alias(name)).agg(mean.alias("mean_rate"))
+    return best_candidate(means, group, name, "mean_rate").select(*group, name)
 
 
 def most_engaging(videos: DataFrame, group: Sequence[str], option: Column, name: str) -> DataFrame:
     """Per group, the value of `option` whose videos have the highest unrounded mean engagement; null on a tie."""
-    mean = quotient(F.sum("engagement_rate"), F.count("engagement_rate")).alias("mean_rate")
-    means = videos.groupBy(*group, option.alias(name)).agg(mean)
-    return best_candidate(means, group, name, "mean_rate").select(*group, name)
+    return _best_option(videos, group, option, name, quotient(F.sum("engagement_rate"), F.count("engagement_rate")))
 
 
-def strategy_recommendation(videos: DataFrame, slicers: Slicers) -> DataFrame:
+def strategy_recommendation(totals: VideoTotals) -> DataFrame:
     """A sentence of advice per filter.
 
     The best length disregards the length slicer, the best day disregards all slicers, and the mood obeys them.
     """
-    any_length = slicers.select(videos, ignore=BUCKET)
-    best_bucket = most_engaging(any_length, ["filter_id"], F.col("duration_bucket"), "best_bucket")
-    best_day = most_engaging(videos, [], day_name(day_number("published_at")), "best_day")
-    selected = any_length.filter(passes("duration_buckets", "duration_bucket"))
-    mood = selected.groupBy("filter_id").agg(exact_mean("avg_sentiment", 4).alias("avg_sentiment"))
-    advice = slicers.for_every_filter(best_bucket).join(mood, "filter_id", "left").select(
+    rate, all_videos = mean_of("engagement_rate"), totals.by_slot.filter("filter_id IS NULL")
+    best_bucket = _best_option(totals.by_slot, ["filter_id"], F.col("duration_bucket"), "best_bucket", rate)
+    best_day = _best_option(all_videos, [], day_name(F.col("day_number")), "best_day", rate)
+    mood = totals.selected.groupBy("filter_id").agg(F.round(mean_of("avg_sentiment"), 4).alias("avg_sentiment"))
+    advice = totals.slicers.for_every_filter(best_bucket).join(mood, "filter_id", "left").select(
         "filter_id",
         "best_bucket",
         best_day.scalar().alias("best_day"),
@@ -151,7 +159,7 @@ def sliced_row_counts(tables: Tables, slicers: Slicers) -> DataFrame:
         "channel_rows": unrestricted.unionByName(slicers.named_channels().selectExpr("filter_id", "1 AS count")),
         "video_rows": slicers.select(tables.videos).withColumn("count", F.lit(1)),
         "comment_rows": per_label.filter("label_selected").withColumnRenamed("comment_count", "count"),
-        "tag_rows": slicers.select(tables.tags.groupBy("video_id").count().join(tables.videos, "video_id")),
+        "tag_rows": slicers.count_children(tables.tags.groupBy("video_id").count(), tables.videos),
     }
     stacked = union_all(
         rows.selectExpr("filter_id", *(f"{'count' if other == name else 0} AS {other}" for other in counts))

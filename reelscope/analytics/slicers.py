@@ -62,6 +62,14 @@ class Slicers:
         in_dates = day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
         return videos.join(self._settings(ignore), keys).filter(in_dates)
 
+    def count_children(self, counted: DataFrame, videos: DataFrame) -> DataFrame:
+        """Add up the `count` of a video's comments or tags per filter, keeping their other columns apart.
+
+        The videos are selected first, so a child row is repeated only for the filters that do select it.
+        """
+        selected = counted.join(self.select(videos).select("video_id", "filter_id"), "video_id")
+        return selected.groupBy(*selected.drop("video_id", "count").columns).agg(F.sum("count").alias("count"))
+
     def for_every_filter(self, results: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
         """Complete per-filter results with the filters that selected nothing: nulls, but 0 in `zeros`."""
         complete = self.filters.select("filter_id").join(results, "filter_id", "left")

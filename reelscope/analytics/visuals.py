@@ -1,12 +1,13 @@
 """The data behind the cards and charts of the two dashboard pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.analytics import measures
 from reelscope.analytics.slicers import Slicers
-from reelscope.functions.dates import day_name, upload_slot
-from reelscope.functions.numeric import counter_total, exact_mean, percentage
+from reelscope.analytics.totals import VideoTotals, mean_of, sum_and_count, video_sums
+from reelscope.functions.dates import day_name
+from reelscope.functions.numeric import percentage
 from reelscope.functions.text import label_number
 from reelscope.operators.joins import join_summary, with_channel_name
 from reelscope.operators.ranking import top_rows
@@ -18,56 +19,56 @@ TOP_TAGS = 15
 DEPTH_BASELINE = 10
 
 
-def performance_cards(videos: DataFrame, slicers: Slicers) -> DataFrame:
+def _shown_mean(name: str) -> Column:
+    column, places = measures.MEANS[name]
+    return F.round(mean_of(column), places).alias(name)
+
+
+def performance_cards(totals: VideoTotals) -> DataFrame:
     """The five cards of the performance page."""
-    cards = measures.video_measures(videos, slicers).join(measures.top_channel(videos, slicers), "filter_id")
-    return cards.select(
-        "filter_id", "total_videos", "avg_engagement_rate", "avg_vvi", "avg_sentiment", "top_channel_name"
-    )
+    means = ("avg_engagement_rate", "avg_vvi", "avg_sentiment")
+    measured = totals.selected.groupBy("filter_id").agg(F.sum("video_count").alias("videos"), *map(_shown_mean, means))
+    cards = measures.top_channel(totals).join(measured, "filter_id", "left")
+    return cards.select("filter_id", F.zeroifnull("videos").alias("total_videos"), *means, "top_channel_name")
 
 
-def sentiment_cards(videos: DataFrame, per_label: DataFrame, slicers: Slicers) -> DataFrame:
+def sentiment_cards(totals: VideoTotals, per_label: DataFrame) -> DataFrame:
     """The five cards of the sentiment page, from `measures.comments_per_label`."""
-    advice = measures.strategy_recommendation(videos, slicers)
-    cards = measures.sentiment_measures(per_label, slicers).join(advice, "filter_id")
+    advice = measures.strategy_recommendation(totals)
+    cards = measures.sentiment_measures(per_label, totals.slicers).join(advice, "filter_id")
     return cards.select(
         "filter_id", "positive_pct", "neutral_pct", "negative_pct", "sentiment_ratio", "recommendation"
     )
 
 
-def duration_views(videos: DataFrame, slicers: Slicers) -> DataFrame:
+def duration_views(totals: VideoTotals) -> DataFrame:
     """Mean views and engagement per filter and length, from Short to Extended and then any other value."""
-    bucket_order = label_number(F.col("duration_bucket"), DURATION_BUCKETS).alias("bucket_order")
+    views, counted = sum_and_count("views")
     return (
-        slicers.select(videos)
-        .groupBy("filter_id", "duration_bucket")
+        totals.selected.groupBy("filter_id", "duration_bucket")
         .agg(
-            bucket_order,
-            F.count("*").alias("video_count"),
-            F.try_divide(counter_total("views").cast("double"), F.count("views")).alias("avg_views"),
-            exact_mean("engagement_rate", 2).alias("avg_engagement_rate"),
+            label_number(F.col("duration_bucket"), DURATION_BUCKETS).alias("bucket_order"),
+            F.sum("video_count").alias("video_count"),
+            F.try_divide(views.cast("double"), counted).alias("avg_views"),
+            _shown_mean("avg_engagement_rate"),
         )
         .orderBy("filter_id", "bucket_order", "duration_bucket")
     )
 
 
-def upload_heatmap(videos: DataFrame, slicers: Slicers) -> DataFrame:
+def upload_heatmap(totals: VideoTotals) -> DataFrame:
     """Mean engagement per filter and weekday, Monday first, with one column for each hour."""
-    cells = (
-        slicers.select(videos.withColumns(upload_slot()))
-        .groupBy("filter_id", "day_number", "hour_of_day")
-        .agg(exact_mean("engagement_rate", 2).alias("rate"))
-    )
+    slots = totals.selected.groupBy("filter_id", "day_number", "hour_of_day")
+    cells = slots.agg(F.round(mean_of("engagement_rate"), 2).alias("rate"))
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "rate"))).alias("rates")
     days = cells.groupBy("filter_id", "day_number").agg(day_name(F.col("day_number")).alias("day_of_week"), by_hour)
     hours = (f"rates[{hour}] AS h{hour:02d}" for hour in range(24))
     return days.selectExpr("filter_id", "day_number", "day_of_week", *hours).orderBy("filter_id", "day_number")
 
 
-def video_ranking(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """The video table, best engagement first, flagging videos that are faster than their channel's mean."""
-    totals = videos.groupBy("channel_id").agg(F.sum("vvi").alias("vvi_sum"), F.count("vvi").alias("vvi_count"))
-    ranking = join_summary(videos, with_channel_name(totals, channels), "channel_id").selectExpr(
+def video_table(videos: DataFrame, channels: DataFrame, per_channel: DataFrame) -> DataFrame:
+    """The rows of `video_ranking` in any order, given the `video_sums` of each channel."""
+    return join_summary(videos, with_channel_name(per_channel, channels), "channel_id").selectExpr(
         "video_id",
         "channel_name",
         f"substring(title, 1, {TITLE_WIDTH}) AS short_title",
@@ -80,7 +81,12 @@ def video_ranking(videos: DataFrame, channels: DataFrame) -> DataFrame:
         "published_at",
         "(vvi * vvi_count > vvi_sum) IS TRUE AS above_channel_vvi",
     )
-    return ranking.orderBy(F.desc_nulls_last("engagement_rate"), "video_id")
+
+
+def video_ranking(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """The video table, best engagement first, flagging videos that are faster than their channel's mean."""
+    table = video_table(videos, channels, videos.groupBy("channel_id").agg(*video_sums()))
+    return table.orderBy(F.desc_nulls_last("engagement_rate"), "video_id")
 
 
 def sentiment_breakdown(per_label: DataFrame) -> DataFrame:
@@ -106,9 +112,12 @@ def discussion_scatter(videos: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def most_used(tag_counts: DataFrame, limit: int = TOP_TAGS) -> DataFrame:
+    """From a `count` per filter and tag, each filter's highest."""
+    top = top_rows(tag_counts, ["filter_id"], [F.desc("count"), "tag"], limit, "tag_rank")
+    return top.selectExpr("filter_id", "tag_rank", "tag", "count AS video_count")
+
+
 def top_tags(tags: DataFrame, videos: DataFrame, slicers: Slicers, limit: int = TOP_TAGS) -> DataFrame:
     """Each filter's most used tags."""
-    selected = slicers.select(tags.join(videos, "video_id"))
-    counts = selected.groupBy("filter_id", "tag").agg(F.count("*").alias("video_count"))
-    top = top_rows(counts, ["filter_id"], [F.desc("video_count"), "tag"], limit, "tag_rank")
-    return top.select("filter_id", "tag_rank", "tag", "video_count")
+    return most_used(slicers.count_children(tags.withColumn("count", F.lit(1)), videos), limit)

@@ -1,36 +1,48 @@
 """The job that rebuilds everything the two dashboard pages show."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.analytics import measures, visuals
 from reelscope.analytics.slicers import Slicers
+from reelscope.analytics.totals import VideoTotals
 from reelscope.plans.result import JobResult
 from reelscope.schemas import DASHBOARD_FILTERS
-from reelscope.sources.scratch import cut_lineage
+from reelscope.sources.scratch import materialize, run_together, scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
 
+@scratch_scope()
 def refresh_dashboard(spark: SparkSession, tables_dir: str, filters_path: str, output_dir: str) -> JobResult:
-    """Publish the cards and charts for every saved filter, all from one state of the tables.
+    """Write the cards and charts for every saved filter to `<output_dir>/<name>`, all from one state of the tables.
 
-    The detail holds the cards of both pages side by side.
+    The videos are read five times: for the two tables of totals, to count their comments and tags, and for the
+    two data sets that list them. The detail holds the cards of both pages side by side.
     """
     channels, videos, comments, tags = Store.open(spark, tables_dir).tables()
     slicers = Slicers(read_table(spark, DASHBOARD_FILTERS, filters_path), channels)
-    per_label = cut_lineage(measures.comments_per_label(comments, videos, slicers))
+    totals = VideoTotals(videos, slicers, materialize)
+    children = measures.labels_per_video(comments).unionByName(tags.withColumn("count", F.lit(1)), True)
+    summaries = (
+        lambda: materialize(slicers.count_children(children, videos)),
+        lambda: totals.by_channel,
+        lambda: totals.by_slot,
+    )
+    counts, by_channel, _ = run_together(spark, summaries)
+    per_label = measures.mark_selected_labels(counts.filter("tag IS NULL"), slicers)
     cards = {
-        "performance_cards": visuals.performance_cards(videos, slicers),
-        "sentiment_cards": visuals.sentiment_cards(videos, per_label, slicers),
+        "performance_cards": visuals.performance_cards(totals),
+        "sentiment_cards": visuals.sentiment_cards(totals, per_label),
     }
     charts = {
-        "duration_views": visuals.duration_views(videos, slicers),
-        "upload_heatmap": visuals.upload_heatmap(videos, slicers),
-        "video_ranking": visuals.video_ranking(videos, channels),
+        "duration_views": visuals.duration_views(totals),
+        "upload_heatmap": visuals.upload_heatmap(totals),
+        "video_ranking": visuals.video_table(videos, channels, by_channel.filter("filter_id IS NULL")),
         "sentiment_breakdown": visuals.sentiment_breakdown(per_label),
         "discussion_scatter": visuals.discussion_scatter(videos, channels),
-        "top_tags": visuals.top_tags(tags, videos, slicers),
+        "top_tags": visuals.most_used(counts.filter("tag IS NOT NULL")),
     }
-    store = Store.open(spark, output_dir).publish({**cards, **charts})
+    store = Store.open(spark, output_dir).publish_in_place({**cards, **charts})
     performance, mood = (store.read(name, rows.schema) for name, rows in cards.items())
     return JobResult(store, detail=performance.join(mood, "filter_id"))

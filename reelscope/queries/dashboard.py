@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.analytics import measures, visuals
 from reelscope.analytics.slicers import Slicers
+from reelscope.analytics.totals import VideoTotals
 from reelscope.plans.dashboard import refresh_dashboard
 from reelscope.queries.support import plain_numbers
 from reelscope.schemas import DASHBOARD_FILTERS
 from reelscope.sources.folder import DataFolder
-from reelscope.sources.scratch import scratch_folder
+from reelscope.sources.scratch import materialize, scratch_folder
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[DataFolder, Slicers]:
@@ -49,31 +50,31 @@ def rolling_view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most engaging of all channels for each filter's lengths and dates."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(measures.top_channel(data.videos, slicers))
+    return plain_numbers(measures.top_channel(VideoTotals(data.videos, slicers)))
 
 
 def strategy_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filter's sentence of advice on length, upload day and audience mood."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(measures.strategy_recommendation(data.videos, slicers))
+    return plain_numbers(measures.strategy_recommendation(VideoTotals(data.videos, slicers, materialize)))
 
 
 def performance_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cards at the top of the performance page."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.performance_cards(data.videos, slicers))
+    return plain_numbers(visuals.performance_cards(VideoTotals(data.videos, slicers)))
 
 
 def duration_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of mean views and engagement by video length."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.duration_views(data.videos, slicers))
+    return plain_numbers(visuals.duration_views(VideoTotals(data.videos, slicers)))
 
 
 def upload_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap of mean engagement by weekday and hour."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.upload_heatmap(data.videos, slicers))
+    return plain_numbers(visuals.upload_heatmap(VideoTotals(data.videos, slicers)))
 
 
 def video_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from reelscope.analytics import audience, measures, reports, visuals
 from reelscope.analytics.slicers import Slicers
+from reelscope.analytics.totals import VideoTotals
 from reelscope.functions.metrics import sentiment_label
 from reelscope.operators import extraction, merge, sentiment
 from reelscope.schemas import CHANNELS, COMMENTS, DASHBOARD_FILTERS, TAGS, VIDEO_PAGES, VIDEOS, Tables
@@ -145,7 +146,7 @@ def test_video_measures(tables, slicers):
     assert bag(by_channel, "channel_id", "total_videos", "avg_vvi") == expected
     last_week = measures.rolling_view_velocity(tables.videos, slicers)
     assert listed(last_week, "window_videos", "rolling_vvi") == [(3, pytest.approx(1042.8567))]
-    assert listed(measures.top_channel(tables.videos, slicers)) == [(1, "Gamma", 6, 1)]
+    assert listed(measures.top_channel(VideoTotals(tables.videos, slicers))) == [(1, "Gamma", 6, 1)]
 
 
 def test_sentiment_cards(tables, slicers):
@@ -154,7 +155,7 @@ def test_sentiment_cards(tables, slicers):
         "Optimal format: Long videos. Best upload day: Friday. "
         "Audience sentiment is moderately positive (score: 0.23)."
     )
-    assert listed(visuals.sentiment_cards(tables.videos, per_label, slicers)) == [
+    assert listed(visuals.sentiment_cards(VideoTotals(tables.videos, slicers), per_label)) == [
         (1, "56.3%", "18.8%", "25.0%", 9 / 16, advice)
     ]
 
