@@ -13,10 +13,10 @@ from reelscope.sources.scratch import materialize
 CORRELATED_METRICS = ("vii", "engagement_rate", "idr", "views")
 
 
-def sentiment_distribution(comments: DataFrame) -> DataFrame:
-    """The number and share of labelled comments per label, largest first."""
+def sentiment_distribution(comments: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number and share of labelled comments per label, largest first. A row may stand for `weight` comments."""
     labelled = comments.filter("sentiment_label IS NOT NULL")
-    counts = labelled.groupBy("sentiment_label").agg(F.count("*").alias("comment_count"))
+    counts = labelled.groupBy("sentiment_label").agg(F.sum(weight or F.lit(1)).alias("comment_count"))
     share = percentage(F.col("comment_count"), counts.agg(F.sum("comment_count")).scalar(), 2)
     return counts.withColumn("pct", share).orderBy(F.desc("comment_count"), "sentiment_label")
 

@@ -26,6 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Saved rows for joining with a large table, which then needs no shuffle as long as they are few."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -1,15 +1,17 @@
 """Keeping comment scores and video means up to date."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.metrics import sentiment_label
-from reelscope.functions.numeric import rounded_quotient
+from reelscope.functions.numeric import exact_mean, rounded_quotient
 from reelscope.functions.text import has_text
 from reelscope.operators.extraction import ARRIVAL
 from reelscope.operators.ranking import latest_rows
 from reelscope.operators.scoring import score_texts
-from reelscope.schemas import VIDEOS
+from reelscope.schemas import SENTIMENT_LABELS, VIDEOS
 
 SCORE_COLUMNS = ("sentiment_compound", "sentiment_label")
 
@@ -59,13 +61,18 @@ def score_totals(comments: DataFrame) -> DataFrame:
     return comments.filter("sentiment_compound IS NOT NULL").groupBy("video_id").agg(*score_sums())
 
 
-def roll_up(videos: DataFrame, comments: DataFrame) -> DataFrame:
-    """The videos with their `scored_comments` and `avg_sentiment` refreshed. One without scores keeps its mean."""
+def with_means(videos: DataFrame, totals: DataFrame) -> DataFrame:
+    """The videos with `avg_sentiment` refreshed from their `score_sums`. One without scores keeps its mean."""
     columns = {
         "avg_sentiment": F.coalesce(mean_score(), "avg_sentiment"),
         "scored_comments": F.zeroifnull("scored_comments"),
     }
-    return videos.join(score_totals(comments), "video_id", "left").withColumns(columns).drop("score_sum")
+    return videos.join(totals, "video_id", "left").withColumns(columns).drop("score_sum")
+
+
+def roll_up(videos: DataFrame, comments: DataFrame) -> DataFrame:
+    """The videos with their number of `scored_comments` and the mean of those scores."""
+    return with_means(videos, score_totals(comments))
 
 
 def scoring_backlog(comments: DataFrame) -> DataFrame:
@@ -100,3 +107,19 @@ def rescore_edits(comments: DataFrame, crawled: DataFrame, lexicon: DataFrame) -
         "sentiment_label AS new_label",
         "NOT (old_label <=> sentiment_label) AS label_changed",
     )
+
+
+def scorer_agreement(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Stored scores against fresh ones: for all nine pairs of labels, the comments and how far their scores move."""
+    scored = comments.filter(F.isnotnull("sentiment_compound") & has_text(F.col("comment_text")))
+    both = score_texts(scored.selectExpr("comment_id", "comment_text", "sentiment_compound AS stored"), lexicon)
+    shift = F.col("sentiment_compound") - F.col("stored")
+    means = (exact_mean(name, 4).alias(f"mean_{name}") for name in ("shift", "gap"))
+    measured = (
+        both.withColumns({"shift": shift, "gap": F.abs(shift)})
+        .groupBy(sentiment_label(F.col("stored")).alias("old_label"), F.col("sentiment_label").alias("new_label"))
+        .agg(F.count("*").alias("comment_count"), *means)
+    )
+    pairs = F.array(*(F.struct(F.lit(old), F.lit(new)) for old, new in product(SENTIMENT_LABELS, repeat=2)))
+    grid = comments.sparkSession.tvf.inline(pairs).toDF("old_label", "new_label")
+    return grid.join(measured, grid.columns, "left").fillna(0, ["comment_count"])

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from reelscope.analytics import audience
 from reelscope.operators import sentiment
+from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.scoring import score_texts
 from reelscope.plans.result import JobResult, report
-from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, Tables, TableSpec
+from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, TableSpec
+from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
@@ -36,15 +38,10 @@ def save_scores(store: Store, lexicon: DataFrame) -> Store:
     return store.publish({SAVED_SCORES.name: scores}, extend=[SAVED_SCORES.name])
 
 
-def _progress_per_video(before: Tables, after: Tables) -> DataFrame:
-    newly = sentiment.pending_comments(before.comments).groupBy("video_id").agg(F.count("*").alias("newly_scored"))
-    counts = ["scored_comments", "newly_scored"]
-    return (
-        after.videos.join(sentiment.score_totals(after.comments), "video_id", "left")
-        .join(newly, "video_id", "left")
-        .select("video_id", "avg_sentiment", *counts)
-        .fillna(0, counts)
-    )
+def _totals_by_label(comments: DataFrame) -> DataFrame:
+    """Per video and label, all that the means, the reports and the detail need to know of the comments."""
+    counts = (F.count("*").alias("comments"), F.count_if("is_new").alias("newly_scored"))
+    return comments.groupBy("video_id", "sentiment_label").agg(*counts, *sentiment.score_sums())
 
 
 def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult:
@@ -56,22 +53,24 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
     store = Store.open(spark, tables_dir)
     before = store.tables()
     store = save_scores(store, read_table(spark, LEXICON, lexicon_path))
-    scored = _pending(store).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key)).select(*COMMENTS.columns)
+    scored = materialize(_pending(store).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key)).drop("text_digest"))
     # Only the pending rows go through a join; the rest of the table is copied without a shuffle.
-    comments = before.comments.filter(~sentiment.is_pending()).unionByName(scored)
-    videos = sentiment.roll_up(before.videos, comments)
-    store = store.publish(
-        {COMMENTS.name: comments, VIDEOS.name: videos.select(*VIDEOS.columns)}, drop=[SAVED_SCORES.name]
-    )
+    untouched = before.comments.filter(~sentiment.is_pending()).withColumn("is_new", F.lit(False))
+    comments = untouched.unionByName(scored.withColumn("is_new", F.lit(True)))
+    by_label = materialize(_totals_by_label(comments))
+    sums = (F.sum(name).alias(name) for name in ("scored_comments", "score_sum", "newly_scored"))
+    videos = sentiment.with_means(before.videos, by_label.groupBy("video_id").agg(*sums))
+    tables = {COMMENTS.name: comments.select(*COMMENTS.columns), VIDEOS.name: videos.select(*VIDEOS.columns)}
+    store = store.publish(tables, drop=[SAVED_SCORES.name])
 
-    after = store.tables()
     reports = report(
         scoring_summary=audience.scoring_summary(scored),
-        sentiment_coverage=audience.sentiment_coverage(after.videos),
-        sentiment_distribution=audience.sentiment_distribution(after.comments),
-        most_positive_videos=audience.most_positive_videos(after.videos, after.channels),
+        sentiment_coverage=audience.sentiment_coverage(store.table(VIDEOS)),
+        sentiment_distribution=audience.sentiment_distribution(by_label, weight="comments"),
+        most_positive_videos=audience.most_positive_videos(store.table(VIDEOS), before.channels),
     )
-    return JobResult(store, reports, _progress_per_video(before, after))
+    progress = videos.select("video_id", "avg_sentiment", "scored_comments", "newly_scored")
+    return JobResult(store, reports, progress.fillna(0, ["newly_scored"]))
 
 
 def import_word_list(spark: SparkSession, words_path: str, tables_dir: str) -> JobResult:
@@ -92,13 +91,15 @@ def import_word_list(spark: SparkSession, words_path: str, tables_dir: str) -> J
 def apply_score_updates(spark: SparkSession, tables_dir: str, updates_path: str) -> JobResult:
     """Write scores made elsewhere to the stored comments. The detail is the new table with `was_updated`."""
     store = Store.open(spark, tables_dir)
-    scores = sentiment.latest_scores(read_table(spark, SCORE_UPDATES, updates_path))
+    scores = broadcast_if_small(materialize(sentiment.latest_scores(read_table(spark, SCORE_UPDATES, updates_path))))
     comments = sentiment.apply_scores(store.table(COMMENTS), scores)
-    return JobResult(store.publish({COMMENTS.name: comments.select(*COMMENTS.columns)}), detail=comments)
+    store = store.publish({COMMENTS.name: comments.select(*COMMENTS.columns)})
+    marked = store.table(COMMENTS).join(scores.selectExpr("comment_id", "true AS was_updated"), "comment_id", "left")
+    return JobResult(store, detail=marked.fillna({"was_updated": False}))
 
 
 def refresh_video_means(spark: SparkSession, tables_dir: str) -> JobResult:
     """Refresh `avg_sentiment` from the stored scores. The detail is the new table with `scored_comments`."""
     store = Store.open(spark, tables_dir)
-    videos = sentiment.roll_up(store.table(VIDEOS), store.table(COMMENTS))
+    videos = sentiment.with_means(store.table(VIDEOS), materialize(sentiment.score_totals(store.table(COMMENTS))))
     return JobResult(store.publish({VIDEOS.name: videos.select(*VIDEOS.columns)}), detail=videos)

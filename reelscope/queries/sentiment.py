@@ -33,6 +33,12 @@ def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.scoring_summary(sentiment.score_pending(data.comments, data.read(LEXICON)))
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rule-based scorer agrees with the stored scores, before video means come to mix the two."""
+    data = DataFolder(spark, data_dir)
+    return plain_numbers(sentiment.scorer_agreement(data.comments, data.read(LEXICON)))
+
+
 def enrich_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sentiment job, and show each video's new mean and how many of its scores are new."""
     lexicon = DataFolder(spark, data_dir).location(LEXICON)

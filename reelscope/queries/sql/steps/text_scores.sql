@@ -1,7 +1,7 @@
 -- uses: comment_items
--- The rule-based score of every pending or crawled text.
+-- The rule-based score of every stored or crawled text.
 WITH texts AS (
-    SELECT comment_text FROM video_comments WHERE sentiment_compound IS NULL AND comment_text <> ''
+    SELECT comment_text FROM video_comments WHERE comment_text <> ''
     UNION
     SELECT comment_text FROM comment_items WHERE comment_text <> ''
 ), split AS (
