@@ -63,6 +63,7 @@ COMMANDS: dict[str, Callable] = {
     "apply-scores": enrich.apply_score_updates,
     "roll-up": enrich.refresh_video_means,
     "audit": maintain.audit,
+    "repair": maintain.repair,
     "delete": maintain.delete,
     "export": export.export,
     "import": export.import_export,
@@ -79,7 +80,8 @@ _OPTIONS = {
     "data_dir": {"help": "folder of <table>.parquet, or a store"},
     "pages_dir": {"help": "folder of the four page tables"},
     "tables_dir": {"help": "folder or store of the four stored tables"},
-    "export_dir": {"help": "store that an export was published to"},
+    "export_dir": {"help": "folder that an export was written to"},
+    "quarantine_dir": {"help": "store that keeps the rows set aside"},
     "output_dir": {"help": "where to publish the result"},
     "root": {"help": "any store"},
     "lexicon_path": {"help": "table of token, valence and kind"},
@@ -105,6 +107,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "database":
         command.epilog = f"The JDBC URL is read from the environment variable {DATABASE_URL_VARIABLE}."
         command.add_argument("--text-type", default=Database.text_type, help="the database's type for long text")
+        command.add_argument("--table-names", nargs="+", default=(), help="such as video_comments=comments")
     elif parameter.name != "spark":
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, required=parameter.default is parameter.empty, **_OPTIONS[parameter.name])
@@ -133,7 +136,8 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> ob
         case "database":
             if DATABASE_URL_VARIABLE not in os.environ:
                 raise SystemExit(f"Set {DATABASE_URL_VARIABLE} to the JDBC URL of the database.")
-            return Database(spark, os.environ[DATABASE_URL_VARIABLE], text_type=options.text_type)
+            names = dict(pair.split("=", 1) for pair in options.table_names)
+            return Database(spark, os.environ[DATABASE_URL_VARIABLE], text_type=options.text_type, names=names)
         case _:
             return getattr(options, name)
 

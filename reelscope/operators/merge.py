@@ -1,13 +1,16 @@
 """Upserts and cascading deletes, each giving the next state of a table as a DataFrame."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import join_summary, union_all
+from reelscope.operators.joins import fits_broadcast, join_summary, union_all
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import Tables, TableSpec
+from reelscope.sources.scratch import materialize, run_together
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -43,48 +46,94 @@ def one_row_per_key(incoming: DataFrame, spec: TableSpec, recency: Sequence[str]
     if spec.is_set:
         return rows.select(*spec.key).distinct()
     if recency:
-        return latest_rows(rows, spec.key, recency).select(*spec.columns)
+        return latest_rows(rows, spec.key, recency)
     return _without_conflicts(rows, spec)
 
 
-def _add_to_set(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The upsert of rows that are nothing but their key. It needs no join, and nothing ever changes."""
-    old = stored.selectExpr(*spec.key, "true AS is_stored")
-    new = _conform(incoming, spec, ()).selectExpr("*", "false AS is_stored")
-    outcome = F.expr(f"IF(any(is_stored), '{KEPT}', '{INSERTED}') AS outcome")
-    changed = F.expr("IF(any(is_stored) AND any(NOT is_stored), false, NULL) AS changed")
-    return old.unionByName(new).groupBy(*spec.key).agg(outcome, changed, F.count_if("is_stored").alias("copies"))
+@dataclass(frozen=True)
+class Load:
+    """Saved `rows` on their way into the table `spec`, one per key.
 
+    While their keys fit a broadcast, stored rows are told apart where they are read, and those that the load does
+    not touch are never shuffled. A larger load shuffles each side once.
+    """
 
-def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
-    """The table after a load, with each row's `outcome`, if it `changed` (null unless matched) and stored `copies`.
+    spec: TableSpec
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> "Load":
+        """Settle repeated keys by `one_row_per_key`. The rows keep their `recency` columns."""
+        rows = materialize(one_row_per_key(incoming, spec, recency))
+        return cls(spec, rows, fits_broadcast(rows.select(*spec.key)))
+
+    def _join(self, large: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
+        """Join with a few narrow columns that have at most one row for each key of the load."""
+        return large.join(F.broadcast(per_key) if self.is_small else per_key, list(self.spec.key), how)
+
+    def _reached(self, stored: DataFrame) -> DataFrame:
+        return self._join(stored, self.rows.select(*self.spec.key), "left_semi")
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        spec = self.spec
+        old = stored.selectExpr(*spec.columns, "true AS present").alias("old")
+        new = self.rows.selectExpr(*spec.columns, "true AS present").alias("new")
+
+        def merged(name: str) -> str:
+            if name in spec.key:
+                return name
+            first, second = ("new", "old") if name in spec.refreshed else ("old", "new")
+            return f"IF({first}.present, {first}.{name}, {second}.{name}) AS {name}"
+
+        alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP) or "true"
+        on_match = KEPT if spec.is_set else UPDATED
+        return old.join(new, list(spec.key), "full").selectExpr(
+            *map(merged, spec.columns),
+            f"IF(old.present, IF(new.present, '{on_match}', '{KEPT}'), '{INSERTED}') AS outcome",
+            f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
+        )
 
-    New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
-    the others stay. Repeated keys are settled by `one_row_per_key`. Each side is shuffled once, by the key.
-    """
-    if spec.is_set:
-        return _add_to_set(stored, incoming, spec)
-    old = stored.selectExpr(*spec.columns, "true AS present").alias("old")
-    new = one_row_per_key(incoming, spec, recency).selectExpr("*", "true AS present").alias("new")
-
-    def merged(name: str) -> str:
-        if name in spec.key:
-            return name
-        first, second = ("new", "old") if name in spec.refreshed else ("old", "new")
-        return f"IF({first}.present, {first}.{name}, {second}.{name}) AS {name}"
-
-    alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP)
-    return old.join(new, list(spec.key), "full").selectExpr(
-        *map(merged, spec.columns),
-        f"IF(old.present, IF(new.present, '{UPDATED}', '{KEPT}'), '{INSERTED}') AS outcome",
-        f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
-        "IF(old.present, 1, 0) AS copies",
-    )
+    def onto(self, stored: DataFrame) -> DataFrame:
+        """The table after the load, with each row's `outcome` and whether it `changed` (null unless matched).
+
+        New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
+        the others stay.
+        """
+        if not self.is_small:
+            return self._merge(stored)
+        untouched = self._join(stored, self.rows.select(*self.spec.key), "left_anti")
+        kept = untouched.selectExpr(*self.spec.columns, f"'{KEPT}' AS outcome", "boolean(NULL) AS changed")
+        return kept.unionByName(self._merge(self._reached(stored)))
+
+    def inserts(self, stored: DataFrame) -> DataFrame:
+        """The rows whose keys are not stored yet."""
+        known = self._reached(stored.select(*self.spec.key))
+        return self.rows.join(known, list(self.spec.key), "left_anti").select(*self.spec.columns)
+
+    def with_outcomes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Add each row's `outcome` to the table `after` the load, reading only the keys of the one `before`."""
+        outcomes = self._merge(self._reached(before)).select(*self.spec.key, "outcome")
+        return self._join(after, outcomes, "left").fillna({"outcome": KEPT})
+
+    def unless_superseded(self, stored: DataFrame, versions: DataFrame, recency: Sequence[str]) -> "Load":
+        """Leave out the rows whose key is stored and has a higher `recency` in `versions`."""
+        key, ours = list(self.spec.key), F.struct(*recency)
+        theirs = self._reached(versions).select(*key, ours.alias("theirs"))
+        beaten = self.rows.join(theirs, key).filter(ours < F.col("theirs")).select(*key)
+        superseded = beaten.join(self._reached(stored.select(*key)), key, "left_semi")
+        return replace(self, rows=materialize(self._join(self.rows, superseded, "left_anti")))
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
+    """The table after a load of `incoming`; see `Load.onto`."""
+    return Load.of(incoming, spec, recency).onto(stored)
 
 
 def upsert_all(stored: Tables, incoming: Tables, recency: Sequence[str] = ()) -> Tables:
     pairs = zip(stored.with_specs(), incoming, strict=True)
-    return Tables(*(upsert(old, new, spec, recency) for (spec, old), new in pairs))
+    upserts = (partial(upsert, old, new, spec, recency) for (spec, old), new in pairs)
+    return Tables(*run_together(stored.videos.sparkSession, upserts))
 
 
 def declared_columns(tables: Tables) -> Tables:
@@ -96,7 +145,7 @@ def change_summary(merged: Tables) -> DataFrame:
     """Per table, the rows that its upsert inserts, and the stored ones it changes, finds the same and leaves."""
 
     def stored_rows(changed: bool | None) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("changed").eqNullSafe(changed), F.col("copies"))))
+        return F.count_if((F.col("outcome") != INSERTED) & F.col("changed").eqNullSafe(changed))
 
     return union_all(
         rows.agg(

@@ -1,15 +1,26 @@
-"""Jobs that audit the stored tables and delete from them."""
+"""Jobs that audit and repair the stored tables and delete from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.operators import merge
-from reelscope.operators.constraints import check_schema, constraint_violations, row_counts
+from reelscope.operators.constraints import check_schema, constraint_violations, row_counts, with_reason
+from reelscope.operators.joins import union_all
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import REMOVAL_REQUESTS, STORED_TABLES, Tables
-from reelscope.sources.scratch import materialize_all, scratch_scope
+from reelscope.sources.scratch import cut_lineage, materialize, materialize_all, scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
 
+# The column of a repair's account for each reason to set a row aside.
+_SET_ASIDE = {
+    "too_long": "too_long_rows",
+    "off_list": "off_list_rows",
+    "missing_value": "incomplete_rows",
+    "orphan": "orphan_rows",
+    "duplicate_key": "duplicate_rows",
+}
+
 
 def audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fail unless each table has its declared columns and types, then count the rows breaking each rule."""
@@ -17,6 +28,41 @@ def audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_violations(Tables(*(check_schema(store.read(spec.name), spec) for spec in STORED_TABLES)))
 
 
+def _quarantine(store: Store, judged: dict[str, DataFrame], repair_id: str) -> None:
+    """Add the rows set aside to those of earlier repairs, in place of what a stopped run of this repair left."""
+    data_sets = {}
+    for name, rows in judged.items():
+        data_sets[name] = rows.filter("reason IS NOT NULL").withColumn("repair_id", F.lit(repair_id))
+        if name in store:
+            data_sets[name] = data_sets[name].unionByName(store.read(name).filter(F.col("repair_id") != repair_id))
+    store.publish(data_sets)
+
+
+@scratch_scope()
+def repair(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> JobResult:
+    """Make the tables obey their constraints, by moving each offending row and all below it to a quarantine.
+
+    The quarantine has a data set for each table, with the whole rows and their `reason`. It is published first,
+    so a stop loses no row. The detail counts each table's rows before, by reason, and after.
+    """
+    store, quarantine = Store.open(spark, tables_dir), Store.open(spark, quarantine_dir)
+    if quarantine.root == store.root:
+        raise ValueError("The quarantine needs a location of its own")
+    judged, kept = {}, {}
+    for spec, rows in store.tables().with_specs():
+        judged[spec.name] = materialize(with_reason(rows, spec, spec.parent and kept[spec.parent.name]))
+        kept[spec.name] = judged[spec.name].filter("reason IS NULL").drop("reason")
+    _quarantine(quarantine, judged, f"{store.root}@{store.version}")
+    store = store.publish(kept)
+    by_reason = [F.count_if(F.col("reason") == reason).alias(name) for reason, name in _SET_ASIDE.items()]
+    before = union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"), *by_reason)
+        for name, rows in judged.items()
+    )
+    counts = cut_lineage(before.join(row_counts(store.tables().by_name(), "rows_after"), "table_name"))
+    return JobResult(store, report(repaired_rows=counts), counts)
+
+
 @scratch_scope()
 def delete(spark: SparkSession, tables_dir: str, requests_path: str) -> JobResult:
     """Publish the tables without the requested channels and videos and everything below them."""

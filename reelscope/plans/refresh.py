@@ -19,6 +19,9 @@ def full_refresh(
 ) -> JobResult:
     """Ingest, score and export, in that order, and return the final state of the tables.
 
+    This is the job to run every night. It loads only the crawls that are not in yet, scores only the comments
+    without a score, and leaves the current rows at the same four CSV locations.
+
     A stage that fails stops the later ones and leaves what the earlier ones published. Each stage changes
     nothing when it is repeated, so a restart ends with the same tables as an undisturbed run.
     """

@@ -1,5 +1,7 @@
 """What the batch jobs publish, and how they behave when they are stopped or run again."""
 
+import re
+
 import pytest
 
 from reelscope import schemas
@@ -8,7 +10,7 @@ from reelscope.plans import dashboard, enrich, export, extract, load, maintain,
 from reelscope.queries.support import plain_numbers
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
-from tests import build
+from tests import build, crawls
 from tests.build import bag
 from tests.compare import assert_matches_definition
 
@@ -80,6 +82,95 @@ def test_ingest_takes_whole_crawls_and_repeats_without_change(spark, crawls_dir,
     assert ("early",) in bag(retried.read("video_comments"), "comment_id")
 
 
+def later_crawl(crawl: int, fetched_at: str, views: int) -> dict[str, list[dict]]:
+    """The pages of a crawl that sees only the video `stored`."""
+    listing = {"playlist_id": "uploads-A", "page_no": 1}
+    details = [build.video_item("stored", viewCount=views)]
+    return {
+        "channel_pages": [build.page(crawl, [build.channel_item("A")], crawl, fetched_at)],
+        "upload_pages": [build.page(crawl, [build.upload_item("stored")], crawl, fetched_at, **listing)],
+        "video_pages": [build.page(crawl, details, crawl, fetched_at, channel_id="A")],
+    }
+
+
+def test_later_loads_take_only_what_is_new_and_never_go_back_in_time(spark, tables_dir, tmp_path):
+    landed = crawls.tables()
+    landed["removal_requests"] = [{"request_id": 1, "target_type": "video", "target_id": "stored"}]
+
+    def land_and_load(night: str, pages: dict[str, list[dict]]) -> tuple[dict, list]:
+        for name, rows in pages.items():
+            landed[name] += rows
+        tables = load.ingest(spark, build.write_folder(tmp_path / night, **landed), tables_dir).store.tables()
+        return dict(bag(tables.videos, "video_id", "views")), [name for (name,) in bag(tables.comments, "comment_id")]
+
+    assert land_and_load("first", {}) == ({"stored": 50, "new": 9}, ["edited", "fresh", "waiting"])
+    # Were the loaded crawl 1 read again, this would reject it.
+    landed["video_pages"][0]["body"] = "corrupted on purpose"
+
+    # An older crawl loses, but its new pages have crawl 2 judged again, whose video is stored by now.
+    views, comments = land_and_load("second", later_crawl(4, "2024-06-20", views=20))
+    assert views["stored"] == 50 and "early" in comments
+    verdicts = bag(Store.open(spark, tables_dir).read("crawl_verdicts"), "crawl_id", "accepted")
+    assert verdicts == [(1, True), (2, True), (3, False), (4, True)]
+
+    # Only a crawl that is loaded after a deletion brings a row back, however old it is, and none of the rest.
+    maintain.delete(spark, tables_dir, f"{tmp_path}/second/removal_requests.parquet")
+    assert land_and_load("third", later_crawl(5, "2024-06-10", views=5)) == ({"stored": 5, "new": 9}, ["early"])
+    gained = build.page(50, [build.video_item("stored", viewCount=7)], 5, "2024-06-11", channel_id="A")
+    assert land_and_load("fourth", {"video_pages": [gained]})[0]["stored"] == 7
+
+
+def test_a_load_carries_on_after_the_first_one(spark, crawls_dir, tmp_path):
+    version = load.first_load(spark, crawls_dir, tmp_path).store.version
+    job = load.ingest(spark, crawls_dir, tmp_path)
+    assert job.store.version == version and not any(row["row_count"] for row in job.reports["loaded_rows"])
+
+
+def test_new_tags_are_added_beside_the_stored_ones_until_there_are_many_folders(
+    spark, crawls_dir, tables_dir, monkeypatch
+):
+    monkeypatch.setattr(load, "MAX_FOLDERS", 2)
+    for folders in (2, 1):
+        store = load.load_table(spark, crawls_dir, tables_dir, schemas.TAGS).store
+        assert len(store.locations("video_tags")) == folders
+        assert bag(store.table(schemas.TAGS), "tag") == [("added",), ("dropped",)]
+
+
+def test_a_repair_loses_no_row_when_it_is_stopped_or_repeated(spark, awkward_dir, tmp_path, monkeypatch):
+    store = DataFolder(spark, awkward_dir).start_store(tmp_path / "tables")
+    distinct = store.table(schemas.TAGS).distinct()
+    store.publish({"video_tags": distinct.union(distinct)})
+    before, quarantine = contents(spark, store.root), maintain._quarantine
+
+    def stop_after_quarantining(*arguments):
+        quarantine(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(maintain, "_quarantine", stop_after_quarantining)
+        maintain.repair(spark, store.root, tmp_path / "aside")
+    assert contents(spark, store.root) == before
+    first, second = (maintain.repair(spark, store.root, tmp_path / "aside") for _ in range(2))
+
+    assert maintain.audit(spark, store.root).filter("violations > 0").isEmpty()
+    tags = next(row for row in first.reports["repaired_rows"] if row["table_name"] == "video_tags")
+    assert tags["duplicate_rows"] == tags["rows_after"] > 0
+    assert all(row["rows_before"] == row["rows_after"] for row in second.reports["repaired_rows"])
+    aside = Store.open(spark, tmp_path / "aside")
+    for (spec, kept), rows in zip(second.store.tables().with_specs(), before, strict=True):
+        assert bag(kept.union(aside.table(spec))) == rows
+
+
+def test_jobs_read_the_large_tables_only_a_few_times(spark, crawls_dir, tables_dir, tmp_path, executed_plans):
+    def scans(table: str) -> int:
+        return sum(len(re.findall(rf"FileScan[^\n]*{table}\.parquet", plan)) for plan in executed_plans())
+
+    dashboard.refresh_dashboard(spark, tables_dir, f"{crawls_dir}/dashboard_filters.parquet", tmp_path / "out")
+    assert 0 < scans("videos") <= 5
+    bag(enrich.enrich(spark, tables_dir, f"{crawls_dir}/sentiment_lexicon.parquet").detail)
+    assert 0 < scans("video_comments") <= 4
+
+
 def test_first_load_survives_a_stop_and_breaks_no_constraint(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_publishing(patch, "quarantine")
@@ -165,6 +256,7 @@ def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, crawls_dir, table
 def test_a_new_export_replaces_the_earlier_one(spark, awkward_dir, tables_dir, tmp_path):
     export.export(spark, DataFolder(spark, awkward_dir).start_store(tmp_path / "earlier").root, tmp_path / "csv")
     export.export(spark, tables_dir, tmp_path / "csv")
+    assert bag(spark.read.csv(str(tmp_path / "csv" / "videos"), header=True), "video_id") == [("stored",)]
     imported = export.import_export(spark, tmp_path / "csv", tmp_path / "typed").store
     channels, videos, comments, tags = contents(spark, tables_dir)
     assert [bag(imported.read(spec.name)) for spec in export.EXPORTS] == [
