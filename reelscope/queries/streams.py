@@ -21,7 +21,7 @@ def stream_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of video and tag that landing pages show for the first time."""
-    return read_appended(spark, videos.NEW_TAGS, _drain(spark, "new_tags", data_dir).root)
+    return videos.NEW_TAGS.read(_drain(spark, "new_tags", data_dir))
 
 
 def stream_upload_details(spark: SparkSession, data_dir: str) -> DataFrame:

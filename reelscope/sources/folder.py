@@ -22,8 +22,11 @@ class DataFolder:
         self._store = Store.open(spark, path)
         self.path = self._store.root
 
+    def locations(self, spec: TableSpec) -> list[str]:
+        return self._store.locations(spec.name)
+
     def location(self, spec: TableSpec) -> str:
-        (path,) = self._store.locations(spec.name)
+        (path,) = self.locations(spec)
         return path
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -1,5 +1,7 @@
 """Starting the streams by name on the tables of a data folder."""
 
+import json
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,12 +19,17 @@ from reelscope.schemas import (
     VIDEOS,
     TableSpec,
 )
+from reelscope.sources.files import Location
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
 from reelscope.streaming import sentiment, summaries, videos
 from reelscope.streaming.sinks import QUARANTINED, KeyedTable
 
 
+class MovedInputError(RuntimeError):
+    """A stream was resumed on a table that no longer lies where the stream first read it."""
+
+
 class Stream(NamedTuple):
     """A function that starts a stream, its streamed and static inputs, and the table that it upserts, if any."""
 
@@ -34,7 +41,7 @@ class Stream(NamedTuple):
 
 STREAMS = {
     "video_upsert": Stream(videos.start_video_upsert, [VIDEO_PAGES], [VIDEOS], videos.CURRENT_VIDEOS),
-    "new_tags": Stream(videos.start_new_tags, [VIDEO_PAGES], [TAGS]),
+    "new_tags": Stream(videos.start_new_tags, [VIDEO_PAGES], [TAGS], videos.NEW_TAGS),
     "upload_details": Stream(videos.start_upload_details, [UPLOAD_PAGES, VIDEO_PAGES], []),
     "comment_scoring": Stream(sentiment.start_comment_scoring, [COMMENT_PAGES], [LEXICON], sentiment.SCORED_COMMENTS),
     "video_sentiment": Stream(
@@ -46,10 +53,30 @@ STREAMS = {
 }
 
 
+def _pin_inputs(data: DataFolder, inputs: list[TableSpec], output_dir: str) -> None:
+    """Record where a stream's inputs lie when it first starts, and refuse to resume it on any others.
+
+    A job that republishes a table writes all its rows to new files. The checkpoint would take them for new rows,
+    and totals that started from a static table would no longer match it. Folders added to a table do no harm.
+    """
+    current, record = {spec.name: data.locations(spec) for spec in inputs}, Location(data.spark, f"{output_dir}/inputs")
+    if not record.exists():
+        draft = Location(data.spark, f"{output_dir}/{uuid.uuid4().hex}.draft")
+        draft.create_text(json.dumps(current, indent=2))
+        draft.move_to(record)
+    for name, paths in json.loads(record.read_text()).items():
+        if not set(paths) <= set(current.get(name, [])):
+            raise MovedInputError(
+                f"The stream in {output_dir} has read {name} from {', '.join(paths)}, which is no longer current. "
+                "Start it in a new output folder to rebuild its result."
+            )
+
+
 def start_stream(
     spark: SparkSession, stream: str, data_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     data, chosen = DataFolder(spark, data_dir), STREAMS[stream]
+    _pin_inputs(data, chosen.streamed + chosen.static, output_dir)
     return chosen.start(*map(data.stream, chosen.streamed), *map(data.read, chosen.static), output_dir, interval)
 
 

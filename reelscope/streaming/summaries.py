@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.functions.dates import hour_start, utc_date
 from reelscope.functions.metrics import label_counts
 from reelscope.functions.numeric import unrounded_mean
+from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.sentiment import mean_score, score_sums
 from reelscope.schemas import DURATION_BUCKETS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, RETRIED_CODES, comments_disabled, error_code, parse_pages
@@ -91,13 +92,14 @@ def start_daily_sentiment(
         return totals.groupBy(*day).agg(*(F.sum(name).alias(name) for name in additive))
 
     def changes_of(batch: DataFrame, store: Store) -> Changes:
-        per_video = (
+        per_video = materialize(
             batch.filter("published_at IS NOT NULL")
             .groupBy("video_id", utc_date("published_at").alias("comment_date"))
             .agg(F.count("*").alias("comment_count"), *label_counts(), *score_sums())
         )
-        added = materialize(per_day(per_video.join(videos.select("video_id", "channel_id"), "video_id")))
-        so_far = DAILY_SENTIMENT.read(store, only=added.select(*day)).drop("avg_score")
+        commented = videos.join(broadcast_if_small(per_video.select("video_id").distinct()), "video_id", "left_semi")
+        added = materialize(per_day(commented.select("video_id", "channel_id").join(per_video, "video_id")))
+        so_far = DAILY_SENTIMENT.read(store, only=broadcast_if_small(added.select(*day))).drop("avg_score")
         return {DAILY_SENTIMENT: per_day(so_far.unionByName(added)).withColumn("avg_score", mean_score())}
 
     return start_upserting(comments.drop("comment_id", "comment_text"), changes_of, output_dir, interval)

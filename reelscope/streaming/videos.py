@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.functions.dates import MICROS_PER_HOUR, hour_start, micros_between
 from reelscope.operators import extraction
 from reelscope.operators.extraction import ARRIVAL, KPI_OVERFLOW, good_rows
+from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.merge import upsert
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TAGS, VIDEO_PAGES, VIDEOS, TableSpec
@@ -16,7 +17,7 @@ from reelscope.sources.store import Store
 from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_appending, start_upserting
 
 CURRENT_VIDEOS = KeyedTable(VIDEOS)
-NEW_TAGS = TableSpec("new_tags", TAGS.columns)
+NEW_TAGS = KeyedTable(TableSpec("new_tags", TAGS.columns, key=TAGS.key))
 UPLOAD_DETAILS = TableSpec(
     "upload_details",
     {
@@ -29,6 +30,9 @@ UPLOAD_DETAILS = TableSpec(
     },
 )
 
+# The pages of one crawl, video and hour are joined in this many rows times as many columns of tasks.
+JOIN_GRID = 2
+
 # What each crawl last said about a video.
 _CRAWLED_VIDEOS = KeyedTable(
     TableSpec(
@@ -59,9 +63,10 @@ def start_video_upsert(
         items = materialize(extraction.read_measured_videos(pages))
         fresh = items.filter(f"reason IS NULL OR reason = '{KPI_OVERFLOW}'").select(*_CRAWLED_VIDEOS.spec.columns)
         touched = fresh.select("video_id").distinct()
-        heard = _CRAWLED_VIDEOS.read(store, only=touched).unionByName(fresh)
+        wanted = broadcast_if_small(touched)
+        heard = _CRAWLED_VIDEOS.read(store, only=wanted).unionByName(fresh)
         last_words = good_rows(latest_rows(heard, _CRAWLED_VIDEOS.spec.key, ARRIVAL))
-        merged = upsert(videos.join(touched, "video_id", "left_semi"), last_words, VIDEOS, ARRIVAL)
+        merged = upsert(videos.join(wanted, "video_id", "left_semi"), last_words, VIDEOS, ARRIVAL)
         return {
             CURRENT_VIDEOS: touched.join(merged, "video_id", "left").withColumn("deleted", F.isnull("outcome")),
             _CRAWLED_VIDEOS: fresh,
@@ -75,10 +80,15 @@ def start_new_tags(
     video_pages: DataFrame, tags: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `NEW_TAGS`, once each, the pairs of video and tag that the static `tags` lacks."""
-    crawled = extraction.video_tags(good_rows(extraction.video_items(video_pages)))
-    pairs = good_rows(extraction.check_tags(crawled)).select(*TAGS.key)
-    unseen = pairs.dropDuplicates().join(tags, list(TAGS.key), "left_anti")
-    return start_appending(unseen, NEW_TAGS, output_dir, interval)
+
+    def changes_of(pages: DataFrame, store: Store) -> Changes:
+        crawled = extraction.video_tags(good_rows(extraction.video_items(pages)))
+        pairs = materialize(good_rows(extraction.check_tags(crawled)).select(*TAGS.key).distinct())
+        wanted = broadcast_if_small(pairs)
+        known = tags.join(wanted, pairs.columns, "left_semi").unionByName(NEW_TAGS.read(store, only=wanted))
+        return {NEW_TAGS: pairs.join(known, pairs.columns, "left_anti")}
+
+    return start_upserting(video_pages, changes_of, output_dir, interval)
 
 
 def _video_ids(pages: DataFrame, item_type: str, id_path: str) -> DataFrame:
@@ -86,6 +96,12 @@ def _video_ids(pages: DataFrame, item_type: str, id_path: str) -> DataFrame:
     return answers.withColumn("video_id", F.explode(F.array_distinct(F.array_compact(f"items.{id_path}"))))
 
 
+def _in_grid(rows: DataFrame, page_id: str, own: str, other: str) -> DataFrame:
+    """Put a row in one line of the grid by its page, and in every cell along that line."""
+    placed = rows.withColumn(own, F.pmod(F.xxhash64(page_id), F.lit(JOIN_GRID)).cast("int"))
+    return placed.withColumn(other, F.explode(F.lit(list(range(JOIN_GRID)))))
+
+
 def start_upload_details(
     upload_pages: DataFrame, video_pages: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -102,5 +118,7 @@ def start_upload_details(
     listings = listings.dropDuplicates(["upload_page_id", "video_id"]).withColumn("hour", F.explode(hours))
     details = details.dropDuplicates(["video_page_id", "video_id"]).withColumn("hour", hour_start("detailed_at"))
     in_time = micros_between("listed_at", "detailed_at").between(0, MICROS_PER_HOUR)
-    matches = listings.join(details, ["crawl_id", "video_id", "hour"]).filter(in_time)
+    listings = _in_grid(listings, "upload_page_id", "grid_row", "grid_column")
+    details = _in_grid(details, "video_page_id", "grid_column", "grid_row")
+    matches = listings.join(details, ["crawl_id", "video_id", "hour", "grid_row", "grid_column"]).filter(in_time)
     return start_appending(matches, UPLOAD_DETAILS, output_dir, interval)

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from reelscope.operators import extraction
+from reelscope.plans import load
 from reelscope.queries.catalog import named_queries
-from reelscope.schemas import COMMENT_PAGES
+from reelscope.schemas import COMMENT_PAGES, COMMENTS, STORED_TABLES
 from reelscope.sources.folder import DataFolder
+from reelscope.sources.tables import SPREAD_SETTING
+from reelscope.streaming.launch import run_stream
 
 
 def plan_of(rows) -> str:
@@ -45,3 +48,57 @@ def test_pages_are_parsed_once_and_thinned_before_each_shuffle(spark, sample_dir
     feeding_a_shuffle = [steps[index + 1] for index, step in enumerate(steps) if "Exchange" in step]
     assert len(feeding_a_shuffle) == 2
     assert all(re.search("WindowGroupLimit.*Partial", step) for step in feeding_a_shuffle)
+
+
+def test_pages_are_dealt_out_before_parsing_only_on_request(plan, configure):
+    assert "REPARTITION_BY_NUM" not in plan("video_durations")
+    configure({SPREAD_SETTING: "5"})
+    assert re.search(r"hashpartitioning\(page_id#\w+, 5\)", plan("video_durations"))
+
+
+def test_a_global_rank_has_no_single_task_even_on_small_data(plan):
+    assert re.search(r"Exchange hashpartitioning\(_slice", plan("sentiment_quartiles").split("BroadcastExchange")[0])
+
+
+def is_shuffled_whole(table: str, plan: str) -> bool:
+    """Whether the rows of a scan of `table` reach a shuffle before any join has thinned them out."""
+    steps = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
+    for index, (depth, scan) in enumerate(steps):
+        if re.search(rf"FileScan.*{table}\.parquet", scan):
+            for level, step in reversed(steps[:index]):
+                if level < depth:
+                    if "Exchange hashpartitioning" in step:
+                        return True
+                    depth = 0 if "BroadcastHashJoin" in step and "LeftSemi" in step else level
+    return False
+
+
+def test_a_small_load_shuffles_no_stored_table_and_a_large_one_gives_the_same(
+    spark, crawls_dir, tmp_path, executed_plans, monkeypatch
+):
+    def run(name: str) -> tuple[list[bool], list]:
+        root = DataFolder(spark, crawls_dir).start_store(tmp_path / name).root
+        tables = load.ingest(spark, crawls_dir, root).store.tables()
+        plans = executed_plans()
+        shuffled = [any(is_shuffled_whole(spec.name, plan) for plan in plans) for spec in STORED_TABLES]
+        return shuffled, [sorted(rows.collect()) for rows in tables]
+
+    shuffled, rows = run("small")
+    monkeypatch.setattr("reelscope.operators.joins.BROADCAST_BYTES", 0)
+    assert shuffled == [False] * 4 and run("large") == ([True] * 4, rows)
+
+
+def test_a_table_load_reads_the_stored_texts_in_one_action(spark, crawls_dir, tmp_path, executed_plans):
+    root = DataFolder(spark, crawls_dir).start_store(tmp_path).root
+    load.load_table(spark, crawls_dir, root, COMMENTS).detail.collect()
+    reads_texts = r"video_comments\.parquet.*ReadSchema.*comment_text"
+    assert sum(bool(re.search(reads_texts, plan)) for plan in executed_plans()) == 1
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"), [("new_tags", "video_tags"), ("video_upsert", "videos"), ("daily_sentiment", "videos")]
+)
+def test_a_small_batch_shuffles_no_static_table(spark, crawls_dir, tmp_path, executed_plans, stream, table):
+    run_stream(spark, stream, crawls_dir, tmp_path)
+    plans = [plan for plan in executed_plans() if f"{table}.parquet" in plan]
+    assert plans and not any(is_shuffled_whole(table, plan) for plan in plans)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from reelscope.queries import streams
 from reelscope.schemas import VIDEO_PAGES, VIDEOS
+from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
-from reelscope.streaming.launch import STREAMS, run_stream, start_stream
+from reelscope.streaming.launch import STREAMS, MovedInputError, run_stream, start_stream
 from reelscope.streaming.summaries import WEEKLY_VELOCITY
 from tests import awkward, build
 from tests.compare import assert_matches_definition
@@ -60,6 +61,27 @@ def test_shuffled_deliveries_with_restarts_and_a_replay(delivered, request, awkw
     assert_matches_definition(delivered[request.node.name].result(), f"stream_{stream}", awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def republished(spark, start_cases, crawls_dir, tmp_path_factory):
+    def run_and_republish(stream: str) -> tuple[str, Path]:
+        store, output = DataFolder(spark, crawls_dir).start_store(root / stream / "tables"), root / stream / "output"
+        run_stream(spark, stream, store.root, output)
+        source = STREAMS[stream].streamed[-1]
+        return store.publish({source.name: store.table(source)}).root, output
+
+    root = tmp_path_factory.mktemp("republished")
+    return start_cases(test_a_stream_refuses_to_count_a_republished_table_again, run_and_republish)
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_stream_refuses_to_count_a_republished_table_again(spark, republished, request, stream):
+    tables_dir, output = republished[request.node.name].result()
+    written = sorted(output.rglob("*.parquet"))
+    with pytest.raises(MovedInputError, match=STREAMS[stream].streamed[-1].name):
+        run_stream(spark, stream, tables_dir, output)
+    assert sorted(output.rglob("*.parquet")) == written
+
+
 def test_an_overflow_takes_back_what_its_crawl_said_before(spark, tmp_path):
     def deliver(page_id: int, **statistics) -> Store:
         items = [build.video_item(video_id, **statistics) for video_id in ("stored", "new")]
