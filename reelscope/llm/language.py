@@ -31,6 +31,7 @@ _SMOOTHING = 0.01
 _COUNTING_BYTES = 16 * 2**20
 _LATTICE_BYTES = 2**17
 _BYTES_TIMES_LANGUAGES = 8 * 2**20
+_LETTER = r"\p{L}"
 _MAY_BE_LETTER = np.array([chr(value).isalpha() or value >= 0x80 for value in range(256)])
 
 
@@ -39,7 +40,7 @@ def _is_evidence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
-    return pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
 
 
 class LanguageModel(CachesPerProcess):
@@ -52,12 +53,15 @@ class LanguageModel(CachesPerProcess):
         data, offsets = flat_bytes(pc.utf8_lower(texts))
         return data, self.trie.segment_cuts(data, offsets), offsets
 
-    def _score_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, segments: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(segments)
         lattice = Lattice(self.trie, data, offsets)
         scores = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=1))
-        scores *= _is_evidence(data, offsets)
-        return scores.T.astype(np.float32).ravel(), np.arange(len(offsets)) * len(self.languages)
+        return (scores * _is_evidence(data, offsets)).T.ravel()
+
+    def _score_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        scores = [self._forward(segments[part]) for part in bounded_slices(segments, _LATTICE_BYTES, len(segments))]
+        return np.concatenate(scores, dtype=np.float32), np.arange(len(segments) + 1) * len(self.languages)
 
     @cached_property
     def _cache(self) -> PieceCache:
@@ -135,7 +139,7 @@ def fit_languages(docs: DataFrame, pieces: Sequence[bytes], steps: int = 2) -> L
     """
     pieces = list(dict.fromkeys([*filter(None, pieces), *(bytes([value]) for value in range(256))]))
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")
@@ -161,7 +165,12 @@ def with_language(docs: DataFrame, model: LanguageModel, names: Sequence[str] =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with their columns unchanged, whose text is in a known language with at least that probability."""
+    """The rows, with their columns unchanged, whose text is in a known language with at least that probability.
+
+    A model that knows no language has no grounds to reject a text, unless it lacks a letter.
+    """
+    if not model.languages:
+        return docs.filter(whole_text().rlike(_LETTER))
     language, score = unused_name(), unused_name()
     identified = (F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)
     return with_language(docs, model, (language, score)).filter(identified).drop(language, score)

@@ -89,6 +89,7 @@ def test_filtering_keeps_every_column_and_needs_no_label(odd_docs, model):
 def test_without_training_rows_everything_is_undetermined(spark, no_docs, model):
     blank = language.fit_languages(no_docs, PIECES)
     assert bag(language.with_language(documents(spark, [(1, "text")]), blank), "lang_pred", "score") == [("und", 0)]
+    assert bag(language.keep_identified(documents(spark, enumerate(["text", "1", None])), blank), "doc_id") == [(0,)]
     assert bag(language.with_language(no_docs, model)) == []
 
 
