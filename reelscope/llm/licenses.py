@@ -7,9 +7,10 @@ none of the differences could change the license: a version, a name, a condition
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,6 +44,8 @@ _DECISIVE = _NEGATIONS | frozenset(
     only""".split()
 )
 _NEGATION_REACH = 3
+# With its indentation, comment marks and added words, a notice may be this many times as long as its template.
+_LAYOUT_ALLOWANCE = 4
 _REMEMBERED_BLOCKS, _LONGEST_REMEMBERED = 4096, 2048
 
 _WORDS = pa.list_(pa.string())
@@ -98,6 +101,7 @@ class LicenseScanner(CachesPerProcess):
         if unreachable := [template.license for template in templates if not self._cues.search(template.wording)]:
             raise ValueError(f"No cue occurs in the templates of {unreachable}")
         self._templates = [(template.license, _Wording(template.wording)) for template in templates]
+        self._reach = _LAYOUT_ALLOWANCE * max((len(template.wording) for template in templates), default=0)
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -107,12 +111,17 @@ class LicenseScanner(CachesPerProcess):
     def _remembered_notices(self) -> Callable[[str], list[dict]]:
         return lru_cache(_REMEMBERED_BLOCKS)(self._block_notices)
 
-    def _candidate_blocks(self, text: str) -> Iterator[tuple[int, str]]:
-        start = 0
-        for end in _SENTENCE_END.finditer(text):
-            if self._cues.search(text, start, end.end()):
-                yield start, text[start : end.end()]
-            start = end.end()
+    def _candidate_blocks(self, text: str) -> list[list[int]]:
+        """The start and end of each sentence with a cue, without what lies too far from any cue to be a notice."""
+        blocks, sentence_ends = [], (end.end() for end in _SENTENCE_END.finditer(text))
+        for first, last in pairwise(chain([0], sentence_ends)):
+            for cue in self._cues.finditer(text, first, last):
+                start, end = max(cue.start() - self._reach, first), min(cue.end() + self._reach, last)
+                if blocks and start < blocks[-1][1]:
+                    blocks[-1][1] = end
+                else:
+                    blocks.append([start, end])
+        return blocks
 
     def _ranked(self, block: _Wording) -> list[tuple[int, str, _Wording]]:
         """The winning templates, each with the bytes that it saves."""
@@ -153,7 +162,8 @@ class LicenseScanner(CachesPerProcess):
 
     def notices(self, text: str) -> list[dict]:
         found = []
-        for start, block in self._candidate_blocks(text):
+        for start, end in self._candidate_blocks(text):
+            block = text[start:end]
             scan = self._remembered_notices if len(block) <= _LONGEST_REMEMBERED else self._block_notices
             found += [{**each, "start": start + each["start"], "end": start + each["end"]} for each in scan(block)]
         return found
