@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of their input with every column unchanged. Null texts count as empty, texts are handled whole, and
 an empty table passes through empty; the operators' own docstrings say how ties and repeated rows are settled.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from reelscope.llm import bpe, exact_dedup, jaccard, language, mixing
 from reelscope.llm.documents import read_documents
 from reelscope.llm.queries import MULTILINGUAL_RANKS, SOURCE_WEIGHTS, TRAINING_RANKS
 from reelscope.llm.vocabularies import read_ranks, vocabulary_file
+from reelscope.session import build_session
 from reelscope.sources.scratch import materialize
 
 
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="new folder for the tokenised corpus, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output_dir)
