@@ -42,7 +42,8 @@ def test_excess_is_shared_out_again_until_no_target_is_too_high(spark):
 
 
 def test_named_weights_and_a_mix_larger_than_the_sources_allow(spark):
-    sources = mixing.with_named_weights(columns(spark, source=["a", "b", None], source_size=[10] * 3), {"a": 1, None: 3})
+    sources = columns(spark, source=["a", "b", None], source_size=[10] * 3)
+    sources = mixing.with_named_weights(sources, {"a": 1, None: 3})
     assert bag(mixing.repetition_rates(sources, share=0.4), "source", "target") == [(None, 9), ("a", 3), ("b", 0)]
     assert bag(mixing.repetition_rates(sources, 9, max_repeats=2), "source", "rate") == [(None, 2), ("a", 2), ("b", 0)]
 

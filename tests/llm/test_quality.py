@@ -6,7 +6,6 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from reelscope.llm import quality, queries
 from reelscope.llm.boosting import Booster
@@ -46,9 +45,9 @@ def test_noise_is_not_learned():
 
 def test_features_of_a_worked_example():
     _, found, _ = quality.text_features(pa.array(["go go", "Go go go go go!\nend 42.\nend 42.", "go"]))
-    bytes_by_class = {"lower_case": 15, "upper_case": 1, "digits": 4, "white_space": 8, "full_stops": 2, "exclamations": 1}
+    by_class = {"lower_case": 15, "upper_case": 1, "digits": 4, "white_space": 8, "full_stops": 2, "exclamations": 1}
     assert {name: value for name, value in zip(quality.FEATURES, found, strict=True) if value} == {
-        **{f"share_of_{name}": count / 31 for name, count in bytes_by_class.items()},
+        **{f"share_of_{name}": count / 31 for name, count in by_class.items()},
         "words": 9,
         "mean_word_bytes": 23 / 9,
         "share_of_short_words": 1,
@@ -96,6 +95,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
 
 
 def test_the_query_is_right_on_held_out_labels(spark, sample_dir):
-    scored = queries.quality_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    scored = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     predicted, truth = np.array(listed(scored.filter("held_out"), "predicted", "quality")).T
     assert np.mean(predicted == truth) > max(0.93, np.mean(truth))
