@@ -9,7 +9,14 @@ from reelscope.analytics.slicers import Slicers, is_unrestricted, passes
 from reelscope.analytics.totals import VideoTotals, mean_of
 from reelscope.functions.dates import MICROS_PER_WEEK, day_name, micros_between
 from reelscope.functions.metrics import COMMENT_WEIGHT, audience_tone
-from reelscope.functions.numeric import exact_mean, percentage, quotient, ratio_or_zero, rounded_quotient, unrounded_mean
+from reelscope.functions.numeric import (
+    exact_mean,
+    percentage,
+    quotient,
+    ratio_or_zero,
+    rounded_quotient,
+    unrounded_mean,
+)
 from reelscope.operators.joins import fits_broadcast, join_summary, union_all, with_channel_name
 from reelscope.operators.ranking import best_candidate
 from reelscope.schemas import POSITIVE, SENTIMENT_LABELS, Tables

@@ -2,7 +2,8 @@
 WITH labels (name) AS (
     VALUES ('Positive'), ('Neutral'), ('Negative')
 ), compared AS (
-    SELECT CASE WHEN stored >= 0.05 THEN 'Positive' WHEN stored <= -0.05 THEN 'Negative' ELSE 'Neutral' END AS old_label,
+    SELECT
+        CASE WHEN stored >= 0.05 THEN 'Positive' WHEN stored <= -0.05 THEN 'Negative' ELSE 'Neutral' END AS old_label,
         label AS new_label,
         score::DECIMAL(8, 4) - stored AS shift
     FROM (SELECT comment_text, sentiment_compound AS stored FROM video_comments WHERE sentiment_compound IS NOT NULL)
