@@ -68,6 +68,10 @@ class Load:
         rows = materialize(one_row_per_key(incoming, spec, recency))
         return cls(spec, rows, fits_broadcast(rows.select(*spec.key)))
 
+    @property
+    def _on_match(self) -> str:
+        return KEPT if self.spec.is_set else UPDATED
+
     def _join(self, large: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
         """Join with a few narrow columns that have at most one row for each key of the load."""
         return large.join(F.broadcast(per_key) if self.is_small else per_key, list(self.spec.key), how)
@@ -87,10 +91,9 @@ class Load:
             return f"IF({first}.present, {first}.{name}, {second}.{name}) AS {name}"
 
         alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP) or "true"
-        on_match = KEPT if spec.is_set else UPDATED
         return old.join(new, list(spec.key), "full").selectExpr(
             *map(merged, spec.columns),
-            f"IF(old.present, IF(new.present, '{on_match}', '{KEPT}'), '{INSERTED}') AS outcome",
+            f"IF(old.present, IF(new.present, '{self._on_match}', '{KEPT}'), '{INSERTED}') AS outcome",
             f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
         )
 
@@ -113,8 +116,11 @@ class Load:
 
     def with_outcomes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """Add each row's `outcome` to the table `after` the load, reading only the keys of the one `before`."""
-        outcomes = self._merge(self._reached(before)).select(*self.spec.key, "outcome")
-        return self._join(after, outcomes, "left").fillna({"outcome": KEPT})
+        key = self.spec.key
+        matched = self._reached(before.select(*key)).selectExpr(*key, f"'{self._on_match}' AS if_stored")
+        loaded = self.rows.selectExpr(*key, f"'{INSERTED}' AS if_loaded")
+        marked = self._join(self._join(after, matched, "left"), loaded, "left")
+        return marked.selectExpr(*self.spec.columns, f"coalesce(if_stored, if_loaded, '{KEPT}') AS outcome")
 
     def unless_superseded(self, stored: DataFrame, versions: DataFrame, recency: Sequence[str]) -> "Load":
         """Leave out the rows whose key is stored and has a higher `recency` in `versions`."""
