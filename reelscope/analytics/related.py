@@ -16,6 +16,7 @@ what a video has not been offered yet, and the video retires once its last place
 3. Whoever is left meets the videos that share a tag early enough, from rare to common, to reach its bar (Xiao et
    al., WWW 2008).
 
+A 64-bit bitmap of each list discards most pairs inside these joins; only the rest are shuffled and intersected.
 The constants below decide only which step finds a match, never whether it is found.
 """
 
@@ -37,7 +38,8 @@ FEW_TAGS = 7
 CROWDED = 16
 
 _PAIR = ("video_id", "size", "related_id", "related_size")
-_AS_RELATED = {"video_id": "related_id", "size": "related_size", "rest": "related_rest", "tags": "related_tags"}
+_AS_RELATED = {"video_id": "related_id"} | {name: f"related_{name}" for name in "size tags length rest bitmap".split()}
+_LEAST_DIFFERENCE = "bit_count(bitmap ^ related_bitmap)"
 
 
 def _similarity(shared: str, size: str = "size", other_size: str = "related_size") -> Column:
@@ -46,19 +48,24 @@ def _similarity(shared: str, size: str = "size", other_size: str = "related_size
 
 
 def _tag_lists(tags: DataFrame) -> DataFrame:
-    """Each video's `size`, its `tags` that others have too, rarest first, and how many of them are `common`.
+    """Each video's `size`, its `tags` that others have too, and how many of them are `common`.
 
-    From here on, a tag is its 64-bit hash.
+    From here on, tags are numbers that count up from rare to common. Once saved, the numbering is fixed.
     """
-    tags = tags.select("video_id", F.xxhash64("tag").alias("tag")).distinct()
-    tagged = join_summary(tags, tags.groupBy("tag").agg(F.count("*").alias("uses")), "tag")
-    return tagged.groupBy("video_id").agg(
+    in_order = tags.groupBy("tag").count().filter("count > 1").orderBy("count", "tag")
+    numbered = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+    return tags.join(numbered, "tag", "left").groupBy("video_id").agg(
         F.count("*").alias("size"),
-        F.sort_array(F.collect_list(F.when(F.col("uses") > 1, F.struct("uses", "tag")))).tag.alias("tags"),
-        F.count_if(F.col("uses") > RARE_USES).cast("int").alias("common"),
+        F.sort_array(F.collect_list("number")).alias("tags"),
+        F.count_if(F.col("count") > RARE_USES).cast("int").alias("common"),
     )
 
 
+def _with_bitmap(lists: DataFrame) -> DataFrame:
+    """Each tag flips one bit, so two lists differ in at least as many tags as their bitmaps do in bits."""
+    return lists.withColumn("bitmap", F.expr("aggregate(tags, 0L, (bits, tag) -> bits ^ shiftleft(1L, int(tag % 64)))"))
+
+
 def _prefixes(lists: DataFrame) -> DataFrame:
     """A row for each tag from which on the `rest` of a list can still reach the video's `bar`."""
     placed = lists.selectExpr("*", "size(tags) AS length").selectExpr("*", "posexplode(tags) AS (place, tag)")
@@ -66,20 +73,20 @@ def _prefixes(lists: DataFrame) -> DataFrame:
 
 
 def _prefix_candidates(searched: DataFrame, offered: DataFrame) -> DataFrame:
-    """Prefix rows with the same `key`, where what is left of both lists can reach the searcher's bar."""
-    related = offered.select("key", "video_id", "size", "rest").withColumnsRenamed(_AS_RELATED)
-    return searched.join(related, "key").filter(_similarity("least(rest, related_rest)") >= F.col("bar"))
+    """Prefix rows with the same `key`, where the rests and the bitmaps leave room to reach the searcher's bar."""
+    related = offered.select("key", "video_id", "size", "length", "rest", "bitmap").withColumnsRenamed(_AS_RELATED)
+    most_shared = f"least(rest, related_rest, (length + related_length - {_LEAST_DIFFERENCE}) div 2)"
+    return searched.join(related, "key").filter(_similarity(most_shared) >= F.col("bar"))
 
 
 def _part_keys(lists: DataFrame, parts: int) -> DataFrame:
     """A `digest` of each part of a list, and of each part `shortened` by any one of its tags."""
-    members = f"filter(transform(tags, tag -> xxhash64({parts}, tag)), code -> pmod(code, {parts}) = part)"
     return (
-        lists.selectExpr("video_id", "tags", f"explode(sequence(0, {parts - 1})) AS part")
-        .selectExpr("video_id", "part", f"{members} AS codes")
-        .selectExpr("video_id", "codes", "aggregate(codes, xxhash64(part), (sum, code) -> sum ^ code) AS whole")
-        .selectExpr("video_id", "whole", "posexplode(array_prepend(codes, 0L)) AS (place, left_out)")
-        .selectExpr("video_id", "whole ^ left_out AS digest", "place > 0 AS shortened")
+        lists.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .withColumn("codes", F.expr(f"transform(filter(tags, tag -> tag % {parts} = part), tag -> xxhash64(tag))"))
+        .withColumn("whole", F.expr("aggregate(codes, xxhash64(part), (sum, code) -> sum ^ code)"))
+        .selectExpr("*", "posexplode(array_prepend(codes, 0L)) AS (place, left_out)")
+        .selectExpr("video_id", "bitmap", "whole ^ left_out AS digest", "place > 0 AS shortened")
     )
 
 
@@ -159,15 +166,15 @@ class _CommonTagSearch:
         if (crowded := materialize(crowded)).isEmpty():
             return False
         # Two shortened parts may differ in two tags, so their keys are kept apart: 0 meets 0, and 1 meets 1.
-        searched = _part_keys(crowded, parts).selectExpr("video_id", "digest ^ int(shortened) AS key")
-        offered = _part_keys(self._offered, parts).selectExpr(
-            "video_id AS related_id", "explode(IF(shortened, array(digest), array(digest, digest ^ 1))) AS key"
-        )
+        searched = _part_keys(crowded, parts).selectExpr("video_id", "bitmap", "digest ^ int(shortened) AS key")
+        keys = F.expr("explode(IF(shortened, array(digest), array(digest, digest ^ 1))) AS key")
+        offered = _part_keys(self._offered, parts).select("video_id", "bitmap", keys).withColumnsRenamed(_AS_RELATED)
         worth_it = _costs(searched, offered, "cost").join(crowded, "video_id").filter("2 * cost < last_cost")
         reached = f"common / (size + {2 * parts}) AS reached"
         if (takers := materialize(worth_it.selectExpr("video_id", reached))).isEmpty():
             return False
-        self._found = materialize(self._with_verified(searched.join(takers, "video_id").join(offered, "key")))
+        near = searched.join(takers, "video_id").join(offered, "key").filter(f"{_LEAST_DIFFERENCE} < {2 * parts}")
+        self._found = materialize(self._with_verified(near))
         lowered = self._searched.join(takers, "video_id", "left").withColumn("ceiling", F.least("ceiling", "reached"))
         self._searched = self._unsettled(lowered.drop("reached"))
         return True
@@ -175,7 +182,7 @@ class _CommonTagSearch:
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Up to `limit` videos for each video that are at least `threshold` similar, ties to the smaller id."""
-    lists = _tag_lists(named_tags(tags)).withColumn("bar", F.lit(float(threshold)))
+    lists = _with_bitmap(_tag_lists(named_tags(tags).distinct())).withColumn("bar", F.lit(float(threshold)))
     lists = materialize(lists.filter("size(tags) / size >= bar"))
     rare = _prefixes(lists).filter("rest > common").withColumnRenamed("tag", "key")
     through_rare = _verify(_prefix_candidates(rare, rare).filter("video_id != related_id"), lists)
@@ -183,7 +190,7 @@ def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fracti
     in_families = lists.filter("common / size >= bar").withColumn("tags", F.expr("slice(tags, -common, common)"))
     in_families = in_families.withColumn("family", F.expr("array(size, xxhash64(1, tags), xxhash64(2, tags))"))
     # One more than asked for, because a video may find itself among its family's matches.
-    seniors = materialize(top_rows(in_families, ["family"], ["video_id"], limit + 1, "seniority"))
+    seniors = materialize(_with_bitmap(top_rows(in_families, ["family"], ["video_id"], limit + 1, "seniority")))
     of_firsts = _CommonTagSearch(seniors, limit + 1, float(threshold)).matches()
     per_family = of_firsts.join(seniors.select("video_id", "family"), "video_id").drop("video_id", "size")
     inherited = in_families.join(per_family, "family").filter("video_id != related_id").select(*through_rare.columns)
