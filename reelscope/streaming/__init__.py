@@ -5,6 +5,6 @@ boundaries between batches change a result. Each function starts a query that ke
 `output_dir`, so starting it again on the same folder resumes it. Unless `interval` gives a processing time,
 such as "5 minutes", the query stops once it has read everything that has landed.
 
-A batch is reduced to its distinct keys first. While these fit a broadcast, static tables and earlier output are
-filtered by them where they are read, so that only what the batch touches is ever shuffled.
+A batch is reduced to its distinct keys first, and reads only their buckets of a static table. While the keys fit
+a broadcast, those rows and earlier output are filtered where they are read, so only what it touches is shuffled.
 """

@@ -57,7 +57,7 @@ def _pin_inputs(data: DataFolder, inputs: list[TableSpec], output_dir: str) -> N
     """Record where a stream's inputs lie when it first starts, and refuse to resume it on any others.
 
     A job that republishes a table writes all its rows to new files. The checkpoint would take them for new rows,
-    and totals that started from a static table would no longer match it. Folders added to a table do no harm.
+    and totals that started from a static table would no longer match it.
     """
     current, record = {spec.name: data.locations(spec) for spec in inputs}, Location(data.spark, f"{output_dir}/inputs")
     if not record.exists():
@@ -65,7 +65,7 @@ def _pin_inputs(data: DataFolder, inputs: list[TableSpec], output_dir: str) -> N
         draft.create_text(json.dumps(current, indent=2))
         draft.move_to(record)
     for name, paths in json.loads(record.read_text()).items():
-        if not set(paths) <= set(current.get(name, [])):
+        if paths != current.get(name):
             raise MovedInputError(
                 f"The stream in {output_dir} has read {name} from {', '.join(paths)}, which is no longer current. "
                 "Start it in a new output folder to rebuild its result."

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.operators import extraction, sentiment
 from reelscope.operators.extraction import ARRIVAL
-from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.ranking import latest_rows
 from reelscope.operators.scoring import score_texts
 from reelscope.schemas import COMMENT_PAGES, TableSpec
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
+from reelscope.streaming.lookups import Lookup
 from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_upserting
 
 SCORED_COMMENTS = KeyedTable(
@@ -77,13 +77,13 @@ def start_video_sentiment(
     stored_means = videos.selectExpr("video_id", "avg_sentiment AS stored_mean")
     stored_totals = stored_means.join(sentiment.score_totals(comments), "video_id", "left")
     VIDEO_MEANS.start_from(_with_mean(stored_totals.fillna(0, ["scored_comments", "score_sum"])), output_dir)
+    stored_scores = comments.selectExpr("comment_id", "video_id", "sentiment_compound AS stored_score")
+    stored = Lookup("stored_scores", stored_scores, "comment_id", output_dir)
 
     def changes_of(latest: DataFrame, store: Store) -> Changes:
         scores = materialize(latest.selectExpr("comment_id", "sentiment_compound AS score"))
-        wanted = broadcast_if_small(scores.select("comment_id"))
-        stored = comments.selectExpr("comment_id", "video_id", "sentiment_compound AS stored_score")
-        revised = materialize(stored.join(wanted, "comment_id", "left_semi").join(scores, "comment_id"))
-        earlier = _REVISED_SCORES.read(store, only=wanted)
+        revised = materialize(stored.matching(scores.select("comment_id")).join(scores, "comment_id"))
+        earlier = _REVISED_SCORES.read(store, only=revised.select("comment_id"))
         differences = (
             revised.join(earlier.selectExpr("comment_id", "struct(score) AS earlier"), "comment_id", "left")
             .withColumn("replaced", F.expr("IF(earlier IS NULL, stored_score, earlier.score)"))
@@ -93,7 +93,7 @@ def start_video_sentiment(
                 F.expr("sum(zeroifnull(score) - zeroifnull(replaced)) AS sum_change"),
             )
         )
-        touched = VIDEO_MEANS.read(store, only=broadcast_if_small(revised.select("video_id").distinct()))
+        touched = VIDEO_MEANS.read(store, only=revised.select("video_id").distinct())
         totals = touched.join(differences, "video_id").selectExpr(
             "video_id",
             "scored_comments + count_change AS scored_comments",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelscope.operators.extraction import QUARANTINE
+from reelscope.operators.joins import broadcast_if_small, fits_broadcast
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
 from reelscope.session import starting_stream
@@ -41,18 +42,28 @@ class KeyedTable:
             store.publish({self.spec.name: rows.selectExpr(*self.spec.casts)})
 
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of `only` in its key columns."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        table = store.table_or_empty(self.spec)
-        if self.changes.name not in store:
-            return wanted(table)
-        versions = table.unionByName(store.table(self.changes), allowMissingColumns=True)
-        newest = latest_rows(wanted(versions), self.spec.key, [*self.recency, "batch_id"])
+        """The current rows, or just those that match one of the saved rows `only` in its key columns."""
+        table, changes = store.table_or_empty(self.spec), store.table_or_empty(self.changes)
+        if only is not None and self.spec.name in store:
+            only = broadcast_if_small(only)
+            table, changes = (rows.join(only, only.columns, "left_semi") for rows in (table, changes))
+        return self._newest(table, changes) if self.changes.name in store else table
+
+    def _newest(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        versions = table.unionByName(changes, allowMissingColumns=True)
+        newest = latest_rows(versions, self.spec.key, [*self.recency, "batch_id"])
         return newest.filter("deleted IS NOT TRUE").select(*self.spec.columns)
 
+    def _folded(self, store: Store) -> DataFrame:
+        """The current rows. While the changed keys are few, all other rows are copied without a shuffle."""
+        table, changes = store.table(self.spec), store.table(self.changes)
+        # As fields of a struct, nulls in a key equal each other.
+        key = F.struct(*self.spec.key)
+        if not fits_broadcast(changed := changes.select(key.alias("changed_key"))):
+            return self._newest(table, changes)
+        kept, hit = (table.join(F.broadcast(changed), key == F.col("changed_key"), how) for how in ("anti", "semi"))
+        return kept.unionByName(self._newest(hit, changes))
+
     def data_set(self, store: Store, rows: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
         """A batch's rows, one per key, named and shaped as the table if there is none yet, else as changes."""
         if "deleted" not in rows.columns:
@@ -65,7 +76,7 @@ class KeyedTable:
         """Rewrite the plain table with its changes applied, if it has that many sets of them."""
         if len(store.folders.get(self.changes.name, [])) < min_change_sets:
             return store
-        return store.publish({self.spec.name: self.read(store)}, drop=[self.changes.name])
+        return store.publish({self.spec.name: self._folded(store)}, drop=[self.changes.name])
 
 
 Changes = Mapping[KeyedTable, DataFrame]

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.functions.dates import hour_start, utc_date
 from reelscope.functions.metrics import label_counts
 from reelscope.functions.numeric import unrounded_mean
-from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.sentiment import mean_score, score_sums
 from reelscope.schemas import DURATION_BUCKETS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, RETRIED_CODES, comments_disabled, error_code, parse_pages
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
+from reelscope.streaming.lookups import Lookup
 from reelscope.streaming.sinks import Changes, KeyedTable, start_upserting
 
 CRAWL_HEALTH = KeyedTable(
@@ -85,6 +85,7 @@ def start_daily_sentiment(
     A streaming aggregation would have to join every comment with its video first, and nothing splits a hot
     video there. So each batch is totalled per video before the join, and added to the written totals.
     """
+    channels = Lookup("video_channels", videos.select("video_id", "channel_id"), "video_id", output_dir)
     day = DAILY_SENTIMENT.spec.key
     additive = [name for name in DAILY_SENTIMENT.spec.columns if name not in (*day, "avg_score")]
 
@@ -97,9 +98,9 @@ def start_daily_sentiment(
             .groupBy("video_id", utc_date("published_at").alias("comment_date"))
             .agg(F.count("*").alias("comment_count"), *label_counts(), *score_sums())
         )
-        commented = videos.join(broadcast_if_small(per_video.select("video_id").distinct()), "video_id", "left_semi")
-        added = materialize(per_day(commented.select("video_id", "channel_id").join(per_video, "video_id")))
-        so_far = DAILY_SENTIMENT.read(store, only=broadcast_if_small(added.select(*day))).drop("avg_score")
+        commented = channels.matching(per_video.select("video_id").distinct())
+        added = materialize(per_day(commented.join(per_video, "video_id")))
+        so_far = DAILY_SENTIMENT.read(store, only=added.select(*day)).drop("avg_score")
         return {DAILY_SENTIMENT: per_day(so_far.unionByName(added)).withColumn("avg_score", mean_score())}
 
     return start_upserting(comments.drop("comment_id", "comment_text"), changes_of, output_dir, interval)

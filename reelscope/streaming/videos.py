@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.functions.dates import MICROS_PER_HOUR, hour_start, micros_between
 from reelscope.operators import extraction
 from reelscope.operators.extraction import ARRIVAL, KPI_OVERFLOW, good_rows
-from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.merge import upsert
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TAGS, VIDEO_PAGES, VIDEOS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, UPLOAD_ITEM, parse_pages
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
+from reelscope.streaming.lookups import Lookup
 from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_appending, start_upserting
 
 CURRENT_VIDEOS = KeyedTable(VIDEOS)
@@ -58,15 +58,15 @@ def start_video_upsert(
     back on another crawl or on its stored row, or goes away, which is why each crawl's last word is kept.
     """
     CURRENT_VIDEOS.start_from(videos, output_dir)
+    stored = Lookup("stored_videos", videos, "video_id", output_dir)
 
     def changes_of(pages: DataFrame, store: Store) -> Changes:
         items = materialize(extraction.read_measured_videos(pages))
         fresh = items.filter(f"reason IS NULL OR reason = '{KPI_OVERFLOW}'").select(*_CRAWLED_VIDEOS.spec.columns)
         touched = fresh.select("video_id").distinct()
-        wanted = broadcast_if_small(touched)
-        heard = _CRAWLED_VIDEOS.read(store, only=wanted).unionByName(fresh)
+        heard = _CRAWLED_VIDEOS.read(store, only=touched).unionByName(fresh)
         last_words = good_rows(latest_rows(heard, _CRAWLED_VIDEOS.spec.key, ARRIVAL))
-        merged = upsert(videos.join(wanted, "video_id", "left_semi"), last_words, VIDEOS, ARRIVAL)
+        merged = upsert(stored.matching(touched), last_words, VIDEOS, ARRIVAL)
         return {
             CURRENT_VIDEOS: touched.join(merged, "video_id", "left").withColumn("deleted", F.isnull("outcome")),
             _CRAWLED_VIDEOS: fresh,
@@ -80,12 +80,12 @@ def start_new_tags(
     video_pages: DataFrame, tags: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `NEW_TAGS`, once each, the pairs of video and tag that the static `tags` lacks."""
+    stored = Lookup("stored_tags", tags, "video_id", output_dir)
 
     def changes_of(pages: DataFrame, store: Store) -> Changes:
         crawled = extraction.video_tags(good_rows(extraction.video_items(pages)))
         pairs = materialize(good_rows(extraction.check_tags(crawled)).select(*TAGS.key).distinct())
-        wanted = broadcast_if_small(pairs)
-        known = tags.join(wanted, pairs.columns, "left_semi").unionByName(NEW_TAGS.read(store, only=wanted))
+        known = stored.matching(pairs).unionByName(NEW_TAGS.read(store, only=pairs))
         return {NEW_TAGS: pairs.join(known, pairs.columns, "left_anti")}
 
     return start_upserting(video_pages, changes_of, output_dir, interval)

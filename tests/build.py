@@ -66,6 +66,14 @@ def write_folder(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, spec: TableSpec, rows: list[dict]) -> None:
+    """Add one more file to a table, in one step so that a running stream never sees half of it."""
+    table = folder / f"{spec.name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(spec, rows), folder / "arriving")
+    (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
+
+
 def listed(rows: DataFrame, *names: str) -> list[tuple]:
     """Rows as tuples in the order in which they come, with floats for decimals and times in UTC."""
     table = rows.select(*(names or ["*"])).toArrow()

@@ -10,7 +10,9 @@ from reelscope.queries.catalog import named_queries
 from reelscope.schemas import COMMENT_PAGES, COMMENTS, STORED_TABLES
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.tables import SPREAD_SETTING
-from reelscope.streaming.launch import run_stream
+from reelscope.streaming.launch import STREAMS, run_stream
+from tests import crawls
+from tests.build import comment, land
 
 
 def plan_of(rows) -> str:
@@ -60,11 +62,11 @@ def test_a_global_rank_has_no_single_task_even_on_small_data(plan):
     assert re.search(r"Exchange hashpartitioning\(_slice", plan("sentiment_quartiles").split("BroadcastExchange")[0])
 
 
-def is_shuffled_whole(table: str, plan: str) -> bool:
-    """Whether the rows of a scan of `table` reach a shuffle before any join has thinned them out."""
+def is_shuffled_whole(location: str, plan: str) -> bool:
+    """Whether the rows scanned at `location` reach a shuffle before any join has thinned them out."""
     steps = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
     for index, (depth, scan) in enumerate(steps):
-        if re.search(rf"FileScan.*{table}\.parquet", scan):
+        if re.search(rf"FileScan.*{location}", scan):
             for level, step in reversed(steps[:index]):
                 if level < depth:
                     if "Exchange hashpartitioning" in step:
@@ -80,7 +82,7 @@ def test_a_small_load_shuffles_no_stored_table_and_a_large_one_gives_the_same(
         root = DataFolder(spark, crawls_dir).start_store(tmp_path / name).root
         tables = load.ingest(spark, crawls_dir, root).store.tables()
         plans = executed_plans()
-        shuffled = [any(is_shuffled_whole(spec.name, plan) for plan in plans) for spec in STORED_TABLES]
+        shuffled = [any(is_shuffled_whole(f"{spec.name}.parquet", plan) for plan in plans) for spec in STORED_TABLES]
         return shuffled, [sorted(rows.collect()) for rows in tables]
 
     shuffled, rows = run("small")
@@ -95,10 +97,17 @@ def test_a_table_load_reads_the_stored_texts_in_one_action(spark, crawls_dir, tm
     assert sum(bool(re.search(reads_texts, plan)) for plan in executed_plans()) == 1
 
 
-@pytest.mark.parametrize(
-    ("stream", "table"), [("new_tags", "video_tags"), ("video_upsert", "videos"), ("daily_sentiment", "videos")]
-)
-def test_a_small_batch_shuffles_no_static_table(spark, crawls_dir, tmp_path, executed_plans, stream, table):
-    run_stream(spark, stream, crawls_dir, tmp_path)
-    plans = [plan for plan in executed_plans() if f"{table}.parquet" in plan]
-    assert plans and not any(is_shuffled_whole(table, plan) for plan in plans)
+@pytest.mark.parametrize("stream", ["new_tags", "video_upsert", "daily_sentiment", "video_sentiment"])
+def test_a_small_batch_reads_a_few_buckets_and_shuffles_no_table(spark, tmp_path, executed_plans, monkeypatch, stream):
+    monkeypatch.setattr("reelscope.streaming.lookups.ROWS_PER_BUCKET", 1)
+    rows, chosen = crawls.tables(), STREAMS[stream]
+    rows["video_comments"] = [comment("dated", "stored", published_at="2024-06-01")]
+    rows["score_updates"] = [{"comment_id": "dated"}]
+    for landing in (chosen.static + chosen.streamed, chosen.streamed):
+        for spec in landing:
+            land(tmp_path, spec, rows[spec.name])
+        run_stream(spark, stream, tmp_path, tmp_path / "output")
+        plans = executed_plans()
+    assert not any(f"{spec.name}.parquet" in plan for spec in chosen.static for plan in plans)
+    assert any(re.search(r"PartitionFilters: \[.*bucket#\d+ (=|IN)", plan) for plan in plans)
+    assert not any(is_shuffled_whole(rf"/{chosen.upserted.spec.name}\]", plan) for plan in plans)

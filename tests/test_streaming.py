@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -13,19 +12,12 @@ from reelscope.sources.store import Store
 from reelscope.streaming.launch import STREAMS, MovedInputError, run_stream, start_stream
 from reelscope.streaming.summaries import WEEKLY_VELOCITY
 from tests import awkward, build
+from tests.build import land
 from tests.compare import assert_matches_definition
 
 DELIVERIES = 4
 
 
-def land(folder: Path, spec, rows: list[dict]) -> None:
-    """Add one more file to a table, in one step so that a running stream never sees half of it."""
-    table = folder / f"{spec.name}.parquet"
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(build.arrow_table(spec, rows), folder / "arriving")
-    (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
-
-
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoint as a stop just after the sink's write would, so that the batch is replayed."""
     commits = output / "checkpoint" / "commits"
