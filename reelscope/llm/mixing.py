@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.documents import unused_name
+from reelscope.operators.joins import broadcast_if_small
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.sources.scratch import materialize
 
@@ -71,17 +72,17 @@ def with_quota(docs: DataFrame, rates: DataFrame, seed: int = 0, name: str = "qu
 
     That is the whole part of the rate, plus one with a probability equal to its fraction. The draw is a hash of
     the seed, `doc_id` and `source`, so reruns and retried tasks agree, and so do rows that repeat these. A source
-    that `rates` lacks gets no copies. Spark broadcasts the saved rates if they are small; otherwise adaptive
-    execution splits a hot source.
+    that `rates` lacks gets no copies. The rates are measured and, if they fit, broadcast, so that no document
+    moves; otherwise adaptive execution splits a hot source.
     """
     key = unused_name()
     by_source = rates.select(F.array("source").alias(key), F.struct("source_size", "target", "rate").alias(name))
-    joined = docs.drop(name).withColumn(key, F.array("source")).join(by_source, key, "left").drop(key)
+    joined = docs.drop(name).withColumn(key, F.array("source")).join(broadcast_if_small(by_source), key, "left")
     rate = F.zeroifnull(F.col(name)["rate"])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     quota = F.struct(*(F.col(name)[field].alias(field) for field in ("source_size", "target")), copies.alias("copies"))
-    return joined.withColumn(name, quota)
+    return joined.withColumn(name, quota).drop(key)
 
 
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
