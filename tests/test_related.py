@@ -45,8 +45,8 @@ def test_short_and_long_lists_find_each_other_in_every_step(spark, candidates):
 
 def test_four_times_the_videos_are_far_from_sixteen_times_the_candidates(spark, candidates):
     totals = []
-    for videos in (500, 2000):
+    for videos in (2000, 8000):
         candidates.clear()
-        assert related.related_videos(frame(spark, TAGS, tag_rows(**pooled(videos, 16, 11, 12)))).count() == 5 * videos
+        assert related.related_videos(frame(spark, TAGS, tag_rows(**pooled(videos, 24, 14, 18)))).count() == 5 * videos
         totals.append(sum(candidates))
     assert totals[1] < 8 * totals[0]
