@@ -90,5 +90,5 @@ def copy_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN)
 
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """The rows that `copy_groups` keeps, with all their columns."""
-    return keep_rows(docs, copy_groups(docs, keep).filter("kept"))
+    """The rows that `copy_groups` keeps, with all their columns. They are the root run's winners."""
+    return keep_rows(docs, _merge_tree(materialize(_digest_rows(docs, keep)), FAN_IN).select("winner.*"))
