@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.documents import keep_rows
 from reelscope.llm.shingle_sets import SIGNATURE_WORDS, shingle_sets, unpack_numbers
 from reelscope.operators.graph import connected_components
-from reelscope.operators.joins import join_summary
+from reelscope.operators.joins import broadcast_if_small, join_summary
 from reelscope.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -45,6 +45,11 @@ def _with_roots(sets: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "set_id"))
 
 
+def _distinct_per(rows: DataFrame, key: list[str], strip: str) -> DataFrame:
+    """The distinct strips of each key, partitioned by the key alone so that a join on it needs no new shuffle."""
+    return rows.groupBy(*key).agg(F.explode(F.collect_set(strip)).alias(strip))
+
+
 class _TileJoin:
     """Finds the components among the rows of `shingle_sets` that have a shared part."""
 
@@ -74,7 +79,7 @@ class _TileJoin:
         return overlap * (above + below) >= total_size * above
 
     def _candidates(self, members: DataFrame) -> DataFrame:
-        """The pairs (`probe`, `member`) of different roots that no bound rules out, where `probes` is true of the first.
+        """Pairs of a member that `probes` and a member of another root, unless a bound rules them out.
 
         A tile is one strip of a cell's members against the probes of one strip of a cell within reach.
         """
@@ -87,7 +92,7 @@ class _TileJoin:
             .filter(self._suffices(F.least("probe.reach", "most_reach"), F.col("probe.size") + F.col("least_size")))
             .select(*cell, F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "probe_strip", "probe")
         )
-        tiles = probes.drop("probe").distinct()
+        tiles = _distinct_per(probes, [*cell, "strip"], "probe_strip")
         tiled = members.select(*cell, "strip", profile.alias("member")).join(tiles, [*cell, "strip"])
         probe, member = F.col("probe"), F.col("member")
         words = (probe["signature"][word].bitwiseXOR(member["signature"][word]) for word in range(SIGNATURE_WORDS))
@@ -111,9 +116,11 @@ class _TileJoin:
             F.greatest(*roots).alias("high"),
         )
         pairs = materialize(pairs.agg(F.min("strip").alias("strip")))
-        of_probes = self._shingles.toDF("probe_id", "probe_size", "probe_shingles")
-        sent = pairs.select("probe_id", "strip").distinct().join(of_probes, "probe_id")
-        both = pairs.join(self._shingles, "set_id").join(sent, ["probe_id", "strip"])
+        needed = broadcast_if_small(pairs.selectExpr("stack(2, probe_id, set_id) AS set_id"))
+        shingles = self._shingles.join(needed, "set_id", "left_semi")
+        of_probes = shingles.toDF("probe_id", "probe_size", "probe_shingles")
+        sent = _distinct_per(pairs, ["probe_id"], "strip").join(of_probes, "probe_id")
+        both = pairs.join(shingles, "set_id").join(sent, ["probe_id", "strip"])
         overlap = F.arrow_udf(_intersection_sizes, "long")("probe_shingles", "shingles")
         return both.filter(self._suffices(overlap, F.col("probe_size") + F.col("size"))).select("low", "high")
 
@@ -125,7 +132,27 @@ class _TileJoin:
         divided = counts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
         unsettled = join_summary(members, divided.filter("roots > 1"), "key")
         remaining = self._links(materialize(unsettled.withColumn("probes", F.col("root") != F.col("largest"))))
-        return connected_components(remaining.distinct().union(anchored.select("root", "node")))
+        merged = connected_components(remaining.distinct())
+        moved = anchored.join(merged.toDF("root", "merged_root"), "root", "left")
+        return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
+
+
+def _rows_with_roots(docs: DataFrame, words: int, threshold: float, tile_side: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have links, with the `root` of their component, and the rest.
+
+    Each has its set's `size` and its `own` identity, which is smallest for the row to keep.
+    """
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    sets = materialize(shingle_sets(docs, words, ratio).withColumn("row", F.monotonically_increasing_id()))
+    sets = sets.withColumn("own", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content_hash", "row"))
+    linkable, alone = sets.filter("set_id IS NOT NULL"), sets.filter("set_id IS NULL")
+    return _with_roots(linkable, _TileJoin(linkable, ratio, tile_side).components()), alone
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("members"))
 
 
 def near_duplicate_groups(
@@ -141,17 +168,9 @@ def near_duplicate_groups(
     one row of each component is `kept`: that of the smallest id, and a null id only if there is no other. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    sets = materialize(shingle_sets(docs, words, ratio).withColumn("row", F.monotonically_increasing_id()))
-    precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content_hash", "row")
-    linkable, alone = sets.filter("set_id IS NOT NULL"), sets.filter("set_id IS NULL")
-    components = _TileJoin(linkable, ratio, tile_side).components()
-    rows = _with_roots(linkable.select("set_id", "size", precedence.alias("own")), components)
-    groups = rows.groupBy("root").agg(F.min("own").alias("first"), F.count("*").alias("members"))
-    grouped = join_summary(rows, groups, "root").select("own", "size", "first", "members")
-    return grouped.union(alone.select(precedence, "size", precedence, F.lit(1))).select(
+    rows, alone = _rows_with_roots(docs, words, threshold, tile_side)
+    grouped = join_summary(rows, _groups(rows), "root").select("own", "size", "first", "members")
+    return grouped.union(alone.select("own", "size", "own", F.lit(1))).select(
         "own.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -163,4 +182,5 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Rows equal in id and text count as one."""
-    return keep_rows(docs, near_duplicate_groups(docs, words, threshold).filter("kept"))
+    rows, alone = _rows_with_roots(docs, words, threshold, TILE_SIDE)
+    return keep_rows(docs, _groups(rows).select("first.*").union(alone.select("own.*")))
