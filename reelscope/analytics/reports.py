@@ -111,10 +111,9 @@ def rated_videos(videos: DataFrame, channels: DataFrame) -> DataFrame:
 def sentiment_quartiles(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Performance of four equally large groups of videos, from the most to the least positive audience."""
     ordered = OrderedGroups(rated_videos(videos, channels), [], -F.col("avg_sentiment"), "video_id")
-    quartile = tile(F.col("by_sentiment.position"), F.col("by_sentiment.size"), len(SENTIMENT_TIERS))
     return (
-        ordered.with_standing("by_sentiment")
-        .groupBy(nth_label(quartile, SENTIMENT_TIERS).alias("sentiment_tier"))
+        ordered.with_tile(len(SENTIMENT_TIERS), "quartile")
+        .groupBy(nth_label(F.col("quartile"), SENTIMENT_TIERS).alias("sentiment_tier"))
         .agg(
             F.count("*").alias("video_count"),
             F.min("avg_sentiment").alias("min_sentiment"),

@@ -5,11 +5,13 @@ of consecutive rows. The window runs per slice, and a table with one row per sli
 the slices before it. The sample decides only how evenly the work is spread, never the result.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -85,11 +87,52 @@ class OrderedGroups:
         carried = last_rows.select("_slice", earlier.alias("_earlier"))
         return self._attach(self._rows, carried).select(*self._rows.columns, previous.alias(name))
 
+    def with_tile(self, tiles: int, name: str) -> DataFrame:
+        """Add the number that `NTILE` gives a row among all rows, taking the groups one after the other.
+
+        The table is not shuffled: each row is compared with the last row of every tile.
+        """
+
+        def as_key(row: Row) -> Column:
+            return F.struct(*(F.lit(row[column]).cast(kind).alias(column) for column, kind in self._keys.dtypes))
+
+        key = F.struct(*self._group, self._value.alias("_value"), self._tiebreak)
+        passed = ((as_key(last) < key).cast("int") for last in self._tile_ends(tiles))
+        return self._rows.withColumn(name, sum(passed, F.lit(1)))
+
+    def _tile_ends(self, tiles: int) -> list[Row]:
+        """The sort keys after which a new tile starts. Rows are sorted only between the two cuts around each."""
+        placed = self._placed(self._rows).select(*self._keys.columns, F.explode(F.array("_passed")).alias("_span"))
+        spans = sorted(placed.groupBy("_span").count().collect())
+        before = list(accumulate((span["count"] for span in spans), initial=0))
+        size, larger = divmod(before[-1], tiles)
+        ends = []
+        for tile in range(1, min(tiles, before[-1])):
+            position = tile * size + min(tile, larger)
+            index = bisect_left(before, position) - 1
+            ends.append((spans[index]["_span"], position - before[index]))
+        if not ends:
+            return []
+        around = placed.filter(F.col("_span").isin([span for span, _ in ends]))
+        in_order = Window.partitionBy("_span").orderBy(*self._keys.columns)
+        is_end = " OR ".join(f"_span = {span} AND _place = {place}" for span, place in ends)
+        return around.withColumn("_place", F.row_number().over(in_order)).filter(is_end).collect()
+
     def _pick(self, cuts: Sequence[str], index: str) -> Column:
         """One of `cuts` by an SQL index. As constants of the plan, they are the same for every task and retry."""
         keys = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._keys.schema))
         return F.get(keys, F.expr(f"int({index})"))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the `_value` to sort by, and the number of cuts that the row has `_passed`."""
+        # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
+        key = F.struct(*self._keys.columns)
+        rows = rows.withColumns({"_value": self._value, "_passed": F.lit(0)})
+        for step in (2**power for power in reversed(range(len(self._cuts).bit_length()))):
+            middle = self._pick(self._cuts[step - 1 :: 2 * step], f"_passed div {2 * step}")
+            rows = rows.withColumn("_passed", F.col("_passed") + F.when(middle < key, step).otherwise(0))
+        return rows
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, a number that grows with the sort key, or null if the row's group contains no cut.
 
@@ -101,13 +144,7 @@ class OrderedGroups:
         def agrees(cut: Column, columns: Sequence[str]) -> Column:
             return reduce(and_, (cut[name].eqNullSafe(F.col(name)) for name in columns), cut.isNotNull())
 
-        # A binary search, one projection per step: unlike a lambda, that is compiled with the rest of the stage.
-        key, passed = F.struct(*self._keys.columns), F.col("_passed")
-        rows = rows.withColumns({"_value": self._value, "_passed": F.lit(0)})
-        for step in (2**power for power in reversed(range(len(self._cuts).bit_length()))):
-            middle = self._pick(self._cuts[step - 1 :: 2 * step], f"_passed div {2 * step}")
-            rows = rows.withColumn("_passed", passed + F.when(middle < key, step).otherwise(0))
-        rows = rows.withColumns(
+        rows = self._placed(rows).withColumns(
             {"_lower": self._pick(self._cuts, "_passed - 1"), "_upper": self._pick(self._cuts, "_passed")}
         )
         lower, upper, ties = F.col("_lower"), F.col("_upper"), [*self._group, "_value"]
@@ -118,7 +155,7 @@ class OrderedGroups:
             .when(agrees(upper, self._group), 2)
         )
         # The optimizer does not look behind a generator, so it cannot expand the steps into one huge expression.
-        return rows.withColumn("_slice", F.explode(F.array(passed * 4 + part)))
+        return rows.withColumn("_slice", F.explode(F.array(F.col("_passed") * 4 + part)))
 
     def _per_slice(self, *aggregates: Column) -> DataFrame:
         """One row per slice of a cut group, with the group columns of the cut that it lies next to."""
