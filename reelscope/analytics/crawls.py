@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.dates import MICROS_PER_DAY, micros_between
 from reelscope.functions.text import clean_tags, has_text
-from reelscope.operators.extraction import ARRIVAL
+from reelscope.operators.extraction import ARRIVAL, first_comments, good_rows
 from reelscope.operators.joins import join_summary
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.operators.ranking import latest_rows
-from reelscope.sources.pages import ID_ONLY_ITEM, comments_disabled, parse_pages
-from reelscope.sources.scratch import cut_lineage
+from reelscope.sources.pages import COMMENT_ITEM, comments_disabled, parse_pages
+from reelscope.sources.scratch import cut_lineage, materialize
 
 
-def comment_crawl_gaps(listed: DataFrame, comment_pages: DataFrame, comments: DataFrame) -> DataFrame:
+def comment_crawl_gaps(listed: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """For each video that a crawl listed, how its comment fetch ended and how many comments it brought."""
     fetch = ["crawl_id", "video_id"]
     outcome = (
@@ -23,8 +23,10 @@ def comment_crawl_gaps(listed: DataFrame, comment_pages: DataFrame, comments: Da
         .when(has_text(F.col("next_page_token")), "more")
         .otherwise("complete")
     )
-    outcomes = parse_pages(comment_pages, ID_ONLY_ITEM).withColumn("outcome", outcome)
-    last_pages = latest_rows(outcomes, fetch, ["page_no", "fetched_at", "page_id"])
+    # Parsed once for both the outcomes and the counts, neither of which needs the raw body again.
+    parsed = materialize(parse_pages(comment_pages, COMMENT_ITEM).withColumn("body", F.lit("")))
+    last_pages = latest_rows(parsed.withColumn("outcome", outcome), fetch, ["page_no", "fetched_at", "page_id"])
+    comments = good_rows(first_comments(parsed))
     counts = comments.groupBy(*fetch).agg(F.count_distinct("comment_id").alias("comment_rows"))
     return (
         listed.select(*fetch)

@@ -75,20 +75,20 @@ def _too_long(column: str) -> Column:
     return F.length(column) > MAX_LENGTHS[column]
 
 
-def _answers(pages: DataFrame, item_type: str) -> DataFrame:
+def _without_errors(parsed: DataFrame) -> DataFrame:
     """Parsed pages other than error answers. An unreadable one has a single null item to stand for it."""
-    return (
-        parse_pages(pages, item_type)
-        .filter("error IS NULL")
-        .selectExpr(
-            *(name for name in pages.columns if name != "body"),
-            "IF(readable, items, array(NULL)) AS items",
-            f"IF(readable, NULL, '{UNREADABLE_PAGE}') AS reason",
-            "IF(readable, NULL, body) AS payload",
-        )
+    return parsed.filter("error IS NULL").selectExpr(
+        *(name for name in parsed.columns if name not in ("body", "readable", "error", "next_page_token", "items")),
+        "IF(readable, items, array(NULL)) AS items",
+        f"IF(readable, NULL, '{UNREADABLE_PAGE}') AS reason",
+        "IF(readable, NULL, body) AS payload",
     )
 
 
+def _answers(pages: DataFrame, item_type: str) -> DataFrame:
+    return _without_errors(parse_pages(pages, item_type))
+
+
 def _items(answers: DataFrame) -> DataFrame:
     return answers.select("*", F.posexplode("items").alias("position", "item")).drop("items")
 
@@ -244,4 +244,9 @@ def comment_items(comment_pages: DataFrame) -> DataFrame:
 
 def read_comments(comment_pages: DataFrame, cap: int = DEFAULT_CAPS.comments_per_video) -> DataFrame:
     """The first `cap` comments that each crawl fetched for a video, with their `rank`."""
-    return _check_comments(_first_items(_answers(comment_pages, COMMENT_ITEM), "video_id", cap))
+    return first_comments(parse_pages(comment_pages, COMMENT_ITEM), cap)
+
+
+def first_comments(parsed_pages: DataFrame, cap: int = DEFAULT_CAPS.comments_per_video) -> DataFrame:
+    """`read_comments` for pages that are parsed already."""
+    return _check_comments(_first_items(_without_errors(parsed_pages), "video_id", cap))

@@ -104,10 +104,9 @@ def validate_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the comment fetch of each listed video ended: the list to work from when fetching again."""
     data = DataFolder(spark, data_dir)
-    pages = data.read(COMMENT_PAGES)
     uploads = extraction.good_rows(extraction.read_uploads(data.read(UPLOAD_PAGES)))
     listed = extraction.channel_uploads(uploads, _crawled_channels(data))
-    return crawls.comment_crawl_gaps(listed, pages, extraction.good_rows(extraction.read_comments(pages)))
+    return crawls.comment_crawl_gaps(listed, data.read(COMMENT_PAGES))
 
 
 def stale_tags(spark: SparkSession, data_dir: str) -> DataFrame:
