@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelscope.operators import extraction
+from reelscope.operators.ordered import OrderedGroups
 from reelscope.plans import load
 from reelscope.queries.catalog import named_queries
 from reelscope.schemas import COMMENT_PAGES, COMMENTS, STORED_TABLES
@@ -58,8 +59,14 @@ def test_pages_are_dealt_out_before_parsing_only_on_request(plan, configure):
     assert re.search(r"hashpartitioning\(page_id#\w+, 5\)", plan("video_durations"))
 
 
-def test_a_global_rank_has_no_single_task_even_on_small_data(plan):
-    assert re.search(r"Exchange hashpartitioning\(_slice", plan("sentiment_quartiles").split("BroadcastExchange")[0])
+def test_a_global_rank_has_no_single_task_even_on_small_data(spark, sample_dir):
+    videos = DataFolder(spark, sample_dir).videos
+    ranked = OrderedGroups(videos, [], videos["avg_sentiment"], "video_id").with_standing("standing")
+    assert re.search(r"Exchange hashpartitioning\(_slice", plan_of(ranked).split("BroadcastExchange")[0])
+
+
+def test_quartiles_are_summed_without_sorting_the_videos(plan):
+    assert not re.search("Window|SinglePartition", plan("sentiment_quartiles"))
 
 
 def is_shuffled_whole(location: str, plan: str) -> bool:
