@@ -2,11 +2,14 @@
 
 Every sentence with a legal cue is a candidate block. It is compressed once on its own and once with each
 template as a raw Zstandard dictionary; the more a template shrinks it, the more wording they share. The
-templates that save most are then compared with the block word by word. One is confirmed if little differs and
-none of the differences could change the license: a version, a name, a condition or a negation.
+templates that save most are then compared with the block word by word, and so is every other one of whose words
+the block has enough. One is confirmed if little differs and none of the differences could change the license:
+a version, a name, a condition or a negation. What lies around the matches is scanned again, until nothing matches.
 """
 
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
@@ -63,6 +66,14 @@ _NOTICE = pa.struct(
 _FIELDS = pa.schema([("licenses", _WORDS), ("notices", pa.list_(_NOTICE))])
 
 
+def _is_decisive(word: str) -> bool:
+    return word in _DECISIVE or word[0].isdigit()
+
+
+def _shifted(notices: list[dict], offset: int) -> list[dict]:
+    return [{**each, "start": offset + each["start"], "end": offset + each["end"]} for each in notices]
+
+
 class _Wording:
     """A text without its case, punctuation and layout: as bytes to compress, and as the words that matter."""
 
@@ -72,6 +83,8 @@ class _Wording:
         self.content = "".join(f" {word}" for word, _ in found).encode() + b" "
         self.words = [word for word, _ in found if word not in _FILLERS]
         self.spans = [span for word, span in found if word not in _FILLERS]
+        self.counts = Counter(self.words)
+        self.decisive = frozenset(filter(_is_decisive, self.counts))
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
@@ -87,6 +100,7 @@ class LicenseScanner(CachesPerProcess):
     """Scans texts for `templates`, each of which must match the pattern `cues` somewhere, in any case.
 
     In each block, the `winners` templates that save most bytes are compared, and all that tie with the last.
+    Any other is skipped only if its words prove that it cannot be confirmed, so `winners` changes no result.
     """
 
     def __init__(
@@ -123,41 +137,74 @@ class LicenseScanner(CachesPerProcess):
                     blocks.append([start, end])
         return blocks
 
+    def _could_match(self, template: _Wording, block: _Wording) -> bool:
+        """Whether the block has, in any order, the template's decisive words and enough of all its words."""
+        if not template.words or not template.decisive <= block.decisive:
+            return False
+        return (template.counts & block.counts).total() / len(template.words) >= self._min_similarity
+
     def _ranked(self, block: _Wording) -> list[tuple[int, str, _Wording]]:
-        """The winning templates, each with the bytes that it saves."""
+        """The winning templates and all others that could match, each with the bytes that it saves."""
         alone, *given = (len(compressor.compress(block.content)) for compressor in self._compressors)
         limit = min(alone - 1, max(sorted(given)[: self._winners], default=0))
-        return [(alone - size, *each) for size, each in zip(given, self._templates, strict=True) if size <= limit]
+        return [
+            (alone - size, name, template)
+            for size, (name, template) in zip(given, self._templates, strict=True)
+            if size <= limit or self._could_match(template, block)
+        ]
 
-    def _confirm(self, template: _Wording, block: _Wording) -> dict | None:
-        """Where the template lies in the block and how they differ, unless they differ too much."""
+    def _confirm(self, template: _Wording, block: _Wording) -> list[dict]:
+        """Where the template lies in the block, how they differ and whether it is `denied`, unless too much differs."""
         *matches, _ = SequenceMatcher(None, template.words, block.words, autojunk=False).get_matching_blocks()
         if not matches:
-            return None
+            return []
         in_template = {match.a + step for match in matches for step in range(match.size)}
         in_block = {match.b + step for match in matches for step in range(match.size)}
         first, last = min(in_block), max(in_block)
         missing = [word for at, word in enumerate(template.words) if at not in in_template]
         added = [block.words[at] for at in range(first, last) if at not in in_block]
         similarity = len(in_template) / (len(template.words) + len(added))
-        changes_meaning = any(word in _DECISIVE or word[0].isdigit() for word in (*missing, *added))
-        is_denied = not _NEGATIONS.isdisjoint(block.words[max(first - _NEGATION_REACH, 0) : first])
-        if similarity < self._min_similarity or changes_meaning or is_denied:
-            return None
-        start, end = block.spans[first][0], block.spans[last][1]
-        return {"start": start, "end": end, "similarity": similarity, "missing": missing, "added": added}
+        if similarity < self._min_similarity or any(map(_is_decisive, (*missing, *added))):
+            return []
+        # Repeats of a complete notice are taken at once, which spares a scan of the remaining block for each.
+        words = block.words[first : last + 1]
+        return [
+            {
+                "start": block.spans[at][0],
+                "end": block.spans[at + last - first][1],
+                "similarity": similarity,
+                "missing": missing,
+                "added": added,
+                "denied": not _NEGATIONS.isdisjoint(block.words[max(at - _NEGATION_REACH, 0) : at]),
+            }
+            for at in ([first] if missing else range(len(block.words)))
+            if block.words[at : at + len(words)] == words
+        ]
 
-    def _block_notices(self, text: str) -> list[dict]:
-        """The confirmed winners of one block, in text order. Of those that overlap, the closest stays."""
-        block, notices = _Wording(text), []
-        confirmed = [
+    def _closest_matches(self, text: str) -> list[dict]:
+        """The matches of one ranking, in text order. Of those that overlap, the closest that is not denied stays."""
+        block, kept = _Wording(text), []
+        matches = [
             {"license": name, "saved_bytes": saved, **differences}
-            for saved, name, template in self._ranked(block)
-            if (differences := self._confirm(template, block))
+            for saved, name, template in (self._ranked(block) if block.words else ())
+            for differences in self._confirm(template, block)
         ]
-        for notice in sorted(confirmed, key=lambda each: (-each["similarity"], -each["saved_bytes"], each["license"])):
-            if all(notice["end"] <= other["start"] or other["end"] <= notice["start"] for other in notices):
-                notices.append(notice)
+        matches.sort(key=lambda each: (each["denied"], -each["similarity"], -each["saved_bytes"], each["license"]))
+        for match in matches:
+            at = bisect(kept, match["start"], key=lambda other: other["end"])
+            if at == len(kept) or match["end"] <= kept[at]["start"]:
+                kept.insert(at, match)
+        return kept
+
+    def _block_notices(self, text: str) -> list[dict]:
+        """All notices of one block, in text order. Each stretch that the matches leave is ranked on its own."""
+        notices, unexplained = [], [(0, len(text))]
+        while unexplained:
+            start, end = unexplained.pop()
+            if matches := _shifted(self._closest_matches(text[start:end]), start):
+                edges = [start, *(match[edge] for match in matches for edge in ("start", "end")), end]
+                unexplained += zip(edges[::2], edges[1::2], strict=True)
+                notices += [match for match in matches if not match.pop("denied")]
         return sorted(notices, key=lambda notice: notice["start"])
 
     def notices(self, text: str) -> list[dict]:
@@ -165,7 +212,7 @@ class LicenseScanner(CachesPerProcess):
         for start, end in self._candidate_blocks(text):
             block = text[start:end]
             scan = self._remembered_notices if len(block) <= _LONGEST_REMEMBERED else self._block_notices
-            found += [{**each, "start": start + each["start"], "end": start + each["end"]} for each in scan(block)]
+            found += _shifted(scan(block), start)
         return found
 
     def scan(self, texts: pa.Array) -> tuple[list, list]:
