@@ -8,11 +8,13 @@ Filter", 2020), and only the pairs that this cannot rule out have their sorted a
 Comparing all members of a cell would be quadratic in a large family of near copies, so there are two rounds.
 First, one anchor per cell is compared with the members. Then the members that this has not connected to their
 key's largest component are compared with all outside their own. Every pair that neither round looks at is
-connected already, so the components are those of the full join.
+connected already, so the components are those of the full join. `near_duplicate_links` skips no such pair, for
+callers who need the links themselves.
 """
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,11 @@ TILE_SIDE = 512
 _PROFILE = ("set_id", "root", "size", "shared", "reach", "signature")
 
 
+class Links(NamedTuple):
+    members: DataFrame
+    pairs: DataFrame
+
+
 def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     def common(first: np.ndarray, second: np.ndarray) -> int:
         return np.count_nonzero(first.take(np.searchsorted(first, second), mode="clip") == second)
@@ -51,7 +58,7 @@ def _distinct_per(rows: DataFrame, key: list[str], strip: str) -> DataFrame:
 
 
 class _TileJoin:
-    """Finds the components among the rows of `shingle_sets` that have a shared part."""
+    """Finds the links or the components among the rows of `shingle_sets` that have a shared part."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, tile_side: int):
         self._threshold = threshold
@@ -124,6 +131,10 @@ class _TileJoin:
         overlap = F.arrow_udf(_intersection_sizes, "long")("probe_shingles", "shingles")
         return both.filter(self._suffices(overlap, F.col("probe_size") + F.col("size"))).select("low", "high")
 
+    def all_links(self) -> DataFrame:
+        """Every two distinct sets that are similar, once, as their ids `low` and `high`."""
+        return self._links(self._members.withColumn("probes", F.lit(True)))
+
     def components(self) -> DataFrame:
         """Each `node` that is not the smallest set id of its component, with that `root`."""
         anchored = connected_components(self._links(self._members.withColumnRenamed("is_anchor", "probes")))
@@ -137,8 +148,8 @@ class _TileJoin:
         return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
 
 
-def _rows_with_roots(docs: DataFrame, words: int, threshold: float, tile_side: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have links, with the `root` of their component, and the rest.
+def _prepare(docs: DataFrame, words: int, threshold: float, tile_side: int) -> tuple[DataFrame, DataFrame, _TileJoin]:
+    """The rows that may have links, the rest, and the join among the former.
 
     Each has its set's `size` and its `own` identity, which is smallest for the row to keep.
     """
@@ -148,7 +159,13 @@ def _rows_with_roots(docs: DataFrame, words: int, threshold: float, tile_side: i
     sets = materialize(shingle_sets(docs, words, ratio).withColumn("row", F.monotonically_increasing_id()))
     sets = sets.withColumn("own", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content_hash", "row"))
     linkable, alone = sets.filter("set_id IS NOT NULL"), sets.filter("set_id IS NULL")
-    return _with_roots(linkable, _TileJoin(linkable, ratio, tile_side).components()), alone
+    return linkable, alone, _TileJoin(linkable, ratio, tile_side)
+
+
+def _rows_with_roots(docs: DataFrame, words: int, threshold: float, tile_side: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have links, with the `root` of their component, and the rest."""
+    linkable, alone, join = _prepare(docs, words, threshold, tile_side)
+    return _with_roots(linkable, join.components()), alone
 
 
 def _groups(rows: DataFrame) -> DataFrame:
@@ -180,6 +197,27 @@ def near_duplicate_groups(
     )
 
 
+def near_duplicate_links(
+    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile_side: int = TILE_SIDE
+) -> Links:
+    """All the links that `near_duplicate_groups` defines, with rows of equal sets gathered under one `set_id`.
+
+    `pairs` has the ids `low` and `high` of every two distinct sets that are similar. `members` has one row per
+    input row: `doc_id`, `content_hash`, `set_id` and `n_links`, the number of other rows that it links with.
+    Two rows link if they have the same `set_id` or their sets are a pair. A row with a null `set_id` links with
+    nothing, and set ids hold for one call only. A family of n different near copies has up to n(n - 1)/2 pairs.
+    """
+    linkable, alone, join = _prepare(docs, words, threshold, tile_side)
+    pairs = materialize(join.all_links())
+    copies = linkable.groupBy("set_id").agg(F.count("*").alias("copies"))
+    both_ways = pairs.selectExpr("stack(2, low, high, high, low) AS (set_id, partner)")
+    of_partners = join_summary(both_ways, copies.toDF("partner", "copies"), "partner").select("set_id", "copies")
+    others = of_partners.union(copies.select("set_id", F.col("copies") - 1))
+    counted = join_summary(linkable, others.groupBy("set_id").agg(F.sum("copies").alias("n_links")), "set_id")
+    identity = ("doc_id", "content_hash", "set_id")
+    return Links(counted.select(*identity, "n_links").union(alone.select(*identity, F.lit(0))), pairs)
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns. Rows equal in id and text count as one."""
     rows, alone = _rows_with_roots(docs, words, threshold, TILE_SIDE)

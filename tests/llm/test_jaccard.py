@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -73,6 +74,27 @@ def test_odd_rows(odd_docs):
     assert found.filter("kept").count() == round(sum(1 / size for *_, size in expected))
 
 
+@pytest.mark.parametrize(("width", "percent", "tile_side"), [(5, 75, 512), (2, 50, 7)])
+def test_every_link_is_returned_and_counted(spark, width, percent, tile_side):
+    rows = [(1000 + doc_id, text) for doc_id, text in families(width)] + ODD_ROWS
+    sets = [(doc_id, shingles(text, width)) for doc_id, text, *_ in rows]
+    links, counts = [], [0] * len(rows)
+    for (row, (one_id, one)), (_, (other_id, other)) in itertools.permutations(enumerate(sets), 2):
+        common = len(one & other)
+        if common and 100 * common >= percent * (len(one) + len(other) - common):
+            links.append((one_id, other_id))
+            counts[row] += 1
+
+    members, pairs = jaccard.near_duplicate_links(documents(spark, rows), width, percent / 100, tile_side)
+    assert bag(members, "doc_id", "n_links") == ordered((row[0], n) for row, n in zip(rows, counts, strict=True))
+    ids = defaultdict(list)
+    for set_id, doc_id in bag(members.filter("set_id IS NOT NULL"), "set_id", "doc_id"):
+        ids[set_id].append(doc_id)
+    within = [link for copies in ids.values() for link in itertools.permutations(copies, 2)]
+    between = [link for low, high in bag(pairs) for link in itertools.product(ids[low], ids[high])]
+    assert ordered([*within, *between, *(link[::-1] for link in between)]) == ordered(links)
+
+
 def test_a_large_family_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
     compared, candidates = [], jaccard._TileJoin._candidates
 
@@ -89,6 +111,7 @@ def test_a_large_family_of_near_copies_is_not_compared_in_pairs(spark, monkeypat
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert bag(jaccard.near_duplicate_groups(no_docs)) == []
+    assert [*map(bag, jaccard.near_duplicate_links(no_docs))] == [[], []]
     with pytest.raises(ValueError, match="threshold"):
         jaccard.near_duplicate_groups(no_docs, threshold=0)
 
