@@ -11,8 +11,6 @@ from reelscope.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-REPORTED_ROWS = 100
-
 Reports = Mapping[str, list[dict]]
 
 
@@ -26,9 +24,9 @@ class JobResult:
 
 
 def report(**summaries: DataFrame) -> Reports:
-    """Compute and log summaries. Each should be a handful of rows; a log takes its first `REPORTED_ROWS`."""
+    """Compute, log and return every row of the summaries. They are held in memory, so pass aggregates only."""
     spark = next(iter(summaries.values())).sparkSession
-    collected = run_together(spark, (summary.limit(REPORTED_ROWS).collect for summary in summaries.values()))
+    collected = run_together(spark, (summary.collect for summary in summaries.values()))
     reports = {name: [row.asDict() for row in rows] for name, rows in zip(summaries, collected, strict=True)}
     for name, rows in reports.items():
         log.info("%s: %s", name, rows)

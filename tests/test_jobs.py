@@ -229,6 +229,17 @@ def test_a_saved_score_is_not_used_for_an_edited_text(spark, crawls_dir, tables_
     assert bag(job.detail) == [("stored", 0.4588, 1, 1)]
 
 
+def test_the_reported_distribution_has_every_stored_label(spark, crawls_dir, tables_dir, caplog):
+    labels = [f"label {number:03}" for number in range(250)]
+    comments = [build.comment(label, "stored", "good", 0.5, label) for label in labels]
+    Store.open(spark, tables_dir).publish({"video_comments": build.frame(spark, schemas.COMMENTS, comments)})
+    with caplog.at_level("INFO", "reelscope.plans.result"):
+        job = enrich.enrich(spark, tables_dir, f"{crawls_dir}/sentiment_lexicon.parquet")
+    reported = [(row["sentiment_label"], row["comment_count"]) for row in job.reports["sentiment_distribution"]]
+    assert reported == [(label, 1) for label in labels]
+    assert all(label in caplog.text for label in labels)
+
+
 def test_a_word_list_adds_only_new_words(spark, tables_dir, tmp_path):
     # A made-up list in the published layout: word, mean, deviation and single ratings.
     (tmp_path / "words.txt").write_text('Shiny\t1.9\t0.5\t[2, 2]\r\n:"(\t-2\n\nnot\t-1.0\nshiny\t2.1\n')
