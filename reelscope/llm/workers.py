@@ -5,9 +5,11 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from urllib.parse import quote
 from weakref import WeakSet
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -38,6 +40,12 @@ def ship_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def arrow_location(address: str) -> tuple[FileSystem, str]:
+    """PyArrow's view of a full address in Hadoop's spelling, for tasks that stream files of their own."""
+    scheme, rest = address.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
