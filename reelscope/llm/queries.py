@@ -1,9 +1,21 @@
-"""Named queries: each applies one operator, with its production settings, to the `documents` of a data folder."""
+"""Named queries: each applies one operator, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import bpe, exact_dedup, jaccard, language, licenses, mixing, quality, token_counts, token_shards
+from reelscope.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    quality,
+    token_counts,
+    token_shards,
+    warc,
+    whitening,
+)
 from reelscope.llm.documents import in_fold, read_documents
 from reelscope.llm.vocabularies import load_tokenizer, read_ranks, vocabulary_file
 from reelscope.sources.scratch import materialize, scratch_folder
@@ -12,6 +24,8 @@ GOOD_QUALITY_SCORE = 0.7
 CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+WHITENED_COMPONENTS = 16
+EMBEDDING_SCALE, EMBEDDING_ZERO_POINT = 64, 1_000_000
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +96,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = (F.col("size") * F.col("quota.copies")).alias("taken")
     planned = mixing.with_quota(sized, rates)
     return planned.select("doc_id", "size", "quota.source_size", "quota.target", taken, "source", "quota.copies")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the `pages` as WARC archives in which copies are revisits, and list what reading them back finds."""
+    folder = scratch_folder(spark, "warc")
+    warc.write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    records = warc.resolve_revisits(materialize(warc.read_warc(spark, folder, with_payloads=False)))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def _deviation(codes: DataFrame, count: int, dimensions: int) -> Column:
+    """The exact squared distance of `x` from the mean of `codes`, times their `count` squared; null beyond 64 bits."""
+    usable = codes.filter(whitening.is_usable(F.col("x"), dimensions))
+    sums = usable.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+    gaps = F.zip_with("x", totals, lambda entry, total: F.try_subtract(F.try_multiply(entry, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector of `embeddings`, quantised, on the 16 leading whitened components of the distinct ones."""
+    x = whitening.quantised(F.col("embedding"), EMBEDDING_SCALE, EMBEDDING_ZERO_POINT).alias("x")
+    rows = materialize(spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", x))
+    distinct = materialize(rows.select("x").distinct())
+    model = whitening.fit_whitening(distinct, WHITENED_COMPONENTS, "x")
+    measured = rows.withColumn("deviation", _deviation(distinct, model.count, len(model.centre)))
+    coordinates = F.posexplode("whitened").alias("position", "whitened")
+    return whitening.with_whitened(measured, model, "x").select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("position")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model, "x")).alias("identity_error"),
+    )
