@@ -2,7 +2,6 @@
 
 import datetime
 from collections.abc import Sequence
-from functools import partial
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +11,9 @@ from reelscope.functions.dates import day_name, upload_slot, utc_date
 from reelscope.functions.numeric import exact_mean, exact_stddev, tile, whole_mean
 from reelscope.functions.text import label_number, nth_label
 from reelscope.operators.joins import join_summary, of_known_channels, with_channel_name
-from reelscope.operators.ordered import OrderedGroups
+from reelscope.operators.ordered import OrderedGroups, with_standings
 from reelscope.operators.ranking import exact_median
 from reelscope.schemas import DURATION_BUCKETS
-from reelscope.sources.scratch import run_together
 
 # Display labels. The padding inside the bucket labels is part of the value.
 PERFORMANCE_TIERS = ("Top Performer", "Above Average", "Below Average", "Underperformer")
@@ -59,12 +57,8 @@ def summary_rank(column: str, group: Sequence[str] = ()) -> Column:
 
 def channel_benchmark(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Each video's rank in its channel by engagement and by velocity, and its engagement quartile as a tier."""
-    rates = videos.select("video_id", "channel_id", "engagement_rate", "vvi")
-    orders = (partial(OrderedGroups, rates, ["channel_id"], -F.col(name), "video_id") for name in rates.columns[2:])
-    by_rate, by_velocity = run_together(videos.sparkSession, orders)
-    # Only these few columns are shuffled for the two orders; the titles and the rest join them afterwards.
-    standings = by_velocity.with_standing("by_velocity", onto=by_rate.with_standing("by_rate"))
-    ranked = videos.join(standings.select("video_id", "by_rate", "by_velocity"), "video_id")
+    orders = {"by_rate": -F.col("engagement_rate"), "by_velocity": -F.col("vvi")}
+    ranked = with_standings(videos, ["channel_id"], orders, "video_id")
     quartile = tile(F.col("by_rate.position"), F.col("by_rate.size"), len(PERFORMANCE_TIERS))
     report = with_channel_name(ranked, channels).select(
         "video_id",

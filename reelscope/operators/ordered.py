@@ -6,7 +6,7 @@ the slices before it. The sample decides only how evenly the work is spread, nev
 """
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
@@ -24,15 +24,29 @@ _SAMPLES_PER_SLICE = 32
 _BROADCAST_CUTS = 50_000
 
 
-def _sample_cuts(keys: DataFrame) -> list[str]:
-    """Evenly spaced rows of `keys`, in order and as JSON."""
+def _sample_cuts(rows: DataFrame, group: Sequence[str], values: Iterable[Column], tiebreak: str) -> list[list[str]]:
+    """For the order by each of `values`, evenly spaced sort keys as JSON. One count and one sample serve all."""
+    named = {f"_value{number}": value for number, value in enumerate(values)}
+    keys = rows.withColumns(named).select(*group, *named, tiebreak)
     total = max(keys.count(), 1)
     even_share = total // (_SLICES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS, total)
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
-    in_order = F.sort_array(F.collect_list(F.struct("*")))
-    spaced = F.filter(in_order, lambda _, index: index % spacing == spacing // 2)
-    return keys.sample(spacing / slice_rows, seed=0).agg(F.transform(spaced, lambda cut: F.to_json(cut))).first()[0]
+
+    def cuts(value: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(*group, F.col(value).alias("_value"), tiebreak)))
+        spaced = F.filter(in_order, lambda _, index: index % spacing == spacing // 2)
+        return F.transform(spaced, lambda cut: F.to_json(cut))
+
+    return list(keys.sample(spacing / slice_rows, seed=0).agg(*map(cuts, named)).first())
+
+
+def with_standings(rows: DataFrame, group: Sequence[str], values: Mapping[str, Column], tiebreak: str) -> DataFrame:
+    """Add, under each name, the rows' `OrderedGroups.with_standing` in the order by its value."""
+    ranked, all_cuts = rows, _sample_cuts(rows, group, values.values(), tiebreak)
+    for (name, value), cuts in zip(values.items(), all_cuts, strict=True):
+        ranked = OrderedGroups(rows, group, value, tiebreak, cuts).with_standing(name, onto=ranked)
+    return ranked
 
 
 class OrderedGroups:
@@ -42,11 +56,13 @@ class OrderedGroups:
     columns pruned, so save them first if they are costly to compute.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], value: Column, tiebreak: str):
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], value: Column, tiebreak: str, cuts: list[str] | None = None
+    ):
         self._rows, self._group, self._value, self._tiebreak = rows, list(group), value, tiebreak
         self._slice = Window.partitionBy(*group, "_slice")
         self._keys = rows.select(*group, value.alias("_value"), tiebreak)
-        self._cuts = _sample_cuts(self._keys)
+        self._cuts = _sample_cuts(rows, group, [value], tiebreak)[0] if cuts is None else cuts
 
     def with_standing(self, name: str, onto: DataFrame | None = None) -> DataFrame:
         """Add a struct: the row's `position`, the group's `size`, and the `rank` and `last_rank` of its ties.
