@@ -2,19 +2,27 @@
 
 Filters flow from parent to child: the channel, length and date slicers select videos, and with them their
 comments and tags. The label slicer affects comments only. A null or empty slicer restricts nothing.
+
+What no filter can select is ruled out beforehand by plain conditions, which Spark pushes into the scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.dates import utc_date
-from reelscope.operators.joins import fits_broadcast
+from reelscope.functions.dates import SECONDS_PER_DAY, utc_date
+from reelscope.operators.joins import measure
 
 CHANNEL, BUCKET = "channel_id", "duration_bucket"
 
+# A longer list of values is left to the join. That changes how much is read, never what is selected.
+MAX_PUSHED_VALUES = 512
+
 _ANYTHING = "*"
+# Stands for an open end of a date range, in days from 1970. Timestamps reach a little further.
+_FAR_DAYS = 10**8
 
 
 def is_unrestricted(slicer: str) -> Column:
@@ -31,6 +39,52 @@ def _exactly(column: str) -> Column:
     return F.concat(F.lit("="), column)
 
 
+class Reach(NamedTuple):
+    """The most that some filters can select together.
+
+    They are published from `start` and before `end`, where None is open, and have one of the `values` of each
+    column that every filter restricts.
+    """
+
+    start: Column | None
+    end: Column | None
+    values: Mapping[str, list[str]]
+
+    def narrow(self, videos: DataFrame) -> DataFrame:
+        if self.start is not None:
+            videos = videos.filter(F.col("published_at") >= self.start)
+        if self.end is not None:
+            videos = videos.filter(F.col("published_at") < self.end)
+        for column, allowed in self.values.items():
+            videos = videos.filter(F.col(column).isin(allowed))
+        return videos
+
+
+def _measured(settings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Reach]:
+    """Keyed settings, broadcast if they are few, and their reach."""
+    fits, first_day, last_day, *has_wildcard = measure(
+        settings,
+        F.min(F.coalesce(F.unix_date("date_from"), F.lit(-_FAR_DAYS))),
+        F.max(F.coalesce(F.unix_date("date_to"), F.lit(_FAR_DAYS))),
+        *(F.bool_or(F.col(f"{column}_key") == _ANYTHING) for column in columns),
+    )
+    values = {}
+    for column in (column for column, is_open in zip(columns, has_wildcard, strict=True) if not is_open):
+        named = settings.selectExpr(f"substr({column}_key, 2)").dropna().distinct().take(MAX_PUSHED_VALUES + 1)
+        if len(named) <= MAX_PUSHED_VALUES:
+            values[column] = sorted(value for (value,) in named)
+
+    def midnight(day: int | None, later: int) -> Column | None:
+        is_open = day is None or abs(day) >= _FAR_DAYS
+        return None if is_open else F.timestamp_seconds(F.lit((day + later) * SECONDS_PER_DAY))
+
+    return F.broadcast(settings) if fits else settings, Reach(midnight(first_day, 0), midnight(last_day, 1), values)
+
+
+def _keyed_columns(ignore: str | None) -> list[str]:
+    return [column for column in (CHANNEL, BUCKET) if column != ignore]
+
+
 class Slicers:
     """The rows of `dashboard_filters`, ready to select videos.
 
@@ -41,7 +95,7 @@ class Slicers:
     def __init__(self, filters: DataFrame, channels: DataFrame):
         self.filters = filters
         self.channels = channels
-        self._settings_by_ignored: dict[str | None, DataFrame] = {}
+        self._settings_by_ignored: dict[str | None, tuple[DataFrame, Reach]] = {}
 
     def named_channels(self) -> DataFrame:
         """Each filter once for every stored channel whose name it lists, with that `channel_id`."""
@@ -53,14 +107,18 @@ class Slicers:
 
         `ignore` is `CHANNEL` or `BUCKET`, to select as if that slicer were unrestricted.
         """
-        keys = []
-        for column in (CHANNEL, BUCKET):
-            if column != ignore:
-                keys.append(f"{column}_key")
-                videos = videos.withColumn(keys[-1], F.explode(F.array(F.lit(_ANYTHING), _exactly(column))))
+        (settings, reach), keys = self._settings(ignore), []
+        videos = reach.narrow(videos)
+        for column in _keyed_columns(ignore):
+            keys.append(f"{column}_key")
+            videos = videos.withColumn(keys[-1], F.explode(F.array(F.lit(_ANYTHING), _exactly(column))))
         day = utc_date("published_at")
         in_dates = day.between(F.coalesce("date_from", day), F.coalesce("date_to", day))
-        return videos.join(self._settings(ignore), keys).filter(in_dates)
+        return videos.join(settings, keys).filter(in_dates)
+
+    @property
+    def reach(self) -> Reach:
+        return self._settings(None)[1]
 
     def count_children(self, counted: DataFrame, videos: DataFrame) -> DataFrame:
         """Add up the `count` of a video's comments or tags per filter, keeping their other columns apart.
@@ -75,7 +133,7 @@ class Slicers:
         complete = self.filters.select("filter_id").join(results, "filter_id", "left")
         return complete.withColumns({name: F.zeroifnull(name) for name in zeros})
 
-    def _settings(self, ignore: str | None) -> DataFrame:
+    def _settings(self, ignore: str | None) -> tuple[DataFrame, Reach]:
         if ignore not in self._settings_by_ignored:
             settings = self.filters if ignore == CHANNEL else self._per_channel()
             if ignore != BUCKET:
@@ -83,7 +141,7 @@ class Slicers:
                 named = settings.withColumn("named_bucket", F.explode_outer(F.array_distinct("duration_buckets")))
                 settings = named.withColumn(f"{BUCKET}_key", key)
             settings = settings.drop("channel_names", "named_bucket")
-            self._settings_by_ignored[ignore] = F.broadcast(settings) if fits_broadcast(settings) else settings
+            self._settings_by_ignored[ignore] = _measured(settings, _keyed_columns(ignore))
         return self._settings_by_ignored[ignore]
 
     def _per_channel(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -20,10 +20,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str],
     return rows.join(summary.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
+def measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Whether rows fit a broadcast, followed by any further aggregates, all from one pass."""
+    size, *others = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), *aggregates).first()
+    return (size or 0) <= BROADCAST_BYTES, *others
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows whose size the planner cannot estimate, such as the result of a selective join."""
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return (rows.agg(size).first()[0] or 0) <= BROADCAST_BYTES
+    return measure(rows)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
