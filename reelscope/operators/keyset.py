@@ -7,7 +7,7 @@ size of the filter decides how many rows are shuffled in vain, never the result.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -77,6 +77,10 @@ class KeySet:
         key = list(key or rows.columns)
         return cls(rows, key, None if fits_broadcast(rows) else BloomFilter.of(rows.select(*key)))
 
+    def narrowed(self, rows: DataFrame) -> "KeySet":
+        """Some of the same keys, once each and at most with a short mark: the measurement and the filter still hold."""
+        return replace(self, rows=rows)
+
     def _join(self, large: DataFrame, how: str) -> DataFrame:
         if self.bloom is None:
             return large.join(F.broadcast(self.rows), self.key, how)

@@ -1,4 +1,4 @@
-"""Upserts and cascading deletes, each giving the next state of a table as a DataFrame."""
+"""What upserts and cascading deletes do to the rows of a table. `rewrite` carries that over to its files."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import fits_broadcast, join_summary, union_all
+from reelscope.operators.joins import join_summary, union_all
+from reelscope.operators.keyset import KeySet
 from reelscope.operators.ranking import latest_rows
-from reelscope.schemas import Tables, TableSpec
-from reelscope.sources.scratch import materialize, run_together
+from reelscope.schemas import CHANNELS, STORED_TABLES, Tables, TableSpec
+from reelscope.sources.scratch import materialize, materialize_all, run_together
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -54,81 +55,70 @@ def one_row_per_key(incoming: DataFrame, spec: TableSpec, recency: Sequence[str]
 class Load:
     """Saved `rows` on their way into the table `spec`, one per key.
 
-    While their keys fit a broadcast, stored rows are told apart where they are read, and those that the load does
-    not touch are never shuffled. A larger load shuffles each side once.
+    Stored rows are told apart by `keys` where they are read, so only those that may match are ever shuffled.
     """
 
     spec: TableSpec
     rows: DataFrame
-    is_small: bool
+    keys: KeySet
 
     @classmethod
     def of(cls, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> "Load":
         """Settle repeated keys by `one_row_per_key`. The rows keep their `recency` columns."""
         rows = materialize(one_row_per_key(incoming, spec, recency))
-        return cls(spec, rows, fits_broadcast(rows.select(*spec.key)))
+        return cls(spec, rows, KeySet.of(rows.select(*spec.key)))
 
     @property
     def _on_match(self) -> str:
         return KEPT if self.spec.is_set else UPDATED
 
-    def _join(self, large: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        """Join with a few narrow columns that have at most one row for each key of the load."""
-        return large.join(F.broadcast(per_key) if self.is_small else per_key, list(self.spec.key), how)
+    def merged(self, stored: DataFrame, *carried: str, ignoring: Sequence[str] = ()) -> DataFrame:
+        """The rows of `stored` and of the load as one, each with its `outcome` and any `carried` stored columns.
 
-    def _reached(self, stored: DataFrame) -> DataFrame:
-        return self._join(stored, self.rows.select(*self.spec.key), "left_semi")
-
-    def _merge(self, stored: DataFrame) -> DataFrame:
+        New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and the
+        others stay. `changed` says whether that made a difference, `ignoring` some columns; it is null unless matched.
+        """
         spec = self.spec
-        old = stored.selectExpr(*spec.columns, "true AS present").alias("old")
+        old = stored.selectExpr(*spec.columns, *carried, "true AS present").alias("old")
         new = self.rows.selectExpr(*spec.columns, "true AS present").alias("new")
 
-        def merged(name: str) -> str:
+        def value(name: str) -> str:
             if name in spec.key:
                 return name
             first, second = ("new", "old") if name in spec.refreshed else ("old", "new")
             return f"IF({first}.present, {first}.{name}, {second}.{name}) AS {name}"
 
-        alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name != _LOAD_STAMP) or "true"
+        alike = " AND ".join(f"old.{name} <=> new.{name}" for name in spec.refreshed if name not in ignoring) or "true"
         return old.join(new, list(spec.key), "full").selectExpr(
-            *map(merged, spec.columns),
+            *map(value, spec.columns),
+            *carried,
             f"IF(old.present, IF(new.present, '{self._on_match}', '{KEPT}'), '{INSERTED}') AS outcome",
             f"IF(old.present AND new.present, NOT ({alike}), NULL) AS changed",
         )
 
     def onto(self, stored: DataFrame) -> DataFrame:
-        """The table after the load, with each row's `outcome` and whether it `changed` (null unless matched).
-
-        New keys are inserted. On stored keys the `spec.refreshed` columns are overwritten, even with null, and
-        the others stay.
-        """
-        if not self.is_small:
-            return self._merge(stored)
-        untouched = self._join(stored, self.rows.select(*self.spec.key), "left_anti")
-        kept = untouched.selectExpr(*self.spec.columns, f"'{KEPT}' AS outcome", "boolean(NULL) AS changed")
-        return kept.unionByName(self._merge(self._reached(stored)))
-
-    def inserts(self, stored: DataFrame) -> DataFrame:
-        """The rows whose keys are not stored yet."""
-        known = self._reached(stored.select(*self.spec.key))
-        return self.rows.join(known, list(self.spec.key), "left_anti").select(*self.spec.columns)
+        """The whole table after the load, as `merged` gives it. A new load stamp alone does not count as a change."""
+        kept = self.keys.others(stored).selectExpr(*self.spec.columns, f"'{KEPT}' AS outcome", "NULL AS changed")
+        return kept.unionByName(self.merged(self.keys.matching(stored), ignoring=[_LOAD_STAMP]))
 
     def with_outcomes(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """Add each row's `outcome` to the table `after` the load, reading only the keys of the one `before`."""
         key = self.spec.key
-        matched = self._reached(before.select(*key)).selectExpr(*key, f"'{self._on_match}' AS if_stored")
-        loaded = self.rows.selectExpr(*key, f"'{INSERTED}' AS if_loaded")
-        marked = self._join(self._join(after, matched, "left"), loaded, "left")
-        return marked.selectExpr(*self.spec.columns, f"coalesce(if_stored, if_loaded, '{KEPT}') AS outcome")
+        matched = self.keys.matching(before.select(*key)).selectExpr(*key, "true AS was_stored")
+        marks = matched.unionByName(self.rows.selectExpr(*key, "false AS was_stored"))
+        outcome = F.when(F.bool_or("was_stored"), self._on_match).otherwise(INSERTED).alias("outcome")
+        marked = self.keys.narrowed(marks.groupBy(*key).agg(outcome)).with_values(after)
+        return marked.select(*self.spec.columns, F.coalesce("outcome", F.lit(KEPT)).alias("outcome"))
 
     def unless_superseded(self, stored: DataFrame, versions: DataFrame, recency: Sequence[str]) -> "Load":
-        """Leave out the rows whose key is stored and has a higher `recency` in `versions`."""
+        """Leave out the rows whose key is stored and has a higher `recency` in `versions`. The `keys` stay."""
         key, ours = list(self.spec.key), F.struct(*recency)
-        theirs = self._reached(versions).select(*key, ours.alias("theirs"))
-        beaten = self.rows.join(theirs, key).filter(ours < F.col("theirs")).select(*key)
-        superseded = beaten.join(self._reached(stored.select(*key)), key, "left_semi")
-        return replace(self, rows=materialize(self._join(self.rows, superseded, "left_anti")))
+        theirs = self.keys.candidates(versions).select(*key, ours.alias("theirs"))
+        beaten = materialize(self.rows.join(theirs, key).filter(ours < F.col("theirs")).select(*key))
+        if beaten.isEmpty():
+            return self
+        superseded = self.keys.narrowed(self.keys.narrowed(beaten).matching(stored.select(*key)).distinct())
+        return replace(self, rows=materialize(superseded.others(self.rows)))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:
@@ -142,11 +132,6 @@ def upsert_all(stored: Tables, incoming: Tables, recency: Sequence[str] = ()) ->
     return Tables(*run_together(stored.videos.sparkSession, upserts))
 
 
-def declared_columns(tables: Tables) -> Tables:
-    """The tables without any working columns, ready to be written."""
-    return Tables(*(rows.select(*spec.columns) for spec, rows in tables.with_specs()))
-
-
 def change_summary(merged: Tables) -> DataFrame:
     """Per table, the rows that its upsert inserts, and the stored ones it changes, finds the same and leaves."""
 
@@ -183,10 +168,8 @@ def deleted_videos(tables: Tables, requests: DataFrame) -> DataFrame:
     return named.unionByName(with_channel).select("video_id")
 
 
-def cascade_delete(tables: Tables, channel_ids: DataFrame, video_ids: DataFrame) -> Tables:
-    """The tables without the given channels and videos, and without those videos' comments and tags."""
-    remaining = Tables(
-        tables.channels.join(channel_ids, "channel_id", "left_anti"),
-        *(rows.join(video_ids, "video_id", "left_anti") for rows in (tables.videos, tables.comments, tables.tags)),
-    )
-    return declared_columns(remaining)
+def cascade_delete(tables: Tables, requests: DataFrame) -> dict[str, KeySet]:
+    """For each table, the ids whose rows go: the requested channels and videos, and everything below them."""
+    saved = materialize_all(deleted_channels(tables.channels, requests), deleted_videos(tables, requests))
+    channel_ids, video_ids = map(KeySet.of, saved)
+    return {spec.name: channel_ids if spec is CHANNELS else video_ids for spec in STORED_TABLES}

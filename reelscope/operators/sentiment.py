@@ -37,14 +37,6 @@ def latest_scores(updates: DataFrame) -> DataFrame:
     return scores.withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
 
 
-def apply_scores(comments: DataFrame, scores: DataFrame) -> DataFrame:
-    """Overwrite score and label, even with null, where `scores` has the comment, and mark it `was_updated`."""
-    sent = scores.select("comment_id", F.struct(*SCORE_COLUMNS).alias("sent"))
-    updated = F.isnotnull("sent")
-    columns = {name: F.when(updated, F.col(f"sent.{name}")).otherwise(F.col(name)) for name in SCORE_COLUMNS}
-    return comments.join(sent, "comment_id", "left").withColumns({**columns, "was_updated": updated}).drop("sent")
-
-
 def score_sums() -> list[Column]:
     """Aggregates over comments: `scored_comments` and their `score_sum`."""
     return [F.count("sentiment_compound").alias("scored_comments"), F.sum("sentiment_compound").alias("score_sum")]

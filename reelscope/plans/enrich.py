@@ -1,17 +1,21 @@
-"""Jobs that bring comment scores and video means up to date."""
+"""Jobs that bring comment scores and video means up to date, rewriting only the files in which one changes."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.analytics import audience
 from reelscope.operators import sentiment
-from reelscope.operators.joins import broadcast_if_small
+from reelscope.operators.joins import union_all
+from reelscope.operators.keyset import KeySet
+from reelscope.operators.rewrite import Patch, TableFiles, is_settled, publish_patches
 from reelscope.operators.scoring import score_texts
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, TableSpec
-from reelscope.sources.scratch import materialize
+from reelscope.sources.scratch import materialize, run_together
 from reelscope.sources.store import Store
-from reelscope.sources.tables import read_table
+from reelscope.sources.tables import FILE, FILE_ID, files_of, list_files, read_table
 
 # Scores that are saved but not yet in the comments table. The digest tells whether the text has changed since.
 SAVED_SCORES = TableSpec(
@@ -25,15 +29,31 @@ SAVED_SCORES = TableSpec(
     key=("comment_id", "text_digest"),
 )
 
+# Comment files from outside the two partitions, such as adopted ones, in which a run has found nothing pending.
+SETTLED_FILES = TableSpec("settled_files", {FILE_ID: "bigint"})
+
+
+def _backlog(store: Store) -> tuple[list[str], DataFrame]:
+    """Where pending comments may lie: in their own partition, and in other files that no run has looked at yet.
+
+    With that comes a listing of all files outside the settled partition, taken before any of them is searched.
+    """
+    unsure = [path for path in store.locations(COMMENTS.name) if not is_settled(path)]
+    listing = list_files(store.spark, COMMENTS, *unsure)
+    if unsure and SETTLED_FILES.name in store:
+        unsure = files_of(listing.join(store.table(SETTLED_FILES), FILE_ID, "left_anti"))
+    return unsure, listing
 
-def _pending(store: Store) -> DataFrame:
-    pending = sentiment.pending_comments(store.table(COMMENTS)).drop(*sentiment.SCORE_COLUMNS)
+
+def _pending(store: Store, backlog: list[str]) -> DataFrame:
+    pending = sentiment.pending_comments(TableFiles(store, COMMENTS).read(backlog)).drop(*sentiment.SCORE_COLUMNS)
     return pending.withColumn("text_digest", F.xxhash64("comment_text"))
 
 
-def save_scores(store: Store, lexicon: DataFrame) -> Store:
+def save_scores(store: Store, lexicon: DataFrame, backlog: list[str] | None = None) -> Store:
     """Score the pending comments that have no saved score yet, and publish just those scores."""
-    unscored = _pending(store).join(store.table_or_empty(SAVED_SCORES), list(SAVED_SCORES.key), "left_anti")
+    pending = _pending(store, backlog or _backlog(store)[0])
+    unscored = pending.join(store.table_or_empty(SAVED_SCORES), list(SAVED_SCORES.key), "left_anti")
     scores = score_texts(unscored.select(*SAVED_SCORES.key, "comment_text"), lexicon)
     return store.publish({SAVED_SCORES.name: scores}, extend=[SAVED_SCORES.name])
 
@@ -44,32 +64,58 @@ def _totals_by_label(comments: DataFrame) -> DataFrame:
     return comments.groupBy("video_id", "sentiment_label").agg(*counts, *sentiment.score_sums())
 
 
+def _roll_up(store: Store, totals: DataFrame) -> tuple[Patch, DataFrame]:
+    """The patch that gives the videos the means of their `score_sums`, and each video's id, mean and counts."""
+    videos = TableFiles(store, VIDEOS)
+    stored = videos.read().selectExpr("video_id", "avg_sentiment", "avg_sentiment AS stored_mean", FILE)
+    means = sentiment.with_means(stored, totals)
+    is_stale = ~F.col("avg_sentiment").eqNullSafe(F.col("stored_mean"))
+    means = materialize(means.withColumn(FILE, F.when(is_stale, F.col(FILE))).drop("stored_mean"))
+    moved = means.filter(F.isnotnull(FILE))
+    steps = [partial(KeySet.of, moved.select("video_id", "avg_sentiment"), VIDEOS.key), partial(files_of, moved)]
+    return videos.update(*run_together(store.spark, steps)), means.drop(FILE)
+
+
 def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult:
     """Score the pending comments, write the scores back, refresh every video's mean, and report.
 
+    Jobs keep pending comments in files of their own, so no other text is read or written. Of the other comments,
+    the means and reports read video, score and label. A file from elsewhere is searched once, and rewritten if
+    it holds a pending comment.
+
     The scores are published on their own first, so a stop during the write-back loses none of that work.
     The detail has each video's new mean with its `scored_comments` and how many were `newly_scored`.
     """
     store = Store.open(spark, tables_dir)
-    before = store.tables()
-    store = save_scores(store, read_table(spark, LEXICON, lexicon_path))
-    scored = materialize(_pending(store).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key)).drop("text_digest"))
-    # Only the pending rows go through a join; the rest of the table is copied without a shuffle.
-    untouched = before.comments.filter(~sentiment.is_pending()).withColumn("is_new", F.lit(False))
-    comments = untouched.unionByName(scored.withColumn("is_new", F.lit(True)))
-    by_label = materialize(_totals_by_label(comments))
-    sums = (F.sum(name).alias(name) for name in ("scored_comments", "score_sum", "newly_scored"))
-    videos = sentiment.with_means(before.videos, by_label.groupBy("video_id").agg(*sums))
-    tables = {COMMENTS.name: comments.select(*COMMENTS.columns), VIDEOS.name: videos.select(*VIDEOS.columns)}
-    store = store.publish(tables, drop=[SAVED_SCORES.name])
+    comments, channels, (backlog, listing) = TableFiles(store, COMMENTS), store.tables().channels, _backlog(store)
+    scored = comments.read([])
+    if backlog:
+        store = save_scores(store, read_table(spark, LEXICON, lexicon_path), backlog)
+        saved = _pending(store, backlog).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key))
+        scored = materialize(saved.drop("text_digest"))
+
+    def write_back() -> Patch:
+        files = files_of(scored)
+        return comments.replace(files, comments.read(files).filter(~sentiment.is_pending()).unionByName(scored))
+
+    def roll_up() -> tuple[DataFrame, Patch, DataFrame]:
+        old = [comments.read(comments.without(backlog)), comments.read(backlog).filter(~sentiment.is_pending())]
+        every = [union_all(old).withColumn("is_new", F.lit(False)), scored.withColumn("is_new", F.lit(True))]
+        totals = materialize(_totals_by_label(union_all(every)))
+        sums = (F.sum(name).alias(name) for name in ("scored_comments", "score_sum", "newly_scored"))
+        return totals, *_roll_up(store, totals.groupBy("video_id").agg(*sums))
+
+    with_scores, (by_label, with_means, progress) = run_together(spark, [write_back, roll_up])
+    spared_some = backlog and not all(map(is_settled, with_scores.kept))
+    settled = {SETTLED_FILES.name: listing.select(FILE_ID)} if spared_some else {}
+    store = publish_patches(store, [with_scores, with_means], settled, drop=[SAVED_SCORES.name])
 
     reports = report(
         scoring_summary=audience.scoring_summary(scored),
-        sentiment_coverage=audience.sentiment_coverage(store.table(VIDEOS)),
+        sentiment_coverage=audience.sentiment_coverage(progress),
         sentiment_distribution=audience.sentiment_distribution(by_label, weight="comments"),
-        most_positive_videos=audience.most_positive_videos(store.table(VIDEOS), before.channels),
+        most_positive_videos=audience.most_positive_videos(store.table(VIDEOS), channels),
     )
-    progress = videos.select("video_id", "avg_sentiment", "scored_comments", "newly_scored")
     return JobResult(store, reports, progress.fillna(0, ["newly_scored"]))
 
 
@@ -91,15 +137,15 @@ def import_word_list(spark: SparkSession, words_path: str, tables_dir: str) -> J
 def apply_score_updates(spark: SparkSession, tables_dir: str, updates_path: str) -> JobResult:
     """Write scores made elsewhere to the stored comments. The detail is the new table with `was_updated`."""
     store = Store.open(spark, tables_dir)
-    scores = broadcast_if_small(materialize(sentiment.latest_scores(read_table(spark, SCORE_UPDATES, updates_path))))
-    comments = sentiment.apply_scores(store.table(COMMENTS), scores)
-    store = store.publish({COMMENTS.name: comments.select(*COMMENTS.columns)})
-    marked = store.table(COMMENTS).join(scores.selectExpr("comment_id", "true AS was_updated"), "comment_id", "left")
+    latest = materialize(sentiment.latest_scores(read_table(spark, SCORE_UPDATES, updates_path)))
+    scores = KeySet.of(latest, COMMENTS.key)
+    store = publish_patches(store, [TableFiles(store, COMMENTS).update(scores)])
+    marked = scores.narrowed(latest.selectExpr("comment_id", "true AS was_updated")).with_values(store.table(COMMENTS))
     return JobResult(store, detail=marked.fillna({"was_updated": False}))
 
 
 def refresh_video_means(spark: SparkSession, tables_dir: str) -> JobResult:
-    """Refresh `avg_sentiment` from the stored scores. The detail is the new table with `scored_comments`."""
+    """Refresh `avg_sentiment` from the stored scores. The detail has each video's mean and `scored_comments`."""
     store = Store.open(spark, tables_dir)
-    videos = sentiment.with_means(store.table(VIDEOS), materialize(sentiment.score_totals(store.table(COMMENTS))))
-    return JobResult(store.publish({VIDEOS.name: videos.select(*VIDEOS.columns)}), detail=videos)
+    patch, means = _roll_up(store, sentiment.score_totals(store.table(COMMENTS)))
+    return JobResult(publish_patches(store, [patch]), detail=means)

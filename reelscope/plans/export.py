@@ -1,13 +1,19 @@
 """The stored tables as CSV for a dashboard tool, and those files back as typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import union_all, with_channel_name
 from reelscope.plans.result import JobResult
-from reelscope.schemas import CHANNELS, COMMENTS, TAGS, VIDEOS, TableSpec
-from reelscope.sources.csv import read_csv, write_csv
+from reelscope.schemas import CHANNELS, COMMENTS, STORED_TABLES, TAGS, VIDEOS, TableSpec
+from reelscope.sources.csv import read_csv
+from reelscope.sources.files import TemporaryFolder
+from reelscope.sources.mirror import CsvMirror
+from reelscope.sources.scratch import run_together
 from reelscope.sources.store import Store
+from reelscope.sources.tables import FILE, FILE_ID, file_address, list_files, read_table
 
 # In the order of the fields of `Tables`.
 EXPORTS = (
@@ -36,16 +42,51 @@ def describe_export(store: Store) -> DataFrame:
     )
 
 
+def _sources(tables: Store, spec: TableSpec) -> DataFrame:
+    """The files of a table, each with a `version` that stands for all that its rows in the export depend on.
+
+    For videos that includes the names of their own channels, but nothing else about any channel.
+    """
+    files = list_files(tables.spark, spec, *tables.locations(spec.name))
+    if spec is not VIDEOS:
+        return files.withColumn("version", F.col(FILE_ID))
+    videos = read_table(tables.spark, spec, *tables.locations(spec.name), with_file=True)
+    named = with_channel_name(videos.select(FILE_ID, "channel_id").distinct(), tables.table(CHANNELS))
+    names = named.select(FILE_ID, F.xxhash64("channel_id", "channel_name").cast("decimal(19,0)").alias("name"))
+    per_file = files.unionByName(names, allowMissingColumns=True).groupBy(FILE_ID)
+    return per_file.agg(F.max(FILE).alias(FILE), F.xxhash64(FILE_ID, F.sum("name")).alias("version"))
+
+
+def _stage(tables: Store, spec: TableSpec, mirror: CsvMirror) -> None:
+    """Convert the files of a table that its export lacks."""
+    sources = _sources(tables, spec).collect()
+    lacking = mirror.follow(source.version for source in sources)
+    sources = [source for source in sources if source.version in lacking]
+    rows = read_table(tables.spark, spec, *sorted(file_address(source[FILE]) for source in sources), with_file=True)
+    if spec is VIDEOS:
+        # The join may scatter the rows of a file, and each task would then write a part for every file.
+        rows = with_channel_name(rows, tables.table(CHANNELS)).hint("rebalance", FILE_ID)
+    mirror.stage(rows, FILE_ID, {source[FILE_ID]: source.version for source in sources})
+
+
 def export(spark: SparkSession, tables_dir: str, output_dir: str) -> JobResult:
-    """Write each table as CSV to `<output_dir>/<name>`, in place of any earlier export.
+    """Make `<output_dir>/<name>` hold each table's current rows as CSV, and no others.
 
-    Videos carry their channel's name.
+    Videos carry their channel's name. Only the stored files that are new since the last export are converted, so
+    an export of unchanged tables writes nothing. All are converted before any address changes. The parts that go
+    are kept under `data/`.
     """
-    tables = Store.open(spark, tables_dir).tables()
-    tables = tables._replace(videos=with_channel_name(tables.videos, tables.channels))
-    data_sets = {spec.name: rows.select(*spec.columns) for spec, rows in zip(EXPORTS, tables, strict=True)}
-    store = Store.open(spark, output_dir).publish_in_place(data_sets, write_csv)
-    return JobResult(store, detail=describe_export(store))
+    tables, store = Store.open(spark, tables_dir), Store.open(spark, output_dir)
+    addresses, run = {spec.name: str(store.address(spec.name)) for spec in EXPORTS}, store.new_run()
+    staging = TemporaryFolder(spark, f"{store.root}/data", "staging")
+    try:
+        mirrors = [CsvMirror(spark, spec, addresses[spec.name], f"{staging}/{spec.name}") for spec in EXPORTS]
+        run_together(spark, (partial(_stage, tables, *pair) for pair in zip(STORED_TABLES, mirrors, strict=True)))
+        store = store.adopt({name: [address] for name, address in addresses.items()})
+        parts = [mirror.swap(f"{run}/replaced/{mirror.spec.name}") for mirror in mirrors]
+    finally:
+        staging.remove()
+    return JobResult(store, {"exported_parts": parts}, describe_export(store))
 
 
 def import_export(spark: SparkSession, export_dir: str, output_dir: str) -> JobResult:

@@ -1,16 +1,29 @@
-"""Jobs that audit and repair the stored tables and delete from them."""
+"""Jobs that audit, repair and compact the stored tables and delete from them."""
+
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import merge
 from reelscope.operators.constraints import check_schema, constraint_violations, row_counts, with_reason
+from reelscope.operators.extraction import QUARANTINE
 from reelscope.operators.joins import union_all
+from reelscope.operators.landing import LANDED_FILES, LANDED_PAGES
+from reelscope.operators.rewrite import TableFiles, publish_patches
+from reelscope.operators.staging import VERDICTS
+from reelscope.plans.load import ARRIVALS
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import REMOVAL_REQUESTS, STORED_TABLES, Tables
-from reelscope.sources.scratch import cut_lineage, materialize, materialize_all, scratch_scope
+from reelscope.sources.scratch import cut_lineage, materialize, run_together, scratch_scope
 from reelscope.sources.store import Store
-from reelscope.sources.tables import read_table
+from reelscope.sources.tables import FILE, file_address, list_files, read_table
+
+# Files below the first size are merged into files of about the second, once a table has this many of them.
+SMALL_FILE_BYTES, MERGED_FILE_BYTES = 2**24, 2**27
+MIN_SMALL_FILES = 256
+_GROWING_TABLES = (*STORED_TABLES, *ARRIVALS.values(), VERDICTS, QUARANTINE, LANDED_FILES, LANDED_PAGES)
 
 # The column of a repair's account for each reason to set a row aside.
 _SET_ASIDE = {
@@ -65,15 +78,36 @@ def repair(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> JobResu
 
 @scratch_scope()
 def delete(spark: SparkSession, tables_dir: str, requests_path: str) -> JobResult:
-    """Publish the tables without the requested channels and videos and everything below them."""
+    """Remove the requested channels and videos and everything below them, rewriting only the files that hold any."""
     store = Store.open(spark, tables_dir)
     before, requests = store.tables(), read_table(spark, REMOVAL_REQUESTS, requests_path)
-    # Once saved, the id lists have a known size, and if they are small the big tables need no shuffle.
-    deleted = materialize_all(merge.deleted_channels(before.channels, requests), merge.deleted_videos(before, requests))
-    store = store.publish(merge.cascade_delete(before, *deleted).by_name())
+    doomed = merge.cascade_delete(before, requests)
+    searches = (partial(TableFiles(store, spec).delete, doomed[spec.name]) for spec in STORED_TABLES)
+    store = publish_patches(store, run_together(spark, searches))
     counts = (
         row_counts(before.by_name(), "rows_before")
         .join(row_counts(store.tables().by_name(), "rows_after"), "table_name")
         .selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
     )
     return JobResult(store, report(deleted_rows=counts), counts)
+
+
+def compact(spark: SparkSession, tables_dir: str, min_files: int = MIN_SMALL_FILES) -> JobResult:
+    """Merge the small files that jobs leave behind, in each table that has gathered `min_files` of them.
+
+    No row changes, and large files stay as they are.
+    """
+    store, patches, merged = Store.open(spark, tables_dir).create_tables(), [], []
+    tables = [TableFiles(store, spec) for spec in _GROWING_TABLES if spec.name in store]
+    listings = (
+        list_files(spark, table.spec, *table.locations).withColumn("table_name", F.lit(table.spec.name))
+        for table in tables
+    )
+    small = union_all(listings).filter(F.col("length") < SMALL_FILE_BYTES).collect()
+    for table in tables:
+        sizes = {file_address(row[FILE]): row.length for row in small if row.table_name == table.spec.name}
+        if len(sizes) >= min_files:
+            rows = table.read(sorted(sizes)).coalesce(math.ceil(sum(sizes.values()) / MERGED_FILE_BYTES))
+            patches.append(table.replace(list(sizes), rows))
+            merged.append({"table_name": table.spec.name, "file_count": len(sizes)})
+    return JobResult(publish_patches(store, patches), {"merged_files": merged})

@@ -6,6 +6,7 @@ from reelscope.operators.extraction import DEFAULT_CAPS, Caps
 from reelscope.plans.enrich import enrich
 from reelscope.plans.export import export
 from reelscope.plans.load import ingest
+from reelscope.plans.maintain import compact
 from reelscope.plans.result import JobResult
 
 
@@ -20,12 +21,14 @@ def full_refresh(
     """Ingest, score and export, in that order, and return the final state of the tables.
 
     This is the job to run every night. It loads only the crawls that are not in yet, scores only the comments
-    without a score, and leaves the current rows at the same four CSV locations.
+    without a score, and leaves the current rows at the same four CSV locations. Every stage rewrites only the files
+    in which something changes. Before the export, small files are merged if they have become many.
 
     A stage that fails stops the later ones and leaves what the earlier ones published. Each stage changes
     nothing when it is repeated, so a restart ends with the same tables as an undisturbed run.
     """
     loaded = ingest(spark, pages_dir, tables_dir, caps)
     enriched = enrich(spark, tables_dir, lexicon_path)
-    export(spark, tables_dir, output_dir)
-    return JobResult(enriched.store, {**loaded.reports, **enriched.reports})
+    compacted = compact(spark, tables_dir)
+    exported = export(spark, tables_dir, output_dir)
+    return JobResult(compacted.store, {**loaded.reports, **enriched.reports, **compacted.reports, **exported.reports})

@@ -21,9 +21,9 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write part files with a header each. Null and empty text both become an empty field."""
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.partitionBy(*partition_by).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, emptyValue="")
 
 
 def read_csv(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:

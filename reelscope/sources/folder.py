@@ -1,13 +1,14 @@
 """Input tables that lie side by side in one folder, read with their declared schemas."""
 
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope import schemas
 from reelscope.schemas import Pages, Tables, TableSpec
 from reelscope.sources.store import Store
-from reelscope.sources.tables import file_format
+from reelscope.sources.tables import read_alike
 
 
 class DataFolder:
@@ -34,11 +35,15 @@ class DataFolder:
 
     def stream(self, spec: TableSpec, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, old and new."""
-        parent, name = self.location(spec).rsplit("/", 1)
         # By default a file is ignored if it is a week older than the newest one.
         options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d", "mode": "FAILFAST"}
-        # A plain path would have to be a folder; as a pattern it may also be a single file.
-        return self.spark.readStream.load(f"{parent}/{{{name}}}", file_format(name), spec.ddl, **options)
+        streams = []
+        for paths, how in read_alike(spec, self.locations(spec)):
+            for parent, siblings in groupby(paths, lambda path: path.rpartition("/")[0]):
+                # A plain path would have to be one folder; a pattern may name several, and single files.
+                names = ",".join(path.rpartition("/")[2].replace(",", r"\,") for path in siblings)
+                streams.append(self.spark.readStream.load(f"{parent}/{{{names}}}", schema=spec.ddl, **options, **how))
+        return reduce(DataFrame.unionByName, (rows.select(*spec.columns) for rows in streams))
 
     def start_store(self, root: str) -> Store:
         """Have the store at `root` take over the tables here that it lacks, so that jobs leave this folder alone."""

@@ -1,7 +1,7 @@
 """Publishing several data sets so that they change together or not at all.
 
 A publication writes its data sets to new folders and then adds one small numbered manifest that says where
-every current data set lies:
+every current data set lies, as a list of folders and single files:
 
     <root>/data/<version>-<random>/<data set>/part-*
     <root>/manifests/<version>.json
@@ -28,7 +28,8 @@ from reelscope.sources.files import Location
 from reelscope.sources.scratch import run_together
 from reelscope.sources.tables import empty_table, read_table
 
-Writer = Callable[[DataFrame, str], None]
+# Writes rows to a new folder. If it makes folders inside that are to be read on their own, it returns them.
+Writer = Callable[[DataFrame, str], list[str] | None]
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -50,10 +51,12 @@ class Store:
     last_batch: int = -1
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Store":
-        """The current state: the newest manifest, and any plain tables in the root that it does not name."""
-        root = str(Location(spark, str(root)))
-        newest = Location(spark, f"{root}/manifests/*.json").matches(last=1)
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> "Store":
+        """The newest manifest or that of an earlier `version`, and any plain tables that it does not name."""
+        root, number = str(Location(spark, str(root))), "*" if version is None else f"{version:010d}"
+        newest = Location(spark, f"{root}/manifests/{number}.json").matches(last=1)
+        if version and not newest:
+            raise FileNotFoundError(f"{root} has no version {version}")
         state = json.loads(Location(spark, newest[0]).read_text()) if newest else {}
         plain = {PurePosixPath(path).stem: [path] for path in Location(spark, root + "/*.{parquet,jsonl}").matches()}
         return cls(spark, root, **{**state, "folders": plain | state.get("folders", {})})
@@ -62,7 +65,7 @@ class Store:
         return name in self.folders
 
     def locations(self, name: str) -> list[str]:
-        """The folders of a data set, which must exist."""
+        """The folders and single files of a data set, which must exist."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no data set called {name}")
         return self.folders[name]
@@ -97,18 +100,20 @@ class Store:
         data_sets: Mapping[str, DataFrame],
         *,
         extend: Iterable[str] = (),
+        keep: Mapping[str, list[str]] | None = None,
         drop: Iterable[str] = (),
         write: Writer = write_parquet,
         batch: int | None = None,
     ) -> "Store":
         """Write data sets side by side, then make them all current in one step.
 
-        Each replaces the data set of its name, unless `extend` names it: then it adds rows. `drop` names data
-        sets that stop being current. A stream passes its `batch` number, to recognise a replay later.
+        Each replaces the data set of its name, unless `extend` names it: then it adds rows. With `keep`, it adds
+        them to just the given locations. `drop` names data sets that stop being current. A stream passes its
+        `batch` number, to recognise a replay later.
         """
-        run = self._write(data_sets, write)
-        kept = {name: self.folders.get(name, []) for name in extend}
-        written = {name: [*kept.get(name, []), f"{run}/{name}"] for name in data_sets}
+        new = self._write(self.new_run(), data_sets, write)
+        kept = {**{name: self.folders.get(name, []) for name in extend}, **(keep or {})}
+        written = {name: [*kept.get(name, []), *new[name]] for name in data_sets}
         unchanged = {name: self.folders[name] for name in self.folders.keys() - set(drop)}
         return self._commit({**unchanged, **written}, self.last_batch if batch is None else batch)
 
@@ -119,12 +124,9 @@ class Store:
         they replace is kept under `data/`. An address that holds anything which this store did not put there is
         refused, and nothing else in the root is touched.
         """
-        addresses = {name: Location(self.spark, f"{self.root}/{name}") for name in data_sets}
+        addresses, run = {name: self.address(name) for name in data_sets}, self.new_run()
+        self._write(run, data_sets, write)
         folders = {name: [str(address)] for name, address in addresses.items()}
-        for name, address in addresses.items():
-            if address.exists() and self.folders.get(name) != folders[name]:
-                raise FileExistsError(f"{address} was not written by an earlier run of this job")
-        run = self._write(data_sets, write)
         store = self._commit({**self.folders, **folders}, self.last_batch)
         for name, address in addresses.items():
             if address.exists():
@@ -133,11 +135,21 @@ class Store:
                 raise ConcurrentPublishError(f"{address} could not be replaced; run again.")
         return store
 
-    def _write(self, data_sets: Mapping[str, DataFrame], write: Writer) -> str:
-        """Write data sets side by side into a new folder, and return it."""
-        run = f"{self.root}/data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        run_together(self.spark, (partial(write, rows, f"{run}/{name}") for name, rows in data_sets.items()))
-        return run
+    def address(self, name: str) -> Location:
+        """The fixed address of a data set, unless something lies there that this store did not put there."""
+        address = Location(self.spark, f"{self.root}/{name}")
+        if address.exists() and self.folders.get(name) != [str(address)]:
+            raise FileExistsError(f"{address} was not written by an earlier run of this job")
+        return address
+
+    def new_run(self) -> str:
+        """A name for a new folder under `data/`."""
+        return f"{self.root}/data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, run: str, data_sets: Mapping[str, DataFrame], write: Writer) -> dict[str, list[str]]:
+        """Write data sets side by side, and say where each lies."""
+        parts = run_together(self.spark, (partial(write, rows, f"{run}/{name}") for name, rows in data_sets.items()))
+        return {name: folders or [f"{run}/{name}"] for name, folders in zip(data_sets, parts, strict=True)}
 
     def _commit(self, folders: Mapping[str, list[str]], last_batch: int) -> "Store":
         state = {"version": self.version + 1, "folders": folders, "last_batch": last_batch}

@@ -1,7 +1,10 @@
-"""Declared tables as DataFrames."""
+"""Declared tables as DataFrames, and the files that they are made of."""
 
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +12,52 @@ from reelscope.schemas import TableSpec
 
 SPREAD_SETTING = "spark.reelscope.spreadPartitions"
 
+# A file's URI, and a number for its present content, which changes when the file is written anew under the same name.
+FILE, FILE_ID = "file", "file_id"
+_FILE_COLUMNS = (
+    f"_metadata.file_path AS {FILE}",
+    f"xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS {FILE_ID}",
+)
+_LISTING = TableSpec("files", {FILE: "string", FILE_ID: "bigint", "length": "bigint"})
 
-def read_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
-    """Files as the table `spec`: JSON lines where a path ends in `.jsonl`, otherwise Parquet."""
-    parts = (spark.read.load(list(same), kind, spec.ddl, mode="FAILFAST") for kind, same in groupby(paths, file_format))
-    return reduce(DataFrame.unionByName, parts)
 
+def read_alike(spec: TableSpec, paths: Sequence[str]) -> Iterator[tuple[list[str], dict[str, str]]]:
+    """The paths that can be read together, each time with their `format` and any other option that they need.
 
-def file_format(path: str) -> str:
-    return "json" if path.endswith(".jsonl") else "parquet"
+    A table is JSON lines if its name ends in `.jsonl`, otherwise Parquet. A plain table may keep columns in the names
+    of its folders, so it is read apart from what jobs have added to it, and its single files relative to its top.
+    """
+    plain = re.compile(rf"(.*/{re.escape(spec.name)}\.(?:parquet|jsonl)|.*\.jsonl$)(?:/.+)?")
+    for top, group in groupby(paths, lambda path: (found := plain.fullmatch(path)) and found[1]):
+        same, options = list(group), {"format": "json" if top and top.endswith(".jsonl") else "parquet"}
+        yield same, options if top in (None, same[0]) else {**options, "basePath": top}
+
+
+def read_table(spark: SparkSession, spec: TableSpec, *paths: str, with_file: bool = False) -> DataFrame:
+    """Folders and files as the table `spec`, on request with each row's `FILE` and `FILE_ID`."""
+    extra = _FILE_COLUMNS if with_file else ()
+    if not paths:
+        kinds = {name: _LISTING.columns[name] for name in (FILE, FILE_ID) if with_file}
+        return empty_table(spark, TableSpec(spec.name, {**spec.columns, **kinds}))
+    parts = (spark.read.load(same, schema=spec.ddl, mode="FAILFAST", **how) for same, how in read_alike(spec, paths))
+    return reduce(DataFrame.unionByName, (rows.selectExpr(*spec.columns, *extra) for rows in parts))
+
+
+def list_files(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
+    """The `FILE`, `FILE_ID` and `length` of each file that `read_table` would read. None of them is opened."""
+    parts = [spark.read.load(same, **how | {"format": "binaryFile"}) for same, how in read_alike(spec, paths)]
+    listings = [rows.selectExpr(*_FILE_COLUMNS, "length") for rows in parts] or [empty_table(spark, _LISTING)]
+    return reduce(DataFrame.unionByName, listings)
+
+
+def file_address(uri: str) -> str:
+    """A file's URI as a path in Hadoop's spelling, which no reader can mistake for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri).replace(":///", ":/", 1))
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The addresses of the files that some rows come from. The session holds one name per file to plan any scan."""
+    return sorted(file_address(uri) for (uri,) in rows.select(FILE).distinct().collect())
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,7 @@ ALL_TABLES = (*schemas.STORED_TABLES, *schemas.PAGE_TABLES, *SIDE_INPUTS)
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "date": pa.date32(),
@@ -74,6 +76,20 @@ def land(folder: Path, spec: TableSpec, rows: list[dict]) -> None:
     (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
+def make_unreadable(file: Path, column: str | None = None) -> None:
+    """Corrupt a file or one of its columns on purpose, keeping its size and time, so that reading it fails a job."""
+    state, content = file.stat(), bytearray(file.read_bytes())
+    start, size = 0, len(content)
+    if column:
+        footer = pq.read_metadata(file)
+        chunk = footer.row_group(0).column(footer.schema.names.index(column))
+        start, size = chunk.dictionary_page_offset or chunk.data_page_offset, chunk.total_compressed_size
+    content[start : start + size] = b"\xff" * size
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    os.utime(file, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
 def listed(rows: DataFrame, *names: str) -> list[tuple]:
     """Rows as tuples in the order in which they come, with floats for decimals and times in UTC."""
     table = rows.select(*(names or ["*"])).toArrow()

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -76,6 +77,27 @@ def executed_plans(spark: SparkSession, configure) -> Callable[[], list[str]]:
     return since_last_call
 
 
+@pytest.fixture
+def work_done(spark: SparkSession) -> Callable[[Callable], dict[str, int]]:
+    """Run some actions, and give the `rows_read` from files and the `bytes_shuffled` for them."""
+    context = spark.sparkContext
+
+    def measure(actions: Callable) -> dict[str, int]:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            actions()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+        numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+        stages = [history.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+        read, shuffled = (stage.inputRecords() for stage in stages), (stage.shuffleWriteBytes() for stage in stages)
+        return {"rows_read": sum(read), "bytes_shuffled": sum(shuffled)}
+
+    return measure
+
+
 @pytest.fixture(scope="module")
 def start_cases(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[str, Future]]]:
     """Start the selected cases of a parametrised test together: on small data, Spark mostly waits.

@@ -126,13 +126,11 @@ def test_a_load_carries_on_after_the_first_one(spark, crawls_dir, tmp_path):
     assert job.store.version == version and not any(row["row_count"] for row in job.reports["loaded_rows"])
 
 
-def test_new_tags_are_added_beside_the_stored_ones_until_there_are_many_folders(
-    spark, crawls_dir, tables_dir, monkeypatch
-):
-    monkeypatch.setattr(load, "MAX_FOLDERS", 2)
-    for folders in (2, 1):
-        store = load.load_table(spark, crawls_dir, tables_dir, schemas.TAGS).store
-        assert len(store.locations("video_tags")) == folders
+def test_new_tags_are_added_beside_the_stored_ones_until_there_are_many_files(spark, crawls_dir, tables_dir):
+    for min_files, locations in ((3, 2), (2, 1)):
+        load.load_table(spark, crawls_dir, tables_dir, schemas.TAGS)
+        store = maintain.compact(spark, tables_dir, min_files).store
+        assert len(store.locations("video_tags")) == locations
         assert bag(store.table(schemas.TAGS), "tag") == [("added",), ("dropped",)]
 
 

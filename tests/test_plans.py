@@ -4,16 +4,17 @@ import re
 
 import pytest
 
+from reelscope.analytics.slicers import Reach, Slicers
 from reelscope.operators import extraction
 from reelscope.operators.ordered import OrderedGroups
 from reelscope.plans import load
 from reelscope.queries.catalog import named_queries
-from reelscope.schemas import COMMENT_PAGES, COMMENTS, STORED_TABLES
+from reelscope.schemas import COMMENT_PAGES, COMMENTS, DASHBOARD_FILTERS, STORED_TABLES
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.tables import SPREAD_SETTING
 from reelscope.streaming.launch import STREAMS, run_stream
 from tests import crawls
-from tests.build import comment, land
+from tests.build import comment, frame, land
 
 
 def plan_of(rows) -> str:
@@ -69,6 +70,35 @@ def test_quartiles_are_summed_without_sorting_the_videos(plan):
     assert not re.search("Window|SinglePartition", plan("sentiment_quartiles"))
 
 
+def test_two_ranks_share_one_count_and_one_sample(spark, sample_dir, executed_plans):
+    named_queries()["channel_benchmark"](spark, sample_dir).collect()
+    assert sum(len(re.findall(r"FileScan.*videos\.parquet", plan)) for plan in executed_plans()) == 5
+
+
+def test_what_no_filter_can_select_is_ruled_out_in_the_scan(spark, sample_dir, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    data = DataFolder(spark, sample_dir)
+    names = [name for (name,) in data.channels.select("channel_name").collect()]
+    settings = [
+        (1, names[:40], ["Short"], "2023-03-01", "2023-03-31"),
+        (2, names[30:], ["Long", None], "2023-02-01", "2023-03-15"),
+        (3, names[:1], ["Short"], "2023-02-10", None),
+    ]
+
+    def select(count: int):
+        filters = [dict(zip(DASHBOARD_FILTERS.columns, setting, strict=False)) for setting in settings[:count]]
+        rows = Slicers(frame(spark, DASHBOARD_FILTERS, filters), data.channels).select(data.videos)
+        pushed = re.search(r"videos\.parquet.*PushedFilters: (.*), ReadSchema", plan_of(rows))[1]
+        return pushed, sorted(rows.select("filter_id", "video_id").collect())
+
+    (bounded, rows), (open_ended, _) = select(2), select(3)
+    for condition in ("GreaterThanOrEqual(published_at", "In(channel_id", "In(duration_bucket, [Long,Short])"):
+        assert condition in bounded and condition in open_ended
+    assert "LessThan(published_at" in bounded and "LessThan(published_at" not in open_ended
+    monkeypatch.setattr(Reach, "narrow", lambda _, videos: videos)
+    assert select(2)[1] == rows != []
+
+
 def is_shuffled_whole(location: str, plan: str) -> bool:
     """Whether the rows scanned at `location` reach a shuffle before any join has thinned them out."""
     steps = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]
@@ -82,7 +112,7 @@ def is_shuffled_whole(location: str, plan: str) -> bool:
     return False
 
 
-def test_a_small_load_shuffles_no_stored_table_and_a_large_one_gives_the_same(
+def test_neither_a_small_load_nor_a_large_one_shuffles_a_stored_table(
     spark, crawls_dir, tmp_path, executed_plans, monkeypatch
 ):
     def run(name: str) -> tuple[list[bool], list]:
@@ -94,14 +124,16 @@ def test_a_small_load_shuffles_no_stored_table_and_a_large_one_gives_the_same(
 
     shuffled, rows = run("small")
     monkeypatch.setattr("reelscope.operators.joins.BROADCAST_BYTES", 0)
-    assert shuffled == [False] * 4 and run("large") == ([True] * 4, rows)
+    assert shuffled == [False] * 4 and run("large") == ([False] * 4, rows)
 
 
-def test_a_table_load_reads_the_stored_texts_in_one_action(spark, crawls_dir, tmp_path, executed_plans):
+def test_a_table_load_scans_the_stored_texts_once_to_compare_and_once_to_copy(
+    spark, crawls_dir, tmp_path, executed_plans
+):
     root = DataFolder(spark, crawls_dir).start_store(tmp_path).root
     load.load_table(spark, crawls_dir, root, COMMENTS).detail.collect()
     reads_texts = r"video_comments\.parquet.*ReadSchema.*comment_text"
-    assert sum(bool(re.search(reads_texts, plan)) for plan in executed_plans()) == 1
+    assert sum(len(re.findall(reads_texts, plan)) for plan in executed_plans()) == 2
 
 
 @pytest.mark.parametrize("stream", ["new_tags", "video_upsert", "daily_sentiment", "video_sentiment"])
