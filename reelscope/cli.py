@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators.extraction import DEFAULT_CAPS, Caps
-from reelscope.plans import dashboard, database, enrich, export, extract, load, maintain, refresh
+from reelscope.plans import dashboard, database, enrich, export, extract, feed, load, maintain, refresh, serving
 from reelscope.plans.result import JobResult
 from reelscope.queries.catalog import named_queries
 from reelscope.schemas import STORED_TABLES
@@ -35,7 +35,7 @@ def adopt(spark: SparkSession, data_dir: str, tables_dir: str) -> Store:
 
 
 def locate(spark: SparkSession, root: str) -> Store:
-    """Show the folders that hold the current data sets of a store."""
+    """Show the folders and single files that hold the current data sets of a store."""
     return Store.open(spark, root)
 
 
@@ -65,9 +65,14 @@ COMMANDS: dict[str, Callable] = {
     "audit": maintain.audit,
     "repair": maintain.repair,
     "delete": maintain.delete,
+    "compact": maintain.compact,
+    "changes": feed.write_changes,
+    "apply-changes": feed.apply_changes,
     "export": export.export,
     "import": export.import_export,
     "dashboard": dashboard.refresh_dashboard,
+    "serve": serving.write_serving_tables,
+    "lookup": serving.lookup,
     "refresh": refresh.full_refresh,
     "database-ingest": database.ingest_into_database,
     "database-copy": database.copy_from_database,
@@ -75,12 +80,24 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
+_ANY_OF = {"nargs": "+", "default": (), "help": "any of these, else all"}
+_PUBLISH_DATE = {"type": datetime.date.fromisoformat, "help": "of the video's publication, in UTC and inclusive"}
+
 # The option for each parameter of a job.
 _OPTIONS = {
     "data_dir": {"help": "folder of <table>.parquet, or a store"},
     "pages_dir": {"help": "folder of the four page tables"},
     "tables_dir": {"help": "folder or store of the four stored tables"},
     "export_dir": {"help": "folder that an export was written to"},
+    "old_dir": {"help": "folder or store of the earlier state of the tables"},
+    "old_version": {"type": int, "help": "a version of that store, else its newest"},
+    "changes_dir": {"help": "store that changes were written to"},
+    "changes_version": {"type": int, "help": "which of its sets of changes, else the newest"},
+    "serving_dir": {"help": "store that the tables were laid out in for lookups"},
+    "shards": {"type": int, "help": "folders per month that the channels are dealt over, else chosen by size"},
+    "min_files": {"type": int, "default": maintain.MIN_SMALL_FILES, "help": "small files that are worth merging"},
+    **dict.fromkeys(("channel_names", "duration_buckets", "sentiment_labels", "video_ids"), _ANY_OF),
+    **dict.fromkeys(("date_from", "date_to"), _PUBLISH_DATE),
     "quarantine_dir": {"help": "store that keeps the rows set aside"},
     "output_dir": {"help": "where to publish the result"},
     "root": {"help": "any store"},

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.analytics import measures, visuals
 from reelscope.analytics.slicers import Slicers
 from reelscope.analytics.totals import VideoTotals
+from reelscope.plans import serving
 from reelscope.plans.dashboard import refresh_dashboard
 from reelscope.queries.support import plain_numbers
 from reelscope.schemas import DASHBOARD_FILTERS
@@ -99,3 +100,10 @@ def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of each filter's 15 commonest tags."""
     data, slicers = _open(spark, data_dir)
     return visuals.top_tags(data.tags, data.videos, slicers)
+
+
+def lookup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the comments out for lookups, and fetch those of each filter with their video's title and channel."""
+    served = serving.write_serving_tables(spark, data_dir, scratch_folder(spark, "serving")).store
+    found = serving.lookup_many(served, DataFolder(spark, data_dir).read(DASHBOARD_FILTERS))
+    return plain_numbers(found, ["comment_likes"])

@@ -2,6 +2,8 @@
 SELECT comment_id,
     coalesce(stored.video_id, incoming.video_id) AS video_id,
     coalesce(incoming.comment_text, stored.comment_text) AS comment_text,
+    coalesce(incoming.comment_likes, stored.comment_likes) AS comment_likes,
+    coalesce(incoming.published_at, stored.published_at) AS published_at,
     stored.sentiment_compound,
     stored.sentiment_label
 FROM video_comments AS stored

@@ -47,6 +47,11 @@ class TableSpec:
         """SQL that selects each column in its declared type."""
         return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
 
+    @property
+    def values(self) -> dict[str, str]:
+        """The columns beside the key."""
+        return {name: kind for name, kind in self.columns.items() if name not in self.key}
+
     @property
     def is_set(self) -> bool:
         """Whether a row is nothing but its key."""
