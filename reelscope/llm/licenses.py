@@ -1,54 +1,52 @@
 """Finding license notices by conditional compression.
 
-Every sentence with a legal cue is a candidate block. It is compressed once on its own and once with each
-template as a raw Zstandard dictionary; the more a template shrinks it, the more wording they share. The
-templates that save most are then compared with the block word by word, and so is every other one of whose words
-the block has enough. One is confirmed if little differs and none of the differences could change the license:
-a version, a name, a condition or a negation. What lies around the matches is scanned again, until nothing matches.
+Every sentence with a legal cue is a candidate block; a long one is taken in overlapping windows. A block is
+compressed once on its own and once with each template as a raw Zstandard dictionary, and the templates are ranked
+by the bytes that they save. From the top down they are compared with the block word by word, and the first that is
+confirmed wins: little may differ, and nothing that could change the license. Its words are cut out, and what lies
+around them is ranked again.
+
+Many licenses are another one plus a clause, so a text often confirms several. It is the ranking that picks the
+one that explains most of it.
 """
 
+import math
 import re
-from bisect import bisect
-from collections import Counter
-from collections.abc import Callable, Sequence
-from difflib import SequenceMatcher
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from reelscope.llm import spdx
 from reelscope.llm.documents import whole_text
-from reelscope.llm.license_templates import CONTAINED_IN, Template, standard_templates
+from reelscope.llm.license_templates import CONTAINED_IN, GNU_LICENSES, Form, Template, standard_templates
 from reelscope.llm.piece_cache import CachesPerProcess
+from reelscope.llm.wording import Word, Wording, words_of
 from reelscope.llm.workers import with_computed
 
 # Parts of words of which every standard template has at least one.
 CUES = (
-    r"licen[cs]|permission|redistribut|unencumbered|reserved|contributors|creative\s+commons"
-    r"|\bcc[\s-]by|\bcc0|\bapache\b|\b[al]?gpl|\bgfdl|\b[em]pl\b"
+    r"licen[cs]|permission|redistribut|unencumbered|reserved|contributors|creative\s+commons|affirmer|artistic"
+    r"|\bcc[\s-]+by|\bcc0|\bapache\b|\b[al]?gpl|\bgfdl|\b[em]pl\b"
 )
-_SENTENCE_END = re.compile(r"(?<!\bv)[.!?]+(?=\s)|\n[ \t\r]*\n|\Z")
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+?(?=v\d)|[^\W\d_]+")
-# Words that mean the same in a notice, and words that mean nothing there.
-_SYNONYMS = {
-    "licence": "license",
-    "noderivs": "noderivatives",
-    **dict.fromkeys(("licenced", "released", "distributed", "published", "available", "provided"), "licensed"),
-}
-_FILLERS = frozenset("a an the terms of version v either gnu licensed".split())
-_NEGATIONS = frozenset("no not never neither non t except".split())
-# Words that name a license or one of its conditions.
-_DECISIVE = _NEGATIONS | frozenset(
-    """under mit isc zlib unlicense bsd apache mozilla mpl eclipse epl gpl lgpl agpl gfdl general lesser library affero
-    documentation cc by nc sa nd attribution commercial noncommercial sharealike noderivatives share derivative
-    only""".split()
+_SENTENCE_END = re.compile(r"(?<!\bv)[.!?](?=\s++[^a-z])|\n[ \t\r]*\n|\Z")
+# What may follow a name: in a heading, only a date or a remark in brackets; elsewhere, the end of its clause.
+_NAME_TAIL = r"(?:[ \t]+(?:universal|international|unported|generic|public|licen[cs]e))*"
+_HEADING_END = re.compile(_NAME_TAIL + r"[^\w\n]*?(?:\n|\Z|\(|\b(?:\d+ )?[a-z]+ \d{4}\b)", re.IGNORECASE)
+_NAME_END = re.compile(_NAME_TAIL + r"(?:[^\w\n]*?(?:\n|\Z|[,;()])|\s+(?:or|and)\b)", re.IGNORECASE)
+_VERSION_RANGE = re.compile(
+    r"(?:\W+of\W+the\W+licen[cs]e)?(?:\W+(only)\b|\+|\W+or\W+(?:at\W+your\W+option\W+)?(?:any\W+)?(?:later|newer)\b)",
+    re.IGNORECASE,
 )
-_NEGATION_REACH = 3
-# With its indentation, comment marks and added words, a notice may be this many times as long as its template.
-_LAYOUT_ALLOWANCE = 4
+_TAG_COLON = re.compile(r"[ \t]*:")
+# What says nothing about how two notices relate, when it stands between them.
+_ASIDE = r"(?:\([^()]*\)|\W|\b(?:an?|the|gnu|licen[cs]ed?|released|international|at|your|option|choice)\b)*+"
+_LINK = re.compile(rf"{_ASIDE}(?:and/)?(or|and)\b{_ASIDE}", re.IGNORECASE)
 _REMEMBERED_BLOCKS, _LONGEST_REMEMBERED = 4096, 2048
 
 _WORDS = pa.list_(pa.string())
@@ -61,30 +59,23 @@ _NOTICE = pa.struct(
         ("similarity", pa.float64()),
         ("missing", _WORDS),
         ("added", _WORDS),
+        ("is_alternative", pa.bool_()),
     ]
 )
-_FIELDS = pa.schema([("licenses", _WORDS), ("notices", pa.list_(_NOTICE))])
+_FIELDS = pa.schema([("licenses", _WORDS), ("notices", pa.list_(_NOTICE)), ("expression", pa.string())])
 
 
-def _is_decisive(word: str) -> bool:
-    return word in _DECISIVE or word[0].isdigit()
+class _Match(NamedTuple):
+    """A confirmed template. One that its clause denies explains its words, but is no notice."""
 
-
-def _shifted(notices: list[dict], offset: int) -> list[dict]:
-    return [{**each, "start": offset + each["start"], "end": offset + each["end"]} for each in notices]
-
-
-class _Wording:
-    """A text without its case, punctuation and layout: as bytes to compress, and as the words that matter."""
-
-    def __init__(self, text: str):
-        found = [(match[0].lower().removesuffix(".0"), match.span()) for match in _WORD.finditer(text)]
-        found = [(_SYNONYMS.get(word, word), span) for word, span in found]
-        self.content = "".join(f" {word}" for word, _ in found).encode() + b" "
-        self.words = [word for word, _ in found if word not in _FILLERS]
-        self.spans = [span for word, span in found if word not in _FILLERS]
-        self.counts = Counter(self.words)
-        self.decisive = frozenset(filter(_is_decisive, self.counts))
+    license: str
+    start: int
+    end: int
+    saved_bytes: int
+    similarity: float
+    missing: list[str]
+    added: list[str]
+    is_denied: bool
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
@@ -96,26 +87,37 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=raw)
 
 
-class LicenseScanner(CachesPerProcess):
-    """Scans texts for `templates`, each of which must match the pattern `cues` somewhere, in any case.
+def _link(text: str, previous: _Match | None, start: int) -> str | None:
+    """`or` or `and`, if that is all that stands between an earlier match and `start`."""
+    found = previous and _LINK.fullmatch(text, previous.end, start)
+    return found and found[1].lower()
 
-    In each block, the `winners` templates that save most bytes are compared, and all that tie with the last.
-    Any other is skipped only if its words prove that it cannot be confirmed, so `winners` changes no result.
-    """
 
-    def __init__(
-        self,
-        templates: Sequence[Template] | None = None,
-        cues: str = CUES,
-        winners: int = 8,
-        min_similarity: float = 0.8,
-    ):
+def expression_of(notices: Sequence[dict]) -> str | None:
+    """All notices apply, but alternatives to each other are a choice. A license that another contains is left out."""
+    choices = []
+    for notice in notices:
+        if not notice["is_alternative"]:
+            choices.append([])
+        choices[-1].append(notice["license"])
+    terms = {spdx.joined("OR", choice) for choice in choices}
+    return spdx.joined("AND", (term for term in terms if terms.isdisjoint(CONTAINED_IN.get(term, ())))) or None
+
+
+class LicenseScanner(CachesPerProcess):
+    """Scans texts for `templates`, each of which must match the pattern `cues` somewhere, in any case."""
+
+    def __init__(self, templates: Sequence[Template] | None = None, cues: str = CUES, min_similarity: float = 0.8):
         templates = standard_templates() if templates is None else templates
-        self._cues, self._winners, self._min_similarity = re.compile(cues, re.IGNORECASE), winners, min_similarity
+        self._cues, self._min_similarity = re.compile(cues, re.IGNORECASE), min_similarity
         if unreachable := [template.license for template in templates if not self._cues.search(template.wording)]:
             raise ValueError(f"No cue occurs in the templates of {unreachable}")
-        self._templates = [(template.license, _Wording(template.wording)) for template in templates]
-        self._reach = _LAYOUT_ALLOWANCE * max((len(template.wording) for template in templates), default=0)
+        self._templates = [(each, Wording([word.text for word in words_of(each.wording)])) for each in templates]
+        # Of templates that save the same, the shorter has less that the block lacks.
+        self._templates.sort(key=lambda pair: len(pair[1].content))
+        self._spellings = {template.license.lower(): template.license for template in templates}
+        # With more words than this, even the longest template would fall short of `min_similarity`.
+        self._reach = math.ceil(max((len(wording.words) for _, wording in self._templates), default=1) / min_similarity)
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -125,108 +127,96 @@ class LicenseScanner(CachesPerProcess):
     def _remembered_notices(self) -> Callable[[str], list[dict]]:
         return lru_cache(_REMEMBERED_BLOCKS)(self._block_notices)
 
-    def _candidate_blocks(self, text: str) -> list[list[int]]:
-        """The start and end of each sentence with a cue, without what lies too far from any cue to be a notice."""
-        blocks, sentence_ends = [], (end.end() for end in _SENTENCE_END.finditer(text))
-        for first, last in pairwise(chain([0], sentence_ends)):
-            for cue in self._cues.finditer(text, first, last):
-                start, end = max(cue.start() - self._reach, first), min(cue.end() + self._reach, last)
-                if blocks and start < blocks[-1][1]:
-                    blocks[-1][1] = end
-                else:
-                    blocks.append([start, end])
-        return blocks
-
-    def _could_match(self, template: _Wording, block: _Wording) -> bool:
-        """Whether the block has, in any order, the template's decisive words and enough of all its words."""
-        if not template.words or not template.decisive <= block.decisive:
-            return False
-        return (template.counts & block.counts).total() / len(template.words) >= self._min_similarity
-
-    def _ranked(self, block: _Wording) -> list[tuple[int, str, _Wording]]:
-        """The winning templates and all others that could match, each with the bytes that it saves."""
+    def _savings(self, block: Wording) -> list[int]:
         alone, *given = (len(compressor.compress(block.content)) for compressor in self._compressors)
-        limit = min(alone - 1, max(sorted(given)[: self._winners], default=0))
-        return [
-            (alone - size, name, template)
-            for size, (name, template) in zip(given, self._templates, strict=True)
-            if size <= limit or self._could_match(template, block)
-        ]
-
-    def _confirm(self, template: _Wording, block: _Wording) -> list[dict]:
-        """Where the template lies in the block, how they differ and whether it is `denied`, unless too much differs."""
-        *matches, _ = SequenceMatcher(None, template.words, block.words, autojunk=False).get_matching_blocks()
-        if not matches:
-            return []
-        in_template = {match.a + step for match in matches for step in range(match.size)}
-        in_block = {match.b + step for match in matches for step in range(match.size)}
-        first, last = min(in_block), max(in_block)
-        missing = [word for at, word in enumerate(template.words) if at not in in_template]
-        added = [block.words[at] for at in range(first, last) if at not in in_block]
-        similarity = len(in_template) / (len(template.words) + len(added))
-        if similarity < self._min_similarity or any(map(_is_decisive, (*missing, *added))):
-            return []
-        # Repeats of a complete notice are taken at once, which spares a scan of the remaining block for each.
-        words = block.words[first : last + 1]
-        return [
-            {
-                "start": block.spans[at][0],
-                "end": block.spans[at + last - first][1],
-                "similarity": similarity,
-                "missing": missing,
-                "added": added,
-                "denied": not _NEGATIONS.isdisjoint(block.words[max(at - _NEGATION_REACH, 0) : at]),
-            }
-            for at in ([first] if missing else range(len(block.words)))
-            if block.words[at : at + len(words)] == words
-        ]
-
-    def _closest_matches(self, text: str) -> list[dict]:
-        """The matches of one ranking, in text order. Of those that overlap, the closest that is not denied stays."""
-        block, kept = _Wording(text), []
-        matches = [
-            {"license": name, "saved_bytes": saved, **differences}
-            for saved, name, template in (self._ranked(block) if block.words else ())
-            for differences in self._confirm(template, block)
-        ]
-        matches.sort(key=lambda each: (each["denied"], -each["similarity"], -each["saved_bytes"], each["license"]))
-        for match in matches:
-            at = bisect(kept, match["start"], key=lambda other: other["end"])
-            if at == len(kept) or match["end"] <= kept[at]["start"]:
-                kept.insert(at, match)
-        return kept
+        return [alone - size for size in given]
+
+    def _in_place(
+        self, text: str, template: Template, words: list[Word], previous: _Match | None
+    ) -> tuple[str, int, bool] | None:
+        """The license that matching `words` name, where that ends and whether it is denied, if their form allows it."""
+        name, end, is_denied = template.license, words[-1].end, words[0].is_denied
+        if template.form is Form.TAG:
+            colon = _TAG_COLON.match(text, end)
+            name, end = spdx.read_expression(text, colon.end(), self._spellings) if colon else ("", end)
+            return (name, end, False) if name else None
+        if name in GNU_LICENSES and (versions := _VERSION_RANGE.match(text, end)):
+            name, end = f"{name}-{'only' if versions[1] else 'or-later'}", versions.end()
+        if template.form is Form.NAME and _link(text, previous, words[0].start):
+            return (name, end, previous.is_denied) if _NAME_END.match(text, end) else None
+        if template.form is Form.NAME and not (words[0].opens_line and _HEADING_END.match(text, end)):
+            return None
+        return None if template.form is Form.CLAUSE and not _NAME_END.match(text, end) else (name, end, is_denied)
+
+    def _winners(self, text: str, words: list[Word], previous: _Match | None) -> list[_Match]:
+        """Every place among `words` of the highest-ranked template that is confirmed there, in text order."""
+        block = Wording([word.text for word in words])
+        possible = [wording.could_lie_in(block, self._min_similarity) for _, wording in self._templates]
+        savings = self._savings(block) if any(possible) else []
+        for number in sorted(range(len(savings)), key=lambda number: -savings[number]):
+            (template, wording), matches = self._templates[number], []
+            fits = wording.alignments(block, self._min_similarity) if possible[number] else []
+            for first, last, *differences in fits:
+                if found := self._in_place(text, template, words[first : last + 1], previous):
+                    (name, end, is_denied), start = found, words[first].start
+                    if all(end <= other.start or other.end <= start for other in matches):
+                        matches.append(_Match(name, start, end, savings[number], *differences, is_denied))
+            if matches:
+                return sorted(matches, key=lambda match: match.start)
+        return []
+
+    def _explain(self, text: str, words: list[Word], previous: _Match | None) -> Iterator[_Match]:
+        """All matches among `words`, in text order. Each stretch that the winners leave is ranked on its own."""
+        if winners := self._winners(text, words, previous):
+            for winner in winners:
+                yield from self._explain(text, [word for word in words if word.end <= winner.start], previous)
+                yield winner
+                words, previous = [word for word in words if word.start >= winner.end], winner
+            yield from self._explain(text, words, previous)
+
+    def _matches(self, text: str) -> Iterator[_Match]:
+        """All matches of a block. A window holds the whole of any that starts in its first half, and takes those."""
+        unread, window, previous, done = words_of(text), [], None, 0
+        while window := window + list(islice(unread, 2 * self._reach - len(window))):
+            middle = window[self._reach].start if len(window) == 2 * self._reach else len(text)
+            for match in self._explain(text, window, previous):
+                # A tag takes in its whole expression, whatever else the words of that may seem to be.
+                if done <= match.start < middle:
+                    previous, done = match, match.end
+                    yield match
+            window = [word for word in window if word.start >= max(middle, done)]
 
     def _block_notices(self, text: str) -> list[dict]:
-        """All notices of one block, in text order. Each stretch that the matches leave is ranked on its own."""
-        notices, unexplained = [], [(0, len(text))]
-        while unexplained:
-            start, end = unexplained.pop()
-            if matches := _shifted(self._closest_matches(text[start:end]), start):
-                edges = [start, *(match[edge] for match in matches for edge in ("start", "end")), end]
-                unexplained += zip(edges[::2], edges[1::2], strict=True)
-                notices += [match for match in matches if not match.pop("denied")]
-        return sorted(notices, key=lambda notice: notice["start"])
+        notices, previous = [], None
+        for match in (match for match in self._matches(text) if not match.is_denied):
+            is_alternative = _link(text, previous, match.start) == "or"
+            notices.append(dict(zip(_NOTICE.names, (*match[:-1], is_alternative), strict=True)))
+            previous = match
+        return notices
 
     def notices(self, text: str) -> list[dict]:
-        found = []
-        for start, end in self._candidate_blocks(text):
-            block = text[start:end]
-            scan = self._remembered_notices if len(block) <= _LONGEST_REMEMBERED else self._block_notices
-            found += _shifted(scan(block), start)
+        found, sentence_ends = [], (end.end() for end in _SENTENCE_END.finditer(text))
+        for start, end in pairwise(chain([0], sentence_ends)):
+            if self._cues.search(text, start, end):
+                scan = self._remembered_notices if end - start <= _LONGEST_REMEMBERED else self._block_notices
+                for notice in scan(text[start:end]):
+                    found.append({**notice, "start": start + notice["start"], "end": start + notice["end"]})
         return found
 
-    def scan(self, texts: pa.Array) -> tuple[list, list]:
+    def scan(self, texts: pa.Array) -> tuple[list, list, list]:
         has_cue = pc.match_substring_regex(texts, self._cues.pattern, ignore_case=True).to_pylist()
         notices = [self.notices(texts[row].as_py()) if wanted else [] for row, wanted in enumerate(has_cue)]
-        named = [{notice["license"] for notice in each} for each in notices]
-        return [sorted(name for name in names if CONTAINED_IN.get(name) not in names) for names in named], notices
+        expressions = [expression_of(each) if each else None for each in notices]
+        return [sorted(spdx.identifiers(each)) if each else [] for each in expressions], notices, expressions
 
 
 def with_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
-    """Add the sorted `licenses` of each whole text and the `notices` that show them, replacing such columns.
+    """Add each whole text's SPDX `expression`, its sorted `licenses` and their `notices`, replacing such columns.
 
     A notice has its `license`, its `start` and `end` in code points, the `saved_bytes` that ranked it, its
-    `similarity` to the template, and the words that are `missing` from it or `added`. A null or empty text has
-    none. Rows are scanned one by one without a shuffle, so repeated rows stay and an empty table stays empty.
+    `similarity` to the template, the words that are `missing` from it or `added`, and whether it `is_alternative` to
+    the one before. A null or empty text has no notice and a null expression. Of templates that save the same, the
+    shorter is tried first. Rows are scanned one by one without a shuffle, so repeated rows stay and an empty table
+    stays empty.
     """
     return with_computed(docs, whole_text(), (scanner or LicenseScanner()).scan, _FIELDS)

@@ -53,7 +53,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.with_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.size("licenses") > 0).alias("has_license"),
-        F.nullif(F.array_join("licenses", " AND "), F.lit("")).alias("license"),
+        F.col("expression").alias("license"),
         "notices",
     )
 
