@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import SLICE_BYTES, binary_array, bounded_slices, flat_bytes
 from reelscope.llm.documents import unused_name, whole_text
-from reelscope.llm.lattice import Lattice, PieceTrie
+from reelscope.llm.lattice import LATTICE_BYTES, Lattice, LongSegment, PieceTrie
 from reelscope.llm.piece_cache import CachesPerProcess, PieceCache
 from reelscope.llm.workers import ship_library, with_computed
 from reelscope.sources.scratch import materialize, scratch_scope
@@ -29,7 +29,6 @@ MAX_LANGUAGES = 512
 # The share of each language's probability that goes to pieces in general, so that none is impossible.
 _SMOOTHING = 0.01
 _COUNTING_BYTES = 16 * 2**20
-_LATTICE_BYTES = 2**17
 _BYTES_TIMES_LANGUAGES = 8 * 2**20
 _LETTER = r"\p{L}"
 _MAY_BE_LETTER = np.array([chr(value).isalpha() or value >= 0x80 for value in range(256)])
@@ -55,12 +54,15 @@ class LanguageModel(CachesPerProcess):
 
     def _forward(self, segments: pa.Array) -> np.ndarray:
         data, offsets = flat_bytes(segments)
-        lattice = Lattice(self.trie, data, offsets)
-        scores = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=1))
+        if len(data) > LATTICE_BYTES:
+            scores = LongSegment(self.trie, data, LATTICE_BYTES).log_likelihoods(self.log_probabilities)
+        else:
+            lattice = Lattice(self.trie, data, offsets)
+            scores = lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, axis=1))
         return (scores * _is_evidence(data, offsets)).T.ravel()
 
     def _score_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        scores = [self._forward(segments[part]) for part in bounded_slices(segments, _LATTICE_BYTES, len(segments))]
+        scores = [self._forward(segments[part]) for part in bounded_slices(segments, LATTICE_BYTES, len(segments))]
         return np.concatenate(scores, dtype=np.float32), np.arange(len(segments) + 1) * len(self.languages)
 
     @cached_property
@@ -98,16 +100,24 @@ class LanguageModel(CachesPerProcess):
         """From counted segments, how often each `cell` of the model is used, on average over all segmentations."""
         totals = np.zeros(self.log_probabilities.size)
         for batch in batches:
-            for rows in (batch[part] for part in bounded_slices(batch["segment"], _LATTICE_BYTES, len(batch))):
-                data, offsets = flat_bytes(rows["segment"])
-                lattice = Lattice(self.trie, data, offsets)
-                languages = rows["language"].to_numpy()[lattice.segments]
-                cells = np.ravel_multi_index((languages, lattice.pieces), self.log_probabilities.shape)
-                uses = (rows["uses"].to_numpy() * _is_evidence(data, offsets))[lattice.segments]
-                np.add.at(totals, cells, uses * lattice.posteriors(self.log_probabilities.take(cells)))
+            for rows in (batch[part] for part in bounded_slices(batch["segment"], LATTICE_BYTES, len(batch))):
+                self._add_uses(rows, totals)
         used = np.flatnonzero(totals)
         yield pa.record_batch({"cell": used, "uses": totals[used]})
 
+    def _add_uses(self, rows: pa.RecordBatch, totals: np.ndarray) -> None:
+        """A slice that is too long for one lattice has a single segment."""
+        (data, offsets), languages = flat_bytes(rows["segment"]), rows["language"].to_numpy()
+        uses, width = rows["uses"].to_numpy() * _is_evidence(data, offsets), self.log_probabilities.shape[1]
+        if len(data) > LATTICE_BYTES:
+            segment = LongSegment(self.trie, data, LATTICE_BYTES)
+            for pieces, shares in segment.posteriors(self.log_probabilities[languages[0]]):
+                np.add.at(totals, languages * width + pieces, uses * shares)
+        else:
+            lattice = Lattice(self.trie, data, offsets)
+            cells = languages[lattice.segments] * width + lattice.pieces
+            np.add.at(totals, cells, uses[lattice.segments] * lattice.posteriors(self.log_probabilities.take(cells)))
+
 
 def _segment_counts(labelled: DataFrame, model: LanguageModel) -> DataFrame:
     shared = labelled.sparkSession.sparkContext.broadcast(model)
@@ -157,7 +167,8 @@ def with_language(docs: DataFrame, model: LanguageModel, names: Sequence[str] =
     """Add the language of each whole text and its probability, replacing any columns of those `names`.
 
     A text that is null or has no letter is `und` with score 0, and so is every text under a model that knows no
-    language. Of equally likely languages the first in code point order wins.
+    language. Of equally likely languages the first in code point order wins. Rows are scored one by one without a
+    shuffle, so repeated rows stay and an empty table stays empty.
     """
     fields = pa.schema(zip(names, (pa.string(), pa.float64()), strict=True))
     slice_bytes = min(SLICE_BYTES, _BYTES_TIMES_LANGUAGES // max(len(model.languages), 1))
@@ -165,9 +176,11 @@ def with_language(docs: DataFrame, model: LanguageModel, names: Sequence[str] =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with their columns unchanged, whose text is in a known language with at least that probability.
+    """The rows, with their columns unchanged, whose likeliest known language has at least that probability.
 
-    A model that knows no language has no grounds to reject a text, unless it lacks a letter.
+    The probability weighs the known languages against each other. So noise, or a language that the model never saw,
+    passes if it resembles one of them most; a quality filter is the place to drop that. A model that knows no
+    language has no grounds to reject a text, unless it lacks a letter.
     """
     if not model.languages:
         return docs.filter(whole_text().rlike(_LETTER))

@@ -1,13 +1,15 @@
 """Sums over all the ways to cut a text into pieces of a fixed vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 from reelscope.llm.arrays import byte_pairs, owners_of, runs_of
 
-LONGEST_SEGMENT = 1024
+# A lattice takes some hundred bytes of memory for each of these.
+LATTICE_BYTES = 2**17
 
 
 class PieceTrie:
@@ -19,23 +21,19 @@ class PieceTrie:
         self._branches = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes])
         self._piece_at = np.full(len(prefixes), -1)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
+        self.longest = max(map(len, pieces))
         self._never_joined = np.ones(2**16, bool)
         self._never_joined[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = False
 
     def segment_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut texts wherever no piece holds both neighbouring bytes, which is roughly between words.
 
-        Every segmentation has these cuts, so a text's sum is the product of its segments' sums. To bound the
-        depth of the recursion, a stretch without any also ends a piece after each `LONGEST_SEGMENT` bytes.
+        Every segmentation has these cuts, so a text's sum is the product of its segments' sums.
         """
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._never_joined.take(byte_pairs(data))
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        overlong = np.flatnonzero(np.diff(cuts) > LONGEST_SEGMENT)
-        for segment in overlong:
-            is_cut[cuts[segment] : cuts[segment + 1] : LONGEST_SEGMENT] = True
-        return np.flatnonzero(is_cut) if len(overlong) else cuts
+        return np.flatnonzero(is_cut)
 
     def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, end and number of each piece within a segment. All starts walk down the trie together."""
@@ -67,24 +65,81 @@ class Lattice:
         first_nodes = offsets + np.arange(len(offsets))
         self._firsts, self._lasts, self._node_count = first_nodes[:-1], first_nodes[1:] - 1, first_nodes[-1]
 
-    def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The sum over all paths from its segment's origin to each node, one distance from the origin at a time."""
-        distances = np.abs(targets - origins[self.segments])
-        order = np.argsort(distances * self._node_count + targets)
-        sums = np.zeros((len(weights), self._node_count))
-        for edges in np.split(order, runs_of(distances[order])[1:-1]):
-            reached = targets[edges]
-            firsts = runs_of(reached)[:-1]
-            terms = sums.take(sources[edges], axis=1) + weights.take(edges, axis=1)
-            sums[:, reached[firsts]] = np.logaddexp.reduceat(terms, firsts, axis=1)
+    def _sweep(self, weights: np.ndarray, carried: np.ndarray | None, backward: bool = False) -> np.ndarray:
+        """The sum over all paths from its segment's origin to each node, one distance from the origin at a time.
+
+        A lattice of one window of a long segment is given the sums at the nodes that it shares with the last window.
+        """
+        sources, targets = (self._targets, self._sources) if backward else (self._sources, self._targets)
+        distances = np.abs(targets - (self._lasts if backward else self._firsts)[self.segments])
+        order, sums = np.argsort(distances * self._node_count + targets), np.zeros((len(weights), self._node_count))
+        if carried is not None:
+            known = carried.shape[1]
+            sums[:, slice(-known, None) if backward else slice(known)] = carried
+            order = order[distances[order] >= known]
+        sources, targets, weights = sources[order], targets[order], weights.take(order, axis=1)
+        by_node, by_distance = runs_of(targets), runs_of(distances[order])
+        steps = np.searchsorted(by_node, by_distance)
+        nodes, firsts = targets[by_node[:-1]], by_node[:-1] - np.repeat(by_distance[:-1], np.diff(steps))
+        for (start, stop), (low, high) in zip(pairwise(by_distance.tolist()), pairwise(steps.tolist()), strict=True):
+            terms = sums.take(sources[start:stop], axis=1) + weights[:, start:stop]
+            sums[:, nodes[low:high]] = np.logaddexp.reduceat(terms, firsts[low:high], axis=1)
         return sums
 
+    def forward(self, weights: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+        return self._sweep(weights, carried)
+
+    def backward(self, weights: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+        return self._sweep(weights, carried, backward=True)
+
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """The forward algorithm: from weights by model and edge, the total of all paths by model and segment."""
-        return self._sweep(self._sources, self._targets, self._firsts, weights)[:, self._lasts]
+        return self.forward(weights)[:, self._lasts]
+
+    def through(self, forward: np.ndarray, weights: np.ndarray, backward: np.ndarray, beyond: int = 0) -> np.ndarray:
+        """For one model, the total of the paths through each edge that ends `beyond` a node, and nothing for others."""
+        totals = forward[0, self._sources] + weights[0] + backward[0, self._targets]
+        return np.where(self._targets > beyond, totals, -np.inf)
 
     def posteriors(self, weights: np.ndarray) -> np.ndarray:
         """From one weight per edge, the share of its segment's total that passes through each edge."""
-        (forward,) = self._sweep(self._sources, self._targets, self._firsts, weights[None])
-        (backward,) = self._sweep(self._targets, self._sources, self._lasts, weights[None])
-        return np.exp(forward[self._sources] + weights + backward[self._targets] - forward[self._lasts][self.segments])
+        forward, backward = self.forward(weights[None]), self.backward(weights[None])
+        return np.exp(self.through(forward, weights[None], backward) - forward[0, self._lasts][self.segments])
+
+
+class LongSegment:
+    """One segment of any length, taken in windows that overlap by the longest piece. The sums stay exact.
+
+    Every edge that leads beyond the overlap starts within it, so the sums at its nodes are all that has to be carried.
+    """
+
+    def __init__(self, trie: PieceTrie, data: np.ndarray, window_bytes: int):
+        self._trie, self._overlap = trie, trie.longest
+        starts = range(0, max(len(data) - self._overlap, 1), window_bytes)
+        self._windows = [data[start : start + window_bytes + self._overlap] for start in starts]
+
+    def _lattice(self, number: int, log_probabilities: np.ndarray) -> tuple[Lattice, np.ndarray]:
+        lattice = Lattice(self._trie, self._windows[number], np.array([0, len(self._windows[number])]))
+        return lattice, log_probabilities.take(lattice.pieces, axis=1)
+
+    def _carried_forward(self, log_probabilities: np.ndarray) -> list[np.ndarray | None]:
+        """What each window starts from, and at the end the sums at the last nodes."""
+        carried = [None]
+        for number in range(len(self._windows)):
+            lattice, weights = self._lattice(number, log_probabilities)
+            carried.append(lattice.forward(weights, carried[-1])[:, -self._overlap - 1 :].copy())
+        return carried
+
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """From probabilities by model and piece, a column with each model's total."""
+        return self._carried_forward(log_probabilities)[-1][:, -1:]
+
+    def posteriors(self, log_probabilities: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From one probability per piece, window by window: each edge's piece, and its share of the total."""
+        (*entering, last), leaving = self._carried_forward(log_probabilities[None]), None
+        for number in reversed(range(len(self._windows))):
+            lattice, weights = self._lattice(number, log_probabilities[None])
+            forward, backward = lattice.forward(weights, entering[number]), lattice.backward(weights, leaving)
+            totals = lattice.through(forward, weights, backward, beyond=self._overlap if number else 0)
+            yield lattice.pieces, np.exp(totals - last[0, -1])
+            leaving = backward[:, : self._overlap + 1]

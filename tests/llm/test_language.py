@@ -3,18 +3,21 @@
 import itertools
 import math
 import random
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelscope.llm import language, queries
 from reelscope.llm.arrays import flat_bytes
 from reelscope.llm.lattice import Lattice, PieceTrie
+from reelscope.llm.queries import MULTILINGUAL_RANKS
 from reelscope.llm.vocabularies import read_ranks, vocabulary_file
 from tests.build import bag, listed
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, made_up_words, prose, table
 
 PIECES = [bytes([value]) for value in range(256)] + [b"ab", b"aa", b"ba", b" a", b" aba", b"abab"]
 TEXTS = [b"".join(text) for length in range(1, 7) for text in itertools.product([b"a", b"b", b" a"], repeat=length)]
@@ -33,7 +36,7 @@ def segmentations(text: bytes) -> Iterator[list[int]]:
 def model(spark) -> language.LanguageModel:
     draw = random.Random(1)
     rows = [(number, prose(draw, 8, lang), lang) for number, lang in enumerate(["en", "en", "en", "de", "fr"] * 10)]
-    return language.fit_languages(documents(spark, rows), list(read_ranks(vocabulary_file(queries.MULTILINGUAL_RANKS))))
+    return language.fit_languages(documents(spark, rows), list(read_ranks(vocabulary_file(MULTILINGUAL_RANKS))))
 
 
 def test_a_likelihood_is_the_sum_over_all_segmentations_of_the_whole_text():
@@ -54,6 +57,63 @@ def test_posteriors_are_the_expected_uses_of_each_piece():
     assert np.bincount(lattice.pieces, posteriors, len(PIECES)) == pytest.approx(expected)
 
 
+def plain_sums(text: bytes, log_probabilities: dict[bytes, float]) -> list[float]:
+    """The logarithm of the sum over all segmentations of each prefix of a text."""
+    sums = [0.0]
+    for end in range(1, len(text) + 1):
+        ways = ((start, log_probabilities.get(text[start:end], -math.inf)) for start in range(max(end - 40, 0), end))
+        sums.append(np.logaddexp.reduce([sums[start] + weight for start, weight in ways]))
+    return sums
+
+
+def plain_uses(text: bytes, log_probabilities: dict[bytes, float]) -> Iterator[tuple[bytes, float]]:
+    spans = [(start, end) for end in range(len(text) + 1) for start in range(max(end - 40, 0), end)]
+    spans = [(start, end, text[start:end]) for start, end in spans if text[start:end] in log_probabilities]
+    before = plain_sums(text, log_probabilities)
+    after = plain_sums(text[::-1], {piece[::-1]: log_probabilities[piece] for *_, piece in spans})[::-1]
+    for start, end, piece in spans:
+        yield piece, math.exp(before[start] + log_probabilities[piece] + after[end] - before[-1])
+
+
+@pytest.mark.parametrize("lattice_bytes", [3, 700, 2**17])
+def test_a_long_stretch_without_a_certain_cut_is_summed_exactly(monkeypatch, lattice_bytes):
+    monkeypatch.setattr(language, "LATTICE_BYTES", lattice_bytes)
+    text = b"".join(random.Random(3).choices([b"a", b"ab"], k=2000))
+    learned = language.LanguageModel(PieceTrie(PIECES), "xy", np.log(PROBABILITIES))
+    weights = [dict(zip(PIECES, row.tolist(), strict=True)) for row in learned.log_probabilities]
+    (found,) = learned.log_likelihoods(pa.array([text], pa.string()))
+    assert found == pytest.approx([plain_sums(text, each)[-1] for each in weights], abs=0.002)
+
+    expected = np.zeros(2 * len(PIECES))
+    for piece, share in plain_uses(text, weights[1]):
+        expected[len(PIECES) + PIECES.index(piece)] += 3 * share
+    (uses,) = learned.expected_uses([pa.record_batch({"language": [1], "segment": [text], "uses": [3]})])
+    assert np.bincount(uses["cell"], uses["uses"], len(expected)) == pytest.approx(expected)
+
+
+def test_the_query_equals_a_plain_fit_that_never_sees_the_held_out_labels(spark, tmp_path):
+    draw, langs = random.Random(4), ["de", "en", "fr"]
+    rows = [(at, " ".join(made_up_words(draw, 1 + at % 2, lang)), lang) for at, lang in enumerate(langs * 9)]
+    fitted = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 3 != 1]
+    relabelled = [row if row in fitted else (*row[:2], "wrong") for row in rows]
+    pq.write_table(table(relabelled), tmp_path / "documents.parquet")
+
+    numbers = {piece: at for at, piece in enumerate(filter(None, read_ranks(vocabulary_file(MULTILINGUAL_RANKS))))}
+    weights = [dict.fromkeys(numbers, -math.log(len(numbers)))] * 3
+    for _ in range(2):
+        uses = np.full((3, len(numbers)), 1e-12)
+        for _, text, lang in fitted:
+            for piece, share in plain_uses(text.encode(), weights[langs.index(lang)]):
+                uses[langs.index(lang), numbers[piece]] += share
+        observed = uses / uses.sum(axis=1, keepdims=True)
+        smoothed = 0.99 * observed + 0.005 * (observed.mean(axis=0) + 1 / len(numbers))
+        weights = [dict(zip(numbers, row, strict=True)) for row in np.log(smoothed).tolist()]
+    totals = np.exp([[plain_sums(text.encode(), each)[-1] for each in weights] for _, text, _ in rows])
+    names, scores = zip(*(row[2:] for row in bag(queries.language_predictions(spark, str(tmp_path)))), strict=True)
+    assert list(names) == [langs[best] for best in totals.argmax(axis=1)]
+    assert scores == pytest.approx(totals.max(axis=1) / totals.sum(axis=1), abs=1e-4)
+
+
 def test_of_equally_likely_languages_the_first_wins():
     twins = language.LanguageModel(PieceTrie(PIECES), ["one", "two"], np.log(PROBABILITIES[[0, 0]]))
     names, scores = twins.predict(pa.array(["ab", "12"]))
