@@ -136,7 +136,7 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
     """Add the probability that each whole text is of good quality, replacing any column called `name`.
 
-    Rows are scored one by one without a shuffle, so repeated rows stay. A null text scores like an empty one,
-    whose features are all 0.
+    Rows are scored one by one without a shuffle, so repeated rows stay and an empty table stays empty. A null text
+    scores like an empty one, whose features are all 0.
     """
     return with_computed(docs, whole_text(), partial(_scores, model), pa.schema([(name, pa.float64())]))

@@ -1,11 +1,14 @@
 """The additive model, the features, and the classifier on held-out labels."""
 
+import itertools
+import math
 import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from reelscope.llm import quality, queries
 from reelscope.llm.boosting import Booster
@@ -37,6 +40,60 @@ def test_single_tables_learn_a_bump_and_only_a_pair_learns_an_exclusive_or():
     assert accuracy(Booster(interactions=1), exclusive_or) > 0.95
 
 
+def plain_boosting(bins: list[list[int]], labels: list[float], booster: Booster) -> list[float]:
+    """The fitted probabilities, from trees that are grown by trying every cut on lists of rows."""
+    rows = list(range(len(labels)))
+    odds = [math.log((sum(labels) + 0.5) / (len(labels) - sum(labels) + 0.5))] * len(labels)
+
+    def sums(leaf: list[int]) -> tuple[float, float]:
+        predicted = [1 / (1 + math.exp(-odds[row])) for row in leaf]
+        return sum(labels[row] for row in leaf) - sum(predicted), sum(each * (1 - each) for each in predicted) + 1
+
+    def worth(leaves: list[list[int]]) -> float:
+        return sum(residual**2 / curvature for residual, curvature in map(sums, leaves))
+
+    def cuts(leaf: list[int], feature: int, step: int) -> list[list[list[int]]]:
+        limits = sorted({bins[feature][row] // step for row in leaf}) or [0]
+        return [[[row for row in leaf if (bins[feature][row] // step > at) == up] for up in (0, 1)] for at in limits]
+
+    def single_tree(leaf: list[int], feature: int, depth: int) -> list[list[int]]:
+        best = max(cuts(leaf, feature, 1), key=worth)
+        if depth == 0 or worth(best) - worth([leaf]) <= booster.min_gain:
+            return [leaf]
+        return [part for side in best for part in single_tree(side, feature, depth - 1)]
+
+    def pair_tree(pair: tuple[int, int]) -> list[list[int]]:
+        trees = (
+            [part for side in sides for part in max(cuts(side, second, 4), key=worth)]
+            for first, second in (pair, pair[::-1])
+            for sides in cuts(rows, first, 4)
+        )
+        return max(trees, key=worth)
+
+    def add(leaves: list[list[int]]) -> None:
+        for leaf, (residual, curvature) in [(leaf, sums(leaf)) for leaf in leaves]:
+            for row in leaf:
+                odds[row] += booster.learning_rate * residual / curvature
+
+    for _, feature in itertools.product(range(booster.cycles), range(len(bins))):
+        add(single_tree(rows, feature, booster.depth))
+    strongest = max(itertools.combinations(range(len(bins)), 2), key=lambda pair: worth(pair_tree(pair)))
+    for _ in range(booster.cycles):
+        if worth(leaves := pair_tree(strongest)) - worth([rows]) > 3 * booster.min_gain:
+            add(leaves)
+    return [1 / (1 + math.exp(-each)) for each in odds]
+
+
+def test_tables_and_scores_equal_trees_grown_row_by_row():
+    features = np.random.default_rng(5).random((200, 3))
+    labels = ((features[:, 0] > 0.8) | ((features[:, 1] > 0.5) != (features[:, 2] > 0.5))).astype(float)
+    booster = Booster(cycles=3, learning_rate=0.5, min_gain=2, interactions=1)
+    model = booster.fit(features, labels)
+    bins = [[sum(edges < value) for value in column] for edges, column in zip(model.edges, features.T, strict=True)]
+    assert model.tables[1, 2].any() and model.tables[0,].std() > 0
+    assert model.predict(features) == pytest.approx(plain_boosting(bins, labels.tolist(), booster))
+
+
 def test_noise_is_not_learned():
     draw = np.random.default_rng(1)
     model = Booster().fit(draw.random((2000, 5)), (draw.random(2000) < 0.9).astype(float))
