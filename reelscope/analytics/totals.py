@@ -38,25 +38,33 @@ def mean_of(column: str) -> Column:
 class VideoTotals:
     """Two tables of `video_sums` per filter, each from one scan. A null `filter_id` stands for all videos.
 
-    Pass a function that saves rows as `keep` if a table is going to be read more than once.
+    Pass a function that saves rows as `keep` if a table is going to be read more than once. Without `with_all`
+    there are no rows for all videos, and the scans skip what no filter selects.
     """
 
-    def __init__(self, videos: DataFrame, slicers: Slicers, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.slicers, self._videos, self._keep = slicers, videos, keep
-        unrestricted = videos.sparkSession.range(1).select()
-        self._with_all = Slicers(slicers.filters.unionByName(unrestricted, allowMissingColumns=True), slicers.channels)
+    def __init__(
+        self,
+        videos: DataFrame,
+        slicers: Slicers,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        with_all: bool = True,
+    ):
+        self.slicers, self._videos, self._keep, self._summed = slicers, videos, keep, slicers
+        if with_all:
+            filters = slicers.filters.unionByName(videos.sparkSession.range(1).select(), allowMissingColumns=True)
+            self._summed = Slicers(filters, slicers.channels)
 
     @cached_property
     def by_slot(self) -> DataFrame:
         """By length, weekday and hour, as if no length were ruled out; `is_selected` tells the others."""
-        rows = self._with_all.select(self._videos.withColumns(upload_slot()), ignore=BUCKET)
+        rows = self._summed.select(self._videos.withColumns(upload_slot()), ignore=BUCKET)
         selected = (F.isnotnull("filter_id") & passes("duration_buckets", BUCKET)).alias("is_selected")
         return self._keep(rows.groupBy("filter_id", BUCKET, selected, *upload_slot()).agg(*video_sums()))
 
     @cached_property
     def by_channel(self) -> DataFrame:
         """By channel, as if no channel were ruled out."""
-        rows = self._with_all.select(self._videos, ignore=CHANNEL)
+        rows = self._summed.select(self._videos, ignore=CHANNEL)
         return self._keep(rows.groupBy("filter_id", CHANNEL).agg(*video_sums()))
 
     @property

@@ -66,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "repair": maintain.repair,
     "delete": maintain.delete,
     "compact": maintain.compact,
+    "superseded": maintain.superseded_files,
     "changes": feed.write_changes,
     "apply-changes": feed.apply_changes,
     "export": export.export,

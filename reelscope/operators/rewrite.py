@@ -2,7 +2,8 @@
 
 A change first reads as few columns as it can to find those files. Their other rows are then copied without a
 shuffle, and every other file stays current as it is. The rows that a load brings or touches are written apart from
-the copied ones, so those that are crawled night after night gather in few files and the rest come to rest.
+the copied ones and together with their siblings. So those that are crawled night after night gather in few files,
+the rest come to rest, and the next crawl of a video finds its comments in one file.
 
 Comments are written in two partitions, `pending=true` and `pending=false`, so that scoring never has to open a
 file of the second.
@@ -74,6 +75,10 @@ class TableFiles:
         parts = [part.select(*self.spec.columns) for part in (rows if files else None, added) if part is not None]
         return Patch(self.spec, self.without(files), union_all(parts) if parts else None)
 
+    def by_parent(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out by the row that they belong to. Adaptive execution splits the children of a huge one."""
+        return rows.hint("rebalance", *self.spec.parent.key) if self.spec.parent else rows
+
     def append(self, rows: DataFrame) -> Patch:
         return Patch(self.spec, self.locations, rows.select(*self.spec.columns))
 
@@ -109,7 +114,7 @@ class TableFiles:
             loaded = merged.filter(F.isnull(FILE) | ~F.col(FILE).isin(spared)) if len(spared) < len(differs) else None
         else:
             files, loaded = thinned, None if load.rows.isEmpty() else load.rows
-        copied = load.keys.others(self.read(sorted(files)))
+        copied, loaded = load.keys.others(self.read(sorted(files))), None if loaded is None else self.by_parent(loaded)
         return self.replace(sorted(files), deleted.others(copied) if deleted else copied, loaded)
 
 

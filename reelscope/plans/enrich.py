@@ -96,7 +96,8 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
 
     def write_back() -> Patch:
         files = files_of(scored)
-        return comments.replace(files, comments.read(files).filter(~sentiment.is_pending()).unionByName(scored))
+        beside = comments.read(files).filter(~sentiment.is_pending())
+        return comments.replace(files, beside.unionByName(comments.by_parent(scored)))
 
     def roll_up() -> tuple[DataFrame, Patch, DataFrame]:
         old = [comments.read(comments.without(backlog)), comments.read(backlog).filter(~sentiment.is_pending())]

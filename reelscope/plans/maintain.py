@@ -97,11 +97,11 @@ def compact(spark: SparkSession, tables_dir: str, min_files: int = MIN_SMALL_FIL
 
     No row changes, and large files stay as they are.
     """
-    store, patches, merged = Store.open(spark, tables_dir).create_tables(), [], []
-    tables = [TableFiles(store, spec) for spec in _GROWING_TABLES if spec.name in store]
+    store, patches, merged = Store.open(spark, tables_dir), [], []
+    tables = [TableFiles(store, spec) for spec in _GROWING_TABLES if spec in STORED_TABLES or spec.name in store]
     listings = (
-        list_files(spark, table.spec, *table.locations).withColumn("table_name", F.lit(table.spec.name))
-        for table in tables
+        list_files(spark, spec, *store.locations(spec.name)).withColumn("table_name", F.lit(spec.name))
+        for spec in (table.spec for table in tables)
     )
     small = union_all(listings).filter(F.col("length") < SMALL_FILE_BYTES).collect()
     for table in tables:
@@ -111,3 +111,13 @@ def compact(spark: SparkSession, tables_dir: str, min_files: int = MIN_SMALL_FIL
             patches.append(table.replace(list(sizes), rows))
             merged.append({"table_name": table.spec.name, "file_count": len(sizes)})
     return JobResult(publish_patches(store, patches), {"merged_files": merged})
+
+
+def superseded_files(spark: SparkSession, root: str) -> DataFrame:
+    """List the `path` and `length` of the files under a store's `data/` that are no longer current.
+
+    No job removes them. They may go once no reader, earlier version or adopting store needs them, between jobs.
+    """
+    store, listing = Store.open(spark, root), spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    current = listing.load([path for paths in store.folders.values() for path in paths]).select("path")
+    return listing.load(f"{store.root}/data").select("path", "length").join(current, "path", "left_anti")

@@ -51,7 +51,7 @@ def rolling_view_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most engaging of all channels for each filter's lengths and dates."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(measures.top_channel(VideoTotals(data.videos, slicers)))
+    return plain_numbers(measures.top_channel(VideoTotals(data.videos, slicers, with_all=False)))
 
 
 def strategy_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +63,19 @@ def strategy_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 def performance_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cards at the top of the performance page."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.performance_cards(VideoTotals(data.videos, slicers)))
+    return plain_numbers(visuals.performance_cards(VideoTotals(data.videos, slicers, with_all=False)))
 
 
 def duration_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of mean views and engagement by video length."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.duration_views(VideoTotals(data.videos, slicers)))
+    return plain_numbers(visuals.duration_views(VideoTotals(data.videos, slicers, with_all=False)))
 
 
 def upload_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap of mean engagement by weekday and hour."""
     data, slicers = _open(spark, data_dir)
-    return plain_numbers(visuals.upload_heatmap(VideoTotals(data.videos, slicers)))
+    return plain_numbers(visuals.upload_heatmap(VideoTotals(data.videos, slicers, with_all=False)))
 
 
 def video_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

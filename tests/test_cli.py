@@ -34,6 +34,13 @@ def test_a_query_prints_rows_or_publishes_them(run, spark, crawls_dir, tmp_path)
     assert spark.read.parquet(*published).count() == 1
 
 
+def test_a_lookup_takes_its_slicers_from_the_command_line(run, crawls_dir, tmp_path):
+    run(f"serve --tables-dir {crawls_dir} --output-dir {tmp_path}")
+    slicers = "--channel-names Alpha --date-to 2024-01-01 --sentiment-labels Positive Negative --video-ids stored"
+    shown = run(f"lookup --serving-dir {tmp_path} {slicers}")
+    assert "edited" in shown and "waiting" not in shown
+
+
 def test_database_jobs_need_their_url(run, monkeypatch, tmp_path):
     monkeypatch.delenv(cli.DATABASE_URL_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.DATABASE_URL_VARIABLE):

@@ -14,7 +14,7 @@ from reelscope.sources.folder import DataFolder
 from reelscope.sources.tables import SPREAD_SETTING
 from reelscope.streaming.launch import STREAMS, run_stream
 from tests import crawls
-from tests.build import comment, frame, land
+from tests.build import comment, frame, land, write_folder
 
 
 def plan_of(rows) -> str:
@@ -99,6 +99,14 @@ def test_what_no_filter_can_select_is_ruled_out_in_the_scan(spark, sample_dir, c
     assert select(2)[1] == rows != []
 
 
+@pytest.mark.parametrize("name", ["video_measures", "top_tags", "performance_cards", "upload_heatmap"])
+def test_dashboard_queries_read_only_the_dates_that_every_filter_keeps_to(spark, tmp_path, executed_plans, name):
+    dated = [{"filter_id": 1, "date_from": "2023-03-01", "date_to": "2023-03-31"}]
+    named_queries()[name](spark, write_folder(tmp_path, dashboard_filters=dated)).collect()
+    scans = re.findall(r"FileScan.*videos\.parquet.*", "\n".join(executed_plans()))
+    assert scans and all(re.search(r"PushedFilters.*LessThan\(published_at", scan) for scan in scans)
+
+
 def is_shuffled_whole(location: str, plan: str) -> bool:
     """Whether the rows scanned at `location` reach a shuffle before any join has thinned them out."""
     steps = [(re.search("[A-Z*]", line).start(), line) for line in plan.splitlines() if re.search("[A-Z]", line)]

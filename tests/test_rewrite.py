@@ -10,7 +10,7 @@ from reelscope.operators import merge
 from reelscope.operators.keyset import KeySet
 from reelscope.operators.merge import Load
 from reelscope.operators.rewrite import TableFiles, publish_patches
-from reelscope.plans import enrich, load
+from reelscope.plans import enrich, load, maintain
 from reelscope.schemas import COMMENT_PAGES, COMMENTS, SCORE_UPDATES, VIDEOS
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
@@ -66,6 +66,19 @@ def test_places_of_arrival_are_rewritten_file_by_file_too(spark, hundred_files,
     assert bag(third.table(arrivals), "comment_id", "page_id") == [("1-0", 1), ("2-0", 3)]
     # The comment that was crawled again had a file to itself by then.
     assert spark.read.parquet(*files(second, COMMENTS) - files(third, COMMENTS)).count() == 1
+    gone = [path for spec in (COMMENTS, arrivals) for path in files(second, spec) - files(third, spec)]
+    listed = [path for path, _ in bag(maintain.superseded_files(spark, tmp_path))]
+    assert [path for path in listed if "quarantine" not in path] == gone
+
+
+def test_the_loaded_comments_of_a_video_lie_together_unless_they_are_very_many(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k", "spark.sql.shuffle.partitions": "24"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(6000).selectExpr("md5(string(id)) AS comment_id", "IF(id < 3000, -1, id % 50) AS video_id")
+    store = Store.open(spark, tmp_path)
+    table = TableFiles(publish_patches(store, [TableFiles(store, COMMENTS).upsert(Load.of(rows, COMMENTS))]), COMMENTS)
+    usual, huge = (table.holding(KeySet.of(columns(spark, video_id=[video_id]))) for video_id in ("7", "-1"))
+    assert len(usual) == 1 < len(huge)
 
 
 def test_ten_score_updates_copy_only_the_texts_beside_them(spark, hundred_files, tmp_path, executed_plans):
