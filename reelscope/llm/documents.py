@@ -5,6 +5,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.operators.keyset import KeySet
+from reelscope.sources.scratch import materialize
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -33,9 +36,14 @@ def unused_name() -> str:
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each (`doc_id`, `content_hash`) of `chosen`.
 
-    The texts are shuffled once, by a key that differs even among copies; repeated rows collapse before that.
+    The rows that have to go are found from their keys alone, and taken out where the texts are read. Texts are
+    shuffled only for rows that come more than once, and for the dropped ones if their keys outgrow a broadcast.
     """
-    key = unused_name()
-    rows = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("id"), content_hash().alias("content")))
-    wanted = chosen.select(F.struct(F.col("doc_id").alias("id"), F.col("content_hash").alias("content")).alias(key))
-    return rows.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)
+    key, identity = unused_name(), ("doc_id", "content_hash")
+    # As fields of a struct, null ids equal each other.
+    rows = docs.withColumn(key, F.struct("doc_id", content_hash()).cast("struct<doc_id: long, content_hash: long>"))
+    marks = rows.selectExpr(f"{key}.*", "false AS stays").unionByName(chosen.selectExpr(*identity, "true AS stays"))
+    tallies = marks.groupBy(*identity).agg(F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    unusual = materialize(tallies.filter("NOT stays OR rows > 1").select(F.struct(*identity).alias(key), "stays"))
+    repeated = KeySet.of(unusual.filter("stays").select(key)).matching(rows).dropDuplicates([key])
+    return KeySet.of(unusual.select(key)).others(rows).union(repeated).drop(key)
