@@ -1,5 +1,6 @@
 """Running this package's array code inside Spark tasks."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -63,7 +64,10 @@ def with_computed(
 
     @F.arrow_udf(from_arrow_schema(fields))
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused. An earlier step's model and its cache refer to each other, and would linger.
+        gc.collect()
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for part in bounded_slices(batch, slice_size):
                 yield pa.record_batch(list(shared.value(batch[part])), schema=fields).to_struct_array()
 
