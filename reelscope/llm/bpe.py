@@ -7,8 +7,10 @@ an empty table stays empty. The strings of special tokens are ordinary text.
 
 import hashlib
 import heapq
+from array import array
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,18 @@ from pyspark.sql import functions as F
 from reelscope.llm.arrays import binary_array, flat_bytes, flatten_ids, list_array, offsets_of, python_values
 from reelscope.llm.documents import whole_text
 from reelscope.llm.piece_cache import CachesPerProcess, PieceCache
-from reelscope.llm.pretokenize import match_cuts
+from reelscope.llm.pretokenize import cuts_by_window
 from reelscope.llm.workers import with_computed
 
 _IDS, _DECODED = ("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())
+# Merging takes some two hundred bytes of memory for each byte, so a longer piece is merged stretch by stretch.
+STRETCH_BYTES = 2**13
+_DECODED_AT_ONCE = 2**19
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: neighbours merge while any can, lowest rank first and leftmost among equals.
-
-    The candidates wait in a heap, so that even a piece of a million bytes takes only n log n steps.
-    """
+def _merged_cuts(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """Where the tokens of a piece start, and its end. The candidates for merging wait in a heap."""
     rank_of, size = ranks.get, len(piece)
-    if (whole := rank_of(piece)) is not None:
-        return [whole]
     heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
     heapq.heapify(heap)
     # By the start of each current token: where it ends, and where the one before it starts.
@@ -46,7 +46,34 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
             heapq.heappush(heap, (rank, previous[start], end))
         if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
             heapq.heappush(heap, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+    return [0, *filter(None, ends)]
+
+
+def _stitched_cuts(piece: bytes, ranks: Mapping[bytes, int]) -> array:
+    """The same as `_merged_cuts`, in bounded working memory.
+
+    Tokens are the result of merging their bytes if every two neighbours are. So each stretch is merged together with
+    the last few tokens before it, and joins up if the first of those comes out again. If not, it goes further back.
+    """
+    cuts = array("q", [0])
+    while cuts[-1] < len(piece):
+        stop, redone = cuts[-1] + STRETCH_BYTES, 4
+        while True:
+            kept = max(len(cuts) - 1 - redone, 0)
+            again = array("q", (cuts[kept] + cut for cut in _merged_cuts(piece[cuts[kept] : stop], ranks)))
+            if kept == 0 or again[1] == cuts[kept + 1]:
+                break
+            redone *= 2
+        cuts[kept:] = again
+    return cuts
+
+
+def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids of one piece: neighbours merge while any can, lowest rank first and leftmost among equals."""
+    if (whole := ranks.get(piece)) is not None:
+        return [whole]
+    cuts = _merged_cuts(piece, ranks) if len(piece) <= STRETCH_BYTES else _stitched_cuts(piece, ranks)
+    return [ranks[piece[start:end]] for start, end in pairwise(cuts)]
 
 
 class BytePairCodec(CachesPerProcess):
@@ -71,16 +98,24 @@ class BytePairCodec(CachesPerProcess):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
-        cuts = match_cuts(data, offsets)
-        ids, by_piece = self._cache.expand(data, cuts)
-        return list_array(ids.view(np.int32), by_piece[np.searchsorted(cuts, offsets)])
+        parts, by_text = [np.empty(0, np.uint32)], np.zeros_like(offsets)
+        for cuts in cuts_by_window(data, offsets):
+            ids, by_piece = self._cache.expand(data[cuts[0] : cuts[-1]], cuts - cuts[0])
+            parts.append(ids)
+            by_text += by_piece.take(np.searchsorted(cuts, offsets), mode="clip")
+        return list_array(np.concatenate(parts).view(np.int32), by_text)
 
     def decode(self, ids: pa.ListArray) -> tuple[pa.Array]:
-        tokens = self._tokens.take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("Cannot decode an id that is null or not in the vocabulary")
-        (data, by_token), by_text = flat_bytes(tokens), ids.offsets.to_numpy()
-        return (binary_array(data, by_token[by_text - by_text[0]]),)
+        flat, offsets = ids.flatten(), ids.offsets.to_numpy()
+        parts, by_text = [np.empty(0, np.uint8)], np.zeros(len(offsets), np.int64)
+        for start in range(0, len(flat), _DECODED_AT_ONCE):
+            tokens = self._tokens.take(flat[start : start + _DECODED_AT_ONCE])
+            if tokens.null_count:
+                raise ValueError("Cannot decode an id that is null or not in the vocabulary")
+            data, by_token = flat_bytes(tokens)
+            parts.append(data)
+            by_text += by_token.take(offsets - offsets[0] - start, mode="clip")
+        return (binary_array(np.concatenate(parts), by_text),)
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         ids = self.encode(texts)
@@ -90,7 +125,7 @@ class BytePairCodec(CachesPerProcess):
 
     def round_trip(self, texts: pa.Array) -> tuple:
         ids = self.encode(texts)
-        packed = python_values(binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()))
+        packed = python_values(binary_array(ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()))
         return ids, ids.value_lengths(), [hashlib.sha256(each).hexdigest() for each in packed], *self.decode(ids)
 
 
@@ -106,10 +141,10 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return with_computed(rows, ids, BytePairCodec(ranks).decode, pa.schema([_DECODED]))
 
 
-def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Encode and decode in one pass. Adds `token_ids`, `n_tokens`, `ids_sha256` and the `decoded` bytes.
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], decoded: str = "decoded") -> DataFrame:
+    """Encode and decode in one pass. Adds `token_ids`, `n_tokens`, `ids_sha256` and a column of the `decoded` bytes.
 
     The digest is that of the ids as little-endian 32-bit numbers, for comparing the output of two runs.
     """
-    fields = pa.schema([_IDS, ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), _DECODED])
+    fields = pa.schema([_IDS, ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), (decoded, pa.binary())])
     return with_computed(docs, whole_text(), BytePairCodec(ranks).round_trip, fields)

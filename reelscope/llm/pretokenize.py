@@ -11,6 +11,7 @@ point. Whether a match starts at a code point then follows from its state and th
 
 import string
 import sys
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 from itertools import product
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelscope.llm.arrays import binary_array
+from reelscope.llm.arrays import SLICE_BYTES, binary_array
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = string.whitespace + "".join(
@@ -52,6 +53,8 @@ _CONTINUES = {
     State.CONTRACTION: (State.QUOTE, State.QUOTE_RV, State.QUOTE_L),
 }
 _BLANK = (State.SPACE, State.OTHER_SPACE)
+# A state depends on the last four code points at most, so a cut depends on nothing further away than this.
+_CONTEXT_BYTES = 32
 
 
 def _step(state: State, kind: Kind) -> State:
@@ -147,3 +150,22 @@ def match_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before[firsts] = after[lasts] = State.EDGE
     starts = automaton.starts_match.take((before * len(State) + states) * len(State) + after)
     return positions.take(np.flatnonzero(np.append(starts, True)))
+
+
+def _character_start(data: np.ndarray, offset: int) -> int:
+    offset = min(max(offset, 0), len(data))
+    while offset < len(data) and data[offset] & 0xC0 == 0x80:
+        offset -= 1
+    return offset
+
+
+def cuts_by_window(data: np.ndarray, offsets: np.ndarray, window_bytes: int = SLICE_BYTES) -> Iterator[np.ndarray]:
+    """The `match_cuts` of texts of any length, scanned a window at a time. Each run starts where the last ended."""
+    done = 0
+    for start in range(0, len(data), window_bytes):
+        stop = start + window_bytes
+        low, high = _character_start(data, start - _CONTEXT_BYTES), _character_start(data, stop + _CONTEXT_BYTES)
+        cuts = low + match_cuts(data[low:high], offsets.clip(low, high) - low)
+        if len(cuts := cuts[slice(*np.searchsorted(cuts, [start, stop], "right"))]):
+            yield np.append(done, cuts)
+            done = cuts[-1]

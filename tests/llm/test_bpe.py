@@ -2,7 +2,9 @@
 
 import hashlib
 import itertools
+import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 
 from reelscope.llm import bpe, queries
 from reelscope.llm.arrays import binary_array, flat_bytes, python_values
-from reelscope.llm.pretokenize import every_character, match_cuts
+from reelscope.llm.pretokenize import cuts_by_window, every_character, match_cuts
 from tests.build import bag, listed
 from tests.llm.conftest import SPLIT_PATTERN
 from tests.llm.corpus import ODD_ROWS, ordered
@@ -46,6 +48,40 @@ def test_any_text_gets_the_ids_of_the_library_and_decodes_to_itself(codec, libra
     assert codec.decode(ids[1:])[0].to_pylist() == [text.encode() for text in texts[1:]]
 
 
+@pytest.mark.parametrize("window_bytes", [1, 7, 100])
+def test_windows_of_any_size_find_the_same_cuts(window_bytes):
+    draw, parts = random.Random(window_bytes), [*"é1! \n'srel😀　", "'re", "'ll", "'" * 70, " " * 70, "é" * 70]
+    texts = ["".join(draw.choices(parts, k=length)) for length in (0, 200, 1, 0, 150, 0)]
+    data, offsets = flat_bytes(pa.array(texts))
+    runs = [cuts.tolist() for cuts in cuts_by_window(data, offsets, window_bytes)]
+    pieces = [data[start:end].tobytes() for cuts in runs for start, end in itertools.pairwise(cuts)]
+    assert pieces == [piece.encode() for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+
+
+def test_a_piece_merges_alike_in_stretches_and_whole_under_any_ranks(monkeypatch):
+    draw = random.Random(0)
+    tokens = [bytes(token) for length in range(1, 6) for token in itertools.product(b"ab", repeat=length)]
+    for _ in range(300):
+        ranks = {token: rank for rank, token in enumerate(tokens[:2] + draw.sample(tokens[2:], 30))}
+        piece, found = bytes(draw.choices(b"aab", k=120)), []
+        for stretch_bytes in (1, 7, 120):
+            monkeypatch.setattr(bpe, "STRETCH_BYTES", stretch_bytes)
+            found.append(bpe.merge_pairs(piece, ranks))
+        assert found[0] == found[1] == found[2]
+    # Here later pairs merge first, so every further byte changes all the tokens before it.
+    monkeypatch.setattr(bpe, "STRETCH_BYTES", 1)
+    ranks = {bytes([at]): at for at in range(99)} | {bytes([at, at + 1]): 999 - at for at in range(98)}
+    assert bpe.merge_pairs(bytes(range(99)), ranks) == [0, *range(998, 901, -2)]
+
+
+def test_a_long_run_is_merged_in_little_memory(ranks, library_ids):
+    tracemalloc.start()
+    ids = bpe.merge_pairs(b"a" * 100_000, ranks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids == library_ids(RANKS, "a" * 100_000) and peak < 4 * 2**20
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     ranks = {b"a": 0, b"b": 1, b"ba": 2, b"aa": 3, b"ab": 4}
     assert [bpe.merge_pairs(piece, ranks) for piece in (b"aaa", b"aba", b"aab")] == [[3, 0], [0, 2], [3, 1]]
