@@ -15,6 +15,7 @@ from reelscope.llm.documents import whole_text
 from reelscope.llm.vocabularies import LibraryTokenizer
 from reelscope.llm.workers import with_computed
 from reelscope.operators.joins import join_summary
+from reelscope.operators.keyset import BloomFilter
 from reelscope.sources.files import Location
 from reelscope.sources.scratch import materialize
 
@@ -36,10 +37,11 @@ def _count(tokenizer: LibraryTokenizer, texts: pa.Array) -> list[np.ndarray]:
 def _encode(texts: DataFrame, misses: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
     """Count one text for each missing digest.
 
-    Copies collapse before the shuffle. When the saved misses are few, Spark broadcasts them and applies them at
-    the scan, so a run on a warm cache shuffles only the new texts.
+    A Bloom filter of the saved misses leaves nearly all cached texts where they are read, and copies collapse
+    before the shuffle.
     """
-    wanted = texts.select(_digest(), "text").dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
+    candidates = BloomFilter.of(misses).passed(texts.select(_digest(), "text"))
+    wanted = candidates.dropDuplicates(["digest"]).join(misses, "digest", "left_semi")
     counted = with_computed(wanted, F.col("text"), partial(_count, tokenizer), pa.schema([("n_tokens", pa.int64())]))
     return counted.select("digest", "n_tokens")
 
