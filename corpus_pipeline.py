@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import bpe, exact_dedup, jaccard, language, mixing
-from reelscope.llm.documents import read_documents
+from reelscope.llm.documents import read_documents, unused_name
 from reelscope.llm.queries import MULTILINGUAL_RANKS, SOURCE_WEIGHTS, TRAINING_RANKS
 from reelscope.llm.vocabularies import read_ranks, vocabulary_file
 from reelscope.session import build_session
@@ -21,10 +21,10 @@ from reelscope.sources.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are in none of them for sure.
+    """Learn the languages of the labelled documents, and drop the texts that cannot be assigned to one.
 
-    Those are texts without a letter, and texts whose likeliest language is less likely than not. A document
-    needs no label of its own to stay.
+    Those are texts without a letter, and texts whose likeliest language is less likely than the others together.
+    Noise that resembles one language most stays. A document needs no label of its own to stay.
     """
     model = language.fit_languages(docs, list(read_ranks(vocabulary_file(MULTILINGUAL_RANKS))))
     return language.keep_identified(docs, model)
@@ -47,9 +47,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its byte-level BPE ids, with digests of the ids and of what they decode to."""
-    coded = bpe.round_trip(docs, read_ranks(vocabulary_file(TRAINING_RANKS)))
-    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("text", "decoded")
+    """Replace each row's text by its byte-level BPE ids, with digests of the ids and of what they decode to.
+
+    Input columns called `token_ids`, `n_tokens`, `ids_sha256` or `decoded_sha256` are replaced; all others stay.
+    """
+    decoded = unused_name()
+    coded = bpe.round_trip(docs, read_ranks(vocabulary_file(TRAINING_RANKS)), decoded)
+    return coded.withColumn("decoded_sha256", F.sha2(decoded, 256)).drop("text", decoded)
 
 
 STAGES = [
