@@ -41,6 +41,7 @@ def test_each_stage_removes_or_repeats_what_it_should(spark, library_ids):
 def test_odd_rows_pass_through_with_their_columns(spark, odd_docs):
     *stages, encoded = after_each_stage(spark, odd_docs)
     assert all(docs.dtypes == odd_docs.dtypes for docs in stages)
+    assert {name for name, _ in set(odd_docs.dtypes) - set(encoded.dtypes)} == {"text", "token_ids", "n_tokens"}
     texts = [text for (text,) in listed(stages[2], "text")]
     assert all(texts) and len(set(texts)) == len(texts) and sum(len(text) > 100_000 for text in texts) == 1
     digests = [(hashlib.sha256(text.encode()).hexdigest(),) for (text,) in listed(stages[3], "text")]
