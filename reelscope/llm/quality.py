@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import (
+    SLICE_BYTES,
     flat_bytes,
     hash_spans,
     is_ascii_space,
@@ -52,6 +53,7 @@ FEATURES = (
     "share_of_repeated_lines",
 )
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 20
+_SPANS_AT_ONCE = 2**18
 _LINE_ENDINGS = list(b".!?\"'")
 
 
@@ -64,6 +66,16 @@ def _mean(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return _share(np.diff(np.append(0, np.cumsum(values))[offsets]), offsets)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """`hash_spans` in parts, as its working arrays for a very long text would be many times that text's size."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        at, sizes = starts[part], lengths[part]
+        hashes[part] = hash_spans(data[at[0] : at[-1] + sizes[-1]], at - at[0], sizes)
+    return hashes
+
+
 def _repetition(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text, how many of its items repeat an earlier one, and how often its commonest item occurs."""
     owner_bits = texts.bit_length()
@@ -75,26 +87,35 @@ def _repetition(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.
 
 def _byte_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     texts = len(offsets) - 1
-    cells = np.repeat(256 * np.arange(texts), np.diff(offsets))
-    cells += data
-    counts = np.bincount(cells, minlength=256 * texts).reshape(texts, 256)
+    counts = np.zeros((texts, 256), np.int64)
+    for start in range(0, len(data), SLICE_BYTES):
+        part = data[start : start + SLICE_BYTES]
+        cells = np.repeat(256 * np.arange(texts), np.diff(np.clip(offsets - start, 0, len(part))))
+        cells += part
+        counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
     return [_share(counts[:, list(members)].sum(axis=1), offsets) for members in _BYTE_CLASSES.values()]
 
 
-def _word_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The hashes of the words, their offsets by text, and the features of their lengths."""
     starts, lengths, by_text = spans_between(is_ascii_space(data), offsets)
-    words, owners, texts = hash_spans(data, starts, lengths), owners_of(by_text), len(offsets) - 1
+    means = [_mean(each, by_text) for each in (lengths, lengths <= _SHORT_WORD_BYTES, lengths >= _LONG_WORD_BYTES)]
+    return _hashes(data, starts, lengths), by_text, means
+
+
+def _word_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    (words, by_text, means), texts = _words(data, offsets), len(offsets) - 1
+    owners = owners_of(by_text).astype(np.min_scalar_type(texts))
     repeated, commonest = _repetition(words, owners, texts)
     within_text = owners[:-2] == owners[2:]
     triples = mix(words[:-2] * 5 + words[1:-1] * 3 + words[2:])[within_text]
     repeated_triples, _ = _repetition(triples, owners[2:][within_text], texts)
-    means = [_mean(each, by_text) for each in (lengths, lengths <= _SHORT_WORD_BYTES, lengths >= _LONG_WORD_BYTES)]
     return [np.diff(by_text), *means, *(_share(each, by_text) for each in (repeated, commonest, repeated_triples))]
 
 
 def _line_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     starts, lengths, by_text = spans_between((data == 0x0A) | (data == 0x0D), offsets)
-    repeated, _ = _repetition(hash_spans(data, starts, lengths), owners_of(by_text), len(offsets) - 1)
+    repeated, _ = _repetition(_hashes(data, starts, lengths), owners_of(by_text), len(offsets) - 1)
     finished = np.isin(data[starts + lengths - 1], _LINE_ENDINGS)
     return [_mean(lengths, by_text), _mean(finished, by_text), _share(repeated, by_text)]
 

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -117,6 +118,26 @@ def test_features_of_a_worked_example():
     assert not quality.text_features(pa.array([""])).any()
 
 
+def test_features_do_not_depend_on_the_size_of_the_parts(monkeypatch):
+    texts = pa.array(["", *(text for _, text in labelled_rows(3, 300)[0]), "", "x" * 500, "one\r\ntwo.\none"])
+    whole = quality.text_features(texts)
+    monkeypatch.setattr(quality, "SLICE_BYTES", 97)
+    monkeypatch.setattr(quality, "_SPANS_AT_ONCE", 13)
+    assert np.array_equal(quality.text_features(texts), whole)
+    assert np.array_equal(np.vstack([quality.text_features(texts[at : at + 1]) for at in range(len(texts))]), whole)
+
+
+def test_a_very_long_text_takes_less_than_eight_times_its_size():
+    passage = prose(random.Random(0), 2000)
+    texts = pa.array([passage * (20_000_000 // len(passage))])
+    tracemalloc.start()
+    try:
+        quality.text_features(texts)
+        assert tracemalloc.get_traced_memory()[1] < 8 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_bounded_sample_with_odd_labels_is_enough_to_tell_junk(spark):
     rows, labels = labelled_rows(1, 400)
     given = columns(spark, doc_id=[*range(400), 0, None, 1, 999], quality=[*labels, 1 - labels[0], 1, None, 0])
