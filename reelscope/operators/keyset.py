@@ -93,6 +93,10 @@ class KeySet:
         """The `matching` rows and maybe a few more, with no shuffle at all: for a caller that joins them anyway."""
         return self.matching(large) if self.bloom is None else self.bloom.passed(large)
 
+    def ruled_out(self, large: DataFrame) -> DataFrame:
+        """The rows that are no `candidates`, likewise with no shuffle."""
+        return self.others(large) if self.bloom is None else self.bloom.ruled_out(large)
+
     def matching(self, large: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         return self._join(large, "left_semi")

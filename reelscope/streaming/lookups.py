@@ -1,37 +1,103 @@
-"""Static tables laid out so that a batch reads only the part that it asks about."""
+"""Tables laid out so that a batch reads only the part that it asks about.
 
-from pyspark.sql import Column, DataFrame
+A hash of the key puts each row in a slot, and the rows of a slot are written together, in small Parquet row groups.
+A batch pushes the list of its slots into the scan, and Parquet skips every row group whose dictionary has none of
+them. There are far more slots than there could be folders, so even thousands of scattered keys leave most of a
+large table unread. A batch with too many slots to list scans the table, but still shuffles only rows that may match.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import broadcast_if_small
+from reelscope.operators.keyset import KeySet
 from reelscope.sources.store import Store
 
+SLOT = "key_slot"
+ROWS_PER_GROUP = 8192
+MAX_LISTED_SLOTS = 8192
 ROWS_PER_BUCKET = 1_000_000
+SLOTS_PER_BUCKET = 1024
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP) if SLOT in rows.columns else rows.write
+
+
+def write_slotted(rows: DataFrame, path: str) -> None:
+    """Write Parquet, in small row groups if the rows have a `SLOT`."""
+    _writer(rows).parquet(path)
 
 
 def _write_buckets(rows: DataFrame, path: str) -> None:
-    rows.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    _writer(rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", SLOT)).partitionBy("bucket").parquet(path)
+
+
+@dataclass(frozen=True)
+class Search:
+    """The `keys` that a batch asks about, and their `slots` unless those are too many to list."""
+
+    keys: KeySet
+    slots: list[int] | None
+
+    def matching(self, slotted: DataFrame) -> DataFrame:
+        """The rows of a scan that have one of the keys, without their `SLOT`."""
+        if self.slots is not None:
+            listed = ", ".join(f"{slot}L" for slot in self.slots) or "NULL"
+            # Files written without slots are read whole. Joined by OR, this test would keep Parquet from skipping.
+            slotted = slotted.filter(f"{SLOT} IN ({listed})").unionByName(slotted.filter(F.isnull(SLOT)))
+        return self.keys.matching(slotted.drop(SLOT))
+
+
+@dataclass(frozen=True)
+class Slots:
+    """A division of rows into `count` slots by their `key` columns. The default suits a billion rows."""
+
+    key: tuple[str, ...]
+    count: int = 2**18
+
+    def of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.count))
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLOT, self.of_row())
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Marked rows, with those of a slot together. Adaptive execution splits the slot of a hot key."""
+        return self.marked(rows).hint("rebalance", SLOT).sortWithinPartitions(SLOT)
+
+    def search(self, wanted: DataFrame) -> Search:
+        """For rows that agree with one of the saved rows `wanted` in all its columns, which include the key."""
+        slots = sorted(slot for (slot,) in wanted.select(self.of_row()).distinct().take(MAX_LISTED_SLOTS + 1))
+        return Search(KeySet.of(wanted), slots if len(slots) <= MAX_LISTED_SLOTS else None)
 
 
 class Lookup:
-    """A copy of `rows` in the store at `output_dir`, with a folder for each hash bucket of the column `key`.
+    """A copy of the static `rows` in the store at `output_dir`, in slots by the column `key`.
 
-    The copy is made when the stream first starts, and found again under its `name` when it resumes.
+    The slots grow in number with the table and are dealt out to one folder per bucket, so a few keys open only a few
+    files. The copy is made when the stream first starts, and found again under its `name` when it resumes.
     """
 
     def __init__(self, name: str, rows: DataFrame, key: str, output_dir: str):
-        store, schema = Store.open(rows.sparkSession, output_dir), rows.withColumn("bucket", F.lit(0)).schema
-        self._key = key
+        store = Store.open(rows.sparkSession, output_dir)
+        schema = Slots((key,)).marked(rows).withColumn("bucket", F.lit(0)).schema
         self._buckets = (store.read(name, schema) if name in store else rows).count() // ROWS_PER_BUCKET + 1
+        self._slots = Slots((key,), self._buckets * SLOTS_PER_BUCKET)
         if name not in store:
-            store = store.publish({name: rows.withColumn("bucket", self._bucket())}, write=_write_buckets)
+            placed = self._slots.marked(rows).withColumn("bucket", self._bucket())
+            store = store.publish({name: placed}, write=_write_buckets)
         self._rows = store.read(name, schema)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")
+        return (self._slots.of_row() % self._buckets).cast("int")
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with one of the saved rows `wanted` in all its columns, which include the key."""
-        touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
-        nearby = self._rows.filter(F.col("bucket").isin(touched)).drop("bucket")
-        return nearby.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        search = self._slots.search(wanted)
+        if search.slots is None:
+            touched = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        else:
+            touched = {slot % self._buckets for slot in search.slots}
+        return search.matching(self._rows.filter(F.col("bucket").isin(touched)).drop("bucket"))

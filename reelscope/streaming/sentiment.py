@@ -11,7 +11,7 @@ from reelscope.operators.scoring import score_texts
 from reelscope.schemas import COMMENT_PAGES, TableSpec
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
-from reelscope.streaming.lookups import Lookup
+from reelscope.streaming.lookups import Lookup, Slots
 from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_upserting
 
 SCORED_COMMENTS = KeyedTable(
@@ -39,10 +39,12 @@ VIDEO_MEANS = KeyedTable(
             "stored_mean": "decimal(6,4)",
         },
         key=("video_id",),
-    )
+    ),
+    slots=Slots(("video_id",)),
 )
 _REVISED_SCORES = KeyedTable(
-    TableSpec("revised_scores", {"comment_id": "string", "score": "decimal(6,4)"}, key=("comment_id",))
+    TableSpec("revised_scores", {"comment_id": "string", "score": "decimal(6,4)"}, key=("comment_id",)),
+    slots=Slots(("comment_id",)),
 )
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelscope.operators.extraction import QUARANTINE
-from reelscope.operators.joins import broadcast_if_small, fits_broadcast
+from reelscope.operators.keyset import KeySet
 from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
 from reelscope.session import starting_stream
 from reelscope.sources.scratch import scratch_scope
 from reelscope.sources.store import Store
 from reelscope.sources.tables import read_table
+from reelscope.streaming.lookups import SLOT, Search, Slots, write_slotted
 
 # A table is rewritten once this many batches have left changes beside it.
 MAX_CHANGE_SETS = 16
@@ -26,27 +27,38 @@ class KeyedTable:
 
     The newest is the highest in the `recency` columns, and then the one from the latest batch. A change may
     have `deleted` set, to withdraw its key. So a batch costs what it changes, not a rewrite of the table.
+
+    A table that batches read back has `slots`, by which they skip the rows that they do not ask about.
     """
 
     spec: TableSpec
     recency: tuple[str, ...] = ()
+    slots: Slots | None = None
 
     @property
     def changes(self) -> TableSpec:
         return TableSpec(f"{self.spec.name}_changes", {**self.spec.columns, "batch_id": "bigint", "deleted": "boolean"})
 
+    def _laid_out(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        typed = rows.selectExpr(*spec.casts)
+        return self.slots.gathered(typed) if self.slots else typed
+
     def start_from(self, rows: DataFrame, output_dir: str) -> None:
         """Give the table its first rows, unless an earlier start has done so."""
         store = Store.open(rows.sparkSession, output_dir)
         if self.spec.name not in store:
-            store.publish({self.spec.name: rows.selectExpr(*self.spec.casts)})
+            store.publish({self.spec.name: self._laid_out(rows, self.spec)}, write=write_slotted)
 
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match one of the saved rows `only` in its key columns."""
-        table, changes = store.table_or_empty(self.spec), store.table_or_empty(self.changes)
-        if only is not None and self.spec.name in store:
-            only = broadcast_if_small(only)
-            table, changes = (rows.join(only, only.columns, "left_semi") for rows in (table, changes))
+        specs = (self.spec, self.changes)
+        if only is None or self.spec.name not in store:
+            table, changes = map(store.table_or_empty, specs)
+        else:
+            names_slots = self.slots is not None and set(self.slots.key) <= set(only.columns)
+            search = self.slots.search(only) if names_slots else Search(KeySet.of(only), None)
+            slotted = (TableSpec(spec.name, {**spec.columns, SLOT: "bigint"}) for spec in specs)
+            table, changes = (search.matching(store.table_or_empty(spec)) for spec in slotted)
         return self._newest(table, changes) if self.changes.name in store else table
 
     def _newest(self, table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,28 +67,28 @@ class KeyedTable:
         return newest.filter("deleted IS NOT TRUE").select(*self.spec.columns)
 
     def _folded(self, store: Store) -> DataFrame:
-        """The current rows. While the changed keys are few, all other rows are copied without a shuffle."""
-        table, changes = store.table(self.spec), store.table(self.changes)
-        # As fields of a struct, nulls in a key equal each other.
-        key = F.struct(*self.spec.key)
-        if not fits_broadcast(changed := changes.select(key.alias("changed_key"))):
-            return self._newest(table, changes)
-        kept, hit = (table.join(F.broadcast(changed), key == F.col("changed_key"), how) for how in ("anti", "semi"))
-        return kept.unionByName(self._newest(hit, changes))
+        """The current rows. Those that no change can reach are copied in their order, without a shuffle."""
+        # In a digest, nulls in a key equal each other. A row that only shares a digest stays its own newest version.
+        digest = F.xxhash64(*self.spec.key).alias("key_digest")
+        table, changes = store.table(self.spec).select("*", digest), store.table(self.changes)
+        changed = KeySet.of(changes.select(digest))
+        kept, reached = (rows.drop("key_digest") for rows in (changed.ruled_out(table), changed.candidates(table)))
+        merged = self._laid_out(self._newest(reached, changes), self.spec)
+        return merged.unionByName(self.slots.marked(kept) if self.slots else kept)
 
     def data_set(self, store: Store, rows: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
         """A batch's rows, one per key, named and shaped as the table if there is none yet, else as changes."""
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         if self.spec.name not in store:
-            return self.spec.name, rows.filter("NOT deleted").selectExpr(*self.spec.casts)
-        return self.changes.name, rows.withColumn("batch_id", F.lit(batch_id)).selectExpr(*self.changes.casts)
+            return self.spec.name, self._laid_out(rows.filter("NOT deleted"), self.spec)
+        return self.changes.name, self._laid_out(rows.withColumn("batch_id", F.lit(batch_id)), self.changes)
 
     def fold(self, store: Store, min_change_sets: int = 1) -> Store:
         """Rewrite the plain table with its changes applied, if it has that many sets of them."""
         if len(store.folders.get(self.changes.name, [])) < min_change_sets:
             return store
-        return store.publish({self.spec.name: self._folded(store)}, drop=[self.changes.name])
+        return store.publish({self.spec.name: self._folded(store)}, drop=[self.changes.name], write=write_slotted)
 
 
 Changes = Mapping[KeyedTable, DataFrame]
@@ -118,7 +130,8 @@ def start_upserting(
             return
         changes = changes_of(batch, store)
         data_sets = dict(table.data_set(store, rows, batch_id) for table, rows in changes.items())
-        store = store.publish(data_sets, extend=[table.changes.name for table in changes], batch=batch_id)
+        growing = [table.changes.name for table in changes]
+        store = store.publish(data_sets, extend=growing, write=write_slotted, batch=batch_id)
         for table in changes:
             store = table.fold(store, MAX_CHANGE_SETS)
 

@@ -12,7 +12,8 @@ from reelscope.schemas import DURATION_BUCKETS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, RETRIED_CODES, comments_disabled, error_code, parse_pages
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
-from reelscope.streaming.lookups import Lookup
+from reelscope.streaming.copies import first_copies
+from reelscope.streaming.lookups import Lookup, Slots
 from reelscope.streaming.sinks import Changes, KeyedTable, start_upserting
 
 CRAWL_HEALTH = KeyedTable(
@@ -37,7 +38,8 @@ DAILY_SENTIMENT = KeyedTable(
             "score_sum": "decimal(20,4)",
         },
         key=("channel_id", "comment_date"),
-    )
+    ),
+    slots=Slots(("channel_id", "comment_date")),
 )
 WEEKLY_VELOCITY = KeyedTable(
     TableSpec(
@@ -67,13 +69,9 @@ def start_crawl_health(comment_pages: DataFrame, output_dir: str, interval: str
         .when(error_code().isin(*RETRIED_CODES), "retried")
         .otherwise("failed")
     )
-    hours = (
-        parse_pages(comment_pages, ID_ONLY_ITEM)
-        .select("page_id", hour_start("fetched_at").alias("hour_start"), outcome.alias("outcome"))
-        .dropDuplicates(["page_id"])
-        .groupBy("hour_start", "outcome")
-        .agg(F.count("*").alias("page_count"))
-    )
+    answers = parse_pages(comment_pages, ID_ONLY_ITEM)
+    pages = answers.select("page_id", hour_start("fetched_at").alias("hour_start"), outcome.alias("outcome"))
+    hours = first_copies(pages).groupBy("hour_start", "outcome").agg(F.count("*").alias("page_count"))
     return _keep_current(CRAWL_HEALTH, hours, output_dir, interval)
 
 

@@ -13,11 +13,12 @@ from reelscope.schemas import TAGS, VIDEO_PAGES, VIDEOS, TableSpec
 from reelscope.sources.pages import ID_ONLY_ITEM, UPLOAD_ITEM, parse_pages
 from reelscope.sources.scratch import materialize
 from reelscope.sources.store import Store
-from reelscope.streaming.lookups import Lookup
+from reelscope.streaming.copies import first_copies
+from reelscope.streaming.lookups import Lookup, Slots
 from reelscope.streaming.sinks import QUARANTINED, Changes, KeyedTable, start_appending, start_upserting
 
 CURRENT_VIDEOS = KeyedTable(VIDEOS)
-NEW_TAGS = KeyedTable(TableSpec("new_tags", TAGS.columns, key=TAGS.key))
+NEW_TAGS = KeyedTable(TableSpec("new_tags", TAGS.columns, key=TAGS.key), slots=Slots(("video_id",)))
 UPLOAD_DETAILS = TableSpec(
     "upload_details",
     {
@@ -46,6 +47,7 @@ _CRAWLED_VIDEOS = KeyedTable(
         key=("crawl_id", "video_id"),
     ),
     recency=ARRIVAL,
+    slots=Slots(("video_id",)),
 )
 
 
@@ -91,9 +93,12 @@ def start_new_tags(
     return start_upserting(video_pages, changes_of, output_dir, interval)
 
 
-def _video_ids(pages: DataFrame, item_type: str, id_path: str) -> DataFrame:
+def _video_ids(pages: DataFrame, item_type: str, id_path: str, owner: str) -> DataFrame:
+    """Each video of each page once. Copies go as whole pages, so the state holds no entry per video."""
+    ids = F.array_distinct(F.array_compact(f"items.{id_path}")).alias("video_id")
     answers = parse_pages(pages, item_type).filter("error IS NULL")
-    return answers.withColumn("video_id", F.explode(F.array_distinct(F.array_compact(f"items.{id_path}"))))
+    listed = first_copies(answers.select("page_id", "crawl_id", owner, "fetched_at", ids))
+    return listed.withColumn("video_id", F.explode("video_id"))
 
 
 def _in_grid(rows: DataFrame, page_id: str, own: str, other: str) -> DataFrame:
@@ -106,17 +111,17 @@ def start_upload_details(
     upload_pages: DataFrame, video_pages: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to `UPLOAD_DETAILS` each listed video with the pages that gave its details within the next hour."""
-    listings = _video_ids(upload_pages, UPLOAD_ITEM, "contentDetails.videoId").selectExpr(
+    listings = _video_ids(upload_pages, UPLOAD_ITEM, "contentDetails.videoId", "playlist_id").selectExpr(
         "crawl_id", "video_id", "page_id AS upload_page_id", "playlist_id", "fetched_at AS listed_at"
     )
-    details = _video_ids(video_pages, ID_ONLY_ITEM, "id").selectExpr(
+    details = _video_ids(video_pages, ID_ONLY_ITEM, "id", "channel_id").selectExpr(
         "crawl_id", "video_id", "page_id AS video_page_id", "channel_id", "fetched_at AS detailed_at"
     )
-    # Copies go before the join, where they would multiply. With the clock hour in the key, a video that is in
-    # very many pages meets only the details from its listing's own hour and the next.
+    # With the clock hour in the key, a video that is in very many pages meets only the details from its listing's
+    # own hour and the next.
     hours = F.array(hour_start("listed_at"), hour_start("listed_at") + F.expr("INTERVAL 1 HOUR"))
-    listings = listings.dropDuplicates(["upload_page_id", "video_id"]).withColumn("hour", F.explode(hours))
-    details = details.dropDuplicates(["video_page_id", "video_id"]).withColumn("hour", hour_start("detailed_at"))
+    listings = listings.withColumn("hour", F.explode(hours))
+    details = details.withColumn("hour", hour_start("detailed_at"))
     in_time = micros_between("listed_at", "detailed_at").between(0, MICROS_PER_HOUR)
     listings = _in_grid(listings, "upload_page_id", "grid_row", "grid_column")
     details = _in_grid(details, "video_page_id", "grid_column", "grid_row")
