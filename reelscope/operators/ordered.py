@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType
 # Within these bounds, slices are sized so that each shuffle partition gets a few.
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 4_000_000
+# Slices outgrow those bounds rather than this number, which bounds the sample and the cuts in the plan.
+MAX_SLICES = 40_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 # A cut adds at most four short rows to the table that carries sums from slice to slice.
@@ -30,7 +32,7 @@ def _sample_cuts(rows: DataFrame, group: Sequence[str], values: Iterable[Column]
     keys = rows.withColumns(named).select(*group, *named, tiebreak)
     total = max(keys.count(), 1)
     even_share = total // (_SLICES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    slice_rows = min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS, total)
+    slice_rows = max(min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS, total), total // MAX_SLICES)
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
 
     def cuts(value: str) -> Column:
