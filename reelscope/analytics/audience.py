@@ -13,12 +13,19 @@ from reelscope.sources.scratch import materialize
 CORRELATED_METRICS = ("vii", "engagement_rate", "idr", "views")
 
 
-def sentiment_distribution(comments: DataFrame, weight: str | None = None) -> DataFrame:
-    """The number and share of labelled comments per label, largest first. A row may stand for `weight` comments."""
+def sentiment_distribution(comments: DataFrame, weight: str | None = None, max_labels: int | None = None) -> DataFrame:
+    """The number and share of labelled comments per label, largest first. A row may stand for `weight` comments.
+
+    With `max_labels`, any labels after that many are totalled in one row with a null label.
+    """
     labelled = comments.filter("sentiment_label IS NOT NULL")
     counts = labelled.groupBy("sentiment_label").agg(F.sum(weight or F.lit(1)).alias("comment_count"))
-    share = percentage(F.col("comment_count"), counts.agg(F.sum("comment_count")).scalar(), 2)
-    return counts.withColumn("pct", share).orderBy(F.desc("comment_count"), "sentiment_label")
+    total, largest_first = counts.agg(F.sum("comment_count")).scalar(), (F.desc("comment_count"), "sentiment_label")
+    if max_labels is not None:
+        named = counts.orderBy(*largest_first).limit(max_labels)
+        rest = named.agg(F.sum("comment_count").alias("named")).select(F.lit(None), total - F.zeroifnull("named"))
+        counts = named.union(rest).filter("comment_count > 0")
+    return counts.withColumn("pct", percentage(F.col("comment_count"), total, 2)).orderBy(*largest_first)
 
 
 def most_positive_videos(videos: DataFrame, channels: DataFrame, limit: int = 5) -> DataFrame:

@@ -32,6 +32,9 @@ SAVED_SCORES = TableSpec(
 # Comment files from outside the two partitions, such as adopted ones, in which a run has found nothing pending.
 SETTLED_FILES = TableSpec("settled_files", {FILE_ID: "bigint"})
 
+# Only three labels are valid, but nothing enforces that in Parquet, and reports are held in memory.
+MAX_REPORTED_LABELS = 1000
+
 
 def _backlog(store: Store) -> tuple[list[str], DataFrame]:
     """Where pending comments may lie: in their own partition, and in other files that no run has looked at yet.
@@ -114,7 +117,7 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
     reports = report(
         scoring_summary=audience.scoring_summary(scored),
         sentiment_coverage=audience.sentiment_coverage(progress),
-        sentiment_distribution=audience.sentiment_distribution(by_label, weight="comments"),
+        sentiment_distribution=audience.sentiment_distribution(by_label, "comments", MAX_REPORTED_LABELS),
         most_positive_videos=audience.most_positive_videos(store.table(VIDEOS), channels),
     )
     return JobResult(store, reports, progress.fillna(0, ["newly_scored"]))

@@ -238,6 +238,15 @@ def test_the_reported_distribution_has_every_stored_label(spark, crawls_dir, tab
     assert all(label in caplog.text for label in labels)
 
 
+def test_labels_beyond_the_bound_of_the_report_are_totalled(spark, crawls_dir, tables_dir, monkeypatch):
+    monkeypatch.setattr(enrich, "MAX_REPORTED_LABELS", 2)
+    comments = [build.comment(f"c{number}", "stored", "good", 0.5, label) for number, label in enumerate("aaaaabbbcd")]
+    Store.open(spark, tables_dir).publish({"video_comments": build.frame(spark, schemas.COMMENTS, comments)})
+    job = enrich.enrich(spark, tables_dir, f"{crawls_dir}/sentiment_lexicon.parquet")
+    reported = [tuple(row.values()) for row in job.reports["sentiment_distribution"]]
+    assert reported == [("a", 5, 50), ("b", 3, 30), (None, 2, 20)]
+
+
 def test_a_word_list_adds_only_new_words(spark, tables_dir, tmp_path):
     # A made-up list in the published layout: word, mean, deviation and single ratings.
     (tmp_path / "words.txt").write_text('Shiny\t1.9\t0.5\t[2, 2]\r\n:"(\t-2\n\nnot\t-1.0\nshiny\t2.1\n')
