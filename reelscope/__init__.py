@@ -1,3 +1,3 @@
 """Video engagement analytics on Apache Spark: from landed platform responses to reports and dashboards."""
 
-__version__ = "0.3.0"
+__version__ = "0.3.1"
