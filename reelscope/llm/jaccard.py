@@ -9,7 +9,8 @@ Comparing all members of a cell would be quadratic in a large family of near cop
 First, one anchor per cell is compared with the members. Then the members that this has not connected to their
 key's largest component are compared with all outside their own. Every pair that neither round looks at is
 connected already, so the components are those of the full join. `near_duplicate_links` skips no such pair, for
-callers who need the links themselves.
+callers who need the links themselves. Where many sets share their keys without being similar, `crowds` first gives
+them finer ones.
 """
 
 import math
@@ -21,10 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.crowds import split_crowds
 from reelscope.llm.documents import keep_rows
 from reelscope.llm.shingle_sets import SIGNATURE_WORDS, shingle_sets, unpack_numbers
 from reelscope.operators.graph import connected_components
 from reelscope.operators.joins import broadcast_if_small, join_summary
+from reelscope.operators.keyset import KeySet
 from reelscope.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -39,6 +42,11 @@ class Links(NamedTuple):
     pairs: DataFrame
 
 
+class _Cells(NamedTuple):
+    summaries: DataFrame
+    members: DataFrame
+
+
 def _intersection_sizes(left: pa.Array, right: pa.Array) -> pa.Array:
     def common(first: np.ndarray, second: np.ndarray) -> int:
         return np.count_nonzero(first.take(np.searchsorted(first, second), mode="clip") == second)
@@ -57,19 +65,31 @@ def _distinct_per(rows: DataFrame, key: list[str], strip: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.explode(F.collect_set(strip)).alias(strip))
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the keys that have several roots. Those outside their key's largest root are its `probes`."""
+    counts = members.groupBy("key", "root").count().groupBy("key")
+    divided = counts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+    unsettled = join_summary(members, divided.filter("roots > 1"), "key")
+    return materialize(unsettled.select(*members.columns, (F.col("root") != F.col("largest")).alias("probes")))
+
+
 class _TileJoin:
     """Finds the links or the components among the rows of `shingle_sets` that have a shared part."""
 
     def __init__(self, sets: DataFrame, threshold: Fraction, tile_side: int):
-        self._threshold = threshold
+        self._threshold, self._tile_side = threshold, tile_side
         self._shingles = sets.select("set_id", "size", "shingles").dropDuplicates(["set_id"])
         # A little wider than the threshold demands, so that rounding cannot put similar sizes two bands apart.
         band = F.floor(F.log("size") / math.log(1.001 / threshold))
         distinct = sets.select("set_id", "size", "shared", "signature", "prefix").dropDuplicates(["set_id"])
         members = distinct.select("*", band.alias("band"), F.col("set_id").alias("root"), F.inline("prefix"))
-        self._cells = materialize(
+        self._cells = self._place(members.drop("prefix"))
+
+    def _place(self, members: DataFrame) -> _Cells:
+        """Sum up each cell, and add each member's `strip` and whether it `is_anchor`."""
+        summaries = materialize(
             members.groupBy("key", "band").agg(
-                F.ceil(F.count("*") / tile_side).alias("strips"),
+                F.ceil(F.count("*") / self._tile_side).alias("strips"),
                 F.min("size").alias("least_size"),
                 F.max("reach").alias("most_reach"),
                 F.max(F.struct(F.col("reach") / F.col("size"), "set_id"))["set_id"].alias("anchor"),
@@ -77,52 +97,55 @@ class _TileJoin:
         )
         strip = F.pmod(F.xxhash64("set_id"), "strips").alias("strip")
         is_anchor = (F.col("set_id") == F.col("anchor")).alias("is_anchor")
-        placed = members.join(self._cells, ["key", "band"])
-        self._members = materialize(placed.select("key", "band", strip, is_anchor, *_PROFILE))
+        placed = members.join(summaries, ["key", "band"])
+        return _Cells(summaries, materialize(placed.select(*members.columns, strip, is_anchor)))
 
     def _suffices(self, overlap: Column, total_size: Column) -> Column:
         """Whether two sets of that total size are similar if they overlap so much, in whole numbers."""
         above, below = self._threshold.as_integer_ratio()
         return overlap * (above + below) >= total_size * above
 
-    def _candidates(self, members: DataFrame) -> DataFrame:
+    def _within_bounds(self, pairs: DataFrame) -> DataFrame:
+        """The ids, roots and `strip` of each `probe` and `member` of different roots that no bound rules out."""
+        probe, member = F.col("probe"), F.col("member")
+        words = (probe["signature"][word].bitwiseXOR(member["signature"][word]) for word in range(SIGNATURE_WORDS))
+        by_bitmaps = F.shiftright(probe["shared"] + member["shared"] - sum(map(F.bit_count, words)), 1)
+        overlap = F.least(probe["reach"], member["reach"], by_bitmaps)
+        may_link = (probe["root"] != member["root"]) & self._suffices(overlap, probe["size"] + member["size"])
+        roots = ("least(probe.root, member.root) AS low", "greatest(probe.root, member.root) AS high")
+        return pairs.filter(may_link).selectExpr("probe.set_id AS probe_id", "member.set_id", *roots, "strip")
+
+    def _candidates(self, cells: _Cells) -> DataFrame:
         """Pairs of a member that `probes` and a member of another root, unless a bound rules them out.
 
         A tile is one strip of a cell's members against the probes of one strip of a cell within reach.
         """
-        profile, cell = F.struct(*_PROFILE, "probes"), ["key", "band"]
+        members, profile, cell = cells.members, F.struct(*_PROFILE, "probes"), ["key", "band"]
         bands = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
         probes = (
             members.filter("probes")
             .select("key", bands, F.col("strip").alias("probe_strip"), profile.alias("probe"))
-            .join(self._cells, cell)
+            .join(cells.summaries, cell)
             .filter(self._suffices(F.least("probe.reach", "most_reach"), F.col("probe.size") + F.col("least_size")))
             .select(*cell, F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "probe_strip", "probe")
         )
         tiles = _distinct_per(probes, [*cell, "strip"], "probe_strip")
         tiled = members.select(*cell, "strip", profile.alias("member")).join(tiles, [*cell, "strip"])
-        probe, member = F.col("probe"), F.col("member")
-        words = (probe["signature"][word].bitwiseXOR(member["signature"][word]) for word in range(SIGNATURE_WORDS))
-        by_bitmaps = F.shiftright(probe["shared"] + member["shared"] - sum(map(F.bit_count, words)), 1)
-        return probes.join(tiled, tiles.columns).filter(
-            (probe["root"] != member["root"])
-            & (~member["probes"] | (probe["set_id"] < member["set_id"]))
-            & self._suffices(F.least(probe["reach"], member["reach"], by_bitmaps), probe["size"] + member["size"])
-        )
+        pairs = probes.join(tiled, tiles.columns)
+        return self._within_bounds(pairs.filter("NOT member.probes OR probe.set_id < member.set_id"))
+
+    def _small_candidates(self, members: DataFrame) -> DataFrame:
+        """The same for keys whose members fit one side of a tile, which takes a single shuffle."""
+        sides = members.select("key", F.struct(*_PROFILE))
+        pairs = sides.toDF("key", "probe").hint("merge").join(sides.toDF("key", "member"), "key")
+        return self._within_bounds(pairs.filter("probe.set_id < member.set_id").selectExpr("*", "0L AS strip"))
 
-    def _links(self, members: DataFrame) -> DataFrame:
+    def _links(self, candidates: DataFrame) -> DataFrame:
         """Edges (`low`, `high`) between the roots of the candidates that really are similar.
 
         A probe's shingles are sent once to each strip, so that a probe with very many partners is spread out.
         """
-        roots = ("probe.root", "member.root")
-        pairs = self._candidates(members).groupBy(
-            F.col("probe.set_id").alias("probe_id"),
-            F.col("member.set_id").alias("set_id"),
-            F.least(*roots).alias("low"),
-            F.greatest(*roots).alias("high"),
-        )
-        pairs = materialize(pairs.agg(F.min("strip").alias("strip")))
+        pairs = materialize(candidates.groupBy("probe_id", "set_id", "low", "high").agg(F.min("strip").alias("strip")))
         needed = broadcast_if_small(pairs.selectExpr("stack(2, probe_id, set_id) AS set_id"))
         shingles = self._shingles.join(needed, "set_id", "left_semi")
         of_probes = shingles.toDF("probe_id", "probe_size", "probe_shingles")
@@ -131,18 +154,29 @@ class _TileJoin:
         overlap = F.arrow_udf(_intersection_sizes, "long")("probe_shingles", "shingles")
         return both.filter(self._suffices(overlap, F.col("probe_size") + F.col("size"))).select("low", "high")
 
+    def _links_between_roots(self, members: DataFrame) -> DataFrame:
+        """An edge for every two similar sets of different roots."""
+        unsettled = _unsettled(members)
+        finer = split_crowds(unsettled, self._shingles, self._threshold, self._tile_side)
+        if finer is None:
+            return self._links(self._candidates(self._cells._replace(members=unsettled)))
+        sizes = finer.groupBy("key").count()
+        large = KeySet.of(materialize(sizes.filter(F.col("count") > self._tile_side).select("key")))
+        candidates = self._small_candidates(large.others(finer))
+        if not large.rows.isEmpty():
+            candidates = candidates.union(self._candidates(self._place(_unsettled(large.matching(finer)))))
+        return self._links(candidates)
+
     def all_links(self) -> DataFrame:
         """Every two distinct sets that are similar, once, as their ids `low` and `high`."""
-        return self._links(self._members.withColumn("probes", F.lit(True)))
+        return self._links_between_roots(self._cells.members)
 
     def components(self) -> DataFrame:
         """Each `node` that is not the smallest set id of its component, with that `root`."""
-        anchored = connected_components(self._links(self._members.withColumnRenamed("is_anchor", "probes")))
-        members = materialize(_with_roots(self._members, anchored))
-        counts = members.groupBy("key", "root").count().groupBy("key")
-        divided = counts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
-        unsettled = join_summary(members, divided.filter("roots > 1"), "key")
-        remaining = self._links(materialize(unsettled.withColumn("probes", F.col("root") != F.col("largest"))))
+        summaries, members = self._cells
+        with_anchors = self._candidates(_Cells(summaries, members.withColumnRenamed("is_anchor", "probes")))
+        anchored = connected_components(self._links(with_anchors))
+        remaining = self._links_between_roots(materialize(_with_roots(members, anchored)))
         merged = connected_components(remaining.distinct())
         moved = anchored.join(merged.toDF("root", "merged_root"), "root", "left")
         return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
