@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.metrics import sentiment_label
 from reelscope.functions.text import has_text, words
+from reelscope.sources.tables import deal_out
+
+# As rows of words, comments take up to a hundred times the room that they do in their files.
+STORED_BYTES_PER_TASK = 4 * 2**20
 
 # Worths are added as whole numbers of this fraction, so that words which cancel out give exactly zero.
 _WORTH_UNITS = 1e12
@@ -56,8 +60,9 @@ def look_up_words(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     A comment without words keeps one row. The texts are partitioned by comment before they are split, so
     that steps per comment need not shuffle their many words. That holds as long as the lexicon's files are
     small enough for Spark to broadcast; beyond that it shuffles the words and splits very common ones.
+    More texts make more tasks, not larger ones.
     """
-    texts = comments.repartition("comment_id")
+    texts = deal_out(comments, ["comment_id"], STORED_BYTES_PER_TASK)
     split = texts.select("*", F.posexplode_outer(words(F.col("comment_text"))).alias("place", "word"))
     entries = lexicon.selectExpr("token", "double(valence)", "kind")
     return split.drop("comment_text").withColumn("token", F.lower("word")).join(entries, "token", "left")

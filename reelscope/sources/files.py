@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def matches(self, last: int | None = None) -> list[str]:
         """Taking the path as a pattern, the sorted addresses of its matches, or only of the `last` ones."""
         found = self._fs.globStatus(self._path) or []

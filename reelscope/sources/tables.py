@@ -1,5 +1,6 @@
 """Declared tables as DataFrames, and the files that they are made of."""
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -9,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.schemas import TableSpec
+from reelscope.sources.files import Location
 
 SPREAD_SETTING = "spark.reelscope.spreadPartitions"
 
@@ -20,6 +22,9 @@ _FILE_COLUMNS = (
 )
 _LISTING = TableSpec("files", {FILE: "string", FILE_ID: "bigint", "length": "bigint"})
 
+# The size of more files than this is estimated from so many of them.
+_MEASURED_FILES = 256
+
 
 def read_alike(spec: TableSpec, paths: Sequence[str]) -> Iterator[tuple[list[str], dict[str, str]]]:
     """The paths that can be read together, each time with their `format` and any other option that they need.
@@ -71,3 +76,15 @@ def spread_if_asked(rows: DataFrame, key: str) -> DataFrame:
     """
     partitions = rows.sparkSession.conf.get(SPREAD_SETTING, None)
     return rows if partitions is None else rows.repartition(int(partitions), key)
+
+
+def deal_out(rows: DataFrame, key: Sequence[str], bytes_per_task: int) -> DataFrame:
+    """Partition rows by `key`, with a task for about every `bytes_per_task` of the files that they are read from.
+
+    For rows that grow many times over after the shuffle, which neither the session's number of partitions nor
+    adaptive execution allows for.
+    """
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    sizes = [Location(spark, unquote(uri)).size() for uri in files[:: len(files) // _MEASURED_FILES + 1]]
+    tasks = math.ceil(sum(sizes) / max(len(sizes), 1) * len(files) / bytes_per_task)
+    return rows.repartition(tasks, *key) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*key)

@@ -10,11 +10,12 @@ from reelscope.learning.classifier import classify_comments
 from reelscope.learning.clusters import PROFILE_COLUMNS, content_clusters
 from reelscope.learning.forecast import engagement_forecast
 from reelscope.learning.lexicon import learn_lexicon
-from reelscope.operators.scoring import score_texts
+from reelscope.operators.scoring import look_up_words, score_texts
 from reelscope.queries import learning
 from reelscope.queries.learning import TRAIN_BEFORE
 from reelscope.schemas import COMMENTS, LEXICON, SENTIMENT_LABELS, VIDEOS
 from reelscope.sources.folder import DataFolder
+from reelscope.sources.scratch import materialize
 from tests.build import LEXICON_ROWS, bag, columns, comment, frame, listed, video
 
 
@@ -94,6 +95,18 @@ def test_words_withheld_from_the_lexicon_are_recovered(spark):
     assert bag(learned) == [("but", 10, 0), ("great", 20, 3), ("terrible", 20, -3), ("video", 20, 0)]
 
 
+def test_four_times_the_comments_give_a_task_no_more_words(spark, monkeypatch):
+    monkeypatch.setattr("reelscope.operators.scoring.STORED_BYTES_PER_TASK", 20_000, raising=False)
+
+    def most_words(comments_per_core: int) -> int:
+        numbers = spark.range(comments_per_core * spark.sparkContext.defaultParallelism)
+        texts = numbers.selectExpr("string(id) AS comment_id", "'good ' || sha2(string(id), 256) AS comment_text")
+        looked_up = look_up_words(materialize(texts), F.broadcast(frame(spark, LEXICON, LEXICON_ROWS)))
+        return max(count for _, count in bag(looked_up.groupBy(F.spark_partition_id()).count()))
+
+    assert most_words(2000) < 1.5 * most_words(500)
+
+
 def test_forecast_beats_the_mean(spark, sample):
     mean = float(sample.videos.filter(F.col("published_at") < TRAIN_BEFORE).agg(F.avg("engagement_rate")).first()[0])
     found = learning.engagement_forecast(spark, sample.path).dropna()
