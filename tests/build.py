@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import random
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
@@ -102,6 +103,11 @@ def bag(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(listed(rows, *names), key=lambda row: [(value is not None, value) for value in row])
 
 
+def noise(seed: int, length: int) -> str:
+    """Made-up text that a shuffle cannot compress, so that the bytes shuffled tell how often it was sent."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def channel(channel_id: str, name: str | None = None, **fields) -> dict:
     return {"channel_id": channel_id, "channel_name": name or channel_id, **fields}
 

@@ -159,6 +159,19 @@ def test_a_repair_loses_no_row_when_it_is_stopped_or_repeated(spark, awkward_dir
         assert bag(kept.union(aside.table(spec))) == rows
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_repair_shuffles_no_texts_of_sound_rows(spark, tmp_path, monkeypatch, work_done, broadcast_bytes):
+    monkeypatch.setattr("reelscope.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    sound = [build.comment(f"c{number}", "v", build.noise(number, 1000)) for number in range(3000)]
+    faulty = [sound[0], build.comment("c1", "v", "~"), build.comment("c2", "gone"), build.comment("stray", "gone")]
+    parents = {"channels": [build.channel("A")], "videos": [build.video("v")]}
+    root = build.write_folder(tmp_path / "tables", **parents, video_comments=sound + faulty)
+    assert work_done(lambda: maintain.repair(spark, root, tmp_path / "aside"))["bytes_shuffled"] < 3000 * 1000 / 10
+    assert bag(Store.open(spark, root).table(schemas.COMMENTS)) == bag(build.frame(spark, schemas.COMMENTS, sound))
+    aside = bag(Store.open(spark, tmp_path / "aside").read("video_comments"), "comment_id", "reason")
+    assert aside == [("c0", "duplicate_key"), ("c1", "duplicate_key"), ("c2", "orphan"), ("stray", "orphan")]
+
+
 def test_jobs_read_the_large_tables_only_a_few_times(spark, crawls_dir, tables_dir, tmp_path, executed_plans):
     def scans(table: str) -> int:
         return sum(len(re.findall(rf"FileScan[^\n]*{table}\.parquet", plan)) for plan in executed_plans())
