@@ -16,7 +16,8 @@ what a video has not been offered yet, and the video retires once its last place
 3. Whoever is left meets the videos that share a tag early enough, from rare to common, to reach its bar (Xiao et
    al., WWW 2008).
 
-A 64-bit bitmap of each list discards most pairs inside these joins; only the rest are shuffled and intersected.
+A 256-bit bitmap of each list discards most pairs inside these joins; only the rest are shuffled and intersected.
+A round shuffles only the lists that its videos can meet, and ranks only their matches anew.
 The constants below decide only which step finds a match, never whether it is found.
 """
 
@@ -26,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.analytics.tags import named_tags
-from reelscope.operators.joins import join_summary
+from reelscope.operators.joins import join_summary, union_all
+from reelscope.operators.keyset import KeySet
 from reelscope.operators.ranking import top_rows
 from reelscope.sources.scratch import materialize
 
@@ -39,7 +41,9 @@ CROWDED = 16
 
 _PAIR = ("video_id", "size", "related_id", "related_size")
 _AS_RELATED = {"video_id": "related_id"} | {name: f"related_{name}" for name in "size tags length rest bitmap".split()}
-_LEAST_DIFFERENCE = "bit_count(bitmap ^ related_bitmap)"
+_WORDS = [f"word{number}" for number in range(4)]
+_LEAST_DIFFERENCE = "({})".format(" + ".join(f"bit_count(bitmap.{word} ^ related_bitmap.{word})" for word in _WORDS))
+_MOST_SHARED = f"(length + related_length - {_LEAST_DIFFERENCE}) div 2"
 
 
 def _similarity(shared: str, size: str = "size", other_size: str = "related_size") -> Column:
@@ -63,33 +67,51 @@ def _tag_lists(tags: DataFrame) -> DataFrame:
 
 def _with_bitmap(lists: DataFrame) -> DataFrame:
     """Each tag flips one bit, so two lists differ in at least as many tags as their bitmaps do in bits."""
-    return lists.withColumn("bitmap", F.expr("aggregate(tags, 0L, (bits, tag) -> bits ^ shiftleft(1L, int(tag % 64)))"))
+
+    def word(number: int) -> Column:
+        bit = f"IF((tag div 64) % {len(_WORDS)} = {number}, shiftleft(1L, int(tag % 64)), 0L)"
+        return F.expr(f"aggregate(tags, 0L, (bits, tag) -> bits ^ {bit})").alias(_WORDS[number])
+
+    return lists.withColumn("bitmap", F.struct(*map(word, range(len(_WORDS)))))
 
 
 def _prefixes(lists: DataFrame) -> DataFrame:
     """A row for each tag from which on the `rest` of a list can still reach the video's `bar`."""
-    placed = lists.selectExpr("*", "size(tags) AS length").selectExpr("*", "posexplode(tags) AS (place, tag)")
+    placed = _with_bitmap(lists).selectExpr("*", "size(tags) AS length")
+    placed = placed.selectExpr("*", "posexplode(tags) AS (place, tag)")
     return placed.withColumn("rest", F.expr("length - place")).filter("rest / size >= bar").drop("tags")
 
 
 def _prefix_candidates(searched: DataFrame, offered: DataFrame) -> DataFrame:
     """Prefix rows with the same `key`, where the rests and the bitmaps leave room to reach the searcher's bar."""
     related = offered.select("key", "video_id", "size", "length", "rest", "bitmap").withColumnsRenamed(_AS_RELATED)
-    most_shared = f"least(rest, related_rest, (length + related_length - {_LEAST_DIFFERENCE}) div 2)"
+    most_shared = f"least(rest, related_rest, {_MOST_SHARED})"
     return searched.join(related, "key").filter(_similarity(most_shared) >= F.col("bar"))
 
 
 def _part_keys(lists: DataFrame, parts: int) -> DataFrame:
     """A `digest` of each part of a list, and of each part `shortened` by any one of its tags."""
     return (
-        lists.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        _with_bitmap(lists)
+        .withColumn("length", F.size("tags"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         .withColumn("codes", F.expr(f"transform(filter(tags, tag -> tag % {parts} = part), tag -> xxhash64(tag))"))
         .withColumn("whole", F.expr("aggregate(codes, xxhash64(part), (sum, code) -> sum ^ code)"))
         .selectExpr("*", "posexplode(array_prepend(codes, 0L)) AS (place, left_out)")
-        .selectExpr("video_id", "bitmap", "whole ^ left_out AS digest", "place > 0 AS shortened")
+        .selectExpr("video_id", "size", "length", "bar", "bitmap", "whole ^ left_out AS digest", "place > 0 shortened")
     )
 
 
+def _searched_parts(lists: DataFrame, parts: int) -> DataFrame:
+    """Two shortened parts may differ in two tags, so each `key` keeps them apart: 0 meets 0, and 1 meets 1."""
+    return _part_keys(lists, parts).selectExpr("*", "digest ^ int(shortened) AS key").drop("digest", "shortened")
+
+
+def _offered_parts(lists: DataFrame, parts: int) -> DataFrame:
+    keys = F.expr("explode(IF(shortened, array(digest), array(digest, digest ^ 1))) AS key")
+    return _part_keys(lists, parts).select("video_id", "size", "length", "bitmap", keys).withColumnsRenamed(_AS_RELATED)
+
+
 def _costs(searched: DataFrame, offered: DataFrame, name: str) -> DataFrame:
     """How many rows each video would meet in a join on `key`, counted without making the pairs."""
     met = join_summary(searched, offered.groupBy("key").count(), "key", "left")
@@ -104,12 +126,19 @@ def _verify(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     return pairs.join(lists.withColumnsRenamed(_AS_RELATED), "related_id").select(*_PAIR, shared)
 
 
+def _ranked(pairs: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Each video's best matches among distinct pairs, however many it has."""
+    matches = pairs.withColumn("similarity", _similarity("shared_tags")).filter(F.col("similarity") >= threshold)
+    return top_rows(matches, ["video_id"], [F.desc("similarity"), "related_id"], count, "related_rank")
+
+
 def _best(pairs: DataFrame, count: int, threshold: float) -> DataFrame:
-    """Each video's best matches. A pair may have been found several times, some with too few `shared_tags`."""
-    similarity = _similarity("shared_tags")
-    matches = pairs.filter(similarity >= threshold).groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags"))
-    order = [F.desc("similarity"), "related_id"]
-    return top_rows(matches.withColumn("similarity", similarity), ["video_id"], order, count, "related_rank")
+    """Each video's best matches. A pair may have been found several times, some with too few `shared_tags`.
+
+    One shuffle brings all pairs of a video together, so their number must not grow with the number of videos.
+    """
+    matches = pairs.filter(_similarity("shared_tags") >= threshold).repartition("video_id")
+    return _ranked(matches.groupBy(*_PAIR).agg(F.max("shared_tags").alias("shared_tags")), count, threshold)
 
 
 class _CommonTagSearch:
@@ -118,7 +147,7 @@ class _CommonTagSearch:
     def __init__(self, seniors: DataFrame, keep: int, threshold: float):
         self._keep, self._threshold = keep, threshold
         self._offered = seniors.withColumn("is_long", F.col("common") > FEW_TAGS)
-        self._found = materialize(_best(self._among_short_lists(), keep, threshold))
+        self._found = [materialize(_best(self._among_short_lists(), keep, threshold))]
         with_a_long_list = _similarity("common", "size", f"greatest(common, {FEW_TAGS + 1})")
         self._searched = self._unsettled(self._offered.filter("seniority = 1").withColumn("ceiling", with_a_long_list))
 
@@ -126,7 +155,7 @@ class _CommonTagSearch:
         parts = 1
         while self._round_by_parts(parts):
             parts += max(parts // 2, 1)
-        return self._with_verified(_prefix_candidates(*self._last_step_rows()))
+        return self._with_verified(union_all(self._found), _prefix_candidates(*self._last_step_rows()), self._offered)
 
     def _among_short_lists(self) -> DataFrame:
         subsets = (
@@ -144,13 +173,18 @@ class _CommonTagSearch:
 
     def _unsettled(self, searched: DataFrame) -> DataFrame:
         """Those whom a match at their ceiling could still beat or tie, with the bar raised to their last place."""
-        last = self._found.filter(f"related_rank = {self._keep}").select("video_id", "similarity")
+        last = self._found[-1].filter(f"related_rank = {self._keep}").select("video_id", "similarity")
         raised = searched.join(last, "video_id", "left").withColumn("bar", F.coalesce("similarity", "bar"))
         return materialize(raised.filter("bar <= ceiling").drop("similarity"))
 
-    def _with_verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = _verify(candidates, self._offered)
-        return _best(pairs.unionByName(self._found.select(*pairs.columns)), self._keep, self._threshold)
+    def _with_verified(self, found: DataFrame, candidates: DataFrame, lists: DataFrame) -> DataFrame:
+        verified = _ranked(_verify(candidates, lists), self._keep, self._threshold)
+        return _best(verified.unionByName(found), self._keep, self._threshold)
+
+    def _within_reach(self, searched: DataFrame) -> DataFrame | None:
+        """The offered lists that have enough tags to reach the bar of one of these videos. None without a video."""
+        (fewest,) = searched.agg(F.min(F.floor(F.col("bar") * F.col("size")))).first()
+        return None if fewest is None else self._offered.filter(F.col("common") >= fewest)
 
     def _last_step_rows(self) -> tuple[DataFrame, DataFrame]:
         """Keyed so that long lists meet all others, while short ones, which have met each other, meet only those."""
@@ -163,18 +197,19 @@ class _CommonTagSearch:
         """Offer a round to the videos that it is worth it for, and say whether there were any."""
         costs = _costs(*self._last_step_rows(), "last_cost")
         crowded = self._searched.join(costs, "video_id").filter(f"last_cost > {CROWDED} * common AND common > {parts}")
-        if (crowded := materialize(crowded)).isEmpty():
+        if (lists := self._within_reach(crowded := materialize(crowded))) is None:
             return False
-        # Two shortened parts may differ in two tags, so their keys are kept apart: 0 meets 0, and 1 meets 1.
-        searched = _part_keys(crowded, parts).selectExpr("video_id", "bitmap", "digest ^ int(shortened) AS key")
-        keys = F.expr("explode(IF(shortened, array(digest), array(digest, digest ^ 1))) AS key")
-        offered = _part_keys(self._offered, parts).select("video_id", "bitmap", keys).withColumnsRenamed(_AS_RELATED)
-        worth_it = _costs(searched, offered, "cost").join(crowded, "video_id").filter("2 * cost < last_cost")
-        reached = f"common / (size + {2 * parts}) AS reached"
-        if (takers := materialize(worth_it.selectExpr("video_id", reached))).isEmpty():
+        costs = _costs(_searched_parts(crowded, parts), _offered_parts(lists, parts), "cost")
+        takers = materialize(costs.join(crowded, "video_id").filter("2 * cost < last_cost"))
+        if (lists := self._within_reach(takers)) is None:
             return False
-        near = searched.join(takers, "video_id").join(offered, "key").filter(f"{_LEAST_DIFFERENCE} < {2 * parts}")
-        self._found = materialize(self._with_verified(near))
+        searched = _searched_parts(takers, parts)
+        met = searched.join(KeySet.of(searched.select("key")).candidates(_offered_parts(lists, parts)), "key")
+        may_match = _similarity(f"least(length, related_length, {_MOST_SHARED})") >= F.col("bar")
+        near = met.filter(f"{_LEAST_DIFFERENCE} < {2 * parts}").filter(may_match)
+        found = KeySet.of(takers.select("video_id")).matching(union_all(self._found))
+        self._found.append(materialize(self._with_verified(found, near, lists)))
+        takers = takers.selectExpr("video_id", f"common / (size + {2 * parts}) AS reached")
         lowered = self._searched.join(takers, "video_id", "left").withColumn("ceiling", F.least("ceiling", "reached"))
         self._searched = self._unsettled(lowered.drop("reached"))
         return True
@@ -182,7 +217,7 @@ class _CommonTagSearch:
 
 def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Up to `limit` videos for each video that are at least `threshold` similar, ties to the smaller id."""
-    lists = _with_bitmap(_tag_lists(named_tags(tags).distinct())).withColumn("bar", F.lit(float(threshold)))
+    lists = _tag_lists(materialize(named_tags(tags).distinct())).withColumn("bar", F.lit(float(threshold)))
     lists = materialize(lists.filter("size(tags) / size >= bar"))
     rare = _prefixes(lists).filter("rest > common").withColumnRenamed("tag", "key")
     through_rare = _verify(_prefix_candidates(rare, rare).filter("video_id != related_id"), lists)
@@ -190,7 +225,7 @@ def related_videos(tags: DataFrame, limit: int = 5, threshold: Fraction = Fracti
     in_families = lists.filter("common / size >= bar").withColumn("tags", F.expr("slice(tags, -common, common)"))
     in_families = in_families.withColumn("family", F.expr("array(size, xxhash64(1, tags), xxhash64(2, tags))"))
     # One more than asked for, because a video may find itself among its family's matches.
-    seniors = materialize(_with_bitmap(top_rows(in_families, ["family"], ["video_id"], limit + 1, "seniority")))
+    seniors = materialize(top_rows(in_families, ["family"], ["video_id"], limit + 1, "seniority"))
     of_firsts = _CommonTagSearch(seniors, limit + 1, float(threshold)).matches()
     per_family = of_firsts.join(seniors.select("video_id", "family"), "video_id").drop("video_id", "size")
     inherited = in_families.join(per_family, "family").filter("video_id != related_id").select(*through_rare.columns)

@@ -50,3 +50,10 @@ def test_four_times_the_videos_are_far_from_sixteen_times_the_candidates(spark,
         assert related.related_videos(frame(spark, TAGS, tag_rows(**pooled(videos, 24, 14, 18)))).count() == 5 * videos
         totals.append(sum(candidates))
     assert totals[1] < 8 * totals[0]
+
+
+def test_long_lists_that_have_little_in_common_are_not_verified_in_pairs(spark, candidates):
+    lists = pooled(600, 400, 40, 49)
+    lists["twin"] = lists["v0"] | {"own"}
+    assert bag(related.related_videos(frame(spark, TAGS, tag_rows(**lists)))) == brute_force(lists) != []
+    assert sum(candidates) < 300 * len(lists)
