@@ -4,18 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.keyset import KeySet
+from reelscope.operators.ranking import latest_rows
 from reelscope.schemas import TableSpec
 from reelscope.sources.scratch import materialize
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 
-def _digest(spec: TableSpec) -> Column:
-    """The SHA-256 of a row's values beside its key, each with its length, so that null differs from any text."""
-    values = (F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in spec.values.items())
+def row_digest(spec: TableSpec) -> Column:
+    """128 bits of the SHA-256 of a row's values, each with its length, so that null differs from any text."""
+    values = (F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in spec.columns.items())
     texts = (value.cast("string") for value in values)
     fields = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.unhex(F.sha2(F.concat(*fields), 256)) if fields else F.lit(b"")
+    return F.unhex(F.substring(F.sha2(F.concat(*fields), 256), 1, 32))
+
+
+def _possibly_changed(states: list[DataFrame], spec: TableSpec) -> list[DataFrame]:
+    """Of both states, the rows whose key has different digests, and maybe a few more.
+
+    Keys travel as hashes. A digest covers the key too, so two keys with one hash only pass for changed.
+    """
+    hashed = [rows.withColumn("key_hash", F.xxhash64(*spec.key)) for rows in states]
+    old, new = (rows.select("key_hash", row_digest(spec).alias("digest")) for rows in hashed)
+    unequal = old.alias("old").join(new.alias("new"), "key_hash", "full").filter("NOT old.digest <=> new.digest")
+    differing = KeySet.of(materialize(unequal.select("key_hash")))
+    return [differing.candidates(rows).drop("key_hash") for rows in hashed]
 
 
 def row_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
@@ -25,12 +38,15 @@ def row_changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
     compared as keys and digests, so the texts that are shuffled are those of the rows that differ.
     """
     key = list(spec.key)
-    before, after = (rows.select(*key, _digest(spec).alias(side)) for side, rows in (("old", old), ("new", new)))
-    differing = KeySet.of(materialize(before.join(after, key, "full").filter("NOT old <=> new").select(*key)))
-    before, after = (
-        differing.candidates(rows.select(*spec.columns)).distinct().withColumn("present", F.lit(True)).alias(side)
-        for side, rows in (("old", old), ("new", new))
-    )
+    states = [rows.select(*spec.columns).dropna(subset=key) for rows in (old, new)]
+    if spec.is_set:
+        states = [rows.distinct() for rows in states]
+    else:
+        # One shuffle by key and one sort serve both the removal of repeats and the join.
+        by_key = (rows.repartition(*key) for rows in _possibly_changed(states, spec))
+        states = [latest_rows(rows, [*key, *spec.values], key) for rows in by_key]
+    before, after = (rows.withColumn("present", F.lit(True)) for rows in states)
+    before, after = before.alias("old"), after.alias("new")
     unequal = F.concat_ws(",", *(F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in spec.values))
     kind = F.when(F.isnull("old.present"), INSERT).when(F.isnull("new.present"), DELETE).when(unequal != "", UPDATE)
     row = (name if name in key else f"new.{name}" for name in spec.columns)

@@ -65,7 +65,7 @@ class Load:
     @classmethod
     def of(cls, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> "Load":
         """Settle repeated keys by `one_row_per_key`. The rows keep their `recency` columns."""
-        rows = materialize(one_row_per_key(incoming, spec, recency))
+        rows = materialize(one_row_per_key(incoming, spec, recency), dense=True)
         return cls(spec, rows, KeySet.of(rows.select(*spec.key)))
 
     @property
@@ -118,7 +118,7 @@ class Load:
         if beaten.isEmpty():
             return self
         superseded = self.keys.narrowed(self.keys.narrowed(beaten).matching(stored.select(*key)).distinct())
-        return replace(self, rows=materialize(superseded.others(self.rows)))
+        return replace(self, rows=materialize(superseded.others(self.rows), dense=True))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec, recency: Sequence[str] = ()) -> DataFrame:

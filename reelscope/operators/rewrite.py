@@ -9,20 +9,21 @@ Comments are written in two partitions, `pending=true` and `pending=false`, so t
 file of the second.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.changes import row_digest
 from reelscope.operators.joins import union_all
 from reelscope.operators.keyset import KeySet
 from reelscope.operators.merge import Load
 from reelscope.operators.sentiment import is_pending
 from reelscope.schemas import COMMENTS, TableSpec
 from reelscope.sources.files import Location
-from reelscope.sources.scratch import materialize
+from reelscope.sources.scratch import dense_writer, materialize, write_dense
 from reelscope.sources.store import Store
 from reelscope.sources.tables import FILE, empty_table, file_address, files_of, read_table
 
@@ -77,7 +78,9 @@ class TableFiles:
 
     def by_parent(self, rows: DataFrame) -> DataFrame:
         """Deal rows out by the row that they belong to. Adaptive execution splits the children of a huge one."""
-        return rows.hint("rebalance", *self.spec.parent.key) if self.spec.parent else rows
+        if (parent := self.spec.parent) is None:
+            return rows
+        return rows.hint("rebalance", *parent.key).sortWithinPartitions(*parent.key)
 
     def append(self, rows: DataFrame) -> Patch:
         return Patch(self.spec, self.locations, rows.select(*self.spec.columns))
@@ -104,18 +107,58 @@ class TableFiles:
 
         A file is spared if the load only confirms its rows, so loading the same rows again writes nothing.
         """
-        reached, thinned = self.holding(load.keys), set(self.holding(deleted) if deleted else ())
-        if reached:
-            merged = materialize(load.merged(load.keys.matching(self.read(reached)), FILE))
-            # The inserted rows come from no file, and have None here.
-            differs = dict(merged.groupBy(FILE).agg(F.bool_or("changed")).collect())
-            spared = [uri for uri, changed in differs.items() if uri and not (changed or file_address(uri) in thinned)]
-            files = thinned.union(file_address(uri) for uri, changed in differs.items() if changed)
-            loaded = merged.filter(F.isnull(FILE) | ~F.col(FILE).isin(spared)) if len(spared) < len(differs) else None
+        thinned = set(self.holding(deleted) if deleted else ())
+        surviving = deleted.others if deleted else lambda rows: rows
+        if self.spec.is_set:
+            present = surviving(load.keys.candidates(self.read()))
+            added = materialize(load.rows.join(present, load.keys.key, "left_anti"), dense=True)
+        elif reached := self.holding(load.keys):
+            return self._merge(load, sorted(thinned.union(reached)), thinned, surviving)
         else:
-            files, loaded = thinned, None if load.rows.isEmpty() else load.rows
-        copied, loaded = load.keys.others(self.read(sorted(files))), None if loaded is None else self.by_parent(loaded)
-        return self.replace(sorted(files), deleted.others(copied) if deleted else copied, loaded)
+            added = load.rows
+        files = sorted(thinned)
+        return self.replace(files, surviving(self.read(files)), None if added.isEmpty() else self.by_parent(added))
+
+    def _merge(
+        self, load: Load, reached: list[str], thinned: set[str], surviving: Callable[[DataFrame], DataFrame]
+    ) -> Patch:
+        """Stored rows that may match go through the merge even if they turn out not to, so none is shuffled twice."""
+        merged = materialize(load.merged(load.keys.candidates(self.read(reached)), FILE), dense=True)
+        # The inserted rows come from no file, and have None here.
+        differs = dict(merged.groupBy(FILE).agg(F.bool_or("changed")).collect())
+        spared = [uri for uri, changed in differs.items() if uri and not (changed or file_address(uri) in thinned)]
+        files = sorted(thinned.union(file_address(uri) for uri, changed in differs.items() if changed))
+        loaded = merged.filter(F.isnull(FILE) | ~F.col(FILE).isin(spared))
+        if thinned:
+            is_sent = F.isnull(FILE) | F.isnotnull("changed")
+            loaded = loaded.filter(is_sent).unionByName(surviving(loaded.filter(~is_sent)))
+        copied = surviving(load.keys.ruled_out(self.read(files)))
+        return self.replace(files, copied, self.by_parent(loaded) if len(spared) < len(differs) else None)
+
+    def overwrite(self, load: Load, deleted: KeySet) -> Patch:
+        """`upsert` for a load that refreshes every column: stored rows meet it as digests, without their texts.
+
+        Should a key turn out to be repeated or null, the rows are merged whole after all.
+        """
+        key, digest = load.keys.key, row_digest(self.spec)
+        if self.spec.is_set:
+            return self.upsert(load, deleted)
+        thinned = set(self.holding(deleted))
+        stored = load.keys.candidates(self.read(sorted(thinned.union(self.holding(load.keys)))))
+        sent = load.rows.select(*key, digest.alias("sent"))
+        met = stored.select(*key, FILE, digest.alias("stored")).join(sent, key, "left")
+        outdated_file = F.max(F.when(F.col("stored") != F.col("sent"), F.col(FILE))).alias(FILE)
+        is_odd = F.expr(" OR ".join(["count(*) > 1", *(f"{name} IS NULL" for name in key)])).alias("is_odd")
+        staying_key = (F.when(F.isnull(FILE), F.col(name)).alias(name) for name in key)
+        compared = materialize(met.groupBy(*key).agg(outdated_file, is_odd).select(*staying_key, FILE, "is_odd"))
+        has_odd_key = dict(compared.groupBy(FILE).agg(F.bool_or("is_odd")).collect())
+        if any(has_odd_key.values()):
+            return self.upsert(load, deleted)
+        staying = KeySet.of(compared.filter(F.isnull(FILE)).select(*key))
+        files = sorted(thinned.union(file_address(uri) for uri in has_odd_key if uri))
+        rows, added = self.read(files), staying.others(load.rows)
+        copied = deleted.others(load.keys.ruled_out(rows).unionByName(staying.matching(rows)))
+        return self.replace(files, copied, None if added.isEmpty() else self.by_parent(added))
 
 
 def is_settled(location: str) -> bool:
@@ -125,8 +168,8 @@ def is_settled(location: str) -> bool:
 
 def _write(rows: DataFrame, path: str) -> list[str] | None:
     if rows.columns != list(COMMENTS.columns):
-        return rows.write.parquet(path)
-    rows.withColumn(_PENDING, is_pending().eqNullSafe(True)).write.partitionBy(_PENDING).parquet(path)
+        return write_dense(rows, path)
+    dense_writer(rows.withColumn(_PENDING, is_pending().eqNullSafe(True))).partitionBy(_PENDING).parquet(path)
     if partitions := Location(rows.sparkSession, f"{path}/{_PENDING}=*").matches():
         return partitions
     # Without a row there is no partition, and a table needs at least one file to show its schema.

@@ -19,7 +19,7 @@ from reelscope.operators.merge import Load
 from reelscope.operators.rewrite import Patch, TableFiles, publish_patches
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import STORED_TABLES, TableSpec
-from reelscope.sources.scratch import materialize, run_together, scratch_scope
+from reelscope.sources.scratch import materialize, run_together, scratch_scope, write_dense
 from reelscope.sources.store import Store
 
 
@@ -35,7 +35,8 @@ def _changes_between(old: Store, new: Store, spec: TableSpec) -> DataFrame:
     """A file that both states share holds no change, so it is not even opened."""
     table, old_paths, new_paths = TableFiles(new, spec), set(old.locations(spec.name)), set(new.locations(spec.name))
     before, after = table.files_in(sorted(old_paths - new_paths)), table.files_in(sorted(new_paths - old_paths))
-    return materialize(row_changes(table.read(sorted(before - after)), table.read(sorted(after - before)), spec))
+    changes = row_changes(table.read(sorted(before - after)), table.read(sorted(after - before)), spec)
+    return materialize(changes, dense=True)
 
 
 def list_changes(feed: Store) -> DataFrame:
@@ -67,7 +68,7 @@ def write_changes(
         for spec, changes in zip(STORED_TABLES, found, strict=True)
         for part, belongs in ((upserts_of(spec), ~is_deleted), (deletes_of(spec), is_deleted))
     }
-    feed = Store.open(spark, output_dir).publish(data_sets)
+    feed = Store.open(spark, output_dir).publish(data_sets, write=write_dense)
     listed = list_changes(feed)
     counts = listed.groupBy("table_name", "change_type").agg(F.count("*").alias("row_count"))
     return JobResult(feed, report(changed_rows=counts), listed)
@@ -77,7 +78,7 @@ def _patch(feed: Store, table: TableFiles) -> Patch:
     """Unlike a load of crawls, this overwrites every column."""
     spec, rows = table.spec, feed.table(upserts_of(table.spec))
     load = Load(replace(spec, refreshed=tuple(spec.values)), rows, KeySet.of(rows.select(*spec.key)))
-    return table.upsert(load, KeySet.of(feed.table(deletes_of(spec))))
+    return table.overwrite(load, KeySet.of(feed.table(deletes_of(spec))))
 
 
 @scratch_scope()

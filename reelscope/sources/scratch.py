@@ -9,7 +9,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelscope.session import is_single_machine
 from reelscope.sources.files import TemporaryFolder
@@ -51,13 +51,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch Parquet table and read them from there.
+def dense_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for whole rows of tables, whose texts and ids take about a third less room than with Snappy."""
+    return rows.write.option("compression", "zstd")
+
+
+def write_dense(rows: DataFrame, path: str) -> None:
+    dense_writer(rows).parquet(path)
+
+
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Compute rows once into a scratch Parquet table, on request by the `dense_writer`, and read them from there.
 
     For results with several readers: each one prunes columns, pushes filters down and sees the true size.
     """
     path = scratch_folder(rows.sparkSession, "step") + "/rows"
-    rows.write.parquet(path)
+    (dense_writer(rows) if dense else rows.write).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,14 +3,14 @@
 import pytest
 
 from reelscope.operators.changes import row_changes
-from reelscope.operators.keyset import KeySet
+from reelscope.operators.keyset import FILTER_SETTING, KeySet
 from reelscope.operators.merge import Load
 from reelscope.operators.rewrite import TableFiles, publish_patches
 from reelscope.plans import enrich, feed, load, maintain
 from reelscope.schemas import CHANNELS, COMMENTS, TAGS, VIDEOS
 from reelscope.sources.folder import DataFolder
 from reelscope.sources.store import Store
-from tests.build import bag, columns, comment, frame, land, make_unreadable, tag_rows, video
+from tests.build import bag, columns, comment, frame, land, make_unreadable, noise, tag_rows, video, write_folder
 from tests.test_jobs import Stopped, contents, stop_before_publishing
 
 
@@ -67,3 +67,29 @@ def test_files_that_both_states_share_are_not_opened(spark, tmp_path):
     ]
     with pytest.raises(FileNotFoundError, match="no version 7"):
         feed.write_changes(spark, tmp_path, tmp_path, tmp_path / "feed", old_version=7)
+
+
+def test_a_changed_text_is_shuffled_once_per_state_and_once_to_apply_it(spark, tmp_path, monkeypatch, work_done):
+    monkeypatch.setattr("reelscope.operators.joins.BROADCAST_BYTES", 0)
+
+    def state(likes: int) -> str:
+        rows = [comment(f"c{number}", text=noise(number, 1000), comment_likes=likes) for number in range(2000)]
+        return write_folder(tmp_path / str(likes), video_comments=rows)
+
+    old, new, texts = state(1), state(2), 2000 * 1000
+    assert work_done(lambda: feed.write_changes(spark, old, new, tmp_path / "feed"))["bytes_shuffled"] < 2.5 * texts
+    assert work_done(lambda: feed.apply_changes(spark, tmp_path / "feed", old))["bytes_shuffled"] < 1.5 * texts
+    assert contents(spark, old) == contents(spark, new)
+
+
+@pytest.mark.parametrize("odd", [[], ["v0", None]])
+def test_rows_that_a_full_filter_lets_through_are_kept_or_deleted(spark, tmp_path, monkeypatch, configure, odd):
+    monkeypatch.setattr("reelscope.operators.joins.BROADCAST_BYTES", 0)
+    configure({FILTER_SETTING: "64"})
+    names = [f"v{number}" for number in range(600)]
+    old = write_folder(tmp_path / "old", videos=[video(name, views=0) for name in names + odd])
+    edited = [video(name, views=int(name in names[:200])) for name in [*names[:500], *odd, "added"]]
+    new = write_folder(tmp_path / "new", videos=edited)
+    feed.write_changes(spark, old, new, tmp_path / "feed")
+    first, again = (feed.apply_changes(spark, tmp_path / "feed", old).store for _ in range(2))
+    assert contents(spark, old) == contents(spark, new) and again == first
