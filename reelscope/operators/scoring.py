@@ -54,17 +54,24 @@ def punctuation_emphasis(text: Column, rules: ScoringRules = DEFAULT_RULES) -> C
     return boost("!", rules.exclamation_boosts) + boost("?", rules.question_boosts)
 
 
-def look_up_words(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _is_first_word() -> Column:
+    return F.zeroifnull("place") == 0
+
+
+def look_up_words(comments: DataFrame, lexicon: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """In place of `comment_text`, one row per `word` with its `place`, lower-case `token`, `valence` and `kind`.
 
     A comment without words keeps one row. The texts are partitioned by comment before they are split, so
     that steps per comment need not shuffle their many words. That holds as long as the lexicon's files are
     small enough for Spark to broadcast; beyond that it shuffles the words and splits very common ones.
-    More texts make more tasks, not larger ones.
+    More texts make more tasks, not larger ones. Comments that agree in the columns `together` share a task.
+    A column `whole_text` stays with a comment's first row only.
     """
-    texts = deal_out(comments, ["comment_id"], STORED_BYTES_PER_TASK)
+    texts = deal_out(comments, together or ["comment_id"], STORED_BYTES_PER_TASK)
     split = texts.select("*", F.posexplode_outer(words(F.col("comment_text"))).alias("place", "word"))
     entries = lexicon.selectExpr("token", "double(valence)", "kind")
+    if "whole_text" in comments.columns:
+        split = split.withColumn("whole_text", F.when(_is_first_word(), F.col("whole_text")))
     return split.drop("comment_text").withColumn("token", F.lower("word")).join(entries, "token", "left")
 
 
@@ -73,13 +80,14 @@ def affects_score(rules: ScoringRules = DEFAULT_RULES) -> Column:
     return F.isnotnull("kind") | (F.col("token") == rules.contrast_word)
 
 
-def weigh_words(looked_up: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def weigh_words(looked_up: DataFrame, rules: ScoringRules = DEFAULT_RULES, together: Sequence[str] = ()) -> DataFrame:
     """Add each word's `weight` from negation and contrast, and its `worth`, which is null without a valence.
 
     Distances are taken from `place`, so words that do not affect the score may be left out beforehand.
+    With the same `together` as in `look_up_words`, no word is shuffled.
     """
     word, place = F.col("word"), F.col("place")
-    in_comment = Window.partitionBy("comment_id").orderBy(place)
+    in_comment = Window.partitionBy(*together, "comment_id").orderBy(place)
     whole_comment = in_comment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     turn = F.min(F.when(F.col("token") == rules.contrast_word, place)).over(whole_comment)
@@ -104,18 +112,41 @@ def with_text_traits(comments: DataFrame, rules: ScoringRules = DEFAULT_RULES) -
     return comments.withColumns({"has_lower_case": text.rlike(r"\p{Ll}"), "emphasis": emphasis})
 
 
+def _weighed(comments: DataFrame, lexicon: DataFrame, rules: ScoringRules, together: Sequence[str] = ()) -> DataFrame:
+    """Each comment's first word and those that affect its score."""
+    looked_up = look_up_words(with_text_traits(comments, rules), lexicon, together)
+    return weigh_words(looked_up.filter(affects_score(rules) | _is_first_word()), rules, together)
+
+
+def _sum_of_worths() -> Column:
+    return F.sum(F.rint(F.col("worth") * _WORTH_UNITS))
+
+
+def _squashed(sums: DataFrame, kept: Sequence[str], rules: ScoringRules) -> DataFrame:
+    """The `kept` columns with a score and label from each comment's `worths` and `emphasis`."""
+    tone = F.zeroifnull("worths") / _WORTH_UNITS
+    total = tone + F.signum(tone) * F.col("emphasis")
+    score = (total / F.sqrt(total * total + rules.squash)).cast("decimal(6,4)")
+    scored = sums.select(*kept, score.alias("sentiment_compound"))
+    return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
+
+
 def score_texts(comments: DataFrame, lexicon: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Replace `comment_text` with `sentiment_compound` and `sentiment_label`, both null without text.
 
     `comment_id` must be unique. Each comment's first word and the words that affect its score carry the other
     columns along, so pass only those that are needed afterwards.
     """
-    looked_up = look_up_words(with_text_traits(comments, rules), lexicon)
-    weighed = weigh_words(looked_up.filter(affects_score(rules) | (F.zeroifnull("place") == 0)), rules)
     kept = [name for name in comments.columns if name != "comment_text"]
-    tone = F.zeroifnull(F.sum(F.rint(F.col("worth") * _WORTH_UNITS))) / _WORTH_UNITS
-    totals = weighed.groupBy(*kept, "emphasis").agg((tone + F.signum(tone) * F.col("emphasis")).alias("total"))
-    total = F.col("total")
-    score = (total / F.sqrt(total * total + rules.squash)).cast("decimal(6,4)")
-    scored = totals.select(*kept, score.alias("sentiment_compound"))
-    return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_compound")))
+    sums = _weighed(comments, lexicon, rules).groupBy(*kept, "emphasis").agg(_sum_of_worths().alias("worths"))
+    return _squashed(sums, kept, rules)
+
+
+def with_scores(
+    comments: DataFrame, lexicon: DataFrame, together: Sequence[str] = (), rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """`score_texts` that keeps the texts, still in one shuffle. Rows that agree in `together` come out side by side."""
+    weighed = _weighed(comments.withColumn("whole_text", F.col("comment_text")), lexicon, rules, together)
+    sums = weighed.withColumn("worths", _sum_of_worths().over(Window.partitionBy(*together, "comment_id")))
+    whole = sums.filter(_is_first_word()).withColumnRenamed("whole_text", "comment_text")
+    return _squashed(whole, comments.columns, rules)

@@ -10,10 +10,10 @@ from reelscope.operators import sentiment
 from reelscope.operators.joins import union_all
 from reelscope.operators.keyset import KeySet
 from reelscope.operators.rewrite import Patch, TableFiles, is_settled, publish_patches
-from reelscope.operators.scoring import score_texts
+from reelscope.operators.scoring import with_scores
 from reelscope.plans.result import JobResult, report
 from reelscope.schemas import COMMENTS, LEXICON, SCORE_UPDATES, VIDEOS, TableSpec
-from reelscope.sources.scratch import materialize, run_together
+from reelscope.sources.scratch import materialize, run_together, write_dense
 from reelscope.sources.store import Store
 from reelscope.sources.tables import FILE, FILE_ID, files_of, list_files, read_table
 
@@ -48,17 +48,35 @@ def _backlog(store: Store) -> tuple[list[str], DataFrame]:
     return unsure, listing
 
 
+def _with_text_digest(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("text_digest", F.xxhash64("comment_text"))
+
+
 def _pending(store: Store, backlog: list[str]) -> DataFrame:
     pending = sentiment.pending_comments(TableFiles(store, COMMENTS).read(backlog)).drop(*sentiment.SCORE_COLUMNS)
-    return pending.withColumn("text_digest", F.xxhash64("comment_text"))
+    return _with_text_digest(pending)
+
+
+def _score_backlog(store: Store, lexicon: DataFrame, backlog: list[str]) -> tuple[Store, DataFrame]:
+    """The store after `save_scores`, and the pending comments, whole, with those scores.
+
+    A video's comments from one file stay together, so they can be written back without another shuffle.
+    """
+    pending, key, siblings = _pending(store, backlog), list(SAVED_SCORES.key), ["video_id", FILE_ID]
+    if SAVED_SCORES.name in store:
+        saved = store.table(SAVED_SCORES).dropDuplicates(key)
+        fresh = with_scores(pending.join(saved, key, "left_anti"), lexicon, siblings)
+        scored = fresh.unionByName(TableFiles(store, COMMENTS).by_parent(pending.join(saved, key)))
+    else:
+        scored = with_scores(pending, lexicon, siblings)
+    scored = materialize(scored.drop("text_digest"), dense=True)
+    scores = _with_text_digest(scored).select(*SAVED_SCORES.columns)
+    return store.publish({SAVED_SCORES.name: scores}, write=write_dense), scored
 
 
 def save_scores(store: Store, lexicon: DataFrame, backlog: list[str] | None = None) -> Store:
-    """Score the pending comments that have no saved score yet, and publish just those scores."""
-    pending = _pending(store, backlog or _backlog(store)[0])
-    unscored = pending.join(store.table_or_empty(SAVED_SCORES), list(SAVED_SCORES.key), "left_anti")
-    scores = score_texts(unscored.select(*SAVED_SCORES.key, "comment_text"), lexicon)
-    return store.publish({SAVED_SCORES.name: scores}, extend=[SAVED_SCORES.name])
+    """Score the pending comments that have no saved score yet, and publish just the scores."""
+    return _score_backlog(store, lexicon, backlog or _backlog(store)[0])[0]
 
 
 def _totals_by_label(comments: DataFrame) -> DataFrame:
@@ -73,7 +91,7 @@ def _roll_up(store: Store, totals: DataFrame) -> tuple[Patch, DataFrame]:
     stored = videos.read().selectExpr("video_id", "avg_sentiment", "avg_sentiment AS stored_mean", FILE)
     means = sentiment.with_means(stored, totals)
     is_stale = ~F.col("avg_sentiment").eqNullSafe(F.col("stored_mean"))
-    means = materialize(means.withColumn(FILE, F.when(is_stale, F.col(FILE))).drop("stored_mean"))
+    means = materialize(means.withColumn(FILE, F.when(is_stale, F.col(FILE))).drop("stored_mean"), dense=True)
     moved = means.filter(F.isnotnull(FILE))
     steps = [partial(KeySet.of, moved.select("video_id", "avg_sentiment"), VIDEOS.key), partial(files_of, moved)]
     return videos.update(*run_together(store.spark, steps)), means.drop(FILE)
@@ -93,26 +111,24 @@ def enrich(spark: SparkSession, tables_dir: str, lexicon_path: str) -> JobResult
     comments, channels, (backlog, listing) = TableFiles(store, COMMENTS), store.tables().channels, _backlog(store)
     scored = comments.read([])
     if backlog:
-        store = save_scores(store, read_table(spark, LEXICON, lexicon_path), backlog)
-        saved = _pending(store, backlog).join(store.table(SAVED_SCORES), list(SAVED_SCORES.key))
-        scored = materialize(saved.drop("text_digest"))
+        store, scored = _score_backlog(store, read_table(spark, LEXICON, lexicon_path), backlog)
 
     def write_back() -> Patch:
         files = files_of(scored)
         beside = comments.read(files).filter(~sentiment.is_pending())
-        return comments.replace(files, beside.unionByName(comments.by_parent(scored)))
+        return comments.replace(files, beside.unionByName(scored))
 
     def roll_up() -> tuple[DataFrame, Patch, DataFrame]:
         old = [comments.read(comments.without(backlog)), comments.read(backlog).filter(~sentiment.is_pending())]
         every = [union_all(old).withColumn("is_new", F.lit(False)), scored.withColumn("is_new", F.lit(True))]
-        totals = materialize(_totals_by_label(union_all(every)))
+        totals = materialize(_totals_by_label(union_all(every)), dense=True)
         sums = (F.sum(name).alias(name) for name in ("scored_comments", "score_sum", "newly_scored"))
         return totals, *_roll_up(store, totals.groupBy("video_id").agg(*sums))
 
-    with_scores, (by_label, with_means, progress) = run_together(spark, [write_back, roll_up])
-    spared_some = backlog and not all(map(is_settled, with_scores.kept))
+    written_back, (by_label, with_means, progress) = run_together(spark, [write_back, roll_up])
+    spared_some = backlog and not all(map(is_settled, written_back.kept))
     settled = {SETTLED_FILES.name: listing.select(FILE_ID)} if spared_some else {}
-    store = publish_patches(store, [with_scores, with_means], settled, drop=[SAVED_SCORES.name])
+    store = publish_patches(store, [written_back, with_means], settled, drop=[SAVED_SCORES.name])
 
     reports = report(
         scoring_summary=audience.scoring_summary(scored),

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators.joins import union_all, with_channel_name
+from reelscope.operators.joins import fits_broadcast, union_all, with_channel_name
 from reelscope.plans.result import JobResult
 from reelscope.schemas import CHANNELS, COMMENTS, STORED_TABLES, TAGS, VIDEOS, TableSpec
 from reelscope.sources.csv import read_csv
@@ -57,6 +57,15 @@ def _sources(tables: Store, spec: TableSpec) -> DataFrame:
     return per_file.agg(F.max(FILE).alias(FILE), F.xxhash64(FILE_ID, F.sum("name")).alias("version"))
 
 
+def _with_names(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add `channel_name`, leaving the rows of a file together."""
+    names = channels.select("channel_id", "channel_name")
+    if fits_broadcast(names):
+        return with_channel_name(videos, F.broadcast(names))
+    # This join scatters the rows of a file, and each task would then write a part for every file.
+    return with_channel_name(videos, names).hint("rebalance", FILE_ID)
+
+
 def _stage(tables: Store, spec: TableSpec, mirror: CsvMirror) -> None:
     """Convert the files of a table that its export lacks."""
     sources = _sources(tables, spec).collect()
@@ -64,8 +73,7 @@ def _stage(tables: Store, spec: TableSpec, mirror: CsvMirror) -> None:
     sources = [source for source in sources if source.version in lacking]
     rows = read_table(tables.spark, spec, *sorted(file_address(source[FILE]) for source in sources), with_file=True)
     if spec is VIDEOS:
-        # The join may scatter the rows of a file, and each task would then write a part for every file.
-        rows = with_channel_name(rows, tables.table(CHANNELS)).hint("rebalance", FILE_ID)
+        rows = _with_names(rows, tables.table(CHANNELS))
     mirror.stage(rows, FILE_ID, {source[FILE_ID]: source.version for source in sources})
 
 

@@ -162,3 +162,19 @@ def test_an_export_that_is_stopped_between_two_moves_is_finished_by_the_next(tmp
     assert 0 < len(records(videos, "video_id")) < 6 and not (videos / "_SUCCESS").exists()
     assert exported().keys() == {"videos", "comments", "video_tags"} and (videos / "_SUCCESS").exists()
     assert records(videos, "video_id") == [(f"{channel_id}{number}",) for channel_id in "AB" for number in range(3)]
+
+
+def test_scoring_shuffles_a_pending_text_once_and_the_export_shuffles_no_title(spark, tmp_path, work_done):
+    texts = {f"id{number}": f"good {build.noise(number, 1000)}" for number in range(2000)}
+    data = build.write_folder(
+        tmp_path / "data",
+        channels=[channel("A")],
+        videos=[video(name, title=text, avg_sentiment=0.4588) for name, text in texts.items()],
+        video_comments=[comment(name, name, text) for name, text in texts.items()],
+        sentiment_lexicon=build.LEXICON_ROWS,
+    )
+    scoring = work_done(lambda: enrich.enrich(spark, data, f"{data}/sentiment_lexicon.parquet"))
+    exporting = work_done(lambda: export.export(spark, data, tmp_path / "csv"))
+    assert scoring["bytes_shuffled"] < 1.5 * 2000 * 1000 and exporting["bytes_shuffled"] < 2000 * 1000 / 10
+    exported = records(tmp_path / "csv" / "comments", "comment_id", "comment_text", "sentiment_compound")
+    assert exported == sorted((name, text, "0.4588") for name, text in texts.items())
